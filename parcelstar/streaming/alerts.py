@@ -1,0 +1,122 @@
+"""Streams that raise alerts. Both expect their input in the order of ``load_timestamp``."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from parcelstar.functions.dates import as_instant, timestamp_literal
+from parcelstar.functions.parsing import lenient_timestamp
+from parcelstar.functions.text import is_abandoned
+from parcelstar.plans.fact import with_milestones
+from parcelstar.sources.tables import materialized
+from parcelstar.sources.warehouse import Load, Warehouse
+from parcelstar.streaming.sink import into_warehouse
+
+HANDOVER_BREACHES = "handover_breaches"
+OVERDUE_ORDERS = "overdue_orders"
+WATCHLIST = "overdue_watchlist"
+
+# A watermark drops rows that equal it, and one nightly load may span several batches.
+WATERMARK_DELAY = "1 day"
+
+# An order is overdue from the start of this day after its promised one.
+OVERDUE_AFTER_DAYS = 2
+
+_CLOCK = "overdue_clock"
+
+
+def report_handover_breaches(
+    items: DataFrame, orders: DataFrame, warehouse: Warehouse, within_days: int = 60, salts: int = 4
+) -> DataStreamWriter:
+    """Append each item line whose order went to the carrier after the line's shipping limit.
+
+    Lines and order rows match if they were loaded within ``within_days`` of each other, so state
+    older than that is dropped. An order's lines are spread over ``salts`` state keys and its order
+    rows are copied to each, as adaptive execution cannot split a hot key in a stream.
+    """
+    lines = items.select(
+        F.col("src_seq").alias("item_seq"),
+        "order_id",
+        "seller_id",
+        lenient_timestamp(F.col("shipping_limit_date")).alias("shipping_limit"),
+        as_instant(F.col("load_timestamp")).alias("item_loaded"),
+        F.pmod(F.hash("src_seq"), F.lit(salts)).alias("salt"),
+    ).where("order_id IS NOT NULL AND shipping_limit IS NOT NULL")
+    handovers = (
+        orders.select(
+            F.col("src_seq").alias("order_seq"),
+            F.col("order_id").alias("handed_order_id"),
+            lenient_timestamp(F.col("order_delivered_carrier_date")).alias("carrier_at"),
+            as_instant(F.col("load_timestamp")).alias("order_loaded"),
+        )
+        .where("handed_order_id IS NOT NULL AND carrier_at IS NOT NULL")
+        .withColumn("handed_salt", F.explode(F.lit(list(range(salts)))))
+    )
+    is_breach = F.expr(
+        f"""order_id = handed_order_id AND salt = handed_salt AND carrier_at > shipping_limit
+        AND item_loaded >= order_loaded - INTERVAL {within_days * 24} HOURS
+        AND item_loaded <= order_loaded + INTERVAL {within_days * 24} HOURS"""
+    )
+    breaches = (
+        lines.withWatermark("item_loaded", WATERMARK_DELAY)
+        .join(handovers.withWatermark("order_loaded", WATERMARK_DELAY), is_breach)
+        .select("item_seq", "order_seq", "order_id", "seller_id", "shipping_limit", "carrier_at")
+    )
+    return into_warehouse(
+        breaches, warehouse, HANDOVER_BREACHES, lambda load, rows: load.append(HANDOVER_BREACHES, rows)
+    )
+
+
+def report_overdue_orders(orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Append an alert when the clock passes an order's deadline without delivery or cancellation.
+
+    The clock is the latest load time seen. A streaming aggregation remembers each order's first
+    promise and first closing. Orders still waiting for their deadline sit in a watchlist table,
+    which every batch checks against the clock, so that a silent order is caught too.
+    """
+    promise = F.struct("load_timestamp", "src_seq", F.to_date("estimated_at").alias("day"))
+    closes = F.isnotnull("delivered_at") | is_abandoned("order_status")
+    progress = (
+        with_milestones(orders)
+        .groupBy("order_id")
+        .agg(
+            F.min(F.when(F.isnotnull("estimated_at"), promise)).alias("promise"),
+            F.min(F.when(closes, F.col("load_timestamp"))).alias("closed_at"),
+            F.max("load_timestamp").alias("last_load"),
+        )
+    )
+    return into_warehouse(progress, warehouse, OVERDUE_ORDERS, _advance_clock, "update")
+
+
+def _advance_clock(load: Load, batch: DataFrame) -> None:
+    with materialized(batch, "changed-orders") as changed:
+        before = datetime.fromisoformat(load.marks.get(_CLOCK, datetime.min.isoformat()))
+        now = max(before, changed.agg(F.max("last_load")).first()[0] or before)
+
+        # A deadline behind the previous clock was settled by an earlier batch.
+        watched = _at_risk(changed).where(F.col("deadline") >= timestamp_literal(before))
+        if WATCHLIST in load:
+            watched = watched.unionByName(load[WATCHLIST].join(changed, "order_id", "left_anti"))
+        passed = F.col("deadline") < timestamp_literal(now)
+        load.append(OVERDUE_ORDERS, watched.where(passed))
+        load.replace(WATCHLIST, watched.where(~passed))
+        load.marks[_CLOCK] = now.isoformat()
+
+
+def _at_risk(progress: DataFrame) -> DataFrame:
+    """The orders that were known by their deadline and not closed by then."""
+    deadline = F.date_add("promise.day", OVERDUE_AFTER_DAYS).cast("timestamp_ntz")
+    return (
+        progress.select(
+            "order_id",
+            F.col("promise.day").alias("estimated_date"),
+            F.col("promise.load_timestamp").alias("first_seen"),
+            deadline.alias("deadline"),
+            "closed_at",
+        )
+        .where("order_id IS NOT NULL AND first_seen <= deadline")
+        .where("closed_at IS NULL OR closed_at > deadline")
+        .drop("closed_at")
+    )
