@@ -22,8 +22,8 @@ def lookup(
     Null keys match nothing. Where both sides are unique by the key, a plain join is cheaper.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*(F.col(name).cast(types[name]) for name in keys))
+    # Hashed as text, so that equal numbers of different widths still meet.
+    key_hash = F.expr(f"xxhash64({', '.join(f'string({name})' for name in keys)})")
     left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 

@@ -42,12 +42,15 @@ class DropFolder:
     """Numbered deliveries of extracts, laid out as ``drop_id=<n>/feed=<name>/<files>``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        reader = spark.read.schema("value string, drop_id bigint, feed string")
-        self._text = reader.text(path, lineSep="\n").select("value", "drop_id", "feed")
+        text = spark.read.text(path, lineSep="\n")
+        self._paths = text.inputFiles()
+        if not self._paths:
+            text = text.selectExpr("value", "NULL AS drop_id", "NULL AS feed")
+        self._text = text.selectExpr("value", "bigint(drop_id) AS drop_id", "string(feed) AS feed")
 
     def files(self) -> DataFrame:
         """``drop_id`` and ``feed`` of every file, even of empty ones and of unknown feeds."""
-        paths = ([path] for path in self._text.inputFiles())
+        paths = ([path] for path in self._paths)
         return literal_table(self._text.sparkSession, paths, "path string").select(
             F.regexp_extract("path", _DROP_PATH, 1).cast("bigint").alias("drop_id"),
             F.regexp_extract("path", _DROP_PATH, 2).alias("feed"),

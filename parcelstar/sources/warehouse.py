@@ -206,6 +206,21 @@ class Warehouse:
         load.publish()
         return True
 
+    def unused_folders(self, keep_releases: int = 1) -> list[str]:
+        """The table folders that the newest releases do not need, for housekeeping to remove.
+
+        Folders of a load that may still be running are not listed.
+        """
+        newest = self.current().number
+        kept = map(self.release, range(max(newest - keep_releases, 0) + 1, newest + 1))
+        used = {f for release in kept for table in release._tables.values() for f in table.folders}
+        unused = []
+        for path in files.matches(self.spark, f"{self.root}/tables/*/[0-9]*-*"):
+            *_, table, folder = path.split("/")
+            if f"tables/{table}/{folder}" not in used and int(folder.split("-")[0]) <= newest:
+                unused.append(path)
+        return unused
+
     def release_path(self, number: int) -> str:
         return f"{self.root}/releases/{number:010d}.json"
 

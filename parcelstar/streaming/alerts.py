@@ -41,7 +41,7 @@ def report_handover_breaches(
         "order_id",
         "seller_id",
         lenient_timestamp(F.col("shipping_limit_date")).alias("shipping_limit"),
-        as_instant(F.col("load_timestamp")).alias("item_loaded"),
+        F.col("load_timestamp").alias("item_loaded"),
         F.pmod(F.hash("src_seq"), F.lit(salts)).alias("salt"),
     ).where("order_id IS NOT NULL AND shipping_limit IS NOT NULL")
     handovers = (
@@ -49,24 +49,29 @@ def report_handover_breaches(
             F.col("src_seq").alias("order_seq"),
             F.col("order_id").alias("handed_order_id"),
             lenient_timestamp(F.col("order_delivered_carrier_date")).alias("carrier_at"),
-            as_instant(F.col("load_timestamp")).alias("order_loaded"),
+            F.col("load_timestamp").alias("order_loaded"),
         )
         .where("handed_order_id IS NOT NULL AND carrier_at IS NOT NULL")
         .withColumn("handed_salt", F.explode(F.lit(list(range(salts)))))
     )
+    # The looser bounds on the instants only tell Spark what state it may drop. They have a day to
+    # spare because arithmetic on instants follows the session's clock changes.
     is_breach = F.expr(
         f"""order_id = handed_order_id AND salt = handed_salt AND carrier_at > shipping_limit
-        AND item_loaded >= order_loaded - INTERVAL {within_days * 24} HOURS
-        AND item_loaded <= order_loaded + INTERVAL {within_days * 24} HOURS"""
+        AND abs(item_loaded - order_loaded) <= INTERVAL {within_days} DAYS
+        AND item_instant >= order_instant - INTERVAL {within_days + 1} DAYS
+        AND item_instant <= order_instant + INTERVAL {within_days + 1} DAYS"""
     )
     breaches = (
-        lines.withWatermark("item_loaded", WATERMARK_DELAY)
-        .join(handovers.withWatermark("order_loaded", WATERMARK_DELAY), is_breach)
+        _with_watermark(lines, "item")
+        .join(_with_watermark(handovers, "order"), is_breach)
         .select("item_seq", "order_seq", "order_id", "seller_id", "shipping_limit", "carrier_at")
     )
-    return into_warehouse(
-        breaches, warehouse, HANDOVER_BREACHES, lambda load, rows: load.append(HANDOVER_BREACHES, rows)
-    )
+
+    def write(load: Load, batch: DataFrame) -> None:
+        load.append(HANDOVER_BREACHES, batch)
+
+    return into_warehouse(breaches, warehouse, HANDOVER_BREACHES, write)
 
 
 def report_overdue_orders(orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -90,6 +95,11 @@ def report_overdue_orders(orders: DataFrame, warehouse: Warehouse) -> DataStream
     return into_warehouse(progress, warehouse, OVERDUE_ORDERS, _advance_clock, "update")
 
 
+def _with_watermark(rows: DataFrame, side: str) -> DataFrame:
+    timed = rows.withColumn(f"{side}_instant", as_instant(F.col(f"{side}_loaded")))
+    return timed.withWatermark(f"{side}_instant", WATERMARK_DELAY)
+
+
 def _advance_clock(load: Load, batch: DataFrame) -> None:
     with materialized(batch, "changed-orders") as changed:
         before = datetime.fromisoformat(load.marks.get(_CLOCK, datetime.min.isoformat()))

@@ -1,5 +1,4 @@
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -7,20 +6,40 @@ from pyspark.sql import SparkSession
 
 from parcelstar.session import build_session
 from parcelstar.sources.warehouse import Warehouse
+from tests.rough_tables import RoughTables, write_tables
+
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # A zone with clock changes at midnight, so that any dependence on the zone shows.
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+    # The tables are tiny, so the time goes into compiling plans rather than running them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "6g",
+}
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+def spark() -> SparkSession:
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def rough_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("rough")
+    return str(write_tables(folder, RoughTables(seed=1).all(), Path(sample_dir)))
+
+
+@pytest.fixture(params=["sample_dir", "rough_dir"], ids=["sample", "rough"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
