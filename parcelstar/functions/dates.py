@@ -24,12 +24,6 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def as_instant(moment: Column) -> Column:
-    """Read a timestamp without a zone as UTC. Watermarks accept only instants."""
-    seconds = elapsed_seconds(timestamp_literal(datetime(1970, 1, 1)), moment)
-    return F.timestamp_seconds(seconds)
-
-
 def date_key(day: Column | str) -> Column:
     """A date as the integer YYYYMMDD."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -134,7 +134,8 @@ def sql(query: str) -> Source:
 
     def run(tables: Tables) -> DataFrame:
         named = {name: tables[name] for name in re.findall(r"\{([a-z_]\w*)\}", query)}
-        return SparkSession.active().sql(query, **named)
+        spark = next(iter(named.values())).sparkSession if named else SparkSession.active()
+        return spark.sql(query, **named)
 
     return run
 

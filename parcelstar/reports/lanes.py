@@ -33,6 +33,7 @@ def by_destination(mart: Mart) -> DataFrame:
             exact_mean("total_freight_value").alias("avg_freight"),
         )
     )
+    # Cities come from the zip map, so this window sees at most one row per zip prefix.
     state = Window.partitionBy(CUSTOMER.state)
     return cities.select(
         *place,

@@ -20,6 +20,9 @@ DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "100
 
 UPLOAD_ATTEMPTS = 3
 
+# A throwaway database need not wait for the disk, and Derby's default cache is only a few MB.
+EMBEDDED_PROPERTIES = {"derby.system.durability": "test", "derby.storage.pageCacheSize": "8000"}
+
 log = logging.getLogger(__name__)
 
 
@@ -49,7 +52,8 @@ class Database:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach.")
         folder = urlparse(files.scratch_folder(spark, "database")).path
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/log")
+        for name, value in (EMBEDDED_PROPERTIES | {"derby.stream.error.file": f"{folder}/log"}).items():
+            spark._jvm.System.getProperties().putIfAbsent(name, value)
         return cls(spark, {"url": f"jdbc:derby:{folder}/star;create=true"})
 
     def read(

@@ -25,7 +25,7 @@ from parcelstar.operators.shaping import union_all
 from parcelstar.schemas import Table
 from parcelstar.sources import files
 
-# An upserted table is rewritten as one folder once it has this many, to keep reads cheap.
+# Once an upserted table has this many folders, its changes are merged into one, to keep reads cheap.
 MAX_UPSERT_FOLDERS = 16
 
 
@@ -102,9 +102,14 @@ class Load(Release):
         self._tables[name] = _Stored(_ddl(rows), [self._write(name, rows)])
         return self[name]
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table that is not upserted, creating it if need be."""
-        self._add(name, rows, ())
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table, creating it if need be, and return them as stored."""
+        return self._add(name, rows, ())
+
+    def forget_oldest(self, name: str, appends: int) -> None:
+        """Take the rows of its earliest appends out of a table, without rewriting the others."""
+        stored = self._tables[name]
+        self._tables[name] = _Stored(stored.ddl, stored.folders[appends:])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or replace ``rows``, which are unique by ``key``, and return them as stored.
@@ -112,8 +117,10 @@ class Load(Release):
         Only these rows are written, so the cost follows the change and not the table.
         """
         written = self._add(name, rows, key)
-        if len(self._tables[name].folders) >= MAX_UPSERT_FOLDERS:
-            self.compact(name)
+        stored = self._tables[name]
+        if len(stored.folders) >= MAX_UPSERT_FOLDERS:
+            merged = self._write(name, self._changes(stored))
+            self._tables[name] = _Stored(stored.ddl, [stored.folders[0], merged], stored.key)
         return written
 
     def compact(self, name: str) -> None:

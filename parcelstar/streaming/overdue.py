@@ -1,4 +1,4 @@
-"""Streams that raise alerts. Both expect their input in the order of ``load_timestamp``."""
+"""Alerts for overdue orders, from an order stream that arrives in ``load_timestamp`` order."""
 
 from datetime import datetime
 
@@ -6,74 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from parcelstar.functions.dates import as_instant, timestamp_literal
-from parcelstar.functions.parsing import lenient_timestamp
+from parcelstar.functions.dates import timestamp_literal
 from parcelstar.functions.text import is_abandoned
 from parcelstar.plans.fact import with_milestones
 from parcelstar.sources.tables import materialized
 from parcelstar.sources.warehouse import Load, Warehouse
 from parcelstar.streaming.sink import into_warehouse
 
-HANDOVER_BREACHES = "handover_breaches"
 OVERDUE_ORDERS = "overdue_orders"
 WATCHLIST = "overdue_watchlist"
 
-# A watermark drops rows that equal it, and one nightly load may span several batches.
-WATERMARK_DELAY = "1 day"
-
 # An order is overdue from the start of this day after its promised one.
 OVERDUE_AFTER_DAYS = 2
 
 _CLOCK = "overdue_clock"
 
 
-def report_handover_breaches(
-    items: DataFrame, orders: DataFrame, warehouse: Warehouse, within_days: int = 60, salts: int = 4
-) -> DataStreamWriter:
-    """Append each item line whose order went to the carrier after the line's shipping limit.
-
-    Lines and order rows match if they were loaded within ``within_days`` of each other, so state
-    older than that is dropped. An order's lines are spread over ``salts`` state keys and its order
-    rows are copied to each, as adaptive execution cannot split a hot key in a stream.
-    """
-    lines = items.select(
-        F.col("src_seq").alias("item_seq"),
-        "order_id",
-        "seller_id",
-        lenient_timestamp(F.col("shipping_limit_date")).alias("shipping_limit"),
-        F.col("load_timestamp").alias("item_loaded"),
-        F.pmod(F.hash("src_seq"), F.lit(salts)).alias("salt"),
-    ).where("order_id IS NOT NULL AND shipping_limit IS NOT NULL")
-    handovers = (
-        orders.select(
-            F.col("src_seq").alias("order_seq"),
-            F.col("order_id").alias("handed_order_id"),
-            lenient_timestamp(F.col("order_delivered_carrier_date")).alias("carrier_at"),
-            F.col("load_timestamp").alias("order_loaded"),
-        )
-        .where("handed_order_id IS NOT NULL AND carrier_at IS NOT NULL")
-        .withColumn("handed_salt", F.explode(F.lit(list(range(salts)))))
-    )
-    # The looser bounds on the instants only tell Spark what state it may drop. They have a day to
-    # spare because arithmetic on instants follows the session's clock changes.
-    is_breach = F.expr(
-        f"""order_id = handed_order_id AND salt = handed_salt AND carrier_at > shipping_limit
-        AND abs(item_loaded - order_loaded) <= INTERVAL {within_days} DAYS
-        AND item_instant >= order_instant - INTERVAL {within_days + 1} DAYS
-        AND item_instant <= order_instant + INTERVAL {within_days + 1} DAYS"""
-    )
-    breaches = (
-        _with_watermark(lines, "item")
-        .join(_with_watermark(handovers, "order"), is_breach)
-        .select("item_seq", "order_seq", "order_id", "seller_id", "shipping_limit", "carrier_at")
-    )
-
-    def write(load: Load, batch: DataFrame) -> None:
-        load.append(HANDOVER_BREACHES, batch)
-
-    return into_warehouse(breaches, warehouse, HANDOVER_BREACHES, write)
-
-
 def report_overdue_orders(orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append an alert when the clock passes an order's deadline without delivery or cancellation.
 
@@ -95,11 +43,6 @@ def report_overdue_orders(orders: DataFrame, warehouse: Warehouse) -> DataStream
     return into_warehouse(progress, warehouse, OVERDUE_ORDERS, _advance_clock, "update")
 
 
-def _with_watermark(rows: DataFrame, side: str) -> DataFrame:
-    timed = rows.withColumn(f"{side}_instant", as_instant(F.col(f"{side}_loaded")))
-    return timed.withWatermark(f"{side}_instant", WATERMARK_DELAY)
-
-
 def _advance_clock(load: Load, batch: DataFrame) -> None:
     with materialized(batch, "changed-orders") as changed:
         before = datetime.fromisoformat(load.marks.get(_CLOCK, datetime.min.isoformat()))

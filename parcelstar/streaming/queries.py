@@ -9,7 +9,7 @@ from parcelstar.plans import star
 from parcelstar.schemas import FACT, PARTIES
 from parcelstar.sources.tables import ParquetFolder
 from parcelstar.sources.warehouse import Warehouse
-from parcelstar.streaming import alerts, facts, ingest, monitors
+from parcelstar.streaming import facts, handovers, ingest, monitors, overdue
 from parcelstar.streaming.backfill import backfill
 
 
@@ -55,15 +55,15 @@ def stream_handover_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item lines that were handed to the carrier after their shipping limit."""
     staging = ParquetFolder(spark, data_dir)
     histories = [staging["stg_order_items"], staging["stg_orders"]]
-    release = backfill(alerts.report_handover_breaches, histories, Warehouse.scratch(spark))
-    return release[alerts.HANDOVER_BREACHES]
+    release = backfill(handovers.report_breaches, histories, Warehouse.scratch(spark))
+    return release[handovers.BREACHES]
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that passed their promised day without news of delivery or cancellation."""
     orders = ParquetFolder(spark, data_dir)["stg_orders"]
-    release = backfill(alerts.report_overdue_orders, [orders], Warehouse.scratch(spark))
-    return release[alerts.OVERDUE_ORDERS]
+    release = backfill(overdue.report_overdue_orders, [orders], Warehouse.scratch(spark))
+    return release[overdue.OVERDUE_ORDERS]
 
 
 def stream_daily_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:

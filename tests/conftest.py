@@ -13,7 +13,6 @@ SETTINGS = {
     # A zone with clock changes at midnight, so that any dependence on the zone shows.
     "spark.sql.session.timeZone": "America/Sao_Paulo",
     # The tables are tiny, so the time goes into compiling plans rather than running them.
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.driver.memory": "6g",
 }

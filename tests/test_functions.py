@@ -118,11 +118,6 @@ def test_date_keys_convert_both_ways(spark):
     assert applied(spark, dates.date_of_key, back, "int") == back
 
 
-def test_instants_ignore_the_session_zone(spark):
-    cases = {datetime(1970, 1, 2, 0, 0, 0, 7): 86_400_000_007}
-    assert applied(spark, lambda c: F.unix_micros(dates.as_instant(c)), cases, "timestamp_ntz") == cases
-
-
 def test_keys_from_positions_are_positive_and_distinct(spark):
     keys = applied(spark, key_from_position, dict.fromkeys(range(-5, 6)), "bigint")
     assert sorted(keys.values()) == list(range(1, 12))

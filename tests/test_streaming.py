@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from parcelstar.plans import star
 from parcelstar.schemas import FACT, FEEDS, ORDER_ITEMS
 from parcelstar.sources.warehouse import Load
-from parcelstar.streaming import alerts, facts, ingest, monitors
+from parcelstar.streaming import facts, handovers, ingest, monitors, overdue
 from parcelstar.streaming.backfill import drain
 from tests.building import rows_of, settings, staged, staging
 
@@ -111,40 +111,41 @@ def test_the_fact_ignores_old_and_repeated_messages(spark, warehouse):
     assert (newer.order_status, newer.order_delivery_key) == ("delivered", first.order_delivery_key)
 
 
-def test_breaches_match_up_to_sixty_days_apart_and_old_state_goes(items, orders, warehouse):
-    job = alerts.report_handover_breaches(items.stream, orders.stream, warehouse)
+def test_breaches_match_up_to_sixty_days_apart_and_old_rows_expire(items, orders, warehouse):
+    job = handovers.report_breaches(items.stream, orders.stream, warehouse)
     missed = {"shipping_limit_date": "2018-05-09 10:29:59"}
+    items.deliver(loaded(1, 1, src_seq=1, **missed), loaded(1, 2, src_seq=2, **missed))
+    drain(job)
     items.deliver(
-        loaded(1, 1, src_seq=1, **missed),
-        loaded(1, 2, src_seq=2, **missed),
         loaded(3, 3, src_seq=3, shipping_limit_date="2018-05-09 10:30:00"),
+        loaded(5, 2, src_seq=4, **missed),
+        loaded(5, 3, src_seq=5, **missed),
     )
-    orders.deliver(loaded(3, 3, src_seq=9, order_id="another"))
+    orders.deliver(loaded(3, 3, src_seq=10, order_id="another"))
+    drain(job)
+    orders.deliver(loaded(3, 3, src_seq=11), loaded(12, 1, src_seq=12))
+    items.deliver(loaded(12, 1, src_seq=6, **missed))
     drain(job)
-    orders.deliver(loaded(3, 3, src_seq=10), loaded(12, 1, src_seq=11))
-    items.deliver(*(loaded(*day, src_seq=n, **missed) for n, day in [(4, (5, 2)), (5, (12, 1))]))
-    query = job.trigger(availableNow=True).start()
-    query.awaitTermination()
 
-    breaches = warehouse.current()[alerts.HANDOVER_BREACHES]
-    assert rows_of(breaches, "item_seq", "order_seq") == [(2, 10), (4, 10), (5, 11)]
-    assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
+    release = warehouse.current()
+    assert rows_of(release[handovers.BREACHES], "item_seq", "order_seq") == [(2, 11), (4, 11), (6, 12)]
+    assert rows_of(release[handovers.RECENT], "src_seq") == [(6,), (11,), (12,)]
 
 
 def test_overdue_alerts_follow_the_clock_and_are_never_withdrawn(orders, warehouse):
     def alerted(*messages):
         orders.deliver(*messages)
-        drain(alerts.report_overdue_orders(orders.stream, warehouse))
-        return rows_of(warehouse.current()[alerts.OVERDUE_ORDERS], "order_id", "deadline")
+        drain(overdue.report_overdue_orders(orders.stream, warehouse))
+        return rows_of(warehouse.current()[overdue.OVERDUE_ORDERS], "order_id", "deadline")
 
     under_way = {"order_delivered_customer_date": None}
     opened = [loaded(5, 10, order_id=name, **under_way) for name in ("silent", "canceled", "slow")]
     assert alerted(*opened, loaded(5, 22, order_id=None)) == []
     assert alerted(loaded(5, 22, order_id="canceled", order_status=" Canceled", **under_way)) == []
-    overdue = [("silent", datetime(2018, 5, 22)), ("slow", datetime(2018, 5, 22))]
-    assert alerted(loaded(5, 23, order_id="slow"), loaded(5, 23, **under_way)) == overdue
+    alerts = [("silent", datetime(2018, 5, 22)), ("slow", datetime(2018, 5, 22))]
+    assert alerted(loaded(5, 23, order_id="slow"), loaded(5, 23, **under_way)) == alerts
     postponed = {"order_estimated_delivery_date": "2018-06-01", **under_way}
-    assert alerted(loaded(5, 24, order_id="silent", **postponed), loaded(9, 9)) == overdue
+    assert alerted(loaded(5, 24, order_id="silent", **postponed), loaded(9, 9)) == alerts
 
 
 def test_stale_deliveries_are_counted_apart_and_kept(spark, orders, warehouse):

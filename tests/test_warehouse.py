@@ -66,6 +66,9 @@ def test_upserts_replace_by_key_through_compactions(spark, warehouse, monkeypatc
         expected |= changes
         stored = warehouse.current()["latest"].collect()
         assert dict(stored) == expected and len(stored) == len(expected)
+    load = warehouse.begin()
+    load.compact("latest")
+    assert rows_of(load["latest"]) == rows_of(warehouse.current()["latest"])
 
 
 def test_appends_must_fit_the_table(spark, warehouse):
