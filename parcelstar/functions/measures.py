@@ -33,7 +33,7 @@ def days_between(start: Column | str, end: Column | str) -> Column:
 def round_hours(hours: Column) -> Column:
     """Two decimals, halves to even after scaling in floating point, as NumPy does it.
 
-    ``round`` and ``bround`` work on the decimal text of the number and differ at some halves.
+    Spark's own rounding works on the decimal text of the number and differs at some halves.
     """
     return (F.rint(hours * 100).cast("long") * F.lit(Decimal("0.01"))).cast(HOURS)
 

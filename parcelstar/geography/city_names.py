@@ -23,8 +23,9 @@ LETTERS_PER_EDIT = 3
 DOMINANCE = 2
 
 # UTF-8 read as Latin-1 turns an accented letter into an A with a tilde and a character that lies
-# 0x40 below the letter. Changing case can then turn the micro sign among those into a Greek mu.
-_GARBLED_LEAD = r"\xe3(?=[\x80-\xbf\N{GREEK SMALL LETTER MU}])"
+# 0x40 below the letter. Later cleaning may split off or drop the tilde, and a change of case turns
+# the micro sign among those characters into a Greek mu.
+_GARBLED_LEAD = r"(?:\xe3|a\N{COMBINING TILDE}|a(?!\xa0))(?=[\x80-\xbf\N{GREEK SMALL LETTER MU}])"
 _GARBLED_TAILS = "".join(map(chr, range(0x80, 0xC0))) + "\N{GREEK SMALL LETTER MU}"
 _MEANT_LETTERS = "".join(map(chr, range(0xC0, 0x100))) + "\N{LATIN SMALL LETTER O WITH TILDE}"
 

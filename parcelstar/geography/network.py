@@ -59,9 +59,8 @@ def place_depots(sites: DataFrame, depots: int = 8, moves: int = 20) -> DataFram
             break
         positions = moved
     rows = [served.get(depot, (depot, *position, 0, 0)) for depot, position in positions.items()]
-    return literal_table(
-        sites.sparkSession, rows, "depot int, lat double, lng double, sites bigint, order_count bigint"
-    )
+    ddl = "depot int, lat double, lng double, sites bigint, order_count bigint"
+    return literal_table(sites.sparkSession, rows, ddl)
 
 
 def _assign(sites: DataFrame, positions: dict[int, tuple[float, float]]) -> DataFrame:

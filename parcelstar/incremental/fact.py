@@ -50,7 +50,7 @@ def changed_fact_rows(orders: DataFrame, star: Tables) -> DataFrame:
     """
     dimensions = {p.dimension: matching(star[p.dimension], orders, p.id) for p in PARTIES}
     dimensions[DIM_DATE.name] = star[DIM_DATE.name]
-    rows = fact.with_keys(fact.with_measures(orders), dimensions, utc_now())
+    rows = fact.as_fact_rows(orders, dimensions, utc_now())
     return rows.withColumn("order_delivery_key", F.coalesce("known_key", "order_delivery_key"))
 
 

@@ -21,7 +21,7 @@ from parcelstar.plans.mart import StagedMart, open_mart
 from parcelstar.plans.queries import EARLIER_STAR_CUTOFF
 from parcelstar.plans.staging import StagingAsOf
 from parcelstar.schemas import CUSTOMER, FACT, PARTIES, SELLER, UNKNOWN_KEY, Party
-from parcelstar.sources.tables import ParquetFolder, materialize
+from parcelstar.sources.tables import ParquetFolder
 from parcelstar.sources.warehouse import Warehouse
 
 
@@ -65,9 +65,8 @@ def dim_seller_upsert(
     """Build the seller dimension by merging runs: addresses are overwritten, keys stay."""
     warehouse = warehouse or Warehouse.scratch(spark)
     mart = open_mart(spark, data_dir)
-    geo_map = materialize(mart.geo_map, "geo-map")
     for run in runs_between(cutoffs):
-        upsert_members(warehouse, SELLER, mart.tables[SELLER.staging], geo_map, run)
+        upsert_members(warehouse, SELLER, mart.tables[SELLER.staging], mart.geo_map, run)
     return warehouse.current()[SELLER.dimension].select(
         SELLER.key, SELLER.id, SELLER.zip, SELLER.city, SELLER.state, "first_run", "last_run"
     )
@@ -80,12 +79,17 @@ def dim_customer_history(
     cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Build the customer dimension with a version for every change of buyer or zip prefix."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    mart = open_mart(spark, data_dir)
-    geo_map = materialize(mart.geo_map, "geo-map")
-    for run in runs_between(cutoffs):
-        extend_history(warehouse, CUSTOMER, mart.tables[CUSTOMER.staging], geo_map, run)
-    return warehouse.current()[CUSTOMER.dimension].drop(CUSTOMER.state_name, CUSTOMER.region)
+    return _history(CUSTOMER, data_dir, warehouse or Warehouse.scratch(spark), cutoffs)
+
+
+def dim_seller_history(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
+) -> DataFrame:
+    """Build the seller dimension with a version for every move, to know where parcels set out."""
+    return _history(SELLER, data_dir, warehouse or Warehouse.scratch(spark), cutoffs)
 
 
 def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +134,12 @@ def fact_change_feed(
     """The orders that the loads since ``cutoff`` added or changed, with old and new values."""
     new = open_mart(spark, data_dir)
     return changed_orders(StagedMart(spark, StagingAsOf(new.tables, cutoff)), new)
+
+
+def _history(
+    party: Party, data_dir: str, warehouse: Warehouse, cutoffs: Sequence[datetime]
+) -> DataFrame:
+    mart = open_mart(warehouse.spark, data_dir)
+    for run in runs_between(cutoffs):
+        extend_history(warehouse, party, mart.tables[party.staging], mart.geo_map, run)
+    return warehouse.current()[party.dimension].drop(party.state_name, party.region)

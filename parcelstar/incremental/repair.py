@@ -13,7 +13,7 @@ from parcelstar.operators.shaping import conform
 from parcelstar.plans import dimensions
 from parcelstar.schemas import FACT, PARTIES, UNKNOWN_KEY, Party
 from parcelstar.session import run_each
-from parcelstar.sources.tables import Tables, materialize
+from parcelstar.sources.tables import Tables
 from parcelstar.sources.warehouse import Load, Release, Warehouse
 
 
@@ -24,8 +24,8 @@ def repair_unknown_keys(warehouse: Warehouse, staging: Tables) -> Release:
     are written. Repeating the repair changes nothing.
     """
     load = warehouse.begin()
-    geo_map = materialize(dimensions.build_geo_map(staging["stg_geolocation"]), "geo-map")
-    run_each(warehouse.spark, lambda p: _add_newcomers(load, p, staging[p.staging], geo_map), PARTIES)
+    geo_map = dimensions.stored_geo_map(staging)
+    run_each(warehouse.spark, lambda party: _add_newcomers(load, party, staging, geo_map), PARTIES)
 
     stored = load[FACT.name]
     rows = stored.where(reduce(operator.or_, (F.col(p.key) == UNKNOWN_KEY for p in PARTIES)))
@@ -43,10 +43,11 @@ def repair_unknown_keys(warehouse: Warehouse, staging: Tables) -> Release:
     return load.publish()
 
 
-def _add_newcomers(load: Load, party: Party, staged: DataFrame, geo_map: DataFrame) -> None:
+def _add_newcomers(load: Load, party: Party, staging: Tables, geo_map: DataFrame) -> None:
     """Newcomers are numbered on from the highest key, as staging may have been reloaded since."""
     stored = load[party.dimension]
-    latest = dimensions.latest_party_rows(party, staged.where(F.isnotnull(party.id)))
+    staged = staging[party.staging].where(F.isnotnull(party.id))
+    latest = dimensions.latest_party_rows(party, staged)
     newcomers = number_rows(latest.join(stored, party.id, "left_anti"), "number", [party.id])
     highest_key = stored.agg(F.greatest(F.max(party.key), F.lit(0))).scalar()
     members = dimensions.as_current_members(

@@ -18,27 +18,34 @@ SELECT * FROM dim_seller
 JOIN (SELECT seller_id, min({_RUN}) AS first_run, max({_RUN}) AS last_run
       FROM stg_sellers GROUP BY seller_id) USING (seller_id)"""
 
-_HISTORY = """states AS (
-    SELECT customer_id, customer_unique_id, load_timestamp,
-           coalesce(customer_zip_code_prefix, 'None') AS zip_code_prefix
-    FROM stg_customers WHERE customer_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id, load_timestamp ORDER BY src_seq DESC) = 1),
+
+def _history(party: str, other_ids: str = "") -> str:
+    return f"""states AS (
+    SELECT {party}_id, {other_ids} load_timestamp,
+           coalesce({party}_zip_code_prefix, 'None') AS zip_code_prefix
+    FROM stg_{party}s WHERE {party}_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {party}_id, load_timestamp ORDER BY src_seq DESC) = 1),
 changes AS (
-    SELECT * FROM states WINDOW w AS (PARTITION BY customer_id ORDER BY load_timestamp)
-    QUALIFY lag(zip_code_prefix) OVER w IS DISTINCT FROM zip_code_prefix
-         OR lag(customer_unique_id) OVER w IS DISTINCT FROM customer_unique_id),
+    SELECT *, [{other_ids} zip_code_prefix] AS state FROM states
+    QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY {party}_id ORDER BY load_timestamp)),
 history AS (
-    SELECT customer_id, customer_unique_id, zip_code_prefix AS customer_zip_code_prefix,
-           coalesce(city, 'Unknown') AS customer_city, coalesce(state, 'NA') AS customer_state,
+    SELECT {party}_id, {other_ids} zip_code_prefix AS {party}_zip_code_prefix,
+           coalesce(city, 'Unknown') AS {party}_city, coalesce(g.state, 'NA') AS {party}_state,
            load_timestamp AS effective_start_date,
-           lead(load_timestamp) OVER (PARTITION BY customer_id ORDER BY load_timestamp)
+           lead(load_timestamp) OVER (PARTITION BY {party}_id ORDER BY load_timestamp)
                AS effective_end_date,
            effective_end_date IS NULL AS is_current
-    FROM changes LEFT JOIN geo_map USING (zip_code_prefix))"""
+    FROM changes LEFT JOIN geo_map g USING (zip_code_prefix))"""
+
+
+_CUSTOMER_HISTORY = _history("customer", "customer_unique_id,")
+
+DIM_CUSTOMER_HISTORY = f"{STAR}, {_CUSTOMER_HISTORY} SELECT * FROM history"
 
-DIM_CUSTOMER_HISTORY = f"{STAR}, {_HISTORY} SELECT * FROM history"
+DIM_SELLER_HISTORY = f"{STAR}, {_history('seller')} SELECT * FROM history"
 
-ORDERS_CUSTOMER_AS_OF = f"""{STAR}, {_HISTORY},
+ORDERS_CUSTOMER_AS_OF = f"""{STAR}, {_CUSTOMER_HISTORY},
 versions AS (
     SELECT *, effective_start_date = min(effective_start_date) OVER account AS is_first,
            arg_max(customer_zip_code_prefix, effective_start_date) OVER account AS latest_zip

@@ -88,10 +88,8 @@ def _solve(cells: DataFrame, start: DataFrame, penalty: float) -> DataFrame:
         pushed = _net_of(level, state.withColumn("effect", F.col("direction")), "destination")
         answered = _net_of(level, _refit(pushed, "seller", penalty), "seller")
         echo = _refit(answered, "destination", penalty).selectExpr("destination", "effect AS echo")
-        state = materialize(
-            state.join(echo, "destination").withColumn("image", F.expr("direction - echo")).drop("echo"),
-            "effects",
-        )
+        state = state.join(echo, "destination").withColumn("image", F.expr("direction - echo"))
+        state = materialize(state.drop("echo"), "effects")
         largest, size, curvature, overlap, spread = state.selectExpr(
             "max(abs(residual))",
             "sum(weight * residual * residual)",

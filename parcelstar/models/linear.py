@@ -56,7 +56,7 @@ class LinearScore:
         load.replace(name, weights.coalesce(1))
 
     def value(self) -> Column:
-        products = (f"{float(weight)!r}D * {_number(term)}" for term, weight in self.weights.items())
+        products = (f"{float(w)!r}D * {_number(term)}" for term, w in self.weights.items())
         return F.expr(" + ".join(products))
 
 

@@ -3,7 +3,8 @@
 from parcelstar.plans.sql import STAR
 
 _OUTCOMES = """outcomes AS (
-    SELECT order_id, purchased_at, delivered_at, delivered_at::DATE > estimated_at::DATE AS was_late,
+    SELECT order_id, purchased_at, delivered_at,
+           delivered_at::DATE > estimated_at::DATE AS was_late,
            CASE WHEN delivered_at::DATE >= purchased_at::DATE
                 THEN (delivered_at::DATE - purchased_at::DATE)::INT END AS actual_days
     FROM latest SEMI JOIN totals USING (order_id))"""

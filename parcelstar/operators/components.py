@@ -5,11 +5,11 @@ iteration shortens every chain by a constant factor and never adds edges. A node
 comes from an aggregation and is joined back, so no task has to hold a hub's neighbours.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.operators.joins import lookup
-from parcelstar.sources.tables import cut_lineage
+from parcelstar.sources.tables import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     without edges, so callers fall back on the node itself.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    links = cut_lineage(links.distinct())
+    links = materialize(links.distinct(), "links")
     while not _forms_stars(links):
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)), "links")
     return links.withColumnRenamed("other", "component")
 
 

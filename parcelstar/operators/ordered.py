@@ -12,9 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from parcelstar.operators.joins import lookup
+from parcelstar.operators.joins import broadcast_if_small, lookup
 from parcelstar.sources.tables import materialize
 
+MAX_BROADCAST_GROUPS = 100_000
+
 _SLICE = "_slice"
 _ROW = "_row_in_slice"
 _CARRY = "_carry"
@@ -122,7 +124,7 @@ def number_rows(
         return numbered
     starts = numbered.groupBy(*within).agg(F.min(name).alias("_start"))
     return (
-        lookup(numbered, starts, within, "inner")
+        lookup(numbered, broadcast_if_small(starts, MAX_BROADCAST_GROUPS), within, "inner")
         .withColumn(name, F.col(name) - F.col("_start") + 1)
         .drop("_start")
     )

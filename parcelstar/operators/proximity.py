@@ -88,7 +88,8 @@ def _halved(pairs: DataFrame, finer_cells: DataFrame) -> DataFrame:
     halves = finer_cells.select(parent, "cell", "box")
     pairs = pairs.selectExpr("a", "b", "cell_a AS parent_a", "cell_b AS parent_b")
     for end in "ab":
-        pairs = pairs.join(halves.toDF(f"parent_{end}", f"cell_{end}", f"box_{end}"), f"parent_{end}")
+        of_end = halves.toDF(f"parent_{end}", f"cell_{end}", f"box_{end}")
+        pairs = pairs.join(of_end, f"parent_{end}")
     return pairs
 
 

@@ -13,6 +13,7 @@ from parcelstar.operators.dedup import keep_first, keep_last
 from parcelstar.operators.joins import lookup
 from parcelstar.operators.shaping import conform, require_columns
 from parcelstar.schemas import DIM_DATE, UNKNOWN_CITY, UNKNOWN_STATE, Party
+from parcelstar.sources.tables import Tables, materialize
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,15 @@ def build_geo_map(geolocation: DataFrame) -> DataFrame:
     return with_clean_place(first).drop("src_seq")
 
 
+def stored_geo_map(staging: Tables) -> DataFrame:
+    """The zip map, computed now.
+
+    It is tiny beside its source, which the planner cannot foresee. Once stored it has a known size,
+    and is broadcast if that allows, before any party has been shuffled by zip prefix.
+    """
+    return materialize(build_geo_map(staging["stg_geolocation"]), "geo-map")
+
+
 def party_rows(party: Party, staged: DataFrame, *extra: str) -> DataFrame:
     """What a dimension keeps of staged rows. A party's own city and state are not trusted."""
     columns = ["src_seq", party.id, *party.other_ids, party.zip, *extra]

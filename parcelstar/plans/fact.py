@@ -1,6 +1,6 @@
 """The order-delivery fact: what each order was worth, how long each stage took, and its keys."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from parcelstar.functions.parsing import lenient_amount, lenient_timestamp
 from parcelstar.operators.dedup import first_non_null, keep_last
 from parcelstar.operators.joins import lookup
 from parcelstar.operators.shaping import conform, named, require_columns
-from parcelstar.plans.dimensions import current_rows
+from parcelstar.plans.dimensions import DateRange, current_rows
 from parcelstar.schemas import DIM_DATE, FACT, MILESTONES, ORDERS, PARTIES, UNKNOWN_KEY, Party
 from parcelstar.sources.tables import Tables
 
@@ -44,7 +44,7 @@ def latest_orders(orders: DataFrame) -> DataFrame:
 
 
 def with_signed_measures(orders: DataFrame) -> DataFrame:
-    """Add the day and hour measures, negative where milestones are out of sequence, and lateness."""
+    """Add the late flag and the time measures, negative where milestones are out of sequence."""
     days = {
         name: measures.days_between(start, end)
         for name, (start, end) in measures.DAY_MEASURES.items()
@@ -95,11 +95,19 @@ def order_totals(items: DataFrame) -> DataFrame:
     return as_stored_totals(sum_items(items))
 
 
-def measured_orders(staging: Tables) -> DataFrame:
-    """Every staged order row that has items, with its totals and measures."""
+def orders_with_totals(staging: Tables) -> DataFrame:
+    """Every staged order row that has items, typed and with its totals."""
     orders = typed_orders(staging["stg_orders"])
     totals = order_totals(staging["stg_order_items"])
-    return with_measures(lookup(orders, totals, "order_id", "inner"))
+    return lookup(orders, totals, "order_id", "inner")
+
+
+def years_spanned(orders: DataFrame) -> DateRange | None:
+    """The whole years in which the staged orders have valid milestones, if they have any."""
+    times = [milestone.time for milestone in MILESTONES]
+    span = F.year(F.min(F.least(*times))), F.year(F.max(F.greatest(*times)))
+    first, last = with_milestones(orders).agg(*span).first()
+    return DateRange(date(first, 1, 1), date(last, 12, 31)) if first else None
 
 
 def with_date_keys(orders: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -118,12 +126,14 @@ def with_party_key(rows: DataFrame, party: Party, dimension: DataFrame) -> DataF
     return lookup(rows, keys, party.id).fillna({party.key: UNKNOWN_KEY})
 
 
-def with_keys(measured: DataFrame, dimensions: Tables, load_time: datetime) -> DataFrame:
-    """Complete measured orders to fact rows: seven dimension keys, their own key, audit columns."""
-    rows = measured
+def as_fact_rows(orders: DataFrame, dimensions: Tables, load_time: datetime) -> DataFrame:
+    """Give typed orders with totals their keys, measures and audit columns.
+
+    The party lookups may shuffle, so they come first, while the rows are still narrow.
+    """
     for party in PARTIES:
-        rows = with_party_key(rows, party, dimensions[party.dimension])
-    return with_date_keys(rows, dimensions[DIM_DATE.name]).withColumns(
+        orders = with_party_key(orders, party, dimensions[party.dimension])
+    return with_date_keys(with_measures(orders), dimensions[DIM_DATE.name]).withColumns(
         {
             "order_delivery_key": key_from_position(F.col("src_seq")),
             "order_count": F.lit(1),
@@ -134,4 +144,4 @@ def with_keys(measured: DataFrame, dimensions: Tables, load_time: datetime) -> D
 
 def build_fact(staging: Tables, dimensions: Tables, load_time: datetime) -> DataFrame:
     """One row per staged order row with items, of any status. Repeated orders stay repeated."""
-    return conform(with_keys(measured_orders(staging), dimensions, load_time), FACT)
+    return conform(as_fact_rows(orders_with_totals(staging), dimensions, load_time), FACT)

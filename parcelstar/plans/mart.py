@@ -1,7 +1,7 @@
 """The view of the data that reports and models work from.
 
 It has one row per order, real dates instead of calendar keys, and parties under their natural ids.
-``StagedMart`` derives it from staging, so a report computes only what it needs and stores nothing.
+``StagedMart`` derives it from staging, so a report computes only the columns that it needs.
 ``StoredMart`` reads it from a published star. Both give the same results.
 """
 
@@ -66,7 +66,7 @@ class Mart(ABC):
 
     @cached_property
     def geo_map(self) -> DataFrame:
-        return dimensions.build_geo_map(self.geolocation)
+        return dimensions.stored_geo_map(self.tables)
 
     def with_party(self, rows: DataFrame, party: Party, *columns: str) -> DataFrame:
         """Add columns of the party. An unknown party has the default city and state, else nulls."""

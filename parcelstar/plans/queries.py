@@ -30,12 +30,30 @@ from parcelstar.schemas import (
     Party,
 )
 from parcelstar.sources.jdbc import Database
-from parcelstar.sources.tables import ParquetFolder
+from parcelstar.sources.tables import ParquetFolder, query_tables
 from parcelstar.sources.warehouse import Release, Warehouse
 
 # Jobs that refresh an earlier star build that star from the rows loaded before this time.
 EARLIER_STAR_CUTOFF = datetime(2019, 1, 1)
 
+# Trade within and between states, per quarter: a query that uses all three dimensions by key.
+QUARTERLY_TRADE = """
+SELECT d.year, d.quarter, c.customer_state = s.seller_state AS within_state,
+       sum(f.order_count) AS order_count, sum(f.total_price) AS total_price,
+       count_if(f.is_late_delivery_flag) AS late_orders
+FROM {fact_order_delivery} f
+JOIN {dim_date} d ON d.date_key = f.purchase_date_key
+JOIN {dim_customer} c USING (customer_key)
+JOIN {dim_seller} s USING (seller_key)
+WHERE c.customer_state <> 'NA' AND s.seller_state <> 'NA'
+GROUP BY ALL"""
+
+
+def dim_date_for_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension for all years that the orders reach, so that every date has a key."""
+    span = fact.years_spanned(ParquetFolder(spark, data_dir)["stg_orders"])
+    return dimensions.build_calendar(spark, span or dimensions.DEFAULT_CALENDAR)
+
 
 def geo_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard city and state of every zip prefix."""
@@ -149,6 +167,12 @@ def fact_order_delivery(
     return star.with_matched_ids(release[FACT.name])
 
 
+def star_sql_report(spark: SparkSession, data_dir: str, query: str = QUARTERLY_TRADE) -> DataFrame:
+    """Publish the star and answer a SQL query on it, the way a reporting tool would."""
+    release = star.publish_star(Warehouse.scratch(spark), ParquetFolder(spark, data_dir))
+    return query_tables(query, release)
+
+
 def dependent_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -221,5 +245,5 @@ def database_publish(
 
 def _party_dimension(spark: SparkSession, data_dir: str, party: Party) -> DataFrame:
     staging = ParquetFolder(spark, data_dir)
-    places = dimensions.build_geo_map(staging["stg_geolocation"])
+    places = dimensions.stored_geo_map(staging)
     return dimensions.build_party_dimension(party, staging[party.staging], places, utc_now())

@@ -131,6 +131,20 @@ def earlier_star(*feeds: str) -> str:
 
 STAR = f"WITH {star()}"
 
+DIM_DATE_FOR_ORDERS = f"""{STAR},
+days AS (
+    SELECT unnest(generate_series(make_date(coalesce(year(min(moment)), 2016), 1, 1),
+        make_date(coalesce(year(max(moment)), 2019), 12, 31), INTERVAL 1 DAY))::DATE AS d
+    FROM (SELECT unnest([purchased_at, approved_at, carrier_at, delivered_at, estimated_at])
+          AS moment FROM timed))
+SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS full_date, isodow(d)::SMALLINT AS day_of_week,
+       dayname(d) AS day_name, day(d)::SMALLINT AS day_of_month,
+       dayofyear(d)::SMALLINT AS day_of_year, week(d)::SMALLINT AS week_of_year,
+       monthname(d) AS month_name, month(d)::SMALLINT AS month_number,
+       quarter(d)::SMALLINT AS quarter, year(d)::INT AS year,
+       isodow(d) > 5 AS is_weekend, isodow(d) <= 5 AS is_weekday
+FROM days"""
+
 GEO_MAP = f"{STAR} SELECT * FROM geo_map"
 
 DIM_CUSTOMER = f"""{STAR}
@@ -198,6 +212,14 @@ SELECT order_id, purchase_date_key, approved_date_key, delivered_carrier_date_ke
        src_seq, customer_id, seller_id
 FROM fact"""
 
+STAR_SQL_REPORT = f"""{STAR}
+SELECT year(purchase_date)::INT AS year, quarter(purchase_date)::SMALLINT AS quarter,
+       customer_state = seller_state AS within_state, count(*) AS order_count,
+       sum(total_price)::DECIMAL(20, 2) AS total_price,
+       count(*) FILTER (is_late_delivery_flag) AS late_orders
+FROM fact WHERE purchase_date IS NOT NULL AND 'NA' NOT IN (customer_state, seller_state)
+GROUP BY ALL"""
+
 DEPENDENT_REFRESH = f"""{STAR}, {earlier_star("customers", "sellers", "geolocation")}
 SELECT src_seq, n.order_id,
        o.customer_zip_code_prefix AS customer_zip_before,
@@ -237,7 +259,8 @@ verdicts AS (
     UNPIVOT (violating_rows FOR constraint_kind IN (not_null, "unique", foreign_key, width)))
 SELECT table_name, constraint_kind, violating_rows,
        CASE WHEN is_fact THEN all_pass ELSE dimensions_pass END AS published,
-       CASE WHEN published THEN new_rows WHEN dimensions_pass THEN 0 ELSE old_rows END AS stored_rows
+       CASE WHEN published THEN new_rows WHEN dimensions_pass THEN 0 ELSE old_rows END
+           AS stored_rows
 FROM verdicts"""
 
 FACT_LOAD_QUARANTINE = f"""{STAR}

@@ -79,7 +79,8 @@ def stage_drops(warehouse: Warehouse, folder: str) -> DataFrame:
     drops = csv.DropFolder(spark, folder)
     parsed = drops.parsed_lines()
     report = materialize(_drop_report(drops.files(), parsed), "drop-report")
-    last_good = dict(report.where(F.col("status") == LOADED).groupBy("feed").max("drop_id").collect())
+    good = report.where(F.col("status") == LOADED)
+    last_good = dict(good.groupBy("feed").max("drop_id").collect())
 
     load = warehouse.begin()
     load.declare(*STAGING)
@@ -162,6 +163,7 @@ def _drop_report(listed: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     good = F.expr("headers = files AND bad_lines = 0")
     drops_so_far = Window.partitionBy("feed").orderBy("drop_id")
+    last_loaded = F.last("rows_loaded", ignorenulls=True).over(drops_so_far)
     return (
         expected.join(delivered, extract, "left")
         .join(examined, extract, "left")
@@ -170,7 +172,5 @@ def _drop_report(listed: DataFrame, parsed: DataFrame) -> DataFrame:
             F.when(F.isnull("files"), MISSING).when(good, LOADED).otherwise(FAILED).alias("status"),
             F.when(good, F.col("records")).alias("rows_loaded"),
         )
-        .withColumn(
-            "rows_in_table", F.zeroifnull(F.last("rows_loaded", True).over(drops_so_far))
-        )
+        .withColumn("rows_in_table", F.zeroifnull(last_loaded))
     )

@@ -58,7 +58,7 @@ def write_dimensions(
     """Replace the calendar and both party dimensions, which share one zip map; empty the fact."""
     spark = load.warehouse.spark
     load_time = utc_now()
-    geo_map = materialize(dimensions.build_geo_map(staging["stg_geolocation"]), "geo-map")
+    geo_map = dimensions.stored_geo_map(staging)
 
     def write(party: Party | None) -> None:
         if party is None:
@@ -171,7 +171,7 @@ def with_matched_ids(fact: DataFrame) -> DataFrame:
 
 
 def control_totals(tables: Tables, names: Sequence[str]) -> DataFrame:
-    """The ``row_count`` of each table and, for the fact, its ``late_orders`` and ``total_price``."""
+    """Each table's ``row_count`` and, for the fact, its ``late_orders`` and ``total_price``."""
 
     def totals(name: str) -> DataFrame:
         is_fact = name == FACT.name

@@ -5,12 +5,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstar.functions.measures import sum_or_zero
+from parcelstar.functions.measures import days_between, sum_or_zero, to_cents
 from parcelstar.functions.parsing import lenient_amount
+from parcelstar.functions.text import normalize_status
+from parcelstar.operators.dedup import keep_first
 from parcelstar.operators.joins import unmatched
 from parcelstar.operators.ordered import Ordered
-from parcelstar.operators.shaping import union_all
-from parcelstar.schemas import PARTIES, Feed
+from parcelstar.operators.quantiles import percentiles
+from parcelstar.operators.shaping import as_rows, union_all
+from parcelstar.plans import fact
+from parcelstar.schemas import MILESTONES, PARTIES, Feed
 from parcelstar.sources.tables import Tables, literal_table
 
 
@@ -58,6 +62,73 @@ def rows_without_partner(orders: DataFrame, items: DataFrame) -> DataFrame:
     return lone_orders.unionByName(lone_items, allowMissingColumns=True)
 
 
+def date_key_coverage(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per milestone, how many order rows get a calendar key, and why the others do not."""
+    keyed = fact.with_date_keys(fact.with_milestones(orders), calendar)
+    reasons = {
+        m.key: {
+            "keyed": F.count(m.key),
+            "outside_calendar": F.count(m.time) - F.count(m.key),
+            "malformed": F.count(m.source) - F.count(m.time),
+            "missing": F.count("*") - F.count(m.source),
+        }
+        for m in MILESTONES
+    }
+    return keyed.agg(as_rows("key_column", reasons))
+
+
+def oversized_totals(items: DataFrame) -> DataFrame:
+    """The exact order totals that are too large for the fact, which stores them as null."""
+    totals = {name: {"exact_total": F.col(name)} for name in ("total_price", "total_freight_value")}
+    return (
+        fact.sum_items(items)
+        .select("order_id", as_rows("column_name", totals))
+        .where(to_cents(F.col("exact_total")).isNull())
+    )
+
+
+def status_transitions(orders: DataFrame) -> DataFrame:
+    """How the status changes from one sending of an order to the next.
+
+    Loads let the last sending win. ``setbacks`` counts the cases where that loses a milestone.
+    """
+    reached = sum(F.isnotnull(m.time).cast("int") for m in MILESTONES)
+    state = F.struct(normalize_status("order_status").alias("status"), reached.alias("reached"))
+    sendings = fact.typed_orders(orders).select("order_id", "src_seq", state.alias("state"))
+    return (
+        Ordered.by(sendings.where("order_id IS NOT NULL"), "order_id", "src_seq")
+        .with_previous("before", F.col("state"), within=["order_id"])
+        .rows.where("before IS NOT NULL")
+        .groupBy(F.expr("before.status AS from_status"), F.expr("state.status AS to_status"))
+        .agg(
+            F.count("*").alias("resends"),
+            F.expr("count_if(state.reached < before.reached) AS setbacks"),
+        )
+    )
+
+
+def delivery_news_latency(orders: DataFrame) -> DataFrame:
+    """Per delivery month, the days until the warehouse first heard of a delivery.
+
+    This tells how long a month's figures keep moving, and how to set the streams' time limits.
+    """
+    first_news = keep_first(
+        fact.with_milestones(orders)
+        .select("order_id", "delivered_at", F.struct("load_timestamp", "src_seq").alias("news"))
+        .dropna(),
+        ["order_id"],
+        "news",
+    )
+    waits = first_news.select(
+        F.trunc(F.to_date("delivered_at"), "month").alias("delivery_month"),
+        days_between("delivered_at", "news.load_timestamp").alias("days"),
+    )
+    percents = {"p50_days": 50, "p99_days": 99, "longest_days": 100}
+    return percentiles(waits, ["delivery_month"], "days", percents, block_width=365).selectExpr(
+        "delivery_month", "value_count AS deliveries", *percents
+    )
+
+
 def validity_faults(star: Tables) -> DataFrame:
     """Dimension versions that end before they start, overlap the next one or leave a gap to it."""
     start, end = "effective_start_date", "effective_end_date"

@@ -16,17 +16,16 @@ report_dataframe          INFO with the ``rows`` themselves
 
 import json
 import operator
-import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.operators.shaping import union_all
-from parcelstar.sources.tables import Tables
+from parcelstar.sources.tables import Tables, query_tables
 
 COMPARE_COUNT = "compare_count"
 COMPARE_AGGREGATES = "compare_aggregates"
@@ -131,13 +130,7 @@ def resolve(source: Source, tables: Tables) -> DataFrame:
 
 def sql(query: str) -> Source:
     """Rows given by a Spark SQL query that names its tables in braces, as in ``{stg_orders}``."""
-
-    def run(tables: Tables) -> DataFrame:
-        named = {name: tables[name] for name in re.findall(r"\{([a-z_]\w*)\}", query)}
-        spark = next(iter(named.values())).sparkSession if named else SparkSession.active()
-        return spark.sql(query, **named)
-
-    return run
+    return partial(query_tables, query)
 
 
 def checks_from_json(text: str) -> list[Check]:

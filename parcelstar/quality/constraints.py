@@ -162,14 +162,11 @@ def _per_column(
     """One row per table and column, from SQL aggregates that are computed in one scan per table."""
 
     def audit(table: Table) -> DataFrame:
-        entries = [
-            F.struct(
-                F.lit(column).alias("column_name"),
-                *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()),
-            )
+        columns = {
+            column: {name: F.expr(aggregate) for name, aggregate in aggregates.items()}
             for column, aggregates in figures(table).items()
-        ]
-        gathered = tables[table.name].agg(F.array(*entries).alias("columns"))
-        return gathered.select(F.lit(table.name).alias("table_name"), F.inline("columns"))
+        }
+        label = F.lit(table.name).alias("table_name")
+        return tables[table.name].agg(label, as_rows("column_name", columns))
 
     return union_all(audit(table) for table in declared if figures(table))

@@ -129,7 +129,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, freight and items in the fact, against the staged lines of its orders."""
     staging = ParquetFolder(spark, data_dir)
-    rows = fact.measured_orders(staging)
+    rows = fact.orders_with_totals(staging)
     return reconcile.compare_figures(
         reconcile.fact_totals(rows),
         reconcile.staged_totals(staging["stg_order_items"], rows),
@@ -161,6 +161,27 @@ def constraint_width(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.audit_widths(ParquetFolder(spark, data_dir), STAGING)
 
 
+def constraint_amount_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose price or freight total does not fit the fact's money columns."""
+    return audits.oversized_totals(ParquetFolder(spark, data_dir)["stg_order_items"])
+
+
+def date_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why date keys are null: the milestone is missing, malformed or outside the calendar."""
+    orders = ParquetFolder(spark, data_dir)["stg_orders"]
+    return audits.date_key_coverage(orders, dimensions.build_calendar(spark))
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What re-sent orders change, and how often a re-send takes an order backwards."""
+    return audits.status_transitions(ParquetFolder(spark, data_dir)["stg_orders"])
+
+
+def delivery_news_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after a delivery the order feed first reports it, by month."""
+    return audits.delivery_news_latency(ParquetFolder(spark, data_dir)["stg_orders"])
+
+
 def check_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, unknown and orphaned keys in the legacy fact."""
     return _legacy_counts(spark, data_dir, suite.KEY_INTEGRITY)
@@ -250,7 +271,7 @@ def _check_fresh_star(warehouse: Warehouse, data_dir: str, sample_size: int) ->
 def _star_without_lookups(staging: Tables) -> Tables:
     """The star's rows before places and keys are looked up, which adds and removes none."""
     tables = {name: staging[name] for name in ("stg_orders", "stg_order_items")}
-    tables[FACT.name] = fact.measured_orders(staging)
+    tables[FACT.name] = fact.orders_with_totals(staging)
     for party in PARTIES:
         tables[party.staging] = staging[party.staging]
         members = dimensions.latest_party_rows(party, staging[party.staging])

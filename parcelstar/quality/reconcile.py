@@ -48,6 +48,7 @@ def compare_figures(dwh: DataFrame, staging: DataFrame, tolerance: Decimal) -> D
             "metric", {m: {"staging_value": figure(m), "malformed": malformed(m)} for m in metrics}
         )
     )
+    figures = ("dwh_value", "staging_value", "malformed")
     dwh_value, staging_value = F.col("dwh_value"), F.col("staging_value")
     status = (
         F.when(F.col("malformed") > 0, ERROR)
@@ -57,7 +58,7 @@ def compare_figures(dwh: DataFrame, staging: DataFrame, tolerance: Decimal) -> D
     return (
         left.unionByName(right, allowMissingColumns=True)
         .groupBy("metric")
-        .agg(*(F.zeroifnull(F.max(c)).alias(c) for c in ("dwh_value", "staging_value", "malformed")))
+        .agg(*(F.zeroifnull(F.max(c)).alias(c) for c in figures))
         .select(
             "metric",
             dwh_value,

@@ -142,7 +142,8 @@ def _compare_figures(check: Check, tables: Tables) -> _Outcome:
     if unreadable:
         return ERROR, None, f"Malformed source values: {', '.join(unreadable)}"
     failing = sum(m.status == FAIL for m in metrics)
-    observed = failing if len(metrics) > 1 else round(metrics[0].dwh_value - metrics[0].staging_value)
+    first, *others = metrics
+    observed = failing if others else round(first.dwh_value - first.staging_value)
     message = "; ".join(
         f"{m.metric} {m.dwh_value.normalize():f} against {m.staging_value.normalize():f}"
         for m in metrics

@@ -3,13 +3,17 @@
 from collections.abc import Iterable
 
 from parcelstar.plans.sql import STAR
-from parcelstar.schemas import FEEDS
+from parcelstar.schemas import FEEDS, MILESTONES
 
 
 def _all(statements: Iterable[str]) -> str:
     return "\nUNION ALL ".join(statements)
 
 
+def _repeated(table: str, key: str) -> str:
+    return f"SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1"
+
+
 _RECONCILED_COUNTS = """reconciled_counts(position, check_name, dwh_count, staging_count) AS (
     SELECT 1, 'count_fact_vs_staging_orders', (SELECT count(DISTINCT order_id) FROM fact),
            (SELECT count(DISTINCT order_id) FROM stg_orders SEMI JOIN lines USING (order_id))
@@ -51,9 +55,9 @@ _FINDINGS = {
     "key_orphan_customer": "FROM fact WHERE false",
     "key_orphan_seller": "FROM fact WHERE false",
     "key_orphan_approved_date": "FROM fact WHERE false",
-    "duplicate_current_customers": "SELECT 1 FROM dim_customer GROUP BY customer_id HAVING count() > 1",
-    "duplicate_current_sellers": "SELECT 1 FROM dim_seller GROUP BY seller_id HAVING count() > 1",
-    "duplicate_fact_orders": "SELECT 1 FROM fact GROUP BY order_id HAVING count() > 1",
+    "duplicate_current_customers": _repeated("dim_customer", "customer_id"),
+    "duplicate_current_sellers": _repeated("dim_seller", "seller_id"),
+    "duplicate_fact_orders": _repeated("fact", "order_id"),
     "rule_negative_delivery_time": "FROM fact WHERE delivery_time_days < 0",
     "rule_negative_processing_hours": "FROM fact WHERE seller_processing_hours < 0",
     "rule_negative_shipping_hours": "FROM fact WHERE carrier_shipping_hours < 0",
@@ -127,6 +131,42 @@ FROM stg_orders ANTI JOIN lines USING (order_id)
 UNION ALL SELECT 'item', src_seq, order_id, NULL, coalesce(price_number, 0)
 FROM lines ANTI JOIN stg_orders USING (order_id)"""
 
+CONSTRAINT_AMOUNT_OVERFLOW = f"""{STAR}
+SELECT * REPLACE (exact_total::DECIMAL(28, 6) AS exact_total)
+FROM (SELECT order_id, sum(price_number) AS total_price, sum(freight_number) AS total_freight_value
+      FROM lines WHERE order_id IS NOT NULL GROUP BY order_id)
+UNPIVOT (exact_total FOR column_name IN (total_price, total_freight_value))
+WHERE abs(exact_total) >= 99999999.995"""
+
+DATE_KEY_COVERAGE = STAR + _all(
+    f"""
+    SELECT '{m.key}' AS key_column,
+           count(*) FILTER (year({m.time}) BETWEEN 2016 AND 2019) AS keyed,
+           count(*) FILTER (year({m.time}) NOT BETWEEN 2016 AND 2019) AS outside_calendar,
+           count({m.source}) FILTER ({m.time} IS NULL) AS malformed,
+           count(*) FILTER ({m.source} IS NULL) AS missing
+    FROM timed"""
+    for m in MILESTONES
+)
+
+ORDER_STATUS_TRANSITIONS = f"""{STAR}
+SELECT from_status, to_status, count(*) AS resends, count(*) FILTER (reached < before) AS setbacks
+FROM (SELECT lag(plain_status) OVER w AS from_status, plain_status AS to_status,
+             list_count([purchased_at, approved_at, carrier_at, delivered_at, estimated_at])
+                 AS reached,
+             lag(reached) OVER w AS before
+      FROM timed WHERE order_id IS NOT NULL WINDOW w AS (PARTITION BY order_id ORDER BY src_seq))
+WHERE before IS NOT NULL GROUP BY 1, 2"""
+
+DELIVERY_NEWS_LATENCY = f"""{STAR}
+SELECT delivery_month, count(*) AS deliveries, quantile_disc(days, 0.5) AS p50_days,
+       quantile_disc(days, 0.99) AS p99_days, max(days) AS longest_days
+FROM (SELECT date_trunc('month', delivered_at)::DATE AS delivery_month,
+             (load_timestamp::DATE - delivered_at::DATE)::INT AS days
+      FROM timed WHERE order_id IS NOT NULL AND delivered_at IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY load_timestamp, src_seq) = 1)
+GROUP BY delivery_month"""
+
 STAGING_PROFILE = _all(
     f"""(WITH top AS (SELECT {name} AS value, count(*) AS n FROM stg_{feed.name}
                       WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1)
@@ -200,7 +240,8 @@ CHECK_DUPLICATE_KEYS = """
 SELECT position, check_name, natural_key, count(*) AS row_count
 FROM (SELECT 14 AS position, 'duplicate_current_customers' AS check_name, customer_id AS natural_key
       FROM legacy_customers WHERE is_current
-      UNION ALL SELECT 15, 'duplicate_current_sellers', seller_id FROM legacy_sellers WHERE is_current
+      UNION ALL SELECT 15, 'duplicate_current_sellers', seller_id
+      FROM legacy_sellers WHERE is_current
       UNION ALL SELECT 16, 'duplicate_fact_orders', order_id FROM legacy_fact)
 GROUP BY ALL HAVING count(*) > 1"""
 

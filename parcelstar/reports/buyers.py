@@ -108,9 +108,9 @@ def monthly_buyer_sketches(mart: Mart) -> DataFrame:
 
 def distinct_buyers(sketches: DataFrame) -> DataFrame:
     """Estimated buyers per state and month, year and overall, from monthly sketches alone."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
     return (
-        sketches.withColumn("period", F.explode(periods))
+        sketches.withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
         .groupBy(CUSTOMER.state, "period")
         .agg(
             F.sum("order_count").alias("order_count"),

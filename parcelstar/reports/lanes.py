@@ -121,13 +121,11 @@ def approximate_shipping_percentiles(mart: Mart) -> DataFrame:
     """Percentiles of carrier hours per customer state and overall, from fixed-size sketches."""
     shipped = mart.facts.where("carrier_shipping_hours IS NOT NULL")
     fractions = [percent / 100 for percent in PERCENTS]
+    estimates = F.percentile_approx("carrier_shipping_hours", fractions, PERCENTILE_ACCURACY)
     sketched = (
         mart.with_party(shipped, CUSTOMER, CUSTOMER.state)
         .rollup(CUSTOMER.state)
-        .agg(
-            F.count("*").alias("order_count"),
-            F.percentile_approx("carrier_shipping_hours", fractions, PERCENTILE_ACCURACY).alias("at"),
-        )
+        .agg(F.count("*").alias("order_count"), estimates.alias("at"))
     )
     return sketched.select(
         F.when(F.isnull(CUSTOMER.state), "all").otherwise("state").alias("scope"),

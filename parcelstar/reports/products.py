@@ -34,17 +34,17 @@ def ordered_together(items: DataFrame) -> DataFrame:
     So each product leaves its largest order before pairing, which empties an outsized order, and
     the one shared order that this can hide is looked up afterwards. The result is exact.
     """
-    baskets = materialize(items.select("order_id", "product_id").dropna().distinct(), "baskets")
-    sizes = baskets.groupBy("order_id").agg(F.count("*").alias("size"))
-    sized = lookup(baskets, sizes, "order_id", "inner")
+    lines = items.select("order_id", "product_id").dropna().distinct()
+    sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
+    baskets = materialize(lookup(lines, sizes, "order_id", "inner"), "baskets")
     products = materialize(
-        sized.groupBy("product_id").agg(
+        baskets.groupBy("product_id").agg(
             F.count("*").alias("orders"), F.max(F.struct("size", "order_id")).alias("largest")
         ),
         "products",
     )
-    remaining = lookup(sized.where("size > 1"), products.where("orders > 1"), "product_id", "inner")
-    pairs = _count_pairs(remaining.where("order_id <> largest.order_id"))
+    shared = lookup(baskets.where("size > 1"), products.where("orders > 1"), "product_id", "inner")
+    pairs = _count_pairs(shared.where("order_id <> largest.order_id"))
     for side in "ab":
         of_side = products.toDF(f"product_{side}", f"orders_{side}", f"largest_{side}")
         pairs = lookup(pairs, of_side, f"product_{side}", "inner")
@@ -57,13 +57,14 @@ def ordered_together(items: DataFrame) -> DataFrame:
         }
     )
     in_largest = matching(baskets, products.select("largest.order_id"), "order_id")
-    order_total = sizes.agg(F.count("*").cast("double")).scalar()
+    all_orders = baskets.groupBy("size").count().selectExpr("double(sum(count div size))").scalar()
+    lift = F.col("orders_both") * all_orders / F.col("orders_a") / F.col("orders_b")
     return (
         lookup(probes, in_largest.withColumn("hidden", F.lit(1)), ["order_id", "product_id"])
         .withColumn("orders_both", F.col("seen") + F.zeroifnull("hidden"))
         .where("orders_both > 1")
         .select("product_a", "product_b", "orders_both", "orders_a", "orders_b")
-        .withColumn("lift", F.col("orders_both") * order_total / F.col("orders_a") / F.col("orders_b"))
+        .withColumn("lift", lift)
     )
 
 

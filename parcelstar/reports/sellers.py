@@ -129,7 +129,10 @@ def credit_gap(mart: Mart) -> DataFrame:
     consignments = (
         mart.items.where("order_id IS NOT NULL")
         .groupBy("order_id", "seller_id")
-        .agg(F.sum(lenient_amount(F.col("price"))).alias("price"), F.min("src_seq").alias("src_seq"))
+        .agg(
+            F.sum(lenient_amount(F.col("price"))).alias("price"),
+            F.min("src_seq").alias("src_seq"),
+        )
         .withColumn("seller", F.col("seller_id"))
     )
     # One pass totals them by order and by seller. An order's total belongs to its first seller,

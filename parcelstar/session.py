@@ -39,6 +39,11 @@ def build_session(
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process, as with ``local[8]``."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def run_each(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

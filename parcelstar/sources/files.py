@@ -12,6 +12,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from parcelstar.session import is_single_process
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
@@ -85,11 +87,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_single_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="parcelstar-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelstar-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -1,7 +1,6 @@
 """Publishing tables to a relational database for reporting tools, and reading them back."""
 
 import logging
-import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -11,6 +10,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from parcelstar.session import is_single_process
 from parcelstar.sources import files
 
 SETTINGS_PREFIX = "spark.parcelstar.jdbc."
@@ -49,10 +49,11 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new, empty Derby database inside a local session's own process, for trial runs."""
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_single_process(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach.")
         folder = urlparse(files.scratch_folder(spark, "database")).path
-        for name, value in (EMBEDDED_PROPERTIES | {"derby.stream.error.file": f"{folder}/log"}).items():
+        properties = EMBEDDED_PROPERTIES | {"derby.stream.error.file": f"{folder}/derby.log"}
+        for name, value in properties.items():
             spark._jvm.System.getProperties().putIfAbsent(name, value)
         return cls(spark, {"url": f"jdbc:derby:{folder}/star;create=true"})
 

@@ -3,7 +3,7 @@
 from parcelstar.functions.text import NULL_TOKENS
 from parcelstar.schemas import FEEDS
 
-_FIELD = """"(?:[^"]|"")*"|[^",]*"""
+_FIELD = '"(?:[^"]|"")*"|[^",]*'
 
 DECLARED_COLUMNS = "declared(feed, column_name, width) AS (VALUES {})".format(
     ", ".join(
@@ -24,7 +24,8 @@ filled AS (
     SELECT *, row_number() OVER (PARTITION BY drop_id, feed ORDER BY line_no) = 1 AS is_header,
            regexp_full_match(body, '({_FIELD})(,({_FIELD}))*') AS well_quoted
     FROM (SELECT *, rtrim(CASE WHEN line_no = min(line_no) OVER (PARTITION BY drop_id, feed)
-                               THEN ltrim(line_text, chr(65279)) ELSE line_text END, chr(13)) AS body
+                               THEN ltrim(line_text, chr(65279)) ELSE line_text END,
+                          chr(13)) AS body
           FROM extract_lines WHERE feed IN (SELECT feed FROM declared))
     WHERE body <> ''),
 fields AS (

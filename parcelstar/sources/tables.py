@@ -1,5 +1,6 @@
 """Named tables. Jobs take a ``Tables``, which a folder, a warehouse release or a dict can be."""
 
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Protocol
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from parcelstar.sources import files
 
+_TABLE_NAME = r"\{([a-z_]\w*)\}"
+
 
 class Tables(Protocol):
     """Anything that hands out DataFrames by name and raises ``KeyError`` for unknown ones."""
@@ -39,6 +42,14 @@ class ParquetFolder:
         return self._opened[name]
 
 
+def query_tables(query: str, tables: Tables) -> DataFrame:
+    """Run Spark SQL that names tables in braces, as in ``{stg_orders}``. No view is left behind."""
+    named = {name: tables[name] for name in re.findall(_TABLE_NAME, query)}
+    if not named:
+        raise ValueError("The query names no table in braces")
+    return next(iter(named.values())).sparkSession.sql(query, **named)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
@@ -55,12 +66,6 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _copy(rows, folder)
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Checkpoint the state of an iteration in the shared folder."""
-    files.shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows of results or settings as a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(ddl)

@@ -25,7 +25,7 @@ from parcelstar.operators.shaping import union_all
 from parcelstar.schemas import Table
 from parcelstar.sources import files
 
-# Once an upserted table has this many folders, its changes are merged into one, to keep reads cheap.
+# At this many folders, the changes of an upserted table are merged into one to keep reads cheap.
 MAX_UPSERT_FOLDERS = 16
 
 

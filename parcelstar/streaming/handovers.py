@@ -25,7 +25,10 @@ _NOTHING_YET = datetime.min.isoformat()
 
 
 def report_breaches(
-    items: DataFrame, orders: DataFrame, warehouse: Warehouse, within: timedelta = timedelta(days=60)
+    items: DataFrame,
+    orders: DataFrame,
+    warehouse: Warehouse,
+    within: timedelta = timedelta(days=60),
 ) -> DataStreamWriter:
     """Append each item line whose order went to the carrier after the line's shipping limit.
 
@@ -75,7 +78,8 @@ def _breaches(items_from: DataFrame, orders_from: DataFrame, within: timedelta)
 def _expire(load: Load, arrived: DataFrame, within: timedelta) -> None:
     """Note how far each stream and this batch reach, and forget the batches left behind."""
     latest = arrived.selectExpr(
-        "max(load_timestamp) FILTER (WHERE is_item)", "max(load_timestamp) FILTER (WHERE NOT is_item)"
+        "max(load_timestamp) FILTER (WHERE is_item)",
+        "max(load_timestamp) FILTER (WHERE NOT is_item)",
     ).first()
     reached = [moment.isoformat() if moment else _NOTHING_YET for moment in latest]
     noted = load.marks.get(RECENT, {"streams": reached, "batches": []})

@@ -60,7 +60,7 @@ def track_late_rate(
 
 
 def monitor_quality(orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep counts of incomplete, unreadable and out-of-sequence rows, and a verdict, per load day."""
+    """Per load day, count incomplete, unreadable and out-of-sequence rows and keep a verdict."""
     required = ("order_id", "customer_id", "order_status", "purchased_at", "estimated_at")
     faults = {
         "missing_required": F.expr(" OR ".join(f"{name} IS NULL" for name in required)),

@@ -19,17 +19,19 @@ NBSP = "\N{NO-BREAK SPACE}"
 
 ODD_IDS = ["", " ", "NA", "None", "x" * 40, "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", 'a,"b']
 ODD_TIMES = [
-    "", "pending", "2018-02-30", "2018-03", "01/02/2018", "2018-03-04 24:00", "2018-03-04T05:06:07Z",
+    "", "pending", "2018-02-30", "2018-03", "01/02/2018", "2018-03-04 24:00", "2018-03-04T05:06Z",
     "0001-01-01", "1677-12-31", "1678-01-01", "2261-12-31 23:59:59.999999", "2262-01-01",
     "2017-10-15 00:30:00", "2018-03-04\n", "\t2018-03-04", "2015-12-31", "2020-01-01",
 ]
+CUTOFF_TIMES = [datetime(2018, 1, 1), datetime(2019, 1, 1), datetime.max.replace(year=2018)]
 ODD_AMOUNTS = [
     "", "free", "12,50", "inf", "NaN", "1e2", "-1.5E-1", " 7 ", "+.5", "5.", "0.005", "-0.005", "0",
     "1.0000005", "99999999.995", "4100200300.00", "1e12", "1.2.3", "-12.30",
 ]
 CITIES = [
     "são paulo", "SÃO PAULO", "sao paulo", "sa\N{COMBINING TILDE}o paulo", f"{NBSP}Rio\t", "rio",
-    "belo horizonte", "belo  horizonte", "", "  ", None, 'vila "nova", sul', "line\nbreak", "y" * 120,
+    "belo horizonte", "belo  horizonte", "", "  ", None, 'vila "nova", sul', "line\nbreak",
+    "y" * 120,
 ]
 STATES = ["SP", "SP", "sp", " RJ", "RJ", "MG ", "XYZ", "", "NA", None]
 STATUSES = ["delivered"] * 6 + ["shipped", "Canceled", f"unavailable{NBSP}", "", None, "z" * 25]
@@ -44,9 +46,7 @@ class RoughTables:
 
     def all(self) -> dict[str, list[tuple]]:
         sizes = {"orders": 600, "order_items": 1200, "customers": 300, "sellers": 40}
-        staged = {
-            feed.table.name: self._staged(feed, sizes.get(name, 400)) for name, feed in FEEDS.items()
-        }
+        staged = {f.table.name: self._staged(f, sizes.get(f.name, 400)) for f in FEEDS.values()}
         return staged | {
             "extract_lines": self._extract_lines(),
             "legacy_fact": self._with_repeats([self._legacy_fact() for _ in range(200)]),
@@ -96,7 +96,8 @@ class RoughTables:
         prefix = self._pick([ZIPS[0], *ZIPS[::2]])
         lat, lng = (self.random.gauss(centre, 0.15) for centre in (-23.5, -46.6))
         odd = ["0", "90", "-180", "90.000001", "no fix", "-2.35e1"]
-        return self._mostly(prefix, ZIPS[-6:]), *(self._mostly(f"{x:.8f}", odd) for x in (lat, lng)), *place
+        point = (self._mostly(f"{x:.8f}", odd) for x in (lat, lng))
+        return self._mostly(prefix, ZIPS[-6:]), *point, *place
 
     def _with_repeats(self, rows: list[tuple]) -> list[tuple]:
         rows = rows + self.random.choices(rows, k=len(rows) // 8)
@@ -106,8 +107,7 @@ class RoughTables:
     def _staged(self, feed: Feed, count: int) -> list[tuple]:
         rows = self._with_repeats([self._source_row(feed) for _ in range(count)])
         positions = self.random.sample(range(-len(rows), 3 * len(rows)), len(rows))
-        edges = [datetime(2018, 1, 1), datetime(2019, 1, 1), datetime(2018, 12, 31, 23, 59, 59, 999999)]
-        loads = [self._pick([self._moment()] * 12 + edges) for _ in rows]
+        loads = [self._pick([self._moment()] * 12 + CUTOFF_TIMES) for _ in rows]
         return [(seq, *row, loaded) for seq, row, loaded in zip(positions, rows, loads)]
 
     def _extract_lines(self) -> list[tuple]:
@@ -122,24 +122,25 @@ class RoughTables:
     def _file(self, feed: Feed) -> list[str]:
         def line(values: list[str]) -> str:
             quote = self.random.random() < 0.3
-            return ",".join(
-                '"' + v.replace('"', '""') + '"' if quote or set(v) & set(',"') else v for v in values
-            )
+            return ",".join(_quoted(v) if quote or set(v) & set(',"') else v for v in values)
 
         names = self.random.sample(feed.columns, len(feed.columns) - self._pick([0, 0, 1]))
         header = line(names + self._pick([[]] * 12 + [["gift_note"], names[:1], [""]]))
         values = ["a", "01", " b", "", "N/A", "null", 'q"', ",", "\\", "é\N{GRINNING FACE}", "\rx"]
-        body = [line(self.random.choices(values, k=len(names))) for _ in range(self._pick([0, 3, 9]))]
+        records = self._pick([0, 3, 9])
+        body = [line(self.random.choices(values, k=len(names))) for _ in range(records)]
         harmless = ["", " ", "a", '""']
         broken = ['"open', 'a"b', '"a"b', ' "a"', "," * len(names), "w" * 101, header]
-        body += self.random.sample(harmless, 2) + self.random.sample(broken, self._pick([0, 0, 0, 2]))
+        body += self.random.sample(harmless, 2)
+        body += self.random.sample(broken, self._pick([0, 0, 0, 2]))
         self.random.shuffle(body)
         first, *rest = [*self._pick([[], [], [""]]), header, *body]
         ending = self._pick(["", "\r"])
         return [text + ending for text in (self._pick(["", BOM]) + first, *rest)]
 
     def _key(self, low: int, high: int) -> int | None:
-        return self._mostly(self._pick([low, *self.random.sample(range(low, high), 2)]), [-1, -1, 0])
+        usual = self._pick([low, *self.random.sample(range(low, high), 2)])
+        return self._mostly(usual, [-1, -1, 0])
 
     def _legacy_fact(self) -> tuple:
         def count() -> int | None:
@@ -148,7 +149,8 @@ class RoughTables:
         def amount() -> Decimal | None:
             return self._mostly(Decimal("12.50"), [Decimal("0.00"), Decimal("-0.01")])
 
-        keys = [self._key(20120101, 20120131) for _ in range(5)] + [self._key(1, 60), self._key(1, 60)]
+        keys = [self._key(20120101, 20120131) for _ in range(5)]
+        keys += [self._key(1, 60), self._key(1, 60)]
         return (
             self.random.randrange(150), self._id("o", 400), *keys, self._pick(STATUSES),
             count(), count(), count(), self._mostly(False, [True]), amount(), amount(), amount(),
@@ -167,7 +169,12 @@ class RoughTables:
         number = self.random.randrange(1, 31)
         day = self._mostly(date(2012, 1, number), [date(2012, 1, 15)])
         parts = [self._mostly(1, [0, 400]) for _ in range(6)]
-        return 20120100 + number, day, parts[0], "Monday", *parts[1:4], None, *parts[4:], 2012, True, False
+        attributes = parts[0], "Monday", *parts[1:4], None, *parts[4:], 2012, True, False
+        return 20120100 + number, day, *attributes
+
+
+def _quoted(value: str) -> str:
+    return '"' + value.replace('"', '""') + '"'
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]], schemas_from: Path) -> Path:

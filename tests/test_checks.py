@@ -29,12 +29,12 @@ def test_every_check_can_find_its_fault(spark, sound):
     fact = sound[FACT.name]
     damages = [
         {name: F.lit(None) for name in FACT.columns},
-        {name: F.lit(-1) for name, kind in fact.dtypes if kind not in ("string", "boolean", "timestamp_ntz")},
+        {name: F.lit(-1) for name, kind in fact.dtypes if "int" in kind or "decimal" in kind},
         {name: F.lit(99) for name in ("customer_key", "seller_key", "approved_date_key")},
         {"approved_date_key": F.lit(20180101), "delivered_carrier_date_key": F.lit(20170101)},
         {"order_id": F.lit("never staged")},
     ]
-    damaged = sound | {name: sound[name].union(sound[name]) for name in ("dim_customer", "dim_seller")}
+    damaged = sound | {n: sound[n].union(sound[n]) for n in ("dim_customer", "dim_seller")}
     for damage in damages:
         damaged[FACT.name] = damaged[FACT.name].unionByName(fact.withColumns(damage))
 
@@ -85,7 +85,11 @@ def test_a_check_that_fails_at_run_time_does_not_sink_its_shared_scan(spark):
 
 @pytest.mark.parametrize(
     ("against", "status", "observed"),
-    [("10.01 AS a, 0 AS b", "PASS", 0), ("10.011 AS a, 0 AS b", "FAIL", 1), ("1 AS a", "ERROR", None)],
+    [
+        ("10.01 AS a, 0 AS b", "PASS", 0),
+        ("10.011 AS a, 0 AS b", "FAIL", 1),
+        ("1 AS a", "ERROR", None),
+    ],
 )
 def test_figures_are_compared_by_name_within_the_tolerance(spark, against, status, observed):
     check = Check(
@@ -111,8 +115,8 @@ def test_figures_are_compared_by_name_within_the_tolerance(spark, against, statu
     ],
 )
 def test_the_last_serious_result_decides(sequence, overall, exit_code):
-    results = (Result(n, "", "", "", status, 0, "", 0.0) for n, status in enumerate(sequence.split()))
-    report = Report(tuple(results))
+    numbered = enumerate(sequence.split())
+    report = Report(tuple(Result(n, "", "", "", status, 0, "", 0.0) for n, status in numbered))
     assert (report.overall_status, report.exit_code) == (overall, exit_code)
 
 

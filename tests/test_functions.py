@@ -81,8 +81,8 @@ def test_timestamps_are_read_one_by_one_without_a_zone(spark):
     }
     malformed = [
         "2018", "2018-03", "2018-3-4", "2018-02-29", "04/03/2018", "2018-03-04 24:00",
-        "2018-03-04 05", "2018-03-04 05:06:60", "2018-03-04 05:06:07Z", "2018-03-04 05:06:07.1234567",
-        "1677-12-31", "2262-01-01", "2018-03-04\n", "now", "", None,
+        "2018-03-04 05", "2018-03-04 05:06:60", "2018-03-04 05:06:07Z",
+        "2018-03-04 05:06:07.1234567", "1677-12-31", "2262-01-01", "2018-03-04\n", "now", "", None,
     ]
     cases = valid | dict.fromkeys(malformed)
     assert applied(spark, parsing.lenient_timestamp, cases) == cases
@@ -91,7 +91,8 @@ def test_timestamps_are_read_one_by_one_without_a_zone(spark):
 def test_hours_are_cut_to_two_decimals_exactly_as_numpy_does(spark):
     start = dates.timestamp_literal(datetime(2017, 10, 14, 12))
     end = start + F.make_dt_interval(secs=F.col("id"))
-    hours = spark.range(-200, 200_000).select((measures.hours_between(start, end) * 100).cast("long"))
+    hundredths = (measures.hours_between(start, end) * 100).cast("long")
+    hours = spark.range(-200, 200_000).select(hundredths)
     expected = np.rint(np.round(np.arange(-200, 200_000) / 3600, 2) * 100)
     assert np.array_equal(hours.toArrow().column(0).to_numpy(), expected)
 
@@ -105,8 +106,9 @@ def test_a_tiny_negative_duration_is_stored_as_zero(spark):
 
 
 def test_money_that_does_not_fit_becomes_null(spark):
-    cases = {"0.005": "0.01", "-0.005": "-0.01", "99999999.994": "99999999.99", "99999999.995": None}
-    cases = {Decimal(given): cents and Decimal(cents) for given, cents in cases.items()}
+    cases = {"0.005": "0.01", "-0.005": "-0.01", "99999999.994": "99999999.99"}
+    cases = {Decimal(given): Decimal(cents) for given, cents in cases.items()}
+    cases[Decimal("99999999.995")] = None
     assert applied(spark, measures.to_cents, cases, "decimal(28,6)") == cases
 
 

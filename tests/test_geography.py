@@ -15,7 +15,8 @@ def test_zones_equal_those_of_comparing_all_prefixes(spark, data_dir):
     centres = run_sql(sql.ZIP_CENTROIDS, data_dir)
     prefixes = centres["zip_code_prefix"].to_pylist()
     lat, lng = (np.radians(centres[axis].to_numpy())[:, None] for axis in ("lat", "lng"))
-    spread = np.sin((lat - lat.T) / 2) ** 2 + np.cos(lat) * np.cos(lat.T) * np.sin((lng - lng.T) / 2) ** 2
+    north, east = (np.sin((angle - angle.T) / 2) ** 2 for angle in (lat, lng))
+    spread = north + np.cos(lat) * np.cos(lat.T) * east
     close = np.argwhere(2 * 6371 * np.arcsin(np.sqrt(spread)) <= 5)
     zones = least_reachable((prefixes[a], prefixes[b]) for a, b in close)
     sizes = Counter(zones.values())
@@ -61,6 +62,7 @@ def test_spellings_of_one_city_meet_but_similar_cities_stay_apart(spark):
         "torre dagua": (name, "variant"),
         garbled: (name, "garbled"),
         garbled.upper(): (name, "garbled"),
+        garbled.replace("Ã", "A"): (name, "garbled"),
         f"{name}, {'by the old mill ' * 400}": (name, "remark"),
         "trôre-d'água": (name, "misspelt"),
         "torre-d'aga": (name, "misspelt"),

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from parcelstar.models import queries, segments, sql
+from parcelstar.schemas import MILESTONES
 from parcelstar.sources.tables import literal_table
 from tests.building import mapping
 from tests.comparing import assert_matches_sql, run_sql, tuples
@@ -47,15 +48,16 @@ def test_freight_estimates_beat_the_median(spark, sample_dir, warehouse):
     error = (known.actual_freight - known.predicted_freight).abs().mean()
     median = only_value(sql.TRAINING_MEDIAN_FREIGHT, sample_dir)
     assert error <= 0.85 * (known.actual_freight - median).abs().mean()
-    assert warehouse.current()["freight_metrics"].first().mean_absolute_error == pytest.approx(error)
+    reported = warehouse.current()["freight_metrics"].first()
+    assert reported.mean_absolute_error == pytest.approx(error)
 
 
 @pytest.fixture(scope="module")
 def without_outcomes(rough_dir, tmp_path_factory) -> str:
     """The rough tables without anything that became known after a scored order was bought."""
     scored = "trim(order_purchase_timestamp) >= '2019'"
-    outcomes = "order_status order_approved_at order_delivered_carrier_date order_delivered_customer_date"
-    hidden = ", ".join(f"IF({scored}, NULL, {name}) AS {name}" for name in outcomes.split())
+    outcomes = ["order_status", *(milestone.source for milestone in MILESTONES[1:4])]
+    hidden = ", ".join(f"IF({scored}, NULL, {name}) AS {name}" for name in outcomes)
     rewritten = {
         "stg_orders": f"SELECT * REPLACE ({hidden}) FROM stg_orders",
         "stg_order_items": f"""
@@ -75,7 +77,11 @@ def without_outcomes(rough_dir, tmp_path_factory) -> str:
     ("model", "prediction", "is_sane"),
     [
         (queries.late_delivery_risk, "late_probability", "late_probability BETWEEN 0 AND 1"),
-        (queries.delivery_days_forecast, "promised_days", "predicted_days BETWEEN 0 AND promised_days"),
+        (
+            queries.delivery_days_forecast,
+            "promised_days",
+            "predicted_days BETWEEN 0 AND promised_days",
+        ),
         (queries.freight_estimate, "predicted_freight", "predicted_freight BETWEEN 0 AND 1e12"),
     ],
     ids=["late risk", "delivery days", "freight"],
@@ -99,7 +105,8 @@ def test_every_state_gets_a_forecast_beside_its_actual_orders(spark, data_dir):
 def test_the_order_forecast_beats_repeating_last_week(spark, sample_dir):
     days = queries.daily_order_forecast(spark, str(Path(sample_dir).with_name("sf0.1"))).toPandas()
     forecast, baseline = (
-        ((days.actual_orders - days[name]) ** 2).sum() for name in ("forecast_orders", "baseline_orders")
+        ((days.actual_orders - days[name]) ** 2).sum()
+        for name in ("forecast_orders", "baseline_orders")
     )
     assert forecast <= 0.9 * baseline
 

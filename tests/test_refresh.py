@@ -47,7 +47,8 @@ def test_a_crashed_refresh_resumes_unless_its_inputs_changed(warehouse, tmp_path
         patch.setattr(star, "enforce", crash_after_writing)
         Refresh(warehouse, manifest).run()
     assert warehouse.current()[FACT.name].isEmpty()
-    assert Refresh(warehouse, manifest, RefreshOptions(enforce=False)).outstanding_stages() == STAGES
+    lenient = Refresh(warehouse, manifest, RefreshOptions(enforce=False))
+    assert lenient.outstanding_stages() == STAGES
     resumed = Refresh(warehouse, manifest)
     assert resumed.outstanding_stages() == ("fact",)
 
@@ -89,6 +90,7 @@ def test_the_command_line_from_extracts_to_reports(spark, warehouse, tmp_path, c
     assert "20160101" in run("preview", "dim_date", "--rows", "1")[1]
     assert "12.50" in run("sql", f"SELECT total_price + total_freight_value FROM {FACT.name}")[1]
     assert run("report", "seller-scorecard", "--output", str(tmp_path / "out"))[0] == 0
-    assert mapping(spark.read.parquet(str(tmp_path / "out")), "seller_id", "order_count") == {"s1": 1}
+    scorecard = spark.read.parquet(str(tmp_path / "out"))
+    assert mapping(scorecard, "seller_id", "order_count") == {"s1": 1}
     assert "tables/stg_customers/" in run("unused")[1]
     assert run("export")[0] == 1

@@ -107,7 +107,8 @@ def test_an_unreadable_file_fails_only_its_own_feed(warehouse, tmp_path):
 
 def test_a_header_alone_empties_the_table(warehouse, tmp_path):
     stage(warehouse, sellers=write(tmp_path / "first.csv", HEADER, "s1,1,c,AA"))
-    assert stage(warehouse, sellers=write(tmp_path / "next.csv", HEADER))["sellers"] == ("loaded", 0)
+    outcomes = stage(warehouse, sellers=write(tmp_path / "next.csv", HEADER))
+    assert outcomes == {"sellers": ("loaded", 0)}
     assert staged_sellers(warehouse) == []
 
 

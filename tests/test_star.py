@@ -6,7 +6,7 @@ import pytest
 from parcelstar.operators.shaping import MissingColumnsError
 from parcelstar.plans import dimensions, star
 from parcelstar.quality.constraints import count_violations
-from parcelstar.schemas import CUSTOMER, FACT, PARTIES
+from parcelstar.schemas import CUSTOMER, FACT, PARTIES, SELLER
 from parcelstar.sources.tables import ParquetFolder, literal_table
 from tests.building import mapping, rows_of, staged, staging
 
@@ -113,7 +113,8 @@ def test_keys_are_unique_point_to_the_right_party_and_survive_a_rerun(spark, war
         ids = mapping(first[party.dimension], party.key, party.id)
         assert min(ids) > 0
         assert first[party.dimension].select("effective_start_date").distinct().count() == 1
-        for key, shown in star.with_matched_ids(first[FACT.name]).select(party.key, party.id).collect():
+        pointers = star.with_matched_ids(first[FACT.name]).select(party.key, party.id)
+        for key, shown in pointers.collect():
             assert shown == (None if key == -1 else ids[key])
 
     second = star.publish_star(warehouse, ParquetFolder(spark, rough_dir))
@@ -138,13 +139,13 @@ def test_new_dimensions_never_stand_beside_the_old_fact(spark, warehouse):
 
 
 def test_regions_are_filled_when_a_lookup_is_given(spark, warehouse):
-    regions = literal_table(
-        spark, [("AA", "Alderland", "North")], "state_code string, state_name string, region_name string"
-    )
+    ddl = "state_code string, state_name string, region_name string"
+    regions = literal_table(spark, [("AA", "Alderland", "North")], ddl)
     load = warehouse.begin()
     star.write_dimensions(load, staging(spark), state_regions=regions)
     for party in PARTIES:
-        assert rows_of(load[party.dimension], party.state_name, party.region) == [("Alderland", "North")]
+        filled = rows_of(load[party.dimension], party.state_name, party.region)
+        assert filled == [("Alderland", "North")]
 
 
 @pytest.mark.parametrize(
@@ -154,7 +155,7 @@ def test_regions_are_filled_when_a_lookup_is_given(spark, warehouse):
         ({"customers": [{"customer_id": "other"}]}, False, [(FACT.name, "foreign_key", 2)], 2, 0),
         ({"customers": [{"customer_id": "other"}]}, True, [], 3, 2),
         ({"orders": [{}, {}]}, False, [(FACT.name, "unique", 2)], 2, 0),
-        ({"sellers": [{"seller_zip_code_prefix": "123456"}]}, False, [("dim_seller", "width", 1)], 0, 1),
+        ({"sellers": [{SELLER.zip: "123456"}]}, False, [("dim_seller", "width", 1)], 0, 1),
     ],
     ids=["clean", "unknown customer", "unknown allowed", "repeated order", "wide prefix"],
 )
@@ -184,4 +185,5 @@ def test_quarantine_keeps_whole_rows_with_their_reason(spark, warehouse):
     release = load.publish()
     assert rows_of(release[FACT.name], "order_id") == [("o2",)]
     assert release[star.QUARANTINE].columns == [*FACT.columns, "reason"]
-    assert mapping(release[star.QUARANTINE], "src_seq", "reason") == {1: "superseded", 2: "not_null"}
+    reasons = mapping(release[star.QUARANTINE], "src_seq", "reason")
+    assert reasons == {1: "superseded", 2: "not_null"}

@@ -128,7 +128,8 @@ def test_breaches_match_up_to_sixty_days_apart_and_old_rows_expire(items, orders
     drain(job)
 
     release = warehouse.current()
-    assert rows_of(release[handovers.BREACHES], "item_seq", "order_seq") == [(2, 11), (4, 11), (6, 12)]
+    pairs = rows_of(release[handovers.BREACHES], "item_seq", "order_seq")
+    assert pairs == [(2, 11), (4, 11), (6, 12)]
     assert rows_of(release[handovers.RECENT], "src_seq") == [(6,), (11,), (12,)]
 
 
