@@ -4,6 +4,7 @@ The exit code is 0 on success, and 1 if a check failed or a load was refused.
 """
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from parcelstar.geography import city_names, network, zips
 from parcelstar.incremental.repair import repair_unknown_keys
-from parcelstar.operators.shaping import preview
+from parcelstar.jobs import all_jobs
+from parcelstar.operators.shaping import MissingColumnsError, preview
 from parcelstar.plans import star
 from parcelstar.plans.dimensions import DEFAULT_CALENDAR, DateRange
 from parcelstar.plans.export import export_star, verify_export
@@ -28,7 +30,8 @@ from parcelstar.reports import buyers, delivery, lanes, products, sellers
 from parcelstar.schemas import FEEDS
 from parcelstar.session import build_session
 from parcelstar.sources.jdbc import SETTINGS_PREFIX, Database
-from parcelstar.sources.warehouse import Warehouse
+from parcelstar.sources.tables import NoSuchTableError
+from parcelstar.sources.warehouse import ConcurrentLoadError, Warehouse
 
 REPORTS: dict[str, Callable[[Mart], DataFrame]] = {
     "calendar-rollup": delivery.calendar_rollup,
@@ -68,12 +71,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("parcelstar").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(arguments.master), arguments.warehouse)
+    spark = build_session(arguments.master)
+    root = arguments.warehouse
+    warehouse = Warehouse(spark, root) if root else Warehouse.scratch(spark)
     try:
         return arguments.run(warehouse, arguments)
     except star.ConstraintError as refusal:
         print(f"Load refused. {refusal}", file=sys.stderr)
-        return 1
+    except (NoSuchTableError, MissingColumnsError, ConcurrentLoadError) as error:
+        print(*error.args, file=sys.stderr)
+    return 1
 
 
 def _init(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
@@ -132,6 +139,13 @@ def _report(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
     return _deliver(REPORTS[arguments.name](mart), arguments)
 
 
+def _job(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
+    """Run any job on a folder of Parquet tables. Jobs that publish do so into the warehouse."""
+    job = all_jobs()[arguments.name]
+    target = {"warehouse": warehouse} if "warehouse" in inspect.signature(job).parameters else {}
+    return _deliver(job(warehouse.spark, arguments.tables, **target), arguments)
+
+
 def _export(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
     """Replace the star in the database named by the session's settings, and verify it."""
     database = Database.from_settings(warehouse.spark)
@@ -176,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Command) -> Callable[..., argparse.Action]:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.add_argument("--warehouse", required=True, help="where the tables are stored")
+        sub.add_argument("--warehouse", required=run is not _job, help="its folder or URL")
         sub.add_argument("--master", help="Spark master, unless spark-submit sets it")
         sub.set_defaults(run=run)
         return sub.add_argument
@@ -214,6 +228,11 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     output_options(option)
 
+    option = command("job", _job)
+    option("name", choices=all_jobs(), metavar="name", help=", ".join(all_jobs()))
+    option("--tables", required=True, help="a folder with one <table>.parquet per table")
+    output_options(option)
+
     command("export", _export)
     command("unused", _unused)("--keep", type=int, default=2, help="releases to keep readable")
     return parser

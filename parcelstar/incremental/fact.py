@@ -10,7 +10,7 @@ from parcelstar.operators.joins import matching
 from parcelstar.operators.shaping import conform
 from parcelstar.plans import fact
 from parcelstar.schemas import DIM_DATE, FACT, MILESTONES, PARTIES
-from parcelstar.sources.tables import Tables, materialize
+from parcelstar.sources.tables import Tables, materialized
 from parcelstar.sources.warehouse import Load, Warehouse
 
 # Per order: its latest row and its exact item sums so far. Orders that wait for items, and items
@@ -29,15 +29,18 @@ def merge_orders(warehouse: Warehouse, staging: Tables, run: Run) -> bool:
     """Insert or update the fact rows of the orders that a run touches; false if already applied.
 
     An order enters the fact once it has both an order row and an item, and then keeps its key.
-    The warehouse must hold the dimensions. Fact rows also get ``first_run`` and ``last_run``.
+    Fact rows also get ``first_run`` and ``last_run``. The warehouse must hold the dimensions.
+    Reloading those empties the fact, and the next run then restores it from the ledger.
     """
 
     def write(load: Load) -> None:
-        arrived = materialize(_arrivals(staging, run), "arrived-orders")
-        combined = _combine(with_stored(arrived, load, LEDGER, "order_id"), run)
-        entered = load.upsert(LEDGER, combined, ["order_id"]).where("first_run IS NOT NULL")
-        rows = changed_fact_rows(fact.as_stored_totals(entered), load)
-        load.upsert(FACT.name, conform(rows, FACT, "first_run", "last_run"), ["order_id"])
+        with materialized(_arrivals(staging, run), "arrived-orders") as arrived:
+            combined = _combine(with_stored(arrived, load, LEDGER, "order_id"), run)
+            touched = load.upsert(LEDGER, combined, ["order_id"])
+        entries = load[LEDGER] if load.is_cleared(FACT.name) else touched
+        orders = fact.as_stored_totals(entries.where("first_run IS NOT NULL"))
+        rows = conform(changed_fact_rows(orders, load), FACT, "first_run", "last_run")
+        load.upsert(FACT.name, rows, ["order_id"])
 
     return warehouse.apply_once("merge_orders", run.number, write)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.dates import utc_now
-from parcelstar.operators.joins import lookup, matching
+from parcelstar.operators.joins import lookup, matching, unmatched
 from parcelstar.operators.ordered import number_rows
 from parcelstar.operators.shaping import conform
 from parcelstar.plans import dimensions
@@ -48,7 +48,7 @@ def _add_newcomers(load: Load, party: Party, staging: Tables, geo_map: DataFrame
     stored = load[party.dimension]
     staged = staging[party.staging].where(F.isnotnull(party.id))
     latest = dimensions.latest_party_rows(party, staged)
-    newcomers = number_rows(latest.join(stored, party.id, "left_anti"), "number", [party.id])
+    newcomers = number_rows(unmatched(latest, stored, party.id), "number", [party.id])
     highest_key = stored.agg(F.greatest(F.max(party.key), F.lit(0))).scalar()
     members = dimensions.as_current_members(
         dimensions.with_place(newcomers, party, geo_map), party, utc_now()

@@ -37,6 +37,10 @@ class ExtractOutcome:
     rows_loaded: int | None = None
     detail: str = ""
 
+    def __str__(self) -> str:
+        rows = "" if self.rows_loaded is None else f" with {self.rows_loaded} rows"
+        return f"Extract {self.feed}: {self.status}{rows}. {self.detail}".strip()
+
 
 class _Rejected(Exception):
     """An extract was read but must not replace its table."""
@@ -122,24 +126,26 @@ def _stage_extract(
 ) -> ExtractOutcome:
     spark = load.warehouse.spark
     if not files.exists(spark, path):
-        return ExtractOutcome(feed.name, MISSING, detail=f"nothing at {path}")
+        return ExtractOutcome(feed.name, MISSING, detail=f"Nothing at {path}")
 
     # Faults are counted while the rows are written, which saves a pass over the extract.
     tally = Observation()
+    whereabouts = F.format_string("%s in line %d of %s", "fault", "line_no", "file")
     parsed = csv.read_extract(spark, path, feed).observe(
         tally,
         F.count_if("is_header").alias("headers"),
         F.count_if(F.col("fault") == csv.BAD_HEADER).alias("bad_headers"),
         F.count("fault").alias("bad_lines"),
         F.count_if(csv.is_record()).alias("records"),
+        F.min_by(whereabouts, F.when(F.isnotnull("fault"), F.col("src_seq"))).alias("first"),
     )
     with load.attempt(feed.table.name):
         load.replace(feed.table.name, _staged_rows(parsed, feed, load_time))
         found = tally.get
-        detail = f"{found['bad_lines']} bad lines" if found["bad_lines"] else ""
-        if not found["headers"] or found["bad_headers"]:
-            raise _Rejected("missing or bad header")
-        if strict and found["bad_lines"]:
+        detail = "Bad lines: {bad_lines}, first {first}".format(**found) if found["first"] else ""
+        if not found["headers"]:
+            raise _Rejected(f"No header in {path}")
+        if found["bad_headers"] or (strict and found["bad_lines"]):
             raise _Rejected(detail)
     return ExtractOutcome(feed.name, LOADED, found["records"], detail)
 

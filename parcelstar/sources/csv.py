@@ -5,6 +5,7 @@ broken quoting. Loads need the opposite, so files are read as lines and taken ap
 expressions. Any number of files is handled in one job, and large files are split between tasks.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.text import null_if_token
 from parcelstar.operators.dedup import keep_first
-from parcelstar.operators.joins import broadcast_if_small
+from parcelstar.operators.joins import broadcast_if_small, lookup
 from parcelstar.operators.ordered import number_rows, row_in_task
 from parcelstar.schemas import FEEDS, Feed
 from parcelstar.sources.tables import literal_table, materialize
@@ -104,20 +105,17 @@ def parse_lines(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Take apart lines that have a ``feed``, a ``line_no`` and a ``line_text``.
 
     Returns each file's header line and record lines with ``is_header``, the ``header`` names, the
-    raw ``fields`` and the first ``fault`` that applies, if any. Empty lines, unknown feeds and the
-    records under a bad header are left out.
+    line's ``fields`` and the first ``fault`` that applies, if any. Empty lines, unknown feeds and
+    the records under a bad header are left out.
     """
     filled = (
         lines.where(F.col("feed").isin(*FEEDS))
-        .withColumn("_text", F.rtrim("line_text", F.lit("\r")))
+        .withColumn("_text", F.expr(r"trim(TRAILING '\r' FROM line_text)"))
         .where("_text <> ''")
     )
     headers = broadcast_if_small(_headers(filled, file_key), MAX_BROADCAST_ROWS)
-    overlong = F.zip_with(
-        "fields",
-        "_widths",
-        lambda field, width: (F.octet_length(field) > width) & (F.length(_value(field)) > width),
-    )
+    fields = F.transform(_split(F.col("_text")), null_if_token)
+    overlong = F.zip_with("fields", "_widths", lambda field, width: F.length(field) > width)
     fault = (
         F.when(F.isnull("header"), BAD_HEADER)
         .when(F.col("is_header"), None)
@@ -126,11 +124,9 @@ def parse_lines(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
         .when(F.array_contains(overlong, True), TOO_WIDE)
     )
     return (
-        filled.join(headers, list(file_key))
+        lookup(filled, headers, file_key, "inner")
         .where("line_no = _header_line OR (line_no > _header_line AND header IS NOT NULL)")
-        .withColumns(
-            {"is_header": F.expr("line_no = _header_line"), "fields": _fields(F.col("_text"))}
-        )
+        .withColumns({"is_header": F.expr("line_no = _header_line"), "fields": fields})
         .withColumn("fault", fault)
         .drop("_text", "_header_line", "_widths")
     )
@@ -143,18 +139,15 @@ def is_record() -> Column:
 
 def column_value(name: Column | str) -> Column:
     """A parsed line's value under this header name; null if absent, empty or a null token."""
-    return _value(F.get("fields", F.array_position("header", name).cast("int") - 1))
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 
 def cells(parsed: DataFrame, extract_key: Sequence[str]) -> DataFrame:
     """One row per record and source column, which puts extracts of all feeds into one shape."""
     records = parsed.where(is_record()).select(*extract_key, "src_seq", "header", "fields")
-    columns_of_feed = F.coalesce(
-        *(F.when(F.col("feed") == feed.name, F.lit(feed.columns)) for feed in FEEDS.values())
-    )
     return (
         number_rows(records, "record_no", ["src_seq"], within=extract_key)
-        .withColumn("column_name", F.explode(columns_of_feed))
+        .withColumn("column_name", F.explode(F.map_keys(_declared_widths())))
         .withColumn("value", column_value(F.col("column_name")))
         .select(*extract_key, "record_no", "column_name", "value")
     )
@@ -170,19 +163,13 @@ def _headers(filled: DataFrame, file_key: Sequence[str]) -> DataFrame:
         .groupBy(*dict.fromkeys([*file_key, "feed", "_text"]))
         .agg(F.min("line_no").alias("_header_line"))
     )
-    declared = F.map_from_arrays(
-        F.lit([f"{feed.name}.{name}" for feed in FEEDS.values() for name in feed.widths]),
-        F.lit([width for feed in FEEDS.values() for width in feed.widths.values()]),
-    )
-    widths = F.transform(
-        "header", lambda name: F.try_element_at(declared, F.concat_ws(".", "feed", name))
-    )
+    widths = F.transform("header", lambda name: F.try_element_at(_declared_widths(), name))
     good = (F.size(F.array_compact("_widths")) == F.size("header")) & (
         F.size(F.array_distinct("header")) == F.size("header")
     )
     return (
         keep_first(candidates, file_key, "_header_line")
-        .withColumn("header", F.transform(_fields(F.col("_text")), _unquote))
+        .withColumn("header", _split(F.col("_text")))
         .withColumn("_widths", widths)
         .select(
             *file_key,
@@ -193,18 +180,20 @@ def _headers(filled: DataFrame, file_key: Sequence[str]) -> DataFrame:
     )
 
 
-def _fields(text: Column) -> Column:
-    """The fields of a line, still in their quotes; null if its quoting is broken."""
-    around_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+def _declared_widths() -> Column:
+    """The map from source column to width for the row's ``feed``."""
+    widths = json.dumps({feed.name: feed.widths for feed in FEEDS.values()})
+    return F.from_json(F.lit(widths), "map<string, map<string, int>>")[F.col("feed")]
+
+
+def _split(text: Column) -> Column:
+    """The fields of a line, out of their quotes; null if its quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~text.contains('"'), F.split(text, ",")).when(
-        text.rlike(_WELL_QUOTED), around_quotes
+        text.rlike(_WELL_QUOTED), F.transform(quoted, _unquote)
     )
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _value(field: Column) -> Column:
-    return null_if_token(_unquote(field))

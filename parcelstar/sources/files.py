@@ -7,7 +7,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,25 +36,26 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small metadata file."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole or not at all; raise ``FileExistsError`` if it is there."""
+    with appearing_at_once(spark, path) as pending:
+        file_system, location = _resolve(spark, pending)
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+
+
+@contextmanager
+def appearing_at_once(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden path to write to, then give it the name ``path``, which must be free."""
+    pending = f"{posixpath.dirname(path)}/.pending-{uuid.uuid4().hex}"
+    yield pending
     file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    _, pending = _resolve(spark, f"{posixpath.dirname(path)}/.pending-{uuid.uuid4().hex}")
-    stream = file_system.create(pending, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(location) or not file_system.rename(pending, location):
+    _, written = _resolve(spark, pending)
+    if file_system.exists(location) or not file_system.rename(written, location):
         raise FileExistsError(path)
 
 

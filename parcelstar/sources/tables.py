@@ -15,6 +15,10 @@ from parcelstar.sources import files
 _TABLE_NAME = r"\{([a-z_]\w*)\}"
 
 
+class NoSuchTableError(KeyError):
+    """A folder or release has no table of the name asked for."""
+
+
 class Tables(Protocol):
     """Anything that hands out DataFrames by name and raises ``KeyError`` for unknown ones."""
 
@@ -37,7 +41,7 @@ class ParquetFolder:
         if name not in self._opened:
             location = f"{self._path}/{self._stored_as.get(name, name)}.parquet"
             if not files.exists(self._spark, location):
-                raise KeyError(f"no table {name} in {self._path}")
+                raise NoSuchTableError(f"No table {name} in {self._path}")
             self._opened[name] = self._spark.read.parquet(location)
         return self._opened[name]
 

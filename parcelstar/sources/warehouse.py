@@ -24,6 +24,7 @@ from parcelstar.operators.dedup import keep_last
 from parcelstar.operators.shaping import union_all
 from parcelstar.schemas import Table
 from parcelstar.sources import files
+from parcelstar.sources.tables import NoSuchTableError
 
 # At this many folders, the changes of an upserted table are merged into one to keep reads cheap.
 MAX_UPSERT_FOLDERS = 16
@@ -58,7 +59,7 @@ class Release(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            raise KeyError(f"no table {name} in {self.warehouse.root}")
+            raise NoSuchTableError(f"No table {name} in {self.warehouse.root}")
         stored = self._tables[name]
         if not stored.key or len(stored.folders) < 2:
             return self._scan(stored, stored.folders)
@@ -77,6 +78,10 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def is_cleared(self, name: str) -> bool:
+        """Whether nothing has been written to the table since it was declared or cleared."""
+        return not self._tables[name].folders
+
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name, rows in self.items():

@@ -1,4 +1,4 @@
-"""Bringing a stream job up to date from stored history, before it is pointed at live input."""
+"""Bringing a stream job up to date from stored history."""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from parcelstar.incremental.runs import DEFAULT_CUTOFFS, runs_between
-from parcelstar.session import run_each
+from parcelstar.sources import files
 from parcelstar.sources.warehouse import Release, Warehouse
 
 
@@ -25,22 +25,23 @@ def backfill(
     """Feed staged tables to ``job(*streams, warehouse)`` in the order in which they were loaded.
 
     Each window between cutoffs is copied to a landing folder in the warehouse and drained as one
-    batch. The job is stopped after every window and resumes from its saved progress.
+    batch. The job is stopped after every window and resumes from its saved progress. A backfill
+    that was interrupted can be run again.
     """
-    spark = warehouse.spark
-    landings = {
-        f"{warehouse.root}/landing/{job.__name__}-{n}": rows for n, rows in enumerate(histories)
-    }
+    landings = [f"{warehouse.root}/landing/{job.__name__}-{n}" for n in range(len(histories))]
     streams = [
-        spark.readStream.schema(rows.schema).parquet(f"{folder}/*")
-        for folder, rows in landings.items()
+        warehouse.spark.readStream.schema(rows.schema).parquet(f"{landing}/run-*")
+        for landing, rows in zip(landings, histories)
     ]
     writer = job(*streams, warehouse)
     for run in runs_between(cutoffs):
-
-        def land(folder: str) -> None:
-            run.rows_of(landings[folder]).write.parquet(f"{folder}/{run.number}")
-
-        run_each(spark, land, landings)
+        for landing, rows in zip(landings, histories):
+            _land(run.rows_of(rows), f"{landing}/run-{run.number}")
         drain(writer)
     return warehouse.current()
+
+
+def _land(rows: DataFrame, folder: str) -> None:
+    if not files.exists(rows.sparkSession, folder):
+        with files.appearing_at_once(rows.sparkSession, folder) as pending:
+            rows.write.parquet(pending)

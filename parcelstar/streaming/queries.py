@@ -1,6 +1,7 @@
-"""The stream jobs, backfilled from a folder of staging tables into a scratch warehouse.
+"""The stream jobs, backfilled from a folder of staging tables in Parquet.
 
-Each returns the table that its stream maintains, as it stands after the last batch.
+Each returns the table that its stream maintains, as it stands after the last batch. Jobs publish
+into ``warehouse`` if one is given, else into a scratch warehouse.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +14,32 @@ from parcelstar.streaming import facts, handovers, ingest, monitors, overdue
 from parcelstar.streaming.backfill import backfill
 
 
-def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_dedup(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every distinct order message, once."""
     orders = ParquetFolder(spark, data_dir)["stg_orders"]
-    release = backfill(ingest.deduplicate_orders, [orders], Warehouse.scratch(spark))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    release = backfill(ingest.deduplicate_orders, [orders], warehouse)
     return release[ingest.ORDER_MESSAGES]
 
 
-def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_totals(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The running totals and first seller of every order."""
     items = ParquetFolder(spark, data_dir)["stg_order_items"]
-    release = backfill(facts.maintain_order_totals, [items], Warehouse.scratch(spark))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    release = backfill(facts.maintain_order_totals, [items], warehouse)
     return release[facts.ORDER_TOTALS]
 
 
-def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The fact as the order stream leaves it, with the states that its keys point to."""
     staging = ParquetFolder(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     facts.prepare_fact_stream(staging, warehouse)
     release = backfill(facts.maintain_fact, [staging["stg_orders"]], warehouse)
     rows = release[FACT.name]
@@ -51,32 +60,43 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_handover_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_handover_breaches(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The item lines that were handed to the carrier after their shipping limit."""
     staging = ParquetFolder(spark, data_dir)
     histories = [staging["stg_order_items"], staging["stg_orders"]]
-    release = backfill(handovers.report_breaches, histories, Warehouse.scratch(spark))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    release = backfill(handovers.report_breaches, histories, warehouse)
     return release[handovers.BREACHES]
 
 
-def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_orders(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The orders that passed their promised day without news of delivery or cancellation."""
     orders = ParquetFolder(spark, data_dir)["stg_orders"]
-    release = backfill(overdue.report_overdue_orders, [orders], Warehouse.scratch(spark))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    release = backfill(overdue.report_overdue_orders, [orders], warehouse)
     return release[overdue.OVERDUE_ORDERS]
 
 
-def stream_daily_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_late_rate(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Deliveries, late deliveries and stale messages by delivery day and customer state."""
     staging = ParquetFolder(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     star.publish_dimensions(warehouse, staging)
     release = backfill(monitors.track_late_rate, [staging["stg_orders"]], warehouse)
     return release[monitors.DAILY_LATE_RATE]
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Fault counts and a verdict for each day's load of orders."""
     orders = ParquetFolder(spark, data_dir)["stg_orders"]
-    release = backfill(monitors.monitor_quality, [orders], Warehouse.scratch(spark))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    release = backfill(monitors.monitor_quality, [orders], warehouse)
     return release[monitors.FEED_QUALITY]

@@ -69,6 +69,16 @@ def test_orders_and_items_wait_for_each_other_and_keys_stay(spark, warehouse, mo
     assert keys[0] <= keys[1]
 
 
+def test_a_run_after_new_dimensions_restores_the_whole_fact(spark, warehouse):
+    rows = [in_run(1, order_id="o1"), in_run(2, order_id="o2")]
+    tables = staging(spark, orders=rows, order_items=rows)
+    for run, position in zip(RUNS, (1, 50)):
+        tables["stg_customers"] = staged(spark, "customers", {"src_seq": position})
+        (key,) = rows_of(star.publish_dimensions(warehouse, tables)["dim_customer"], "customer_key")
+        merging.merge_orders(warehouse, tables, run)
+    assert rows_of(warehouse.current()[FACT.name], "customer_key") == [key, key]
+
+
 def test_a_seller_is_overwritten_under_its_old_key(spark, warehouse, geo_map):
     sellers = staged(
         spark,

@@ -94,3 +94,11 @@ def test_the_command_line_from_extracts_to_reports(spark, warehouse, tmp_path, c
     assert mapping(scorecard, "seller_id", "order_count") == {"s1": 1}
     assert "tables/stg_customers/" in run("unused")[1]
     assert run("export")[0] == 1
+    assert run("preview", "nothing") == (1, f"No table nothing in {warehouse.root}\n")
+
+
+def test_the_command_line_runs_any_job_on_parquet_tables(warehouse, rough_dir, capsys):
+    assert cli.main(["job", "constraint_range", "--tables", rough_dir]) == 0
+    assert "quarter_number" in capsys.readouterr().out
+    cli.main(["job", "dimensions_load", "--tables", rough_dir, "--warehouse", warehouse.root])
+    assert not warehouse.current()["dim_seller"].isEmpty()

@@ -105,6 +105,12 @@ def test_an_unreadable_file_fails_only_its_own_feed(warehouse, tmp_path):
     assert outcomes == {"sellers": ("failed", None), "orders": ("loaded", 1)}
 
 
+def test_a_rejection_says_where_the_first_bad_line_is(warehouse, tmp_path):
+    path = write(tmp_path / "sellers.csv", HEADER, "s1,1,c,AA", "s2,1,c,ABC", '"open')
+    (outcome,) = write_staging(warehouse.begin(), {"sellers": path})
+    assert outcome.detail == f"Bad lines: 2, first too_wide in line 3 of file:{path}"
+
+
 def test_a_header_alone_empties_the_table(warehouse, tmp_path):
     stage(warehouse, sellers=write(tmp_path / "first.csv", HEADER, "s1,1,c,AA"))
     outcomes = stage(warehouse, sellers=write(tmp_path / "next.csv", HEADER))

@@ -8,7 +8,7 @@ from parcelstar.plans import star
 from parcelstar.schemas import FACT, FEEDS, ORDER_ITEMS
 from parcelstar.sources.warehouse import Load
 from parcelstar.streaming import facts, handovers, ingest, monitors, overdue
-from parcelstar.streaming.backfill import drain
+from parcelstar.streaming.backfill import backfill, drain
 from tests.building import rows_of, settings, staged, staging
 
 
@@ -67,6 +67,14 @@ def test_a_crash_within_a_batch_loses_and_doubles_nothing(items, warehouse, monk
     ]
 
 
+def test_a_repeated_backfill_adds_nothing(spark, warehouse):
+    history = staged(spark, "order_items", loaded(1, 1), loaded(6, 1))
+    cutoffs = [datetime(2018, 3, 1)]
+    for _ in range(2):
+        release = backfill(facts.maintain_order_totals, [history], warehouse, cutoffs)
+        assert rows_of(release[facts.ORDER_TOTALS], "item_count") == [(2,)]
+
+
 def test_files_are_ingested_once_and_a_foreign_header_stops_the_stream(warehouse, tmp_path):
     header = ",".join(ORDER_ITEMS.table.columns)
     watched = tmp_path / "watched"
