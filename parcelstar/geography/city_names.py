@@ -2,16 +2,15 @@
 
 Spellings that differ only in case, accents, punctuation, a wrong character encoding or an added
 remark share a name key. Typing errors need evidence, because distinct cities can be one letter
-apart: a rare key joins a common, similar one only if it is mostly seen in that one's zip prefixes.
-Each key is compared with one name per prefix, never with all other names.
+apart. A rare key joins a common, similar one if it is mostly seen in that one's zip prefixes, or if
+it is a single slip away and has no prefix of its own. No key is compared with all other names.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.text import normalize_city, strip, strip_accents
-from parcelstar.operators.dedup import keep_first
-from parcelstar.operators.joins import lookup
+from parcelstar.operators.joins import lookup, unmatched
 from parcelstar.operators.shaping import union_all
 from parcelstar.sources.tables import Tables, materialize
 
@@ -22,6 +21,9 @@ LETTERS_PER_EDIT = 3
 # The name must be this many times as common as the misspelling.
 DOMINANCE = 2
 
+# A prefix is a name's own if it is the usual name there, with at least this many mentions.
+MENTIONS_AT_HOME = 2
+
 # UTF-8 read as Latin-1 turns an accented letter into an A with a tilde and a character that lies
 # 0x40 below the letter. Later cleaning may split off or drop the tilde, and a change of case turns
 # the micro sign among those characters into a Greek mu.
@@ -31,6 +33,9 @@ _MEANT_LETTERS = "".join(map(chr, range(0xC0, 0x100))) + "\N{LATIN SMALL LETTER
 
 _REMARK = r"(?s)(?<=\S)\s*[,;/(].*"
 
+# A name as a struct that sorts by how common it is.
+_NAME = ("support", "key", "name")
+
 _SOURCES = {"stg_customers": "customer", "stg_sellers": "seller", "stg_geolocation": "geolocation"}
 
 
@@ -113,23 +118,55 @@ def _corrections(sightings: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy("zip_code_prefix", "key")
         .agg(F.sum("mentions").alias("mentions"))
     )
-    local = lookup(local, names, "key", "inner")
-    usual = keep_first(
-        local.withColumn("rank", F.expr("struct(-mentions, -support, key)")),
-        ["zip_code_prefix"],
-        "rank",
-    ).selectExpr("zip_code_prefix", "key AS usual_key", "name AS corrected", "support AS common")
-
-    edits = F.levenshtein("key", "usual_key", MAX_EDITS)
-    similar = (edits > 0) & (F.length("usual_key") >= edits * LETTERS_PER_EDIT)
-    votes = (
+    local = materialize(lookup(local, names, "key", "inner"), "local-names")
+    usual = local.groupBy("zip_code_prefix").agg(
+        F.max_by(F.struct(*_NAME), F.struct("mentions", *_NAME)).alias("meant"),
+        F.max("mentions").alias("most_mentions"),
+    )
+    at_home = usual.where(F.col("most_mentions") >= MENTIONS_AT_HOME).select("meant.key")
+    proposals = _by_shared_prefixes(local, usual).unionByName(
+        unmatched(_by_single_slip(names), at_home, "key")
+    )
+    chosen = materialize(proposals.groupBy("key").agg(F.max("meant").alias("meant")), "corrections")
+    # A name that is itself corrected cannot serve as a standard.
+    settled = unmatched(
+        chosen.selectExpr("key", "meant.key AS target", "meant.name AS corrected"),
+        chosen.selectExpr("key AS target"),
+        "target",
+    )
+    return settled.drop("target")
+
+
+def _could_be_meant() -> Column:
+    edits = F.levenshtein("key", "meant.key", MAX_EDITS)
+    return (
+        (F.col("meant.support") >= F.col("support") * DOMINANCE)
+        & (edits > 0)
+        & (F.length("meant.key") >= edits * LETTERS_PER_EDIT)
+    )
+
+
+def _by_shared_prefixes(local: DataFrame, usual: DataFrame) -> DataFrame:
+    """Keys with at least half their mentions in prefixes where one similar name is the usual."""
+    return (
         lookup(local, usual, "zip_code_prefix", "inner")
-        .where((F.col("common") >= F.col("support") * DOMINANCE) & similar)
-        .groupBy("key", "usual_key", "corrected")
-        .agg(F.sum("mentions").alias("votes"), F.max("support").alias("support"))
+        .where(_could_be_meant())
+        .groupBy("key", "support", "meant")
+        .agg(F.sum("mentions").alias("votes"))
         .where("votes * 2 >= support")
+        .select("key", "meant")
     )
-    chosen = materialize(keep_first(votes, ["key"], "usual_key"), "city-corrections")
-    # A name that is itself corrected cannot serve as a standard.
-    corrected_keys = chosen.selectExpr("key AS usual_key")
-    return chosen.join(corrected_keys, "usual_key", "left_anti").select("key", "corrected")
+
+
+def _by_single_slip(names: DataFrame) -> DataFrame:
+    """Keys with a more common name that differs by one lost, added, wrong or swapped letter.
+
+    Such keys become equal when each loses at most one letter, so they meet under that shortened
+    form. Only the most common name of each form can be meant, so no form yields pairs.
+    """
+    shortened = names.selectExpr("*", "explode(sequence(1, length(key) + 1)) AS lost").withColumn(
+        "form", F.xxhash64(F.overlay("key", F.lit(""), "lost", 1))
+    )
+    commonest = shortened.groupBy("form").agg(F.max(F.struct(*_NAME)).alias("meant"))
+    rivals = lookup(shortened, commonest.hint("merge"), "form", "inner")
+    return rivals.where(_could_be_meant()).select("key", "meant")

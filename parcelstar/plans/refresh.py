@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.plans import star
 from parcelstar.plans.dimensions import DEFAULT_CALENDAR, DateRange
-from parcelstar.plans.staging import ExtractOutcome, default_manifest, write_staging
+from parcelstar.plans.staging import FAILED, ExtractOutcome, default_manifest, write_staging
 from parcelstar.quality.runner import Report
 from parcelstar.quality.suite import validate
 from parcelstar.schemas import DIM_DATE, FACT
@@ -91,7 +91,8 @@ class Refresh:
         started = time.monotonic()
         load = self._warehouse.begin()
         steps[stage](load)
-        if continues_run:
+        # An extract can also fail because the cluster did, so a restart has to try it again.
+        if continues_run and all(o.status != FAILED for o in extract_outcomes(load)):
             load.marks["refresh"] = self._progress(stage, load.number)
         release = load.publish()
         log.info("Published %s in %.1f s", stage, time.monotonic() - started)

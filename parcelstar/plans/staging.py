@@ -92,7 +92,8 @@ def stage_drops(warehouse: Warehouse, folder: str) -> DataFrame:
 
     def stage(name: str) -> None:
         lines = parsed.where((F.col("feed") == name) & (F.col("drop_id") == last_good[name]))
-        load.replace(FEEDS[name].table.name, _staged_rows(lines, FEEDS[name], load_time))
+        feed = FEEDS[name]
+        load.replace(feed.table.name, _staged_rows(csv.bind_columns(lines, feed), feed, load_time))
 
     run_each(spark, stage, last_good)
     load.publish()
@@ -136,7 +137,7 @@ def _stage_extract(
         F.count_if("is_header").alias("headers"),
         F.count_if(F.col("fault") == csv.BAD_HEADER).alias("bad_headers"),
         F.count("fault").alias("bad_lines"),
-        F.count_if(csv.is_record()).alias("records"),
+        F.count_if("is_record").alias("records"),
         F.min_by(whereabouts, F.when(F.isnotnull("fault"), F.col("src_seq"))).alias("first"),
     )
     with load.attempt(feed.table.name):
@@ -150,12 +151,9 @@ def _stage_extract(
     return ExtractOutcome(feed.name, LOADED, found["records"], detail)
 
 
-def _staged_rows(parsed: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:
-    return parsed.where(csv.is_record()).select(
-        "src_seq",
-        *(csv.column_value(name).alias(name) for name in feed.columns),
-        timestamp_literal(load_time).alias("load_timestamp"),
-    )
+def _staged_rows(lines: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:
+    stamp = timestamp_literal(load_time).alias("load_timestamp")
+    return lines.where("is_record").select("src_seq", *feed.columns, stamp)
 
 
 def _drop_report(listed: DataFrame, parsed: DataFrame) -> DataFrame:

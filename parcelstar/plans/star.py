@@ -59,18 +59,15 @@ def write_dimensions(
     spark = load.warehouse.spark
     load_time = utc_now()
     geo_map = dimensions.stored_geo_map(staging)
-
-    def write(party: Party | None) -> None:
-        if party is None:
-            load.replace(DIM_DATE.name, dimensions.build_calendar(spark, calendar))
-            return
+    tables = {DIM_DATE.name: dimensions.build_calendar(spark, calendar)}
+    for party in PARTIES:
         rows = dimensions.build_party_dimension(party, staging[party.staging], geo_map, load_time)
         if state_regions is not None:
             rows = conform(dimensions.with_regions(rows, party, state_regions), party.table)
-        load.replace(party.dimension, rows)
-
-    run_each(spark, write, [*PARTIES, None])
+        tables[party.dimension] = rows
+    load.replace_all(tables)
     load.clear(FACT)
+    load.drop(QUARANTINE)
 
 
 def write_fact(load: Load, staging: Tables) -> None:
@@ -95,11 +92,8 @@ def write_fact_with_quarantine(load: Load, staging: Tables) -> None:
     rows = lookup(candidates, materialize(repeated, "repeated-orders"), "order_id").select(
         *FACT.columns, reason.alias("reason")
     )
-    parts = {
-        FACT.name: _by_purchase_day(rows.where("reason IS NULL").drop("reason")),
-        QUARANTINE: rows.where("reason IS NOT NULL"),
-    }
-    run_each(load.warehouse.spark, lambda name: load.replace(name, parts[name]), parts)
+    sound = _by_purchase_day(rows.where("reason IS NULL").drop("reason"))
+    load.replace_all({FACT.name: sound, QUARANTINE: rows.where("reason IS NOT NULL")})
 
 
 def enforce(load: Load, tables: Sequence[Table], allow_unknown: bool = False) -> None:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.measures import sum_or_zero, within_tolerance
 from parcelstar.functions.parsing import parse_number
-from parcelstar.operators.joins import matching
-from parcelstar.operators.shaping import as_rows
+from parcelstar.operators.shaping import as_rows, named
 from parcelstar.quality.checks import ERROR, FAIL, PASS
 
 MONEY_TOLERANCE = Decimal("0.01")
@@ -77,16 +76,14 @@ def fact_totals(fact: DataFrame) -> DataFrame:
 
 def staged_totals(items: DataFrame, fact: DataFrame) -> DataFrame:
     """The same totals from the staged lines of the fact's orders, read strictly."""
-    lines = items.select(
-        "order_id",
-        *(parse_number(F.col(text)).alias(total) for total, text in _AMOUNTS.items()),
-        *(F.isnotnull(text).alias(f"has_{text}") for text in _AMOUNTS.values()),
-    )
-    return matching(lines, fact, "order_id").agg(
-        *(sum_or_zero(total).alias(total) for total in _AMOUNTS),
-        *(
-            (F.count_if(f"has_{text}") - F.count(total)).alias(f"{total}_malformed")
-            for total, text in _AMOUNTS.items()
-        ),
-        F.count("*").alias("item_count"),
+    amounts = {total: parse_number(F.col(text)) for total, text in _AMOUNTS.items()}
+    figures = {"item_count": F.count("*")}
+    for total, text in _AMOUNTS.items():
+        figures |= {total: F.sum(total), f"{total}_malformed": F.count(text) - F.count(total)}
+    return (
+        items.withColumns(amounts)
+        .groupBy("order_id")
+        .agg(*named(figures))
+        .join(fact.select("order_id").distinct(), "order_id")
+        .agg(*(sum_or_zero(name).alias(name) for name in figures))
     )

@@ -6,6 +6,7 @@ Parquet enforces nothing, so the constraints declared here are checked by Spark
 
 from dataclasses import dataclass, replace
 
+# The greatest lengths, in code points, of the kinds of text in the feeds.
 ID_WIDTH = 32
 ZIP_WIDTH = 5
 CITY_WIDTH = 100

@@ -34,9 +34,9 @@ _DROP_PATH = r".*/drop_id=(-?\d+)/feed=([^/]*)/"
 
 
 def read_extract(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """The parsed lines of one extract: a file, or a folder of headed files taken in name order."""
-    text = spark.read.text(path, lineSep="\n")
-    return parse_lines(number_lines(text.withColumn("feed", F.lit(feed.name))), ["file"])
+    """The parsed and bound lines of one extract: a headed file, or several in name order."""
+    text = spark.read.text(path, lineSep="\n").select("value", F.lit(feed.name).alias("feed"))
+    return bind_columns(parse_lines(number_lines(text), ["file"]), feed)
 
 
 class DropFolder:
@@ -104,51 +104,58 @@ def number_lines(text: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Take apart lines that have a ``feed``, a ``line_no`` and a ``line_text``.
 
-    Returns each file's header line and record lines with ``is_header``, the ``header`` names, the
-    line's ``fields`` and the first ``fault`` that applies, if any. Empty lines, unknown feeds and
-    the records under a bad header are left out.
+    Adds the file's ``header`` names, the line's ``fields``, the first ``fault`` that applies,
+    ``is_header`` and ``is_record``. A line whose only fault is an over-wide value is a record.
+    Empty lines, unknown feeds and the lines under a bad header are left out.
     """
-    filled = (
-        lines.where(F.col("feed").isin(*FEEDS))
-        .withColumn("_text", F.expr(r"trim(TRAILING '\r' FROM line_text)"))
-        .where("_text <> ''")
+    text = F.expr(r"IF(endswith(line_text, '\r'), trim(TRAILING '\r' FROM line_text), line_text)")
+    filled = lines.withColumn("_text", text).where(
+        F.col("feed").isin(*FEEDS) & F.col("line_text").rlike(r"[^\r]")
     )
     headers = broadcast_if_small(_headers(filled, file_key), MAX_BROADCAST_ROWS)
-    fields = F.transform(_split(F.col("_text")), null_if_token)
-    overlong = F.zip_with("fields", "_widths", lambda field, width: F.length(field) > width)
+    fits = F.array_size("fields") <= F.array_size("header")
+    overlong = F.zip_with(
+        "fields",
+        "_widths",
+        lambda field, width: (F.octet_length(field) > width)
+        & (F.length(null_if_token(field)) > width),
+    )
     fault = (
         F.when(F.isnull("header"), BAD_HEADER)
         .when(F.col("is_header"), None)
         .when(F.isnull("fields"), BAD_QUOTING)
-        .when(F.size("fields") > F.size("header"), SURPLUS_FIELDS)
+        .when(~fits, SURPLUS_FIELDS)
         .when(F.array_contains(overlong, True), TOO_WIDE)
     )
     return (
         lookup(filled, headers, file_key, "inner")
         .where("line_no = _header_line OR (line_no > _header_line AND header IS NOT NULL)")
-        .withColumns({"is_header": F.expr("line_no = _header_line"), "fields": fields})
-        .withColumn("fault", fault)
+        .withColumn("is_header", F.expr("line_no = _header_line"))
+        .withColumn("fields", _split(F.col("_text")))
+        .withColumns(
+            {
+                "fault": fault,
+                "is_record": ~F.col("is_header") & fits.eqNullSafe(True),
+                "fields": F.transform("fields", null_if_token),
+            }
+        )
         .drop("_text", "_header_line", "_widths")
     )
 
 
-def is_record() -> Column:
-    """Whether a parsed line can be read as a record. Over-wide values can."""
-    return ~F.col("is_header") & (F.isnull("fault") | (F.col("fault") == TOO_WIDE))
-
-
-def column_value(name: Column | str) -> Column:
-    """A parsed line's value under this header name; null if absent, empty or a null token."""
-    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+def bind_columns(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """Replace the text of parsed lines by the feed's source columns, taken by header name."""
+    values = {name: _value_under(name) for name in feed.columns}
+    return parsed.withColumns(values).drop("line_text", "header", "fields")
 
 
 def cells(parsed: DataFrame, extract_key: Sequence[str]) -> DataFrame:
     """One row per record and source column, which puts extracts of all feeds into one shape."""
-    records = parsed.where(is_record()).select(*extract_key, "src_seq", "header", "fields")
+    records = parsed.where("is_record").select(*extract_key, "src_seq", "header", "fields")
     return (
         number_rows(records, "record_no", ["src_seq"], within=extract_key)
         .withColumn("column_name", F.explode(F.map_keys(_declared_widths())))
-        .withColumn("value", column_value(F.col("column_name")))
+        .withColumn("value", _value_under(F.col("column_name")))
         .select(*extract_key, "record_no", "column_name", "value")
     )
 
@@ -180,6 +187,11 @@ def _headers(filled: DataFrame, file_key: Sequence[str]) -> DataFrame:
     )
 
 
+def _value_under(name: Column | str) -> Column:
+    """A parsed line's value under this header name; null if absent, empty or a null token."""
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+
 def _declared_widths() -> Column:
     """The map from source column to width for the row's ``feed``."""
     widths = json.dumps({feed.name: feed.widths for feed in FEEDS.values()})

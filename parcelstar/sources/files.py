@@ -16,8 +16,8 @@ from parcelstar.session import is_single_process
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+    """Whether anything is at ``path``, which may be a glob as for Spark's readers."""
+    return last_match(spark, path) is not None
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from parcelstar.operators.dedup import keep_last
 from parcelstar.operators.shaping import union_all
 from parcelstar.schemas import Table
+from parcelstar.session import run_each
 from parcelstar.sources import files
 from parcelstar.sources.tables import NoSuchTableError
 
@@ -107,6 +108,10 @@ class Load(Release):
         self._tables[name] = _Stored(_ddl(rows), [self._write(name, rows)])
         return self[name]
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, writing them side by side."""
+        run_each(self.warehouse.spark, lambda name: self.replace(name, tables[name]), tables)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, creating it if need be, and return them as stored."""
         return self._add(name, rows, ())
@@ -141,6 +146,10 @@ class Load(Release):
         """Make the table exist without rows."""
         self._tables[table.name] = _Stored(table.ddl)
 
+    def drop(self, name: str) -> None:
+        """Leave the table, if there is one, out of the next release."""
+        self._tables.pop(name, None)
+
     @contextmanager
     def attempt(self, *names: str) -> Iterator[None]:
         """Take back the writes to these existing tables if the block raises."""

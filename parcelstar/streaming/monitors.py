@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from parcelstar.functions.dates import utc_now
 from parcelstar.functions.measures import days_between, late_flag
 from parcelstar.operators.joins import lookup, matching
 from parcelstar.operators.shaping import named
-from parcelstar.plans.dimensions import current_rows
+from parcelstar.plans.dimensions import build_party_dimension, current_rows, stored_geo_map
 from parcelstar.plans.fact import malformed_milestones, with_milestones
 from parcelstar.quality.checks import FAIL, PASS
 from parcelstar.schemas import CUSTOMER, UNKNOWN_STATE
+from parcelstar.sources.tables import Tables
 from parcelstar.sources.warehouse import Load, Warehouse
 from parcelstar.streaming.sink import into_warehouse
 
@@ -21,6 +23,16 @@ STALE_ORDERS = "stale_orders"
 FEED_QUALITY = "order_feed_quality"
 
 
+def prepare_late_rate(staging: Tables, warehouse: Warehouse) -> None:
+    """Publish the customer dimension that ``track_late_rate`` needs, unless there is one."""
+    load = warehouse.begin()
+    if CUSTOMER.dimension not in load:
+        staged, geo_map = staging[CUSTOMER.staging], stored_geo_map(staging)
+        members = build_party_dimension(CUSTOMER, staged, geo_map, utc_now())
+        load.replace(CUSTOMER.dimension, members)
+        load.publish()
+
+
 def track_late_rate(
     orders: DataFrame, warehouse: Warehouse, stale_after: timedelta = timedelta(days=7)
 ) -> DataStreamWriter:

@@ -87,7 +87,7 @@ def stream_daily_late_rate(
     """Deliveries, late deliveries and stale messages by delivery day and customer state."""
     staging = ParquetFolder(spark, data_dir)
     warehouse = warehouse or Warehouse.scratch(spark)
-    star.publish_dimensions(warehouse, staging)
+    monitors.prepare_late_rate(staging, warehouse)
     release = backfill(monitors.track_late_rate, [staging["stg_orders"]], warehouse)
     return release[monitors.DAILY_LATE_RATE]
 

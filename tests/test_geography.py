@@ -72,7 +72,9 @@ def test_spellings_of_one_city_meet_but_similar_cities_stay_apart(spark):
     mentions = [(spelling, "1") for spelling in [*expected, *[name] * 20, "  ", None]]
     neighbour = "sôrre-d'água"
     mentions += [(neighbour, "1"), (neighbour, "2"), (neighbour, "2"), (neighbour, None)]
+    mentions += [("tôrre-d'ágau", None), ("tôrrre-d'água", "3")]
     expected[neighbour] = (neighbour, "standard")
+    expected |= dict.fromkeys(["tôrre-d'ágau", "tôrrre-d'água"], (name, "misspelt"))
 
     table = literal_table(spark, mentions, "city_name string, zip_code_prefix string")
     found = city_names.standard_spellings(table).collect()

@@ -2,6 +2,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from parcelstar import cli
 from parcelstar.plans import star
@@ -9,6 +10,7 @@ from parcelstar.plans.dimensions import DateRange
 from parcelstar.plans.refresh import STAGES, Refresh, RefreshOptions, refresh_warehouse
 from parcelstar.plans.staging import default_manifest
 from parcelstar.schemas import FACT
+from parcelstar.sources import csv
 from tests.building import mapping, rows_of, write_extracts
 
 
@@ -60,6 +62,17 @@ def test_a_crashed_refresh_resumes_unless_its_inputs_changed(warehouse, tmp_path
     assert result.release[FACT.name].count() == 1
 
 
+def test_a_restart_stages_again_after_an_extract_failed(warehouse, tmp_path, monkeypatch):
+    manifest = default_manifest(write_extracts(tmp_path / "in"))
+
+    def lose_executors(*arguments):
+        raise PySparkException("Job aborted")
+
+    monkeypatch.setattr(csv, "read_extract", lose_executors)
+    Refresh(warehouse, manifest).run_stage("staging")
+    assert Refresh(warehouse, manifest).outstanding_stages() == STAGES
+
+
 def test_the_command_line_from_extracts_to_reports(spark, warehouse, tmp_path, capsys):
     def run(*arguments):
         code = cli.main([*arguments, "--warehouse", warehouse.root])

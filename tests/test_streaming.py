@@ -4,7 +4,6 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from parcelstar.plans import star
 from parcelstar.schemas import FACT, FEEDS, ORDER_ITEMS
 from parcelstar.sources.warehouse import Load
 from parcelstar.streaming import facts, handovers, ingest, monitors, overdue
@@ -158,7 +157,7 @@ def test_overdue_alerts_follow_the_clock_and_are_never_withdrawn(orders, warehou
 
 
 def test_stale_deliveries_are_counted_apart_and_kept(spark, orders, warehouse):
-    star.publish_dimensions(warehouse, staging(spark))
+    monitors.prepare_late_rate(staging(spark), warehouse)
     job = monitors.track_late_rate(orders.stream, warehouse)
     orders.deliver({"order_estimated_delivery_date": "2018-05-13"})
     drain(job)
