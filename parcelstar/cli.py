@@ -19,7 +19,7 @@ from parcelstar.jobs import all_jobs
 from parcelstar.operators.shaping import MissingColumnsError, preview
 from parcelstar.plans import star
 from parcelstar.plans.dimensions import DEFAULT_CALENDAR, DateRange
-from parcelstar.plans.export import export_star, verify_export
+from parcelstar.plans.export import export_star, register_in_catalog, verify_export
 from parcelstar.plans.mart import Mart, StoredMart
 from parcelstar.plans.refresh import STAGES, Refresh, RefreshOptions
 from parcelstar.plans.staging import default_manifest
@@ -146,6 +146,12 @@ def _job(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
     return _deliver(job(warehouse.spark, arguments.tables, **target), arguments)
 
 
+def _register(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
+    """Point the views of the catalog's staging and dwh databases at the current tables."""
+    register_in_catalog(warehouse)
+    return 0
+
+
 def _export(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
     """Replace the star in the database named by the session's settings, and verify it."""
     database = Database.from_settings(warehouse.spark)
@@ -233,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--tables", required=True, help="a folder with one <table>.parquet per table")
     output_options(option)
 
+    command("register", _register)
     command("export", _export)
     command("unused", _unused)("--keep", type=int, default=2, help="releases to keep readable")
     return parser

@@ -37,7 +37,7 @@ def merge_orders(warehouse: Warehouse, staging: Tables, run: Run) -> bool:
         with materialized(_arrivals(staging, run), "arrived-orders") as arrived:
             combined = _combine(with_stored(arrived, load, LEDGER, "order_id"), run)
             touched = load.upsert(LEDGER, combined, ["order_id"])
-        entries = load[LEDGER] if load.is_cleared(FACT.name) else touched
+        entries = touched if load.locations(FACT.name) else load[LEDGER]
         orders = fact.as_stored_totals(entries.where("first_run IS NOT NULL"))
         rows = conform(changed_fact_rows(orders, load), FACT, "first_run", "last_run")
         load.upsert(FACT.name, rows, ["order_id"])

@@ -17,7 +17,8 @@ def lookup(
     otherwise splits the partitions of hot keys over many tasks. It can split them only if both
     inputs come straight from a shuffle and nothing downstream relies on the join's partitioning,
     which fails silently when ``table`` was just aggregated by the key or the result is. Joining
-    on the key's hash as well gives the join a shuffle of its own, so the split always applies.
+    on the key's hash as well gives the join a shuffle of its own, so the split always applies,
+    given the settings in ``parcelstar.session``.
 
     Null keys match nothing. Where both sides are unique by the key, a plain join is cheaper.
     """

@@ -33,8 +33,9 @@ def row_in_task() -> Column:
 class Ordered:
     """Rows in a fixed total order, on which several order-dependent columns can be computed."""
 
-    def __init__(self, sliced: DataFrame):
+    def __init__(self, sliced: DataFrame, one_task_per_slice: bool = False):
         self._sliced = sliced
+        self._one_task_per_slice = one_task_per_slice
 
     @classmethod
     def by(cls, rows: DataFrame, *order: Column | str) -> "Ordered":
@@ -53,19 +54,22 @@ class Ordered:
 
     def where(self, condition: Column | str) -> "Ordered":
         """Keep some rows, in the same order."""
-        kept = self._sliced.where(condition)
-        return Ordered(kept.withColumn(_ROW, F.row_number().over(_in_slice()).cast("long") - 1))
+        place = F.row_number().over(_in_slice()).cast("long") - 1
+        kept = self._by_slice(self._sliced.where(condition)).withColumn(_ROW, place)
+        return Ordered(kept, one_task_per_slice=True)
 
     def with_position(self, name: str) -> "Ordered":
         """Number the rows from 1, without another shuffle."""
         carried = self._with_carry(F.count("*"), _sum_before)
-        return Ordered(carried.withColumn(name, F.col(_CARRY) + F.col(_ROW) + 1).drop(_CARRY))
+        numbered = carried.withColumn(name, F.col(_CARRY) + F.col(_ROW) + 1)
+        return Ordered(numbered.drop(_CARRY), self._one_task_per_slice)
 
     def with_running_total(self, name: str, value: str) -> "Ordered":
         """Add the sum of ``value`` up to and including each row."""
-        carried = self._with_carry(F.zeroifnull(F.sum(value)), _sum_before)
+        carried = self._by_slice(self._with_carry(F.zeroifnull(F.sum(value)), _sum_before))
         so_far = F.sum(value).over(_in_slice().rowsBetween(Window.unboundedPreceding, 0))
-        return Ordered(carried.withColumn(name, F.col(_CARRY) + F.zeroifnull(so_far)).drop(_CARRY))
+        summed = carried.withColumn(name, F.col(_CARRY) + F.zeroifnull(so_far))
+        return Ordered(summed.drop(_CARRY), one_task_per_slice=True)
 
     def with_previous(self, name: str, value: Column, within: Sequence[str] = ()) -> "Ordered":
         """Add the nearest non-null ``value`` of an earlier row with the same ``within`` columns.
@@ -86,14 +90,20 @@ class Ordered:
 
         outermost = F.min_by if backwards else F.max_by
         edge = outermost(offer, F.when(value.isNotNull(), F.col(_ROW)))
-        carried = self._with_carry(edge, _last_before, backwards)
+        carried = self._by_slice(self._with_carry(edge, _last_before, backwards))
 
         earlier = _in_slice(backwards).rowsBetween(Window.unboundedPreceding, -1)
         nearest = F.coalesce(F.last(offer, ignorenulls=True).over(earlier), F.col(_CARRY))
         of_own_group = F.when(F.col(f"{_CARRY}.owner") == group, F.col(f"{_CARRY}.value"))
-        return Ordered(
-            carried.withColumn(_CARRY, nearest).withColumn(name, of_own_group).drop(_CARRY)
-        )
+        found = carried.withColumn(_CARRY, nearest).withColumn(name, of_own_group)
+        return Ordered(found.drop(_CARRY), one_task_per_slice=True)
+
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        """Partition for a window. Hashing the slice numbers would put several into one task."""
+        if self._one_task_per_slice:
+            return rows
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartitionById(partitions, _SLICE)
 
     def _with_carry(
         self, summary: Column, fold: Callable[[pa.Array], pa.Array], backwards: bool = False

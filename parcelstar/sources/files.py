@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return last_match(spark, path) is not None
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URL, which means the same to every application."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     file_system, location = _resolve(spark, pattern)

@@ -79,9 +79,9 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
-    def is_cleared(self, name: str) -> bool:
-        """Whether nothing has been written to the table since it was declared or cleared."""
-        return not self._tables[name].folders
+    def locations(self, name: str) -> list[str]:
+        """The table's folders; none if nothing was written since it was declared or cleared."""
+        return [f"{self.warehouse.root}/{folder}" for folder in self._tables[name].folders]
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from parcelstar.plans.export import export_star, verify_export
+from parcelstar.plans.export import export_star, register_in_catalog, verify_export
 from parcelstar.plans.star import publish_star
 from parcelstar.sources.jdbc import Database
 from parcelstar.sources.tables import literal_table
@@ -55,3 +55,17 @@ def test_the_connection_comes_from_the_session(spark, database):
     configured.conf.set("spark.parcelstar.jdbc.url", "jdbc:derby:memory:configured;create=true")
     Database.from_settings(configured).replace({"numbers": configured.range(2)})
     assert Database.from_settings(configured).read("numbers").count() == 2
+
+
+def test_catalog_views_show_the_tables_as_last_registered(spark, warehouse):
+    query = "SELECT seller_city FROM dwh.fact_order_delivery JOIN dwh.dim_seller USING (seller_key)"
+    sellers = publish_star(warehouse, staging(spark))["dim_seller"]
+    register_in_catalog(warehouse)
+    load = warehouse.begin()
+    load.upsert("dim_seller", sellers.replace("alder", "birch"), ["seller_id"])
+    load.publish()
+    assert rows_of(spark.sql(query)) == [("alder",)]
+
+    register_in_catalog(warehouse)
+    assert rows_of(spark.sql(query)) == [("birch",)]
+    assert spark.table("staging.stg_orders").isEmpty()

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelstar.functions.dates import utc_now
 from parcelstar.geography import zips
 from parcelstar.incremental.runs import DEFAULT_CUTOFFS, runs_between
+from parcelstar.operators.ordered import Ordered
 from parcelstar.plans import fact, star
 from parcelstar.plans.mart import open_mart
 from parcelstar.reports import buyers, delivery, lanes, products, sellers
@@ -70,6 +72,15 @@ def test_reading_an_upserted_table_does_not_shuffle_its_base(spark, warehouse):
         assert shuffles(final_plan(load["numbers"])) == 0
 
 
+def test_chained_neighbours_share_one_shuffle_with_a_task_per_slice(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ordered = Ordered.by(spark.range(8000), "id").with_previous("before", F.col("id"))
+        rows = ordered.where("before % 2 = 0").with_next("after", F.col("id")).rows
+        assert shuffles(final_plan(rows)) == 1
+        tasks = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in tasks}) == 8
+
+
 @pytest.mark.parametrize(
     "report",
     [
