@@ -1,10 +1,13 @@
 """Many-to-one joins that survive a hot key, and a broadcast that checks its size."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelstar.session import can_split_hot_keys
+
 _KEY_HASH = "_key_hash"
 
 
@@ -22,6 +25,8 @@ def lookup(
 
     Null keys match nothing. Where both sides are unique by the key, a plain join is cheaper.
     """
+    if not can_split_hot_keys(rows.sparkSession):
+        warnings.warn("This session cannot split hot join keys; see parcelstar.session.")
     keys = [on] if isinstance(on, str) else list(on)
     # Hashed as text, so that equal numbers of different widths still meet.
     key_hash = F.expr(f"xxhash64({', '.join(f'string({name})' for name in keys)})")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.dates import timestamp_literal, utc_now
 from parcelstar.schemas import FEEDS, STAGING, Feed
-from parcelstar.session import run_each
+from parcelstar.session import describe_failure, run_each
 from parcelstar.sources import csv, files
 from parcelstar.sources.tables import Tables, materialize
 from parcelstar.sources.warehouse import Load, Warehouse
@@ -66,7 +66,7 @@ def write_staging(
         try:
             outcome = _stage_extract(load, FEEDS[name], manifest[name], strict, load_time)
         except (_Rejected, PySparkException, Py4JJavaError) as error:
-            outcome = ExtractOutcome(name, FAILED, detail=str(error).strip().splitlines()[0])
+            outcome = ExtractOutcome(name, FAILED, detail=describe_failure(error))
         log.log(logging.INFO if outcome.status == LOADED else logging.WARNING, "%s", outcome)
         return outcome
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelstar.quality import checks
 from parcelstar.quality.checks import ERROR, FAIL, INFO, PASS, WARNING, Check, NumberedCheck, Suite
 from parcelstar.quality.reconcile import compare_counts, compare_figures
-from parcelstar.session import run_each
+from parcelstar.session import describe_failure, run_each
 from parcelstar.sources.tables import Tables, literal_table
 
 SAMPLE_SIZE = 5
@@ -104,8 +104,8 @@ def _run_scan(group: list[NumberedCheck], tables: Tables) -> list[Result]:
         # Checks are user code, so anything can go wrong. Running them singly finds the culprit.
         if len(group) > 1:
             return [result for entry in group for result in _run_scan([entry], tables)]
-        log.warning("Check %s could not run: %s", group[0][1].name, _first_line(error))
-        outcomes = [(ERROR, None, f"Could not run: {_first_line(error)}")]
+        log.warning("Check %s could not run: %s", group[0][1].name, describe_failure(error))
+        outcomes = [(ERROR, None, f"Could not run: {describe_failure(error)}")]
     seconds = time.monotonic() - started
     return [
         Result(position, check.name, check.kind, check.description, *outcome, seconds)
@@ -161,8 +161,4 @@ def _with_samples(result: Result, check: Check, tables: Tables, size: int) -> Re
         as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
         return replace(result, samples=tuple(text for (text,) in first.select(as_json).collect()))
     except Exception as error:
-        return replace(result, message=f"{result.message} (no samples: {_first_line(error)})")
-
-
-def _first_line(error: Exception) -> str:
-    return f"{type(error).__name__}: {error}".splitlines()[0]
+        return replace(result, message=f"{result.message} (no samples: {describe_failure(error)})")

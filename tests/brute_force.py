@@ -1,7 +1,10 @@
 """Plain Python versions of what the jobs compute with Spark."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
+from datetime import datetime
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 
 def least_reachable(edges: Iterable[tuple]) -> dict:
@@ -19,3 +22,25 @@ def least_reachable(edges: Iterable[tuple]) -> dict:
                 labels[node] = start
                 waiting += neighbours[node]
     return labels
+
+
+def read_number(text: str) -> Decimal | None:
+    try:
+        # Decimal cannot hold absurd exponents, even on a zero.
+        exact = Decimal(text) if float(text) else Decimal(0)
+        number = exact.quantize(Decimal("0.000001"), ROUND_HALF_UP)
+    except (InvalidOperation, ValueError):
+        return None
+    return number if abs(number) < 10**12 else None
+
+
+def read_timestamp(text: str) -> datetime | None:
+    shape = re.sub("[0-9]", "9", text.strip()).replace("T", " ")
+    longest = "9999-99-99 99:99:99.999999"
+    if shape not in [longest[:length] for length in (10, 16, 19, *range(21, 27))]:
+        return None
+    try:
+        moment = datetime.fromisoformat(text.strip())
+    except ValueError:
+        return None
+    return moment if 1678 <= moment.year <= 2261 else None

@@ -1,4 +1,5 @@
 import math
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from parcelstar.functions import dates, geometry, measures, parsing, text
 from parcelstar.functions.keys import key_from_position
 from parcelstar.sources.tables import literal_table
+from tests.brute_force import read_number, read_timestamp
 from tests.building import mapping, settings
 
 
@@ -88,6 +90,31 @@ def test_timestamps_are_read_one_by_one_without_a_zone(spark):
     assert applied(spark, parsing.lenient_timestamp, cases) == cases
 
 
+def mutations(seeds: list[str], alphabet: str) -> set[str]:
+    """Thousands of texts that are up to three random edits away from one of the seeds."""
+    pick = random.Random(1)
+    texts = set()
+    for _ in range(20_000):
+        mutant = pick.choice(seeds)
+        for _ in range(pick.randrange(4)):
+            at = pick.randrange(len(mutant) + 1)
+            mutant = mutant[:at] + pick.choice(["", *alphabet]) + mutant[at + pick.randrange(2) :]
+        texts.add(mutant)
+    return texts
+
+
+def test_numbers_agree_with_python_on_mutated_text(spark):
+    seeds = ["12.50", "-0.0000005", "1.5e-6", " .5E+11 ", "999999999999.9999995", "0." + "3" * 50]
+    cases = {given: read_number(given) for given in mutations(seeds, "00123456789.eE+- ,")}
+    assert applied(spark, parsing.parse_number, cases) == cases
+
+
+def test_timestamps_agree_with_python_on_mutated_text(spark):
+    seeds = ["2000-02-29", "1678-10-31T23:59", "2261-12-01 20:50:50.12345 "]
+    cases = {given: read_timestamp(given) for given in mutations(seeds, "0123456789-: T.Z")}
+    assert applied(spark, parsing.lenient_timestamp, cases) == cases
+
+
 def test_hours_are_cut_to_two_decimals_exactly_as_numpy_does(spark):
     start = dates.timestamp_literal(datetime(2017, 10, 14, 12))
     end = start + F.make_dt_interval(secs=F.col("id"))

@@ -50,6 +50,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, how):
         assert rows_of(joined) == rows_of(rows.join(table, "key", how).groupBy("key").sum())
 
 
+def test_a_session_that_cannot_split_hot_keys_is_warned(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        with pytest.warns(UserWarning, match="cannot split hot join keys"):
+            joins.lookup(spark.range(1), spark.range(1), "id")
+
+
 def test_lookups_match_across_integer_widths_but_never_on_null(spark):
     rows = literal_table(spark, [(1,), (2,), (None,)], "key int")
     other = literal_table(spark, [(1,), (1,), (2**40,), (None,)], "key bigint")

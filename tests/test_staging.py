@@ -1,6 +1,9 @@
 """Reading and staging CSV extracts. The broken lines in this file are made up for the tests."""
 
 import gzip
+import random
+from csv import QUOTE_ALL, QUOTE_MINIMAL, writer
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -48,6 +51,19 @@ def test_columns_bind_by_name_and_stay_text(warehouse, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("quoting", [QUOTE_MINIMAL, QUOTE_ALL])
+def test_whatever_a_csv_writer_writes_is_read_back(warehouse, tmp_path, quoting):
+    pick = random.Random(quoting)
+    pieces = ['"', '"', ",", "\\", " ", "\t", "\r", "\0", "#", "'", "NA", "é", "\N{LINE SEPARATOR}"]
+    values = ["".join(pick.choices(pieces, k=pick.randrange(6))) for _ in range(8000)]
+    rows = list(batched(values, 4))
+    with open(tmp_path / "sellers.csv", "w", newline="", encoding="utf-8") as file:
+        writer(file, quoting=quoting).writerows([SELLERS.columns, *rows])
+    stage(warehouse, strict=False, sellers=str(tmp_path / "sellers.csv"))
+    expected = [tuple(None if v in ("", "NA", "#NA") else v for v in row) for row in rows]
+    assert staged_sellers(warehouse) == expected
+
+
 def test_each_bad_line_gets_its_first_fault_and_true_number(spark, tmp_path):
     lines = {
         HEADER: None,
