@@ -49,7 +49,8 @@ def train_segments(load: Load, profiles: DataFrame, segments: int = 5) -> None:
     points = _scaled(load, profiles).select(array_to_vector(F.array(*AXES)).alias("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=30, tol=1e-2).fit(points)
+        # The default solver fails when there are fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, maxIter=30, tol=1e-2, solver="row").fit(points)
 
     centres = []
     if not profiles.isEmpty():

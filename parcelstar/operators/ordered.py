@@ -85,6 +85,11 @@ class Ordered:
     def _with_neighbour(
         self, name: str, value: Column, within: Sequence[str], backwards: bool
     ) -> "Ordered":
+        """Each row with a value offers it, marked with its group, to the rows that follow.
+
+        A row takes the nearest offer in its slice, or else the one carried in from earlier slices,
+        and keeps it only if it comes from its own group.
+        """
         group = F.struct(*within) if within else F.lit(0)
         offer = F.when(value.isNotNull(), F.struct(group.alias("owner"), value.alias("value")))
 

@@ -1,5 +1,6 @@
 """Models are held to their accuracy on rows that they did not learn from."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +10,11 @@ import pytest
 from parcelstar.models import queries, segments, sql
 from parcelstar.schemas import MILESTONES
 from parcelstar.sources.tables import literal_table
-from tests.building import mapping
+from tests.building import mapping, rows_of
 from tests.comparing import assert_matches_sql, run_sql, tuples
 
+PROFILE = "order_count bigint, median_processing_hours double, late_rate double"
+
 
 def only_value(statement: str, folder: str) -> float:
     return tuples(run_sql(statement, folder))[0][0]
@@ -139,11 +142,25 @@ def test_five_segments_explain_most_of_the_spread(spark, sample_dir, warehouse):
     assert within <= 0.45 * (points**2).sum().sum()
 
     _, *profile, segment = result.first()
-    ddl = "order_count bigint, median_processing_hours double, late_rate double"
-    newcomer = segments.assign_segments(warehouse.current(), literal_table(spark, [profile], ddl))
-    assert newcomer.first().segment == segment
+    newcomer = literal_table(spark, [profile], PROFILE)
+    assert segments.assign_segments(warehouse.current(), newcomer).first().segment == segment
 
 
 def test_seller_profiles_of_rough_tables(spark, rough_dir):
     result = queries.seller_segments(spark, rough_dir)
     assert_matches_sql(result, sql.SELLER_PROFILES, rough_dir, ["segment"])
+
+
+@pytest.mark.parametrize("sellers", [0, 1, 4])
+def test_fewer_distinct_sellers_than_segments(spark, warehouse, sellers):
+    rows = [(5 + n % 2, 48.0, 0.0) for n in range(sellers)]
+    profiles = literal_table(spark, rows, PROFILE)
+    load = warehouse.begin()
+    segments.train_segments(load, profiles)
+    assigned = segments.assign_segments(load, profiles)
+    assert rows_of(assigned) == sorted((*row, row[0] - 4) for row in rows)
+
+
+def test_models_without_any_history_still_score(spark, rough_dir):
+    scored = queries.late_delivery_risk(spark, rough_dir, cutoff=datetime(1678, 1, 1))
+    assert set(mapping(scored, "order_id", "late_probability").values()) == {0.5}

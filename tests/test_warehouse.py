@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -111,3 +112,11 @@ def test_brief_copies_live_in_the_shared_folder_and_are_removed(spark):
         assert copy.count() == 3
         assert part.is_relative_to(urlparse(files.shared_folder(spark)).path)
     assert not part.exists()
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        files.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/work/"})
+    assert files.shared_folder(configured) == "hdfs:/work"
