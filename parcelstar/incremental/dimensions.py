@@ -65,6 +65,7 @@ def extend_history(
 
     A version runs from the load that brought a change until the load of the next change. Closed
     and opened versions are published together, so a member always has exactly one current row.
+    Each version also gets the ``src_seq`` of the row that opened it.
     """
 
     def write(load: Load) -> None:
@@ -72,7 +73,7 @@ def extend_history(
         timeline = current_rows(with_stored(arrived, load, party.dimension, party.id))
         versions = _changes(timeline, party).with_next(_END, F.col(_START), [party.id]).rows
         rows = with_place(versions.withColumn("is_current", F.isnull(_END)), party, geo_map)
-        load.upsert(party.dimension, conform(rows, party.table), [party.key])
+        load.upsert(party.dimension, conform(rows, party.table, "src_seq"), [party.key])
 
     return warehouse.apply_once(f"history_{party.dimension}", run.number, write)
 
@@ -103,8 +104,8 @@ def with_address_as_of(
 def _states(party: Party, staged: DataFrame) -> DataFrame:
     """Each member's state after each load that mentions it, as a version starting then."""
     rows = party_rows(party, staged.where(F.isnotnull(party.id)), "load_timestamp")
-    states = as_current_members(keep_last(rows, [party.id, "load_timestamp"]), party, _ALWAYS)
-    return states.withColumn(_START, F.col("load_timestamp")).drop("load_timestamp", "src_seq")
+    states = keep_last(rows, [party.id, "load_timestamp"])
+    return as_current_members(states, party, F.col("load_timestamp")).drop("load_timestamp")
 
 
 def _changes(states: DataFrame, party: Party) -> Ordered:

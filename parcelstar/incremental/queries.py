@@ -142,4 +142,4 @@ def _history(
     mart = open_mart(warehouse.spark, data_dir)
     for run in runs_between(cutoffs):
         extend_history(warehouse, party, mart.tables[party.staging], mart.geo_map, run)
-    return warehouse.current()[party.dimension].drop(party.state_name, party.region)
+    return warehouse.current()[party.dimension].drop(party.state_name, party.region, "src_seq")

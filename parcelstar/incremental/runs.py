@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from parcelstar.operators.joins import matching
+from parcelstar.operators.shaping import require_columns
 from parcelstar.plans.staging import loaded_between
 from parcelstar.sources.warehouse import Release
 
@@ -34,10 +35,13 @@ def runs_between(cutoffs: Sequence[datetime]) -> list[Run]:
 
 
 def with_stored(arrived: DataFrame, tables: Release, name: str, key: str) -> DataFrame:
-    """The arrived rows followed by the stored rows of the same keys, if the table exists yet.
+    """The arrived rows followed by the stored rows of the same keys, if there are any yet.
 
-    The stored table is only filtered. While the arrivals are few, it is not even shuffled.
+    The stored table is only filtered. While the arrivals are few, it is not even shuffled. One that
+    came from a full load lacks the columns that merging needs, and is refused.
     """
-    if name not in tables:
+    if name not in tables or not tables.locations(name):
         return arrived
-    return arrived.unionByName(matching(tables[name], arrived, key).select(*arrived.columns))
+    stored = tables[name]
+    require_columns(stored, arrived.columns, name)
+    return arrived.unionByName(matching(stored, arrived, key).select(*arrived.columns))

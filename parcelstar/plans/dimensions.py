@@ -93,14 +93,15 @@ def with_place(rows: DataFrame, party: Party, geo_map: DataFrame) -> DataFrame:
     return lookup(rows, places, party.zip).fillna(defaults)
 
 
-def as_current_members(placed: DataFrame, party: Party, load_time: datetime) -> DataFrame:
-    """Complete placed party rows with a key and a validity that opens at ``load_time``."""
-    return placed.withColumns(
+def as_current_members(rows: DataFrame, party: Party, since: Column | datetime) -> DataFrame:
+    """Give party rows a key and an open validity, from a fixed time or one of their own."""
+    start = timestamp_literal(since) if isinstance(since, datetime) else since
+    return rows.withColumns(
         {
             party.key: key_from_position(F.col("src_seq")),
             party.state_name: F.lit(None).cast("string"),
             party.region: F.lit(None).cast("string"),
-            "effective_start_date": timestamp_literal(load_time),
+            "effective_start_date": start,
             "effective_end_date": F.lit(None).cast("timestamp_ntz"),
             "is_current": F.lit(True),
         }

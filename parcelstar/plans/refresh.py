@@ -103,7 +103,7 @@ class Refresh:
         load.marks["extracts"] = [vars(outcome) for outcome in outcomes]
 
     def _dimensions(self, load: Load) -> None:
-        star.write_dimensions(load, load, self._options.calendar)
+        star.write_dimensions(load, load, self._options.calendar, load.get("state_regions"))
         if self._options.enforce:
             star.enforce(load, [DIM_DATE, *star.PARTY_DIMENSIONS])
 

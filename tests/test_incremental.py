@@ -8,6 +8,7 @@ from parcelstar.incremental import queries, sql
 from parcelstar.incremental.dimensions import extend_history, upsert_members
 from parcelstar.incremental.repair import repair_unknown_keys
 from parcelstar.incremental.runs import DEFAULT_CUTOFFS, runs_between
+from parcelstar.operators.shaping import MissingColumnsError
 from parcelstar.plans import star
 from parcelstar.plans.dimensions import build_geo_map
 from parcelstar.schemas import CUSTOMER, FACT, SELLER
@@ -126,6 +127,14 @@ def test_history_keeps_its_keys_and_one_current_row_after_every_run(spark, wareh
     ]
 
 
+@pytest.mark.parametrize("merge", [upsert_members, extend_history])
+def test_a_fully_loaded_dimension_cannot_be_merged_into(spark, warehouse, geo_map, merge):
+    tables = staging(spark)
+    star.publish_dimensions(warehouse, tables)
+    with pytest.raises(MissingColumnsError, match="src_seq"):
+        merge(warehouse, SELLER, tables["stg_sellers"], geo_map, RUNS[1])
+
+
 def test_history_does_not_depend_on_how_loads_are_split(spark, rough_dir):
     cutoffs = [datetime(2010, 1, 1), datetime(2018, 7, 9, 12)]
     history = queries.dim_customer_history(spark, rough_dir, cutoffs=cutoffs)
