@@ -6,17 +6,20 @@ Surrogate keys and load times are open, so no statement returns them.
 
 
 def stripped(text: str) -> str:
+    """SQL for a text without its outer Unicode white space."""
     space = r"[\t-\r\x{85}\pZ]+"
     return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
 
 
 def number(text: str) -> str:
+    """SQL for the number in a text; null if it is malformed."""
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     return f"""CASE WHEN regexp_full_match(trim({text}, ' '), '{pattern}')
         THEN TRY_CAST(trim({text}, ' ') AS DECIMAL(18, 6)) END"""
 
 
 def time(text: str) -> str:
+    """SQL for the timestamp in a text; null if it is malformed."""
     pattern = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?)?"
     return f"""CASE WHEN regexp_full_match(trim({text}, ' '), '{pattern}')
         AND left(trim({text}, ' '), 4) BETWEEN '1678' AND '2261'

@@ -125,6 +125,7 @@ class Suite:
 
 
 def resolve(source: Source, tables: Tables) -> DataFrame:
+    """The rows that a table name or a function of the tables stands for."""
     return tables[source] if isinstance(source, str) else source(tables)
 
 

@@ -135,6 +135,7 @@ def count_violations(
 
 
 def is_clean(violations: Violations) -> bool:
+    """Whether no row of any table breaks a constraint."""
     return not any(rows for kinds in violations.values() for rows in kinds.values())
 
 

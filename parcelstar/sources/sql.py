@@ -15,6 +15,7 @@ DECLARED_COLUMNS = "declared(feed, column_name, width) AS (VALUES {})".format(
 
 
 def unless_null_token(text: str) -> str:
+    """SQL for a text, or null if it is empty or a null token."""
     return f"CASE WHEN {text} NOT IN {NULL_TOKENS} THEN {text} END"
 
 

@@ -4,8 +4,10 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from parcelstar.plans.export import export_star, register_in_catalog, verify_export
+from parcelstar.plans.export import export_star, import_star, register_in_catalog, verify_export
 from parcelstar.plans.star import publish_star
+from parcelstar.quality.runner import run_checks
+from parcelstar.quality.suite import STAR_SUITE
 from parcelstar.sources.jdbc import Database
 from parcelstar.sources.tables import literal_table
 from tests.building import mapping, rows_of, staging
@@ -49,6 +51,12 @@ def test_verification_counts_rows_that_differ(spark, warehouse, database):
     }
 
 
+def test_a_star_in_a_database_can_be_checked(spark, warehouse, database):
+    tables = staging(spark)
+    export_star(publish_star(warehouse, tables), database)
+    assert run_checks(spark, STAR_SUITE, tables | import_star(database)).overall_status == "PASS"
+
+
 def test_the_connection_comes_from_the_session(spark, database):
     assert Database.from_settings(spark) is None
     configured = spark.newSession()
