@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.operators.joins import lookup
-from parcelstar.sources.tables import materialize
+from parcelstar.sources.tables import Succession
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     without edges, so callers fall back on the node itself.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    links = materialize(links.distinct(), "links")
+    iterations = Succession("links")
+    links = iterations.store(links.distinct())
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = iterations.store(_small_star(_large_star(links)))
     return links.withColumnRenamed("other", "component")
 
 

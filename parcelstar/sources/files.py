@@ -65,25 +65,33 @@ def appearing_at_once(spark: SparkSession, path: str) -> Iterator[str]:
         raise FileExistsError(path)
 
 
+class ScratchFolder:
+    """A new folder that every executor can reach. At the latest, it goes with the application."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that every executor can reach; it is removed when the application ends."""
-    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    """Make a scratch folder that lasts until the application ends."""
+    return ScratchFolder(spark, label).path
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new scratch folder, and remove it after the block."""
-    path = scratch_folder(spark, label)
+    folder = ScratchFolder(spark, label)
     try:
-        yield path
+        yield folder.path
     finally:
-        file_system, location = _resolve(spark, path)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        folder.remove()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -70,6 +70,23 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _copy(rows, folder)
 
 
+class Succession:
+    """The stored results of steps that each need only the one before."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._latest: files.ScratchFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, and then remove the previous result."""
+        folder = files.ScratchFolder(rows.sparkSession, self._label)
+        stored = _copy(rows, folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows of results or settings as a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(ddl)
