@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
@@ -62,6 +62,16 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def schema_of(**columns: pa.DataType) -> StructType:
+    """A schema that tasks can use too; unlike DDL text, it needs no session to be read."""
+    return from_arrow_schema(pa.schema(columns))
+
+
+def as_batch(rows: Sequence[tuple], schema: StructType) -> pa.RecordBatch:
+    """Tuples as a batch for Spark."""
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema))))
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with any of the caller's."""
     return f"_{uuid.uuid4().hex}"

@@ -1,14 +1,38 @@
 """Each corpus operator as a job on a folder of Parquet tables, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar.llm.decontamination import find_contamination
+from parcelstar.llm.language import fit_languages, identify_languages
+from parcelstar.llm.licences import scan_licences
 from parcelstar.llm.near_duplicates import group_near_duplicates
+from parcelstar.llm.neighbours import build_index, search_index
+from parcelstar.llm.packing import pack_documents
+from parcelstar.llm.pii.detector import default_detector
+from parcelstar.llm.pii.patterns import BASE_KINDS
+from parcelstar.llm.pii.redaction import find_personal_data
+from parcelstar.llm.quality import fit_quality, score_quality
 from parcelstar.llm.sharding import assign_shards, record_size
+from parcelstar.llm.tokens import Tokenizer
+from parcelstar.llm.training_order import write_training_order
+from parcelstar.sources.files import scratch_folder
 from parcelstar.sources.tables import ParquetFolder
 
 SHARDS = 40
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality. A third of them is held out of training, to measure the model."""
+    tables = ParquetFolder(spark, sf_dir)
+    held_out = _in_fold(1, of=3)
+    stated_size = F.when(F.isnotnull("text"), F.coalesce("n_chars", F.length("text"))).otherwise(0)
+    docs = tables["documents"].withColumn("size_class", F.floor(F.log1p(stated_size)))
+    model = fit_quality(docs, tables["labels"].where(~held_out), metadata=["size_class"])
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,6 +54,30 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def training_order(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all documents as shuffled token shards to ``folder``, and return their index.
+
+    Without a folder they go to a scratch one that lasts as long as the application.
+    """
+    folder = folder or f"{scratch_folder(spark, 'training-order')}/shards"
+    return write_training_order(ParquetFolder(spark, sf_dir)["documents"], folder, Tokenizer.load())
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the strict formats."""
+    found = find_personal_data(ParquetFolder(spark, sf_dir)["documents"], default_detector())
+    counts = [
+        F.expr(f"bigint(size(filter(pii, span -> span.base AND span.kind = '{kind}'))) AS n_{kind}")
+        for kind in BASE_KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(_listed(F.filter("pii", lambda span: span["base"])), 256).alias("base_sha256"),
+        _listed(F.col("pii")).alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, how many of its words lie in benchmark passages, and of which items."""
     tables = ParquetFolder(spark, sf_dir)
@@ -44,6 +92,45 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in packs that mix sources and keep copies apart."""
+    return pack_documents(ParquetFolder(spark, sf_dir)["documents"], Tokenizer.load())
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language. A quarter of them is held out of training."""
+    docs = ParquetFolder(spark, sf_dir)["documents"].withColumn("held_out", _in_fold(2, of=4))
+    identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest of all other embeddings, for each whose id is divisible by 20."""
+    vectors = ParquetFolder(spark, sf_dir)["embeddings"]
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return search_index(build_index(vectors), queries, NEIGHBOURS)
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return group_near_duplicates(ParquetFolder(spark, sf_dir)["documents"])
+
+
+def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document states, their family, and the sentences behind them."""
+    return scan_licences(ParquetFolder(spark, sf_dir)["documents"]).select(
+        "doc_id",
+        F.array_join("licences", ",").alias("licences"),
+        "licence_family",
+        F.array_join("licence_sentences", ",").alias("licence_sentences"),
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Folds by a checksum of the id, which any other tool can reproduce."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
+def _listed(spans: Column) -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
