@@ -123,6 +123,7 @@ def _add_findings(found: DataFrame, matcher: ItemMatcher) -> DataFrame:
 def _scan(matcher: ItemMatcher, texts: pa.Array, *earlier: pa.Array) -> dict[str, list]:
     """Stream a batch through one automaton and merge the result into the earlier findings."""
     longest, spans, item_ids = (column.to_pylist() for column in earlier)
+    spans = [[tuple(span.values()) for span in row] for row in spans]
     words = split_words(texts, NOT_ALPHANUMERIC)
     bounds = words.bounds.tolist()
     occurrences = defaultdict(list)
@@ -136,7 +137,7 @@ def _scan(matcher: ItemMatcher, texts: pa.Array, *earlier: pa.Array) -> dict[str
             (first - word, end - word, words.starts[first] - byte, words.ends[end - 1] - byte)
             for first, end in zip(firsts, ends, strict=True)
         ]
-        spans[row] = _merged(hit + [tuple(span.values()) for span in spans[row]])
+        spans[row] = _merged(hit + spans[row])
         longest[row] = max(longest[row], *lengths)
         item_ids[row] = sorted(set(item_ids[row]).union(*map(matcher.items_with, set(windows))))
     return {

@@ -199,10 +199,11 @@ def _descend(
         embeddings[buckets] = vectors - shares[:, None] * (output @ errors)
         output -= hidden[:, None] * errors
 
-    known = np.zeros(len(embeddings), bool)
+    # It takes two texts, so that a mislabelled one in a foreign script does not vouch for itself.
+    texts_with = np.zeros(len(embeddings), np.int32)
     for example in examples:
-        known[example] = True
-    return LanguageModel(languages, embeddings, output, known)
+        texts_with[example] += 1
+    return LanguageModel(languages, embeddings, output, texts_with >= min(len(examples), 2))
 
 
 def _calibrate(

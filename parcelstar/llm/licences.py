@@ -16,8 +16,8 @@ from parcelstar.llm.licence_rules import FAMILIES, LEGAL_WORDS, RULES, SENTENCES
 UNKNOWN = "UNKNOWN"
 PROSE = "PROSE"
 
-# A full stop or semicolon, but not that of an initial or abbreviation; or a line without words.
-_SENTENCE_END = r"(?<!\b[a-z])(?<!\binc)(?<!\bltd)[.;](?=[\s\"')*])|\n[^\n\p{L}\p{N}]*+\n"
+# A full stop, but not that of an initial or abbreviation; or a line without words.
+_SENTENCE_END = r"(?<!\b[a-z])(?<!\binc)(?<!\bltd)\.(?=[\s\"')*])|\n[^\n\p{L}\p{N}]*+\n"
 
 
 def scan_licences(
