@@ -53,10 +53,10 @@ class SuffixAutomaton:
 
     def _exact_target(self, source: int, token: int) -> int:
         """The state after ``token``, split off first if it also stands for longer runs."""
-        target = self.moves[source][token]
-        if self.length[target] == self.length[source] + 1:
+        target, length = self.moves[source][token], self.length[source] + 1
+        if self.length[target] == length:
             return target
-        clone = self._add_state(dict(self.moves[target]), self.link[target], self.length[source] + 1)
+        clone = self._add_state(dict(self.moves[target]), self.link[target], length)
         self.link[target] = clone
         while source != -1 and self.moves[source].get(token) == target:
             self.moves[source][token] = clone
@@ -85,7 +85,7 @@ class ItemMatcher:
         self._width: dict[int, int] = {}
         self._items: dict[int, list[str]] = defaultdict(list)
 
-        by_length = sorted(range(1, len(self._automaton.link)), key=self._automaton.length.__getitem__)
+        by_length = np.argsort(self._automaton.length)[1:].tolist()
         holder = self._window_states(by_length, window)
         for item_id, tokens in zip(item_ids, items, strict=True):
             width = min(window, len(tokens))
@@ -142,8 +142,9 @@ class ItemMatcher:
         known = tokens != self._unknown
         after_known = np.flatnonzero(known[:-1] & known[1:])
         keys = self._pair_keys(tokens)[after_known]
+        closest = np.append(self._pairs, -1)[self._pairs.searchsorted(keys)]
         goes_on = np.zeros(len(tokens) + 1, bool)
-        goes_on[after_known + 1] = np.append(self._pairs, -1)[self._pairs.searchsorted(keys)] == keys
+        goes_on[after_known + 1] = closest == keys
         goes_on[bounds] = False
         cuts = np.flatnonzero(~goes_on)
         needed = np.minimum.reduceat(self._shortest[tokens], cuts[:-1])

@@ -56,7 +56,8 @@ class BoostedTrees:
                 feature, cut = _best_splits(bins, places, width, slopes, curvatures, settings.ridge)
                 features[width : 2 * width], cuts[width : 2 * width] = feature, edges[feature, cut]
                 places = 2 * places + (bins[feature[places], np.arange(len(rows))] > cut[places])
-            slope, curvature = (np.bincount(places, sums, n_leaves) for sums in (slopes, curvatures))
+            slope = np.bincount(places, slopes, n_leaves)
+            curvature = np.bincount(places, curvatures, n_leaves)
             leaves[:] = -settings.learning_rate * slope / (curvature + settings.ridge)
             margins += leaves[places]
         return model

@@ -120,10 +120,10 @@ def fit_languages(
     examples = [row for rows in chunks(texts) for row in _split_rows(*subwords(texts[rows]))]
     kept_back = np.setdiff1d(np.arange(0, len(texts), training.calibrate_every), firsts)
     learned = np.setdiff1d(np.arange(len(texts)), kept_back)
-    model = _descend(tuple(languages), [examples[row] for row in learned], labels[learned], training)
-    if not len(kept_back):
+    seen, unseen = ([examples[row] for row in rows] for rows in (learned, kept_back))
+    model = _descend(tuple(languages), seen, labels[learned], training)
+    if not unseen:
         return model
-    unseen = [examples[row] for row in kept_back]
     return replace(model, calibration=_calibrate(model, unseen, labels[kept_back], training))
 
 

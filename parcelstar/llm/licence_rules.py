@@ -33,13 +33,11 @@ _VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:
 _LATER = r"(?:\+| or later|(?: of the license)? or (?:at your option )?any later version)"
 
 # The GNU licences: their names in a sentence, and their versions.
+_PUBLIC = "general public license"
 _GNU = {
-    "AGPL": (r"(?:affero general public license(?: agpl)?|agpl)", ("3.0",)),
-    "LGPL": (r"(?:(?:lesser|library) general public license(?: lgpl)?|lgpl)", ("2.0", "2.1", "3.0")),
-    "GPL": (
-        r"(?:(?<!affero )(?<!lesser )(?<!library )general public license(?: gpl)?|gpl)",
-        ("2.0", "3.0"),
-    ),
+    "AGPL": (f"(?:affero {_PUBLIC}(?: agpl)?|agpl)", ("3.0",)),
+    "LGPL": (f"(?:(?:lesser|library) {_PUBLIC}(?: lgpl)?|lgpl)", ("2.0", "2.1", "3.0")),
+    "GPL": (f"(?:(?<!affero |lesser |library ){_PUBLIC}(?: gpl)?|gpl)", ("2.0", "3.0")),
 }
 
 # The Creative Commons licences: their terms in a sentence, and their family.
@@ -61,13 +59,13 @@ _NAMED = {
     "Zlib": (f"{_GRANT} zlib", "permissive"),
     "BSD-2-Clause": (f"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)", "permissive"),
     "BSD-3-Clause": (f"{_GRANT} (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)", "permissive"),
-    "Apache-2.0": (rf"(?:{_GRANT} apache|apache(?: software)? license){_VERSION}2(?:\.0)?", "permissive"),
+    "Apache-2.0": (rf"(?:{_GRANT} apache|apache license){_VERSION}2(?:\.0)?", "permissive"),
     "BSL-1.0": (rf"(?:boost software license|{_GRANT} bsl){_VERSION}1\.0", "permissive"),
     "MPL-2.0": (rf"(?:mozilla public license|{_GRANT} mpl){_VERSION}2(?:\.0)?", "copyleft"),
     "EPL-2.0": (rf"(?:eclipse public license|{_GRANT} epl){_VERSION}2(?:\.0)?", "copyleft"),
     "CC0-1.0": ("cc0|creative commons zero", "public_domain"),
-    "Unlicense": (f"{_GRANT} unlicense|unencumbered software released into the public domain", "public_domain"),
-    "LicenseRef-public-domain": ("(?:dedicated to|placed in(?:to)?|is in) the public domain", "public_domain"),
+    "Unlicense": (f"{_GRANT} unlicense|free and unencumbered software released", "public_domain"),
+    "LicenseRef-public-domain": ("(?:dedicated to|placed in) the public domain", "public_domain"),
     "LicenseRef-all-rights-reserved": ("all rights reserved", "reserved"),
 }
 
@@ -76,7 +74,7 @@ _CLAUSES = {
     "DENIAL": "(?:not|never|no longer) (?:licensed|released|distributed|available) under",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "copyright notice and this permission notice (?:.{0,40} )?shall be included",
-    "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any",
     "ISC_NOTICE": "copyright notice and this permission notice appear in all copies",
     "BSD_GRANT": "redistribution and use in source and binary forms",
     "BSD_SOURCE": "redistributions? of source code must retain",
@@ -89,10 +87,11 @@ _CLAUSES = {
 }
 
 # Rules apply in this order, and each uses up its sentences: a longer text precedes its parts.
+_BSD = "BSD_GRANT BSD_SOURCE BSD_BINARY"
 _TEXT_RULES = (
-    Rule("BSD-4-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSEMENT"),
-    Rule("BSD-3-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT"),
-    Rule("BSD-2-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY AS_IS"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD} BSD_ADVERTISING BSD_ENDORSEMENT"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD} BSD_ENDORSEMENT"),
+    Rule("BSD-2-Clause", "permissive", f"{_BSD} AS_IS"),
     Rule("MIT", "permissive", "MIT_GRANT MIT_NOTICE AS_IS?"),
     Rule("MIT-0", "permissive", "MIT_GRANT AS_IS"),
     Rule("ISC", "permissive", "ISC_GRANT ISC_NOTICE AS_IS?"),
@@ -118,7 +117,8 @@ def _versioned() -> dict[str, tuple[str, str]]:
     for name, (terms, family) in _COMMONS.items():
         words = f"(?:cc by|creative commons attribution){terms}"
         for version in _COMMONS_VERSIONS:
-            named[f"{name}-{version}"] = (f"{words}(?: license)?{_VERSION}{_number(version)}", family)
+            stated = f"{words}(?: license)?{_VERSION}{_number(version)}"
+            named[f"{name}-{version}"] = (stated, family)
         named[name] = (rf"{words}(?! {_NC}| {_ND}| {_SA}|(?: license)?{_VERSION}\d)", family)
     return named
 

@@ -43,6 +43,7 @@ def scan_licences(
     stored = F.col(name)
     licences = F.when(stored == "", F.array()).otherwise(_apply_rules(stored, rules))
     unexplained = F.size(F.array_remove("licence_sentences", PROSE)) > 0
+    no_family = F.when(unexplained, "unknown").otherwise("none")
     families = [
         F.when(F.arrays_overlap("licences", _strings(r.licence for r in rules if r.family == f)), f)
         for f in FAMILIES
@@ -51,15 +52,16 @@ def scan_licences(
         docs.withColumn(name, sequence)
         .withColumn("licence_sentences", F.array_remove(F.split(stored, " "), ""))
         .withColumn("licences", licences)
-        .withColumn("licence_family", F.coalesce(*families, F.when(unexplained, "unknown").otherwise("none")))
+        .withColumn("licence_family", F.coalesce(*families, no_family))
         .drop(name)
     )
 
 
 def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
     """The identifiers of a sentence. It has several if notices run on without a full stop."""
+    known = _let(_normalised(sentence), lambda normalised: _known(normalised, sentences))
     return (
-        F.when(sentence.rlike(LEGAL_WORDS), _let(_normalised(sentence), lambda s: _known(s, sentences)))
+        F.when(sentence.rlike(LEGAL_WORDS), known)
         .when(sentence.rlike(r"\p{L}{2}"), _strings([PROSE]))
         .otherwise(_strings([]))
     )

@@ -35,8 +35,8 @@ class _Bin:
 def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> list[tuple[int, int, int]]:
     """Place each ``(size, source bit, cluster bit)`` in turn; return its bin, rank and offset.
 
-    Open bins are kept in order of their residual space. The search begins at the first that is large
-    enough and goes on until one has neither bit. Of equally tight bins the older wins.
+    Open bins are kept in order of their residual space. The search begins at the first that is
+    large enough and goes on until one has neither bit. Of equally tight bins the older wins.
     """
     bins: list[_Bin] = []
     by_residual: list[tuple[int, int]] = []
@@ -63,8 +63,8 @@ def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> list[tupl
 def pack(lengths: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Pack rows of ``doc_id``, ``n_tokens``, ``source`` and ``cluster``; other columns are ignored.
 
-    A document longer than ``capacity`` is cut into full pieces and a rest, so no token is lost. Each
-    piece is a row: ``pack_id``, its ``position`` and ``pack_offset`` there, ``doc_id``, its
+    A document longer than ``capacity`` is cut into full pieces and a rest, so no token is lost.
+    Each piece is a row: ``pack_id``, its ``position`` and ``pack_offset`` there, ``doc_id``, its
     ``doc_offset`` and ``n_tokens``, ``source`` and ``cluster``. Pack ids are not consecutive.
 
     No pack has two pieces of one source or of one cluster; a null conflicts with nothing. Longer
@@ -82,10 +82,11 @@ def pack(lengths: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_P
     pieces = materialize(pieces, "pieces")
     pools = (pieces.agg(F.sum("count")).first()[0] or 0) // pool_pieces + 1
     # Equal rows hash alike, so they are dealt in turn to the pools from their own on.
+    own_pool = F.hash("doc_id", "doc_offset", "cluster")
     pooled = (
         pieces.withColumn("turn", F.expr(f"explode(sequence(0, least(count, {pools}) - 1))"))
         .withColumn("count", F.expr(f"(count - turn + {pools - 1}) DIV {pools}"))
-        .withColumn("pool", F.pmod(F.hash("doc_id", "doc_offset", "cluster") + F.col("turn"), pools))
+        .withColumn("pool", F.pmod(own_pool + F.col("turn"), pools))
     )
     result = pooled.selectExpr(
         "0L AS pack_id",

@@ -44,7 +44,8 @@ _CODES = {
 }
 _TRIGGER = re.compile(TRIGGER)
 _WORD = re.compile(r"[^\W\d_]+")
-_DATE = re.compile(r"(?:19|20)\d\d[-./][01]?\d[-./][0-3]?\d\b|\b[0-3]?\d[-./][0-3]?\d[-./](?:19|20)\d\d")
+_YEAR, _DAY_AND_MONTH = r"(?:19|20)\d\d", r"[0-3]?\d[-./][0-3]?\d"
+_DATE = re.compile(rf"{_YEAR}[-./]{_DAY_AND_MONTH}\b|\b{_DAY_AND_MONTH}[-./]{_YEAR}")
 
 
 def propose(text: str) -> Iterator[Span]:
@@ -78,7 +79,9 @@ def _numbers(text: str, start: int, end: int) -> Iterator[Span]:
         digits = 0
         for count, (_, stop, size) in enumerate(groups[first : first + _MOST_DIGITS], 1):
             digits += size
-            yield from (Span(k, begin, stop) for k, fits in _DIGITS_OF_KIND.items() if digits in fits)
+            for kind, fitting in _DIGITS_OF_KIND.items():
+                if digits in fitting:
+                    yield Span(kind, begin, stop)
             if count == 4 and text.count(".", begin, stop) == 3:
                 yield Span("ip", begin, stop)
 

@@ -42,8 +42,9 @@ class Detector:
         passed = []
         for spans in batched(propose(text), _SCORED_AT_ONCE):
             chances = self.probabilities(np.array([features(text, span) for span in spans]))
-            pairs = zip(chances, spans, strict=True)
-            passed += [(-chance, span) for chance, span in pairs if chance >= self.thresholds[span.kind]]
+            for chance, span in zip(chances, spans, strict=True):
+                if chance >= self.thresholds[span.kind]:
+                    passed.append((-chance, span))
 
         chosen = []
         for _, span in sorted(passed):

@@ -99,7 +99,8 @@ def _draw(random: Random) -> tuple[str | None, str, str]:
 
 def _fill(shapes: str, random: Random) -> str:
     shape = random.choice(shapes.split("|"))
-    return "".join(_word(random) if c == "~" else random.choice(_ALPHABETS.get(c, c)) for c in shape)
+    drawn = (_word(random) if c == "~" else random.choice(_ALPHABETS.get(c, c)) for c in shape)
+    return "".join(drawn)
 
 
 def _made_valid(kind: str, value: str) -> str:
@@ -121,4 +122,5 @@ def _word(random: Random) -> str:
 
 
 def _filler(random: Random) -> str:
-    return "".join(_word(random) + random.choice(_BETWEEN) for _ in range(random.choice((0, 1, 3, 8))))
+    words = random.choice((0, 1, 3, 8))
+    return "".join(_word(random) + random.choice(_BETWEEN) for _ in range(words))

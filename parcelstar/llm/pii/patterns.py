@@ -30,7 +30,8 @@ def base_spans(text: str) -> list[Span]:
     spans = list(_emails(text))
     checked = (("ip", _IP, is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     for kind, pattern, is_valid in checked:
-        spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]
+        matches = pattern.finditer(text)
+        spans += [Span(kind, *match.span()) for match in matches if is_valid(match[0])]
     return in_reading_order(spans)
 
 

@@ -31,8 +31,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     stated_size = F.when(F.isnotnull("text"), F.coalesce("n_chars", F.length("text"))).otherwise(0)
     docs = tables["documents"].withColumn("size_class", F.floor(F.log1p(stated_size)))
     model = fit_quality(docs, tables["labels"].where(~held_out), metadata=["size_class"])
+    scored = score_quality(docs, model)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -132,5 +133,5 @@ def _in_fold(fold: int, of: int) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(each, ",")

@@ -50,7 +50,8 @@ def assign_shards(
         .withColumn("shard", F.least(target, F.lit(shards - 1)).cast("int"))
     )
     firsts = placed.groupBy("shard").agg(F.min("position").alias("first"))
-    slotted = placed.join(F.broadcast(firsts), "shard").withColumn("slot", F.expr("position - first"))
+    slot = F.col("position") - F.col("first")
+    slotted = placed.join(F.broadcast(firsts), "shard").withColumn("slot", slot)
     row = F.col("row")
     for name in ("size", "byte_offset", "shard", "slot"):
         row = row.withField(name, F.col(name))

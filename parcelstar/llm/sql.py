@@ -22,7 +22,8 @@ FROM cut"""
 BENCHMARK_CONTAMINATION = f"""
 WITH docs AS (SELECT doc_id, {_ITEM_WORDS} AS words FROM documents),
 windows AS (
-    SELECT DISTINCT item_id, width, array_to_string(words[place : place + width - 1], ' ') AS passage
+    SELECT DISTINCT item_id, width,
+           array_to_string(words[place : place + width - 1], ' ') AS passage
     FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS place
           FROM (SELECT item_id, {_ITEM_WORDS} AS words, least(len(words), 10) AS width
                 FROM benchmark)
@@ -51,7 +52,8 @@ QUALIFY row_number() OVER (PARTITION BY q.vec_id ORDER BY score DESC, c.vec_id)
 
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE
-docs AS (SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
            unnest([array_to_string(words[p : p + 4], ' ')

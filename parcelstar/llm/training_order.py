@@ -35,6 +35,8 @@ from parcelstar.llm.tokens import TOKEN_CHUNK_BYTES, Tokenizer
 from parcelstar.sources import files
 from parcelstar.sources.tables import literal_table, materialized
 
+Batches = Iterator[pa.RecordBatch]
+
 # Stored rows hold about this many tokens, so that a reader's batch of them stays small.
 _BLOCK_TOKENS = 8192
 
@@ -115,8 +117,8 @@ def write_training_order(
     """Write shards, an index and, last, the manifest to a new ``folder``; return the index.
 
     The index has a row for each ``slot``: which ``sequence`` of the stream it holds, its ``shard``
-    and ``byte_offset``, its ``n_tokens`` and ``doc_ids``, and the ``sha256`` of its bytes. The folder
-    must be one that Arrow's file systems can reach from every executor.
+    and ``byte_offset``, its ``n_tokens`` and ``doc_ids``, and the ``sha256`` of its bytes. The
+    folder must be one that Arrow's file systems can reach from every executor.
 
     Documents enter the stream as they are stored: by file name and place in the file, or for a
     computed table by partition and place in it. Each row enters whole, repeated or not, and may run
@@ -148,11 +150,12 @@ def write_training_order(
             tokenizer.padding,
             key,
         )
+        shard = F.expr(f"int(slot DIV {sequences_per_shard})")
         (
             blocks.join(F.broadcast(starts), "split")
             .selectExpr("split_start + start AS start", "ids", "doc_ids", "ends")
             .mapInArrow(partial(_fragments, shards), _FRAGMENTS)
-            .repartitionById(max(shards.n_shards, 1), F.expr(f"int(slot DIV {sequences_per_shard})"))
+            .repartitionById(max(shards.n_shards, 1), shard)
             .sortWithinPartitions("slot", "at")
             .mapInArrow(partial(_write_shard, shards), _INDEX)
             .write.parquet(f"{folder}/index")
@@ -161,7 +164,7 @@ def write_training_order(
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
-def _blocks(tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(tokenizer: Broadcast, batches: Batches) -> Batches:
     """Tokenise into blocks of whole documents, each with its ``start`` in its input split."""
     written: Counter[str] = Counter()
     compress = zstandard.ZstdCompressor().compress
@@ -179,7 +182,7 @@ def _blocks(tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield as_batch(blocks, _BLOCKS)
 
 
-def _split_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+def _split_chunks(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         runs = pc.run_end_encode(batch["split"])
         for start, end in pairwise([0, *runs.run_ends.to_pylist()]):
@@ -197,7 +200,7 @@ def _split_starts(blocks: DataFrame) -> tuple[DataFrame, int]:
     return literal_table(blocks.sparkSession, starts, "split string, split_start long"), n_tokens
 
 
-def _fragments(shards: TokenShards, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fragments(shards: TokenShards, batches: Batches) -> Batches:
     """Cut blocks where sequences end. ``at`` is a fragment's place in its sequence."""
     compress = zstandard.ZstdCompressor().compress
     length = shards.sequence_length
@@ -206,8 +209,9 @@ def _fragments(shards: TokenShards, batches: Iterator[pa.RecordBatch]) -> Iterat
         for block in blocks.to_pylist():
             ids = np.frombuffer(zstandard.decompress(block["ids"]), shards.dtype)
             cuts = range(length - block["start"] % length, len(ids), length)
+            doc_ends = block["ends"]
             for start, end in pairwise([0, *cuts, len(ids)]):
-                docs = slice(bisect_right(block["ends"], start), bisect_left(block["ends"], end) + 1)
+                docs = slice(bisect_right(doc_ends, start), bisect_left(doc_ends, end) + 1)
                 sequence, at = divmod(block["start"] + start, length)
                 fragments.append((sequence, at, compress(ids[start:end]), block["doc_ids"][docs]))
         numbered = as_batch(fragments, _FRAGMENTS)
@@ -215,7 +219,7 @@ def _fragments(shards: TokenShards, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield numbered.set_column(0, "slot", pa.array(slots))
 
 
-def _write_shard(shards: TokenShards, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shard(shards: TokenShards, batches: Batches) -> Batches:
     """Stream one partition's sorted fragments into the shard of the same number."""
     shard = TaskContext.get().partitionId()
     first_slot = shard * shards.sequences_per_shard

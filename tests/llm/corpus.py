@@ -17,16 +17,17 @@ SYLLABLES = {
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
-    "row size part place key tie first position node bucket digest component split start pool count "
-    "listed metadata cluster n_tokens n_words n_hit hit_spans item_ids score rejected pii licences "
-    "slot shard kept _draw _key_hash odd.name"
+    "row size part place key tie first position node bucket digest component split start pool "
+    "count listed metadata cluster n_tokens n_words n_hit hit_spans item_ids score rejected pii "
+    "licences slot shard kept _draw _key_hash odd.name"
 ).split()
 
 
 def prose(seed: int, words: int = 80, language: str = "aa") -> str:
     random = Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], **columns: Iterable) -> DataFrame:

@@ -33,7 +33,8 @@ def occurrences(text: str | None, items, window: int) -> set[tuple]:
         item = words_of(item)
         width = min(window, len(item))
         windows = [item[at : at + width] for at in range(len(item) - width + 1) if item]
-        found |= {(a, a + width, item_id) for a in range(len(words)) if words[a : a + width] in windows}
+        starts = (at for at in range(len(words)) if words[at : at + width] in windows)
+        found |= {(at, at + width, item_id) for at in starts}
     return found
 
 
@@ -43,7 +44,7 @@ def test_the_automaton_tracks_the_longest_match(items, stream):
     automaton = SuffixAutomaton([item.encode() for item in items])
     assert len(automaton.link) <= 2 * sum(map(len, items)) + 1
     assert [matched for _, matched in automaton.stream(stream.encode())] == [
-        max(n for n in range(end + 1) if any(stream[end - n : end] in item for item in [*items, ""]))
+        max(n for n in range(end + 1) if stream[end - n : end] in " ".join(items))
         for end in range(1, len(stream) + 1)
     ]
 
@@ -70,9 +71,10 @@ def test_odd_rows_on_both_sides(spark, automaton_bytes):
     random = Random(2)
 
     def text(words):
-        return "".join(random.choice(["a", "B", "é", "7"]) + random.choice(" ,\n_") for _ in range(words))
+        return "".join(random.choice("aBé7") + random.choice(" ,\n_") for _ in range(words))
 
-    items = [(n, text(n)) for n in range(3, 14)] + [(9, text(8)), (None, "no id"), (20, None), (21, "?")]
+    items = [(n, text(n)) for n in range(3, 14)]
+    items += [(9, text(8)), (None, "no id"), (20, None), (21, "?")]
     texts = [text(30) for _ in range(40)] + [None, "", "NO-ID", "no", "id"]
     docs = with_clashes(documents(spark, texts * 2, doc_id=[*range(len(texts))] * 2))
     found = find_contamination(docs, benchmark(spark, *items), 5, automaton_bytes)
@@ -90,7 +92,8 @@ def test_spans_are_cut_and_mostly_copied_documents_dropped(spark):
     texts = [f"{own}: {item}! {own} {item}", f"{item} and little else", nine_words, None, ""]
     docs = with_clashes(documents(spark, [*texts, f"{long} {item}"]))
     items = benchmark(spark, (1, item))
-    assert rows_of(find_contamination(docs, items), "doc_id", "longest_match")[1:3] == [(1, 20), (2, 0)]
+    longest = rows_of(find_contamination(docs, items), "doc_id", "longest_match")
+    assert longest[1:3] == [(1, 20), (2, 0)]
 
     clean = decontaminate(docs, items)
     assert clean.columns == docs.columns and kept_clashes(clean) == set(CLASHING)

@@ -45,10 +45,12 @@ def test_odd_rows_and_rejection(spark, model):
     assert model.languages == tuple(SYLLABLES)
     other_at_first = prose(1, 2000, "aa") + " " + prose(2, 150_000, "bb")
     texts = [prose(500, 5, "cc").upper(), other_at_first, None, "", "12 + 3 €", "άγνωστη γλώσσα"]
-    docs = with_clashes(documents(spark, [*texts, texts[0]], doc_id=[*range(6), 0], lang=[None] * 7))
+    texts.append(texts[0])
+    docs = with_clashes(documents(spark, texts, doc_id=[*range(6), 0], lang=[None] * 7))
     found = identify_languages(docs, model)
     assert kept_clashes(found) == set(CLASHING) - {"score", "rejected"}
-    first, again, long, *letterless, unlearned = rows_of(found, "doc_id", "lang_pred", "rejected", "score")
+    rows = rows_of(found, "doc_id", "lang_pred", "rejected", "score")
+    first, again, long, *letterless, unlearned = rows
     assert first == again and first[1:3] == ("cc", False) and long[1:3] == ("bb", False)
     assert letterless == [(n, "und", True, 0.0) for n in (2, 3, 4)]
     assert unlearned[1] in SYLLABLES and unlearned[2]
@@ -65,12 +67,14 @@ def test_doubtful_texts_are_rejected_until_the_rest_is_precise(spark):
     docs = documents(spark, texts, lang=labels)
     model = fit_languages(docs.where("doc_id < 700"), training=BRIEF)
     found = identify_languages(docs.where("doc_id >= 700"), model).toPandas()
-    accepted = found[~found.rejected]
-    assert (accepted.lang == accepted.lang_pred).mean() >= 0.88 > (found.lang == found.lang_pred).mean()
+    right = found.lang == found.lang_pred
+    assert right[~found.rejected].mean() >= 0.88 > right.mean()
     assert not found[found.lang == "cc"].rejected.any()
 
 
-@pytest.mark.parametrize(("texts", "expected"), [([], ("und", 0.0, True)), (["a"], ("aa", 1.0, False))])
+@pytest.mark.parametrize(
+    ("texts", "expected"), [([], ("und", 0.0, True)), (["a"], ("aa", 1.0, False))]
+)
 def test_little_or_nothing_to_learn_from(spark, texts, expected):
     model = fit_languages(documents(spark, texts), training=BRIEF)
     found = identify_languages(documents(spark, ["words"]), model)

@@ -13,7 +13,7 @@ GRANT = (
 )
 SOURCE = " * 1. Redistributions of source code must retain the above copyright notice.\n"
 BINARY = " * 2. Redistributions in binary form must\n *    reproduce the above copyright notice.\n"
-NAME = " * 3. Neither the name of Example Inc. nor others may be used to endorse or promote products.\n"
+NAME = " * 3. The name of Example Inc. may not be used to endorse or promote products.\n"
 AS_IS = 'THIS SOFTWARE IS PROVIDED BY J. DOE "AS IS" AND ANY EXPRESS WARRANTIES ARE DISCLAIMED. '
 FREE = "Permission is hereby granted, free of charge, to any person obtaining a copy of this. "
 KEEP = "The above copyright notice and this permission notice shall be included in all copies. "
@@ -25,14 +25,15 @@ NOTICES = {
     GRANT + SOURCE + "Never on Sundays. " + BINARY + AS_IS: ("", "unknown"),
     FREE + KEEP + AS_IS: ("MIT", "permissive"),
     FREE + AS_IS: ("MIT-0", "permissive"),
-    "RELEASED!! UNDER!! THE!! MIT!! LICENCE.!! Released under the MIT License.": ("MIT", "permissive"),
-    "# Licensed under the Apache License,\n# Version 2.0 (the License)": ("Apache-2.0", "permissive"),
+    "THE!! MIT!! LICENCE.!! Released under the MIT License.": ("MIT", "permissive"),
+    "# Licensed under the Apache License,\n# Version 2.0": ("Apache-2.0", "permissive"),
     "SPDX-License-Identifier: GPL-2.0-or-later": ("GPL-2.0-or-later", "copyleft"),
     "Under GPLv3.": ("GPL-3.0-only", "copyleft"),
     "Under the GNU GPL.": ("GPL", "copyleft"),
     (
-        "under the terms of the GNU Lesser General Public License as published by the Free Software "
-        "Foundation; either version 2.1 of the License, or (at your option) any later version."
+        "under the terms of the GNU Lesser General Public License as published by the Free "
+        "Software Foundation; either version 2.1 of the License, or (at your option) any later "
+        "version."
     ): ("LGPL-2.1-or-later", "copyleft"),
     "Subject to the terms of the Mozilla Public License, v. 2.0.": ("MPL-2.0", "copyleft"),
     "Creative Commons Attribution-ShareAlike 4.0 International": ("CC-BY-SA-4.0", "copyleft"),
@@ -54,7 +55,8 @@ def test_notices_and_odd_rows(spark):
     assert kept_clashes(scanned) == set(CLASHING) - {"licences"}
     rows = scanned.collect()
     assert len(rows) == len(NOTICES) + 1
-    assert [(",".join(row.licences), row.licence_family) for row in rows] == [NOTICES[r.text] for r in rows]
+    found = [(",".join(row.licences), row.licence_family) for row in rows]
+    assert found == [NOTICES[row.text] for row in rows]
     assert rows[3].licence_sentences == ["BSD_GRANT", "BSD_SOURCE", "PROSE", "BSD_BINARY", "AS_IS"]
     assert scan_licences(documents(spark, [])).isEmpty()
 
@@ -62,9 +64,10 @@ def test_notices_and_odd_rows(spark):
 def test_own_rules_apply_in_their_order(spark):
     sentences = {"SHARE": "permission to share", "ASK": "give notice", "PAY": "license fee"}
     rules = [Rule("Strict", "restricted", "SHARE *? ASK|PAY"), Rule("Open", "permissive", "SHARE")]
-    docs = documents(spark, ["Permission to share. Enjoy. A licence fee is due.", "Permission to share"])
-    found = [rows_of(scan_licences(docs, sentences, r), "doc_id", "licences") for r in (rules, rules[::-1])]
-    assert found == [[(0, ["Strict"]), (1, ["Open"])], [(0, ["Open"]), (1, ["Open"])]]
+    docs = documents(spark, ["Permission to share. Enjoy. A licence fee.", "Permission to share"])
+    for order, first in ((rules, "Strict"), (rules[::-1], "Open")):
+        found = rows_of(scan_licences(docs, sentences, order), "doc_id", "licences")
+        assert found == [(0, [first]), (1, ["Open"])]
 
 
 def test_the_sample_equals_a_search_for_its_notices_and_stays_in_the_jvm(spark, sample_dir):
@@ -78,6 +81,7 @@ def test_the_sample_equals_a_search_for_its_notices_and_stays_in_the_jvm(spark,
     scanned = queries.licence_scan(spark, sample_dir)
     found = mapping(scanned, "doc_id", "licences")
     for doc_id, text in tuples(run_sql("SELECT doc_id, lower(text) FROM documents", sample_dir)):
-        assert set(found[doc_id].split(",")) - {""} == {n for n, words in notices.items() if words in text}
+        expected = {name for name, words in notices.items() if words in text}
+        assert set(found[doc_id].split(",")) - {""} == expected
     plan = final_plan(scanned)
     assert "Exchange" not in plan and "Python" not in plan

@@ -80,7 +80,7 @@ def test_odd_rows(spark):
         (None, "few words", 1, None),
     ]
     docs = with_clashes(documents(spark, [r[1] for r in rows], doc_id=[r[0] for r in rows]))
-    expected = [(doc_id, size, component, doc_id == component) for doc_id, _, size, component in rows]
+    expected = [(doc_id, size, least, doc_id == least) for doc_id, _, size, least in rows]
     assert sorted(rows_of(group_near_duplicates(docs)), key=str) == sorted(expected, key=str)
     kept = drop_near_duplicates(docs)
     assert [row[0] for row in rows_of(kept, "doc_id")] == [None, -5, 1, 3, 4, 6, 7, 8, 9, 10, 11]

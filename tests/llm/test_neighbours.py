@@ -52,7 +52,8 @@ def test_shards_and_blocks_merge_with_a_third_of_the_rows_equal(spark, tmp_path)
     settings = Hnsw(shard_vectors=250, block_queries=20)
     build_index(table, settings).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
-    assert sorted(n for (ids,) in index.select("vec_ids").collect() for n in ids) == list(range(900))
+    indexed = [n for (ids,) in index.select("vec_ids").collect() for n in ids]
+    assert sorted(indexed) == list(range(900))
 
     found = search_index(index, table.where("vec_id % 20 = 0"), 10, settings)
     expected = []

@@ -64,9 +64,9 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, tokenizer):
 
 def test_hot_sources_clusters_and_repeated_rows_are_spread_over_the_pools(spark):
     rows = [(n, 1 + n * 7 % 40, "hot" if n % 3 else f"s{n}", n if n % 2 else 0) for n in range(400)]
-    rows += [(500, 5, None, None)] * 200 + [(None, 250, "s", 9), (501, 0, "s", 1), (502, None, "s", 1)]
-    lengths = with_clashes(literal_table(spark, [], "x int")).drop("x", "n_tokens", "cluster")
-    lengths = literal_table(spark, rows, LENGTHS).unionByName(lengths, allowMissingColumns=True)
+    rows += [(500, 5, None, None)] * 200
+    rows += [(None, 250, "s", 9), (501, 0, "s", 1), (502, None, "s", 1)]
+    lengths = literal_table(spark, rows, LENGTHS).selectExpr("*", "'x' AS pool", "'x' AS count")
     packed = pack(lengths, capacity=100, pool_pieces=100)
     pieces = packed.collect()
     sound_packs(pieces, 100)

@@ -27,7 +27,7 @@ PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-PIECES = ["a", "é", "@", ".", "-", " ", "+", "(", "_", "1", "00", "255", "256", "b.c", "1.2", "4242424"]
+PIECES = [*"aé@.- +(_1", "00", "255", "256", "b.c", "1.2", "4242424"]
 
 
 def is_valid(kind: str, value: str) -> bool:
@@ -147,7 +147,8 @@ def test_a_detector_can_be_fitted_on_annotated_texts(spark):
 
 def test_odd_rows_and_redaction(spark):
     long = prose(1, 200_000)
-    texts = ["\N{GRINNING FACE} a@b.co", "me@192.0.2.1, 4242 4242 4242 4242", None, "", f"{long} a@b.co"]
+    texts = ["\N{GRINNING FACE} a@b.co", "me@192.0.2.1, 4242 4242 4242 4242", None, ""]
+    texts.append(f"{long} a@b.co")
     docs = with_clashes(documents(spark, [*texts, texts[0]], doc_id=[0, 1, None, 3, 4, 0]))
     found = find_personal_data(docs, default_detector())
     assert kept_clashes(found) == set(CLASHING) - {"pii"}

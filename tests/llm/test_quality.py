@@ -21,13 +21,14 @@ def labels(spark, rows):
 def test_the_linear_form_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
     machine = FactorisationMachine(0.3, random.normal(size=9), random.normal(size=(9, 4)))
-    rows = SparseRows(np.array([0, 3, 4, 8, 2, 1, 5]), random.normal(size=7), np.array([0, 4, 4, 5, 7]))
+    features = np.array([0, 3, 4, 8, 2, 1, 5])
+    rows = SparseRows(features, random.normal(size=7), np.array([0, 4, 4, 5, 7]))
     expected = []
     for row in range(len(rows)):
         entries = list(zip(*rows[row]))
         pairs = combinations(entries, 2)
-        interactions = sum(machine.factors[i] @ machine.factors[j] * x * y for (i, x), (j, y) in pairs)
-        expected.append(0.3 + sum(machine.weights[i] * x for i, x in entries) + interactions)
+        paired = sum(machine.factors[i] @ machine.factors[j] * x * y for (i, x), (j, y) in pairs)
+        expected.append(0.3 + sum(machine.weights[i] * x for i, x in entries) + paired)
     assert machine.logits(rows) == pytest.approx(expected)
 
 

@@ -46,7 +46,8 @@ def test_shards_are_contiguous_and_balanced_with_a_hot_repeated_row(spark, tmp_p
 
 def test_a_very_long_text_leaves_shards_empty_and_an_empty_table_all(spark):
     docs = documents(spark, ["", "x" * 3_000_000, ""])
-    assert rows_of(assign_shards(docs, 5), "doc_id", "shard", "slot") == [(0, 0, 0), (1, 2, 0), (2, 4, 0)]
+    places = rows_of(assign_shards(docs, 5), "doc_id", "shard", "slot")
+    assert places == [(0, 0, 0), (1, 2, 0), (2, 4, 0)]
     assert assign_shards(documents(spark, []), 5).isEmpty()
     with pytest.raises(ValueError, match="between 1 and"):
         assign_shards(docs, 0)

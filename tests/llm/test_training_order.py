@@ -20,7 +20,9 @@ from tests.llm.corpus import documents, prose, with_clashes
 
 @pytest.fixture(scope="module")
 def plain_encoder(tokenizer):
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
+    )
 
 
 def stream_of(shards: TokenShards) -> np.ndarray:
@@ -71,7 +73,8 @@ def test_the_sample_is_read_back_exactly(spark, sample_dir, tokenizer, tmp_path)
 
 
 def test_odd_rows_the_index_and_resuming(spark, tokenizer, tmp_path):
-    texts = [prose(1), None, "", "<|endoftext|> ра", prose(1), prose(2, 9000), "ab" * 110_000, " " * 9]
+    texts = [prose(1), None, "", "<|endoftext|> ра", prose(1)]
+    texts += [prose(2, 9000), "ab" * 110_000, " " * 9]
     ids = [4, None, 3, 2, 4, 9, 8, 7]
     folder = str(tmp_path / "out")
     docs = with_clashes(documents(spark, texts, doc_id=ids))
