@@ -16,19 +16,23 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar.operators.dedup import keep_last
+from parcelstar.operators.joins import matching
 from parcelstar.operators.shaping import union_all
 from parcelstar.schemas import Table
 from parcelstar.session import run_each
 from parcelstar.sources import files
 from parcelstar.sources.tables import NoSuchTableError
 
-# At this many folders, the changes of an upserted table are merged into one to keep reads cheap.
-MAX_UPSERT_FOLDERS = 16
+# Before a table gets more folders than this, its newest ones are merged.
+MAX_FOLDERS = 16
+# Changes are folded into the base of an upserted table once they are this share of its bytes.
+MAX_CHANGED_SHARE = 0.25
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -68,7 +72,7 @@ class Release(Mapping[str, DataFrame]):
         base = self._scan(stored, stored.folders[:1]).alias("base")
         changed = self._scan(stored, stored.folders[1:]).alias("changed")
         same_key = [F.col(f"base.{c}").eqNullSafe(F.col(f"changed.{c}")) for c in stored.key]
-        return base.join(changed, same_key, "left_anti").unionByName(self._changes(stored))
+        return base.join(changed, same_key, "left_anti").unionByName(self._merged(stored, 1))
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -79,6 +83,28 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def was_written(self, name: str) -> bool:
+        """Whether the table exists and was written to since it was declared or cleared."""
+        return name in self._tables and bool(self._tables[name].folders)
+
+    def upsert_key(self, name: str) -> Sequence[str]:
+        """The key of the table's last upsert; empty if it was replaced or appended to since."""
+        return self._tables[name].key
+
+    def rows_matching(self, name: str, batch: DataFrame, on: str) -> DataFrame:
+        """The rows whose value of ``on``, which no upsert may change, occurs in ``batch``.
+
+        Every folder is filtered first, so only the few rows that match are deduplicated.
+        """
+        stored = self._tables.get(name)
+        if stored is None or not stored.key or len(stored.folders) < 2:
+            return matching(self[name], batch, on)
+        return _latest(matching(self._layers(stored, 0), batch, on), stored.key)
+
+    def all_versions(self, name: str) -> DataFrame:
+        """The table together with those of its replaced rows that are still stored: a bare scan."""
+        return self._scan(self._tables[name], self._tables[name].folders)
+
     def locations(self, name: str) -> list[str]:
         """The table's folders; none if nothing was written since it was declared or cleared."""
         return [f"{self.warehouse.root}/{folder}" for folder in self._tables[name].folders]
@@ -88,12 +114,15 @@ class Release(Mapping[str, DataFrame]):
         for name, rows in self.items():
             rows.createOrReplaceTempView(name)
 
-    def _changes(self, stored: _Stored) -> DataFrame:
-        layers = [self._scan(stored, [folder]) for folder in stored.folders[1:]]
-        if len(layers) == 1:
-            return layers[0]
-        stacked = union_all(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
-        return keep_last(stacked, stored.key, "_layer").drop("_layer")
+    def _merged(self, stored: _Stored, first: int) -> DataFrame:
+        """What the folders from ``first`` on amount to."""
+        if not stored.key or len(stored.folders[first:]) < 2:
+            return self._scan(stored, stored.folders[first:])
+        return _latest(self._layers(stored, first), stored.key)
+
+    def _layers(self, stored: _Stored, first: int) -> DataFrame:
+        scans = (self._scan(stored, [folder]) for folder in stored.folders[first:])
+        return union_all(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(scans))
 
     def _scan(self, stored: _Stored, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.warehouse.root}/{folder}" for folder in folders]
@@ -116,22 +145,13 @@ class Load(Release):
         """Add ``rows`` to a table, creating it if need be, and return them as stored."""
         return self._add(name, rows, ())
 
-    def forget_oldest(self, name: str, appends: int) -> None:
-        """Take the rows of its earliest appends out of a table, without rewriting the others."""
-        stored = self._tables[name]
-        self._tables[name] = _Stored(stored.ddl, stored.folders[appends:])
-
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or replace ``rows``, which are unique by ``key``, and return them as stored.
 
-        Only these rows are written, so the cost follows the change and not the table.
+        The base is rewritten only when the changes have reached a share of it, so over time the
+        cost follows the changes and not the table.
         """
-        written = self._add(name, rows, key)
-        stored = self._tables[name]
-        if len(stored.folders) >= MAX_UPSERT_FOLDERS:
-            merged = self._write(name, self._changes(stored))
-            self._tables[name] = _Stored(stored.ddl, [stored.folders[0], merged], stored.key)
-        return written
+        return self._add(name, rows, key)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown in many steps as one folder of evenly sized files."""
@@ -176,11 +196,25 @@ class Load(Release):
             raise ValueError(f"{name} has the columns ({stored.ddl}), not ({_ddl(rows)})")
         if len(stored.folders) > 1 and list(stored.key) != list(key):
             self.compact(name)
-            stored = self._tables[name]
+        elif len(stored.folders) >= (3 if key else MAX_FOLDERS):
+            self._tidy(name)
+        stored = self._tables.get(name, stored)
         folder = self._write(name, rows)
         self._tables[name] = _Stored(_ddl(rows), [*stored.folders, folder], list(key))
         return self._scan(self._tables[name], [folder])
 
+    def _tidy(self, name: str) -> None:
+        """Merge folders that are small beside the later ones, so that no row is rewritten often."""
+        stored = self._tables[name]
+        sizes = [files.size(self.warehouse.spark, path) for path in self.locations(name)]
+        if stored.key and sum(sizes[1:]) >= MAX_CHANGED_SHARE * sizes[0]:
+            self.compact(name)
+        elif len(sizes) >= MAX_FOLDERS:
+            outweighed = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
+            first = next(outweighed, len(sizes) - 2)
+            merged = self._write(name, self._merged(stored, first).hint("rebalance"))
+            self._tables[name] = _Stored(stored.ddl, [*stored.folders[:first], merged], stored.key)
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"tables/{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.warehouse.root}/{folder}")
@@ -193,6 +227,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._last_seen = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -200,9 +235,17 @@ class Warehouse:
         return cls(spark, files.scratch_folder(spark, "warehouse"))
 
     def current(self) -> Release:
-        """The newest release; number 0, without tables, before the first load."""
-        path = files.last_match(self.spark, f"{self.root}/releases/*.json")
-        return self._open(path) if path else Release(self, 0, {}, {})
+        """The newest release; number 0, without tables, before the first load.
+
+        Releases are listed only once. From then on it is enough to look for the next number.
+        """
+        number = self._last_seen
+        if not number and (path := files.last_match(self.spark, f"{self.root}/releases/*.json")):
+            number = int(PurePosixPath(path).stem)
+        while files.exists(self.spark, self.release_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self.release(number) if number else Release(self, 0, {}, {})
 
     def release(self, number: int) -> Release:
         """An earlier release."""
@@ -251,5 +294,9 @@ class Warehouse:
         return Release(self, content["number"], tables, content["marks"])
 
 
+def _latest(layers: DataFrame, key: Sequence[str]) -> DataFrame:
+    return keep_last(layers, key, "_layer").drop("_layer")
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.schemas import FEEDS
@@ -66,6 +67,13 @@ def write_extracts(folder: Path, **rows: Sequence[dict]) -> str:
     return str(folder)
 
 
+def write_parquet(folder: Path, tables: dict[str, DataFrame]) -> str:
+    """Add the rows to a folder of Parquet tables."""
+    for name, rows in tables.items():
+        pq.write_to_dataset(rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, table.select(*(columns or ["*"])).collect())

@@ -72,6 +72,21 @@ def test_reading_an_upserted_table_does_not_shuffle_its_base(spark, warehouse):
         assert shuffles(final_plan(load["numbers"])) == 0
 
 
+def test_after_forty_equal_batches_the_bulk_of_a_table_is_not_shuffled(spark, warehouse):
+    load = warehouse.begin()
+    for number in range(40):
+        batch = spark.range(number * 1000 - 10, number * 1000 + 1000, numPartitions=1)
+        load.upsert("numbers", batch.selectExpr("id", "sha(string(id)) AS value"), ["id"])
+    base, *_ = load.locations("numbers")
+    assert load["numbers"].count() == 40_010 and spark.read.parquet(base).count() > 30_000
+    plan = final_plan(load["numbers"])
+    assert re.search(r"BroadcastHashJoin .*LeftAnti.*\n.*ColumnarToRow\n.*FileScan", plan)
+
+    # The only shuffle comes after the batch's keys have filtered every folder.
+    plan = final_plan(load.rows_matching("numbers", spark.range(5, numPartitions=1), "id"))
+    assert shuffles(plan) == 1 and plan.index("- Exchange") < plan.index("BroadcastHashJoin")
+
+
 def test_chained_neighbours_share_one_shuffle_with_a_task_per_slice(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ordered = Ordered.by(spark.range(8000), "id").with_previous("before", F.col("id"))

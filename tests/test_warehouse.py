@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -9,7 +10,7 @@ from parcelstar.plans.star import create_tables
 from parcelstar.schemas import STAGING, STAR
 from parcelstar.sources import files
 from parcelstar.sources import warehouse as storage
-from parcelstar.sources.tables import literal_table, materialized
+from parcelstar.sources.tables import Succession, literal_table, materialized
 from parcelstar.sources.warehouse import ConcurrentLoadError
 from tests.building import rows_of
 
@@ -56,10 +57,13 @@ def test_an_overtaken_load_cannot_publish(spark, warehouse):
     assert warehouse.current()["numbers"].count() == 1
 
 
-def test_upserts_replace_by_key_through_compactions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_UPSERT_FOLDERS", 4)
+@pytest.mark.parametrize("share", [0.25, 100], ids=["into the base", "among the changes"])
+def test_upserts_replace_by_key_through_compactions(spark, warehouse, monkeypatch, share):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 4)
+    monkeypatch.setattr(storage, "MAX_CHANGED_SHARE", share)
+    base = ["a", "b", None, *map(str, range(2000))]
     expected = {}
-    for step, keys in enumerate([["a", "b", None], ["b"], ["b", "c", None], ["a"], [], ["c"]]):
+    for step, keys in enumerate([base, ["b"], ["b", "c", None], ["a"], [], ["c"]]):
         changes = dict.fromkeys(keys, step)
         load = warehouse.begin()
         load.upsert("latest", pairs(spark, *changes.items()), ["key"])
@@ -68,10 +72,40 @@ def test_upserts_replace_by_key_through_compactions(spark, warehouse, monkeypatc
         stored = warehouse.current()["latest"].collect()
         assert dict(stored) == expected and len(stored) == len(expected)
     load = warehouse.begin()
+    asked = pairs(spark, ("a", 0), ("c", 0), ("c", 0), ("z", 0))
+    assert rows_of(load.rows_matching("latest", asked, "key")) == [("a", 3), ("c", 5)]
     load.compact("latest")
     assert rows_of(load["latest"]) == rows_of(warehouse.current()["latest"])
 
 
+def test_an_appended_table_keeps_few_folders_and_its_bulk_in_place(spark, warehouse):
+    load = warehouse.begin()
+    load.append("log", spark.range(100_000))
+    bulk = load.locations("log")
+    for _ in range(40):
+        load.append("log", spark.range(0, 10, numPartitions=1))
+        assert len(load.locations("log")) <= storage.MAX_FOLDERS
+    assert load.locations("log")[:1] == bulk and load["log"].count() == 100_400
+
+
+def test_releases_of_another_writer_are_found_without_listing_again(spark, warehouse, monkeypatch):
+    warehouse.begin().publish()
+    assert warehouse.current().number == 1
+    for _ in range(2):
+        storage.Warehouse(spark, warehouse.root).begin().publish()
+    monkeypatch.setattr(files, "last_match", spy := Mock(wraps=files.last_match))
+    assert warehouse.current().number == 3
+    assert not any("*" in call.args[1] for call in spy.call_args_list)
+
+
+def test_an_iteration_leaves_only_its_latest_result(spark):
+    steps, rows = Succession("counting"), spark.range(1)
+    for _ in range(3):
+        rows = steps.store(rows.selectExpr("id + 1 AS id"))
+    assert rows_of(rows) == [(3,)]
+    assert len(files.matches(spark, f"{files.shared_folder(spark)}/counting-*")) == 1
+
+
 def test_appends_must_fit_the_table(spark, warehouse):
     load = warehouse.begin()
     load.append("log", pairs(spark, ("a", 1)))
