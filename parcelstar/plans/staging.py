@@ -1,7 +1,8 @@
 """Loading CSV extracts into the all-text staging tables.
 
-An extract replaces its table whole. One that is missing or bad leaves the table as it was and
-does not affect the other feeds.
+An extract replaces its table whole, or is appended to it. One that is missing or bad leaves the
+table as it was and does not affect the other feeds. A feed's ``src_seq`` counts on from extract to
+extract, so a later row always has a higher one, and keys made from it are never used again.
 """
 
 import logging
@@ -11,15 +12,16 @@ from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from parcelstar.functions.dates import timestamp_literal, utc_now
+from parcelstar.operators.shaping import named
 from parcelstar.schemas import FEEDS, STAGING, Feed
 from parcelstar.session import describe_failure, run_each
 from parcelstar.sources import csv, files
-from parcelstar.sources.tables import Tables, materialize
-from parcelstar.sources.warehouse import Load, Warehouse
+from parcelstar.sources.tables import Tables, literal_table, materialize
+from parcelstar.sources.warehouse import Load, Release, Warehouse
 
 LOADED = "loaded"
 MISSING = "missing"
@@ -52,19 +54,26 @@ def default_manifest(folder: str) -> dict[str, str]:
 
 
 def write_staging(
-    load: Load, manifest: Mapping[str, str], strict: bool = True
+    load: Load,
+    manifest: Mapping[str, str],
+    strict: bool = True,
+    multiline: bool = False,
+    append: bool = False,
 ) -> list[ExtractOutcome]:
     """Stage the extracts of a manifest, which maps feed names to paths.
 
-    A missing or bad header always fails an extract. With ``strict``, so does any bad line;
-    without it, unreadable lines are skipped and over-wide values are kept.
+    A missing or bad header or an unreadable file always fails an extract. With ``strict``, so does
+    any bad line; without it, unreadable lines are skipped and over-wide values are kept. With
+    ``multiline``, quoted fields may span lines. Broken quoting then always fails the extract, since
+    it may have swallowed the records after it.
     """
     load.declare(*STAGING)
     load_time = utc_now()
 
     def stage(name: str) -> ExtractOutcome:
+        feed, path = FEEDS[name], manifest[name]
         try:
-            outcome = _stage_extract(load, FEEDS[name], manifest[name], strict, load_time)
+            outcome = _stage_extract(load, feed, path, load_time, strict, multiline, append)
         except (_Rejected, PySparkException, Py4JJavaError) as error:
             outcome = ExtractOutcome(name, FAILED, detail=describe_failure(error))
         log.log(logging.INFO if outcome.status == LOADED else logging.WARNING, "%s", outcome)
@@ -80,24 +89,36 @@ def stage_drops(warehouse: Warehouse, folder: str) -> DataFrame:
     job, and only each feed's last good extract is written, since it would replace the others.
     """
     spark = warehouse.spark
+    load = warehouse.begin()
+    load.declare(*STAGING)
     drops = csv.DropFolder(spark, folder)
     parsed = drops.parsed_lines()
-    report = materialize(_drop_report(drops.files(), parsed), "drop-report")
+    delivered = literal_table(spark, drops.extracts, "drop_id bigint, feed string")
+    report = materialize(_drop_report(delivered, parsed, load), "drop-report")
     good = report.where(F.col("status") == LOADED)
-    last_good = dict(good.groupBy("feed").max("drop_id").collect())
-
-    load = warehouse.begin()
-    load.declare(*STAGING)
+    last_good = dict(good.groupBy("feed").agg(F.max(F.struct("drop_id", "lines"))).collect())
     load_time = utc_now()
 
     def stage(name: str) -> None:
-        lines = parsed.where((F.col("feed") == name) & (F.col("drop_id") == last_good[name]))
-        feed = FEEDS[name]
-        load.replace(feed.table.name, _staged_rows(csv.bind_columns(lines, feed), feed, load_time))
+        feed, (drop_id, line_count) = FEEDS[name], last_good[name]
+        lines = parsed.where((F.col("feed") == name) & (F.col("drop_id") == drop_id))
+        start = last_position(load, feed)
+        rows = _staged_rows(csv.bind_columns(lines, feed), feed, start, load_time)
+        load.replace(feed.table.name, rows)
+        load.marks[_position_mark(feed)] = start + line_count
 
     run_each(spark, stage, last_good)
     load.publish()
-    return report
+    return report.drop("lines")
+
+
+def last_position(release: Release, feed: Feed) -> int:
+    """The highest ``src_seq`` that the feed has had, even if its row has been replaced since."""
+    if _position_mark(feed) in release.marks:
+        return release.marks[_position_mark(feed)]
+    if not release.was_written(feed.table.name):
+        return 0
+    return release[feed.table.name].agg(F.max("src_seq")).first()[0] or 0
 
 
 def loaded_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
@@ -123,7 +144,13 @@ class StagingAsOf:
 
 
 def _stage_extract(
-    load: Load, feed: Feed, path: str, strict: bool, load_time: datetime
+    load: Load,
+    feed: Feed,
+    path: str,
+    load_time: datetime,
+    strict: bool,
+    multiline: bool,
+    append: bool,
 ) -> ExtractOutcome:
     spark = load.warehouse.spark
     if not files.exists(spark, path):
@@ -131,50 +158,62 @@ def _stage_extract(
 
     # Faults are counted while the rows are written, which saves a pass over the extract.
     tally = Observation()
-    whereabouts = F.format_string("%s in line %d of %s", "fault", "line_no", "file")
-    parsed = csv.read_extract(spark, path, feed).observe(
-        tally,
-        F.count_if("is_header").alias("headers"),
-        F.count_if(F.col("fault") == csv.BAD_HEADER).alias("bad_headers"),
-        F.count("fault").alias("bad_lines"),
-        F.count_if("is_record").alias("records"),
-        F.min_by(whereabouts, F.when(F.isnotnull("fault"), F.col("src_seq"))).alias("first"),
-    )
+    lines = csv.read_extract(spark, path, feed, multiline)
+    lines = lines.observe(tally, *named(_examination(strict, multiline)))
+    start = last_position(load, feed)
+    write = load.append if append else load.replace
     with load.attempt(feed.table.name):
-        load.replace(feed.table.name, _staged_rows(parsed, feed, load_time))
+        write(feed.table.name, _staged_rows(lines, feed, start, load_time))
         found = tally.get
         detail = "Bad lines: {bad_lines}, first {first}".format(**found) if found["first"] else ""
-        if not found["headers"]:
-            raise _Rejected(f"No header in {path}")
-        if found["bad_headers"] or (strict and found["bad_lines"]):
-            raise _Rejected(detail)
+        if not found["good"]:
+            raise _Rejected(detail or f"No header in {path}")
+    load.marks[_position_mark(feed)] = start + found["lines"]
     return ExtractOutcome(feed.name, LOADED, found["records"], detail)
 
 
-def _staged_rows(lines: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:
+def _position_mark(feed: Feed) -> str:
+    return f"last_position_of_{feed.name}"
+
+
+def _examination(strict: bool = True, multiline: bool = False) -> dict[str, Column]:
+    """Aggregates over the parsed lines of an extract, among them whether it is ``good``."""
+    fault = F.col("fault")
+    fatal = fault.isin(csv.BAD_HEADER, csv.BAD_QUOTING) if multiline else fault == csv.BAD_HEADER
+    faults = F.count(fault) if strict else F.count_if(fatal)
+    whereabouts = F.format_string("%s in line %d of %s", fault, "line_no", "file")
+    return {
+        "good": (F.count_if("is_header") > 0) & (faults == 0),
+        "records": F.count_if("is_record"),
+        "lines": F.max("src_seq"),
+        "bad_lines": F.count(fault),
+        "first": F.min_by(whereabouts, F.when(fault.isNotNull(), F.col("src_seq"))),
+    }
+
+
+def _staged_rows(lines: DataFrame, feed: Feed, start: int, load_time: datetime) -> DataFrame:
+    position = (F.col("src_seq") + start).alias("src_seq")
     stamp = timestamp_literal(load_time).alias("load_timestamp")
-    return lines.where("is_record").select("src_seq", *feed.columns, stamp)
+    return lines.where("is_record").select(position, *feed.columns, stamp)
 
 
-def _drop_report(listed: DataFrame, parsed: DataFrame) -> DataFrame:
+def _drop_report(delivered: DataFrame, parsed: DataFrame, before: Release) -> DataFrame:
     extract = ["drop_id", "feed"]
-    expected = listed.select("drop_id").distinct().withColumn("feed", F.explode(F.lit(list(FEEDS))))
-    delivered = listed.groupBy(*extract).agg(F.count("*").alias("files"))
-    examined = parsed.groupBy(*extract).agg(
-        F.count_if("is_header").alias("headers"),
-        F.count("fault").alias("bad_lines"),
-        F.count_if(~F.col("is_header")).alias("records"),
-    )
-    good = F.expr("headers = files AND bad_lines = 0")
+    drops = delivered.select("drop_id").distinct()
+    examined = parsed.groupBy(*extract).agg(*named(_examination()))
+    status = F.when(F.isnull("sent"), MISSING).when(F.col("good"), LOADED).otherwise(FAILED)
     drops_so_far = Window.partitionBy("feed").orderBy("drop_id")
     last_loaded = F.last("rows_loaded", ignorenulls=True).over(drops_so_far)
+    stored = [
+        F.when(F.col("feed") == name, before[feed.table.name].count())
+        for name, feed in FEEDS.items()
+        if before.was_written(feed.table.name)
+    ]
     return (
-        expected.join(delivered, extract, "left")
+        drops.withColumn("feed", F.explode(F.lit(list(FEEDS))))
+        .join(delivered.withColumn("sent", F.lit(True)), extract, "left")
         .join(examined, extract, "left")
-        .select(
-            *extract,
-            F.when(F.isnull("files"), MISSING).when(good, LOADED).otherwise(FAILED).alias("status"),
-            F.when(good, F.col("records")).alias("rows_loaded"),
-        )
-        .withColumn("rows_in_table", F.zeroifnull(last_loaded))
+        .withColumn("status", status)
+        .selectExpr(*extract, "status", "IF(good, records, NULL) AS rows_loaded", "lines")
+        .withColumn("rows_in_table", F.coalesce(last_loaded, *stored, F.lit(0)))
     )

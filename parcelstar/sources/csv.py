@@ -1,4 +1,4 @@
-"""A strict reader for headed CSV extracts, with one record on each line.
+"""A strict reader for headed CSV extracts.
 
 Spark's CSV source binds columns by position, assumes one header for all files and quietly repairs
 broken quoting. Loads need the opposite, so files are read as lines and taken apart with column
@@ -6,17 +6,22 @@ expressions. Any number of files is handled in one job, and large files are spli
 """
 
 import json
+import re
 from collections.abc import Sequence
+from itertools import compress
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelstar.functions.text import null_if_token
-from parcelstar.operators.dedup import keep_first
 from parcelstar.operators.joins import broadcast_if_small, lookup
 from parcelstar.operators.ordered import number_rows, row_in_task
 from parcelstar.schemas import FEEDS, Feed
-from parcelstar.sources.tables import literal_table, materialize
+from parcelstar.session import run_each
+from parcelstar.sources import files
+from parcelstar.sources.tables import materialize
 
 BAD_HEADER = "bad_header"
 BAD_QUOTING = "bad_quoting"
@@ -24,47 +29,73 @@ SURPLUS_FIELDS = "surplus_fields"
 TOO_WIDE = "too_wide"
 
 # The most per-file or per-split rows, of a few hundred bytes each, that are broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 50_000
+
+# Open quotes are followed through blocks of this many lines, each in one task.
+_BLOCK_LINES = 100_000
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_LIKE_A_HEADER = rf'\A{_BYTE_ORDER_MARK}?([a-z_",]++)\z'
-_DROP_PATH = r".*/drop_id=(-?\d+)/feed=([^/]*)/"
+_DROP_PATH = re.compile(r"/drop_id=(-?\d+)/feed=([^/]*)\Z")
+
 
+def read_extract(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> DataFrame:
+    """The parsed and bound lines of one extract: a headed file, or several in name order.
 
-def read_extract(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """The parsed and bound lines of one extract: a headed file, or several in name order."""
+    With ``multiline`` a quoted field may span lines, which costs two shuffles of the text.
+    """
     text = spark.read.text(path, lineSep="\n").select("value", F.lit(feed.name).alias("feed"))
-    return bind_columns(parse_lines(number_lines(text), ["file"]), feed)
+    lines = _join_quoted_lines(number_lines(text)) if multiline else number_lines(text)
+    return bind_columns(parse_lines(lines, ["file"]), feed)
 
 
 class DropFolder:
-    """Numbered deliveries of extracts, laid out as ``drop_id=<n>/feed=<name>/<files>``."""
+    """Numbered deliveries of extracts, laid out as ``drop_id=<n>/feed=<name>/<files>``.
+
+    ``extracts`` has the drop and feed of each, even of empty ones and of unknown feeds.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        folders = map(_DROP_PATH.search, files.matches(spark, f"{path}/drop_id=*/feed=*"))
+        self.extracts = sorted({(int(found[1]), found[2]) for found in folders if found})
         text = spark.read.text(path, lineSep="\n")
-        self._paths = text.inputFiles()
-        if not self._paths:
+        if "feed" not in text.columns:
             text = text.selectExpr("value", "NULL AS drop_id", "NULL AS feed")
-        self._text = text.selectExpr("value", "bigint(drop_id) AS drop_id", "string(feed) AS feed")
-
-    def files(self) -> DataFrame:
-        """``drop_id`` and ``feed`` of every file, even of empty ones and of unknown feeds."""
-        paths = ([path] for path in self._paths)
-        return literal_table(self._text.sparkSession, paths, "path string").select(
-            F.regexp_extract("path", _DROP_PATH, 1).cast("bigint").alias("drop_id"),
-            F.regexp_extract("path", _DROP_PATH, 2).alias("feed"),
-        )
+        text = text.selectExpr("value", "bigint(drop_id) AS drop_id", "string(feed) AS feed")
+        self._text = text.where(F.col("feed").isin(*FEEDS))
 
     def parsed_lines(self) -> DataFrame:
-        """The parsed lines of all files of known feeds."""
-        known = self._text.where(F.col("feed").isin(*FEEDS))
-        return parse_lines(number_lines(known), ["file"])
+        """The parsed lines of all extracts of known feeds, but none of one with an unreadable file.
+
+        All are read in one job. Only if that fails is each tried alone, to find the culprits.
+        """
+        try:
+            lines = number_lines(self._text)
+        except (PySparkException, Py4JJavaError) as error:
+            if not _is_unreadable_file(error):
+                raise
+            names = [f"{drop_id}/{feed}" for drop_id, feed in self.extracts]
+            readable = run_each(self._text.sparkSession, self._is_readable, names)
+            lines = number_lines(self._text.where(self._name().isin(*compress(names, readable))))
+        return parse_lines(lines, ["file"])
+
+    def _is_readable(self, name: str) -> bool:
+        try:
+            self._text.where(self._name() == name).count()
+        except (PySparkException, Py4JJavaError) as error:
+            if not _is_unreadable_file(error):
+                raise
+            return False
+        return True
+
+    @staticmethod
+    def _name() -> Column:
+        return F.concat_ws("/", "drop_id", "feed")
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """Give the lines of a text scan their ``file``, ``line_no`` in it and ``src_seq``.
+    """Give the lines of a text scan their ``file``, ``line_no``, ``header_line`` and ``src_seq``.
 
     All columns beside ``value`` identify the extract, through whose files ``src_seq`` counts on.
     How files are split and packed into tasks can change between two scans, so the files are read
@@ -78,6 +109,7 @@ def number_lines(text: DataFrame) -> DataFrame:
             F.col("_metadata.file_block_start").alias("split"),
             row_in_task().alias("row"),
             F.col("value").alias("line_text"),
+            _could_be_header("value").alias("filled"),
         ),
         "lines",
     )
@@ -86,31 +118,45 @@ def number_lines(text: DataFrame) -> DataFrame:
         through = F.sum("lines").over(Window.partitionBy(*scope).orderBy("file", "split"))
         return through - F.col("lines") - F.col("first_row") + 1
 
+    whole_file = Window.partitionBy(*extract, "file")
     shifts = (
         lines.groupBy(*extract, "file", "split")
-        .agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
-        .select(
-            "file",
-            "split",
-            shift(*extract, "file").alias("in_file"),
-            shift(*extract).alias("in_extract"),
+        .agg(
+            F.min("row").alias("first_row"),
+            F.min(F.when(F.col("filled"), F.col("row"))).alias("first_filled"),
+            F.count("*").alias("lines"),
         )
+        .withColumn("in_extract", shift(*extract))
+        .withColumn("in_file", shift(*extract, "file"))
+        .withColumn("header_line", F.min(F.expr("first_filled + in_file")).over(whole_file))
+        .select("file", "split", "in_file", "in_extract", "header_line")
     )
     return lines.join(broadcast_if_small(shifts, MAX_BROADCAST_ROWS), ["file", "split"]).selectExpr(
-        *extract, "file", "row + in_file AS line_no", "row + in_extract AS src_seq", "line_text"
+        *extract,
+        "file",
+        "row + in_file AS line_no",
+        "header_line",
+        "row + in_extract AS src_seq",
+        "line_text",
     )
 
 
+def with_header_line(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """Give lines that are numbered already the number of their file's first non-empty line."""
+    filled = lines.where(_could_be_header("line_text"))
+    firsts = filled.groupBy(*file_key).agg(F.min("line_no").alias("header_line"))
+    return lookup(lines, broadcast_if_small(firsts, MAX_BROADCAST_ROWS), file_key, "inner")
+
+
 def parse_lines(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
-    """Take apart lines that have a ``feed``, a ``line_no`` and a ``line_text``.
+    """Take apart lines that have a ``feed``, ``line_no``, ``header_line`` and ``line_text``.
 
     Adds the file's ``header`` names, the line's ``fields``, the first ``fault`` that applies,
     ``is_header`` and ``is_record``. A line whose only fault is an over-wide value is a record.
     Empty lines, unknown feeds and the lines under a bad header are left out.
     """
-    text = F.expr(r"IF(endswith(line_text, '\r'), trim(TRAILING '\r' FROM line_text), line_text)")
-    filled = lines.withColumn("_text", text).where(
-        F.col("feed").isin(*FEEDS) & F.col("line_text").rlike(r"[^\r]")
+    filled = lines.withColumn("_text", _without_line_end("line_text")).where(
+        F.col("feed").isin(*FEEDS) & (F.col("_text") != "")
     )
     headers = broadcast_if_small(_headers(filled, file_key), MAX_BROADCAST_ROWS)
     fits = F.array_size("fields") <= F.array_size("header")
@@ -129,8 +175,8 @@ def parse_lines(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     )
     return (
         lookup(filled, headers, file_key, "inner")
-        .where("line_no = _header_line OR (line_no > _header_line AND header IS NOT NULL)")
-        .withColumn("is_header", F.expr("line_no = _header_line"))
+        .where("line_no = header_line OR (line_no > header_line AND header IS NOT NULL)")
+        .withColumn("is_header", F.expr("line_no = header_line"))
         .withColumn("fields", _split(F.col("_text")))
         .withColumns(
             {
@@ -139,7 +185,7 @@ def parse_lines(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
                 "fields": F.transform("fields", null_if_token),
             }
         )
-        .drop("_text", "_header_line", "_widths")
+        .drop("_text", "header_line", "_widths")
     )
 
 
@@ -160,27 +206,64 @@ def cells(parsed: DataFrame, extract_key: Sequence[str]) -> DataFrame:
     )
 
 
-def _headers(filled: DataFrame, file_key: Sequence[str]) -> DataFrame:
-    """Per file: where its header is and, if that is good, its names and their declared widths."""
-    # Lines that cannot be a header all get the same empty text, so each task reduces a file to a
-    # row or two in a hash table instead of sorting its lines.
-    candidates = (
-        filled.where(F.col("_text") != _BYTE_ORDER_MARK)
-        .withColumn("_text", F.regexp_extract("_text", _LIKE_A_HEADER, 1))
-        .groupBy(*dict.fromkeys([*file_key, "feed", "_text"]))
-        .agg(F.min("line_no").alias("_header_line"))
+def _is_unreadable_file(error: Exception) -> bool:
+    return "FAILED_READ_FILE" in str(error)
+
+
+def _without_line_end(line: str) -> Column:
+    return F.expr(rf"IF(endswith({line}, '\r'), trim(TRAILING '\r' FROM {line}), {line})")
+
+
+def _could_be_header(line: str) -> Column:
+    return ~_without_line_end(line).isin("", _BYTE_ORDER_MARK)
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record, which keeps the numbers of its first line.
+
+    Lines with an odd number of quotes open and close a field by turns, so their running count says
+    which lines belong together. A last one without a partner stays alone, as bad quoting.
+    """
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    marked = lines.withColumns({"odd": quotes % 2, "block": F.expr(f"line_no DIV {_BLOCK_LINES}")})
+    in_file = Window.partitionBy("file")
+    blocks = (
+        marked.groupBy("file", "block")
+        .agg(F.sum("odd").alias("odd"))
+        .withColumn("before", F.sum("odd").over(in_file.orderBy("block")) - F.col("odd"))
+        .withColumn("total", F.sum("odd").over(in_file))
+        .drop("odd")
     )
+    in_block = Window.partitionBy("file", "block").orderBy("line_no")
+    spans_lines = F.expr("IF(turns % 2 = 1, turns < total, odd = 1)")
+    record = F.when(spans_lines, F.expr("-((turns + 1) DIV 2)")).otherwise(F.col("line_no"))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    records = (
+        marked.join(broadcast_if_small(blocks, MAX_BROADCAST_ROWS), ["file", "block"])
+        .withColumn("turns", F.col("before") + F.sum("odd").over(in_block))
+        .withColumn("record", record)
+        .groupBy("feed", "file", "header_line", "record")
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.min("src_seq").alias("src_seq"),
+            F.array_join(parts, "\n").alias("line_text"),
+        )
+    )
+    return materialize(records.drop("record"), "records")
+
+
+def _headers(filled: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """Per file: the names in its header and their declared widths, or nulls if it is bad."""
     widths = F.transform("header", lambda name: F.try_element_at(_declared_widths(), name))
     good = (F.size(F.array_compact("_widths")) == F.size("header")) & (
         F.size(F.array_distinct("header")) == F.size("header")
     )
     return (
-        keep_first(candidates, file_key, "_header_line")
+        filled.where("line_no = header_line")
         .withColumn("header", _split(F.col("_text")))
         .withColumn("_widths", widths)
         .select(
             *file_key,
-            "_header_line",
             F.when(good, F.col("header")).alias("header"),
             F.when(good, F.col("_widths")).alias("_widths"),
         )

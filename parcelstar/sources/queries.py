@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.operators.shaping import preview
-from parcelstar.sources.csv import parse_lines
+from parcelstar.sources.csv import parse_lines, with_header_line
 from parcelstar.sources.tables import ParquetFolder
 
 
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV lines that would make a strict staging load fail, each with its reason."""
-    lines = ParquetFolder(spark, data_dir)["extract_lines"]
+    file_key = ["drop_id", "feed"]
+    lines = with_header_line(ParquetFolder(spark, data_dir)["extract_lines"], file_key)
     return (
-        parse_lines(lines, ["drop_id", "feed"])
+        parse_lines(lines, file_key)
         .where("fault IS NOT NULL")
         .selectExpr("drop_id", "feed", "line_no", "fault AS reason", "line_text")
     )

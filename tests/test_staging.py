@@ -22,9 +22,9 @@ def write(path: Path, *lines: str) -> str:
     return str(path)
 
 
-def stage(warehouse, strict=True, **manifest):
+def stage(warehouse, strict=True, multiline=False, **manifest):
     load = warehouse.begin()
-    outcomes = write_staging(load, manifest, strict)
+    outcomes = write_staging(load, manifest, strict, multiline)
     load.publish()
     return {outcome.feed: (outcome.status, outcome.rows_loaded) for outcome in outcomes}
 
@@ -64,6 +64,28 @@ def test_whatever_a_csv_writer_writes_is_read_back(warehouse, tmp_path, quoting)
     assert staged_sellers(warehouse) == expected
 
 
+def test_fields_may_span_lines_splits_and_blocks(spark, warehouse, tmp_path, monkeypatch):
+    pick = random.Random(1)
+    pieces = ['"', ",", "\n", "\n\n", "\r\n", "x", HEADER]
+    values = ["".join(pick.choices(pieces, k=pick.randrange(4))) for _ in range(2000)]
+    rows = list(batched(values, 4))
+    (tmp_path / "parts").mkdir()
+    for number, part in enumerate(batched(rows, 300)):
+        with open(tmp_path / "parts" / f"{number}.csv", "w", newline="", encoding="utf-8") as file:
+            writer(file).writerows([SELLERS.columns, *part])
+    monkeypatch.setattr(csv, "_BLOCK_LINES", 7)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        stage(warehouse, strict=False, multiline=True, sellers=str(tmp_path / "parts"))
+    assert staged_sellers(warehouse) == [tuple(value or None for value in row) for row in rows]
+
+
+@pytest.mark.parametrize("last", ["s3,1,c,AA", 's3,1,st"ray,AA'])
+def test_a_stray_quote_cannot_swallow_records_unnoticed(warehouse, tmp_path, last):
+    path = write(tmp_path / "sellers.csv", HEADER, 's1,1,"open', "s2,1,c,AA", last)
+    (outcome,) = write_staging(warehouse.begin(), {"sellers": path}, strict=False, multiline=True)
+    assert outcome.status == "failed" and "bad_quoting in line 2" in outcome.detail
+
+
 def test_each_bad_line_gets_its_first_fault_and_true_number(spark, tmp_path):
     lines = {
         HEADER: None,
@@ -160,3 +182,37 @@ def test_a_backlog_of_drops_leaves_the_last_good_file(warehouse, tmp_path):
     ]
     assert staged_sellers(warehouse) == [("s2", "1", "c", "AA")] * 2
     assert warehouse.current()["stg_orders"].isEmpty()
+
+
+def test_an_unreadable_drop_stops_no_other_and_stored_rows_count(warehouse, tmp_path):
+    def drop(number, feed, name, *lines):
+        write(tmp_path / "drops" / f"drop_id={number}" / f"feed={feed}" / name, *lines)
+
+    stage(warehouse, sellers=write(tmp_path / "earlier.csv", HEADER, "s1,1,c,AA", "s2,1,c,AA"))
+    drop(1, "sellers", "extract.csv.gz", "not compressed at all")
+    drop(1, "orders", "1.csv", "order_id", "o1")
+    drop(1, "orders", "2.csv")
+    drop(2, "sellers", "extract.csv", HEADER, "s3,1,c,AA")
+    report = stage_drops(warehouse, str(tmp_path / "drops"))
+    assert rows_of(report.where("feed IN ('orders', 'sellers')")) == [
+        (1, "orders", "loaded", 1, 1),
+        (1, "sellers", "failed", None, 2),
+        (2, "orders", "missing", None, 1),
+        (2, "sellers", "loaded", 1, 1),
+    ]
+    assert rows_of(warehouse.current()["stg_sellers"], "src_seq", "seller_id") == [(5, "s3")]
+
+
+def test_cells_number_the_readable_records_through_all_parts(spark, tmp_path):
+    folder = tmp_path / "drop_id=4" / "feed=sellers"
+    write(folder / "1.csv", "seller_state,seller_id", "AA,007", '"open', "", "TOO WIDE,NULL")
+    write(folder / "2.csv", "seller_id", "s3")
+    write(tmp_path / "drop_id=4" / "feed=orders" / "1.csv", "no_such_column", "o1")
+    cells = csv.cells(csv.DropFolder(spark, str(tmp_path)).parsed_lines(), ["drop_id", "feed"])
+    assert cells.count() == 3 * len(SELLERS.columns)
+    assert rows_of(cells.dropna()) == [
+        (4, "sellers", 1, "seller_id", "007"),
+        (4, "sellers", 1, "seller_state", "AA"),
+        (4, "sellers", 2, "seller_state", "TOO WIDE"),
+        (4, "sellers", 3, "seller_id", "s3"),
+    ]
