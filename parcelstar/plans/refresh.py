@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from parcelstar.plans import star
 from parcelstar.plans.dimensions import DEFAULT_CALENDAR, DateRange
 from parcelstar.plans.staging import FAILED, ExtractOutcome, default_manifest, write_staging
+from parcelstar.quality.history import validate
 from parcelstar.quality.runner import Report
-from parcelstar.quality.suite import validate
 from parcelstar.schemas import DIM_DATE, FACT
 from parcelstar.sources import files
 from parcelstar.sources.warehouse import Load, Release, Warehouse
@@ -28,13 +28,15 @@ class RefreshOptions:
 
     With ``enforce``, a bad line fails its extract and a broken constraint stops the run. Without
     it, faulty rows are stored and left to the checks. ``allow_unknown`` lets -1 keys pass
-    enforcement, and ``quarantine`` sets faulty fact rows aside instead.
+    enforcement, and ``quarantine`` sets faulty fact rows aside instead. ``multiline`` lets quoted
+    fields span lines.
     """
 
     enforce: bool = True
     allow_unknown: bool = False
     quarantine: bool = False
     calendar: DateRange = DEFAULT_CALENDAR
+    multiline: bool = False
 
 
 @dataclass(frozen=True)
@@ -70,11 +72,11 @@ class Refresh:
         self._inputs = f"{_fingerprint(warehouse.spark, manifest)} {options}"
 
     def run(self) -> RefreshResult:
-        """Run the outstanding stages, then the checks."""
+        """Run the outstanding stages, then the checks, whose report joins the history."""
         for stage in self.outstanding_stages():
             self.run_stage(stage)
         release = self._warehouse.current()
-        return RefreshResult(release, extract_outcomes(release), validate(release))
+        return RefreshResult(release, extract_outcomes(release), validate(self._warehouse, release))
 
     def outstanding_stages(self) -> tuple[str, ...]:
         """The rest of an interrupted run; all stages if there is none to take up."""
@@ -99,7 +101,8 @@ class Refresh:
         return release
 
     def _staging(self, load: Load) -> None:
-        outcomes = write_staging(load, self._manifest, strict=self._options.enforce)
+        options = self._options
+        outcomes = write_staging(load, self._manifest, options.enforce, options.multiline)
         load.marks["extracts"] = [vars(outcome) for outcome in outcomes]
 
     def _dimensions(self, load: Load) -> None:

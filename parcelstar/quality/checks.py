@@ -3,15 +3,19 @@
 ========================  ==============================================================
 kind                      outcome
 ========================  ==============================================================
-compare_count             FAIL unless ``rows`` and ``against`` have equally many rows
+compare_count             FAIL unless ``rows`` and ``against`` have the same count
 compare_aggregates        FAIL if same-named figures of two one-row tables differ by more
                           than ``tolerance``
-expect_zero               FAIL if there are any ``rows``
-expect_zero_or_warning    WARNING if there are any ``rows``
+expect_zero               FAIL unless the count of ``rows`` is 0
+expect_zero_or_warning    WARNING unless the count of ``rows`` is 0
 expect_empty_dataframe    FAIL if there are any ``rows``, which are the finding
-report_count              INFO with the number of ``rows``
-report_dataframe          INFO with the ``rows`` themselves
+report_count              INFO with the count of ``rows``
+report_dataframe          INFO; the ``rows`` are the finding
 ========================  ==============================================================
+
+A count is the number of rows, or the value of a SQL statement such as ``SELECT count(*) ...``.
+Where a count is wanted, a statement that returns any numbers must return exactly one, or the check
+is an ERROR. ``parcelstar.quality.history`` stores all rows of every finding.
 """
 
 import json
@@ -19,10 +23,11 @@ import operator
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from parcelstar.operators.shaping import union_all
 from parcelstar.sources.tables import Tables, query_tables
@@ -50,14 +55,26 @@ COUNTING_KINDS = {
     REPORT_ROWS: (INFO, INFO),
 }
 
+# The kinds whose rows matter, and not only their number.
+FINDING_KINDS = (EXPECT_EMPTY, REPORT_ROWS)
+
 Source = str | Callable[[Tables], DataFrame]
 
 
+@dataclass(frozen=True)
+class _Statement:
+    text: str
+
+    def __call__(self, tables: Tables) -> DataFrame:
+        return query_tables(self.text, tables)
+
+
 @dataclass(frozen=True)
 class Check:
     """A check of ``rows``: a table's name, or a function of the tables, narrowed by ``where``.
 
-    ``where`` and ``show`` are SQL expressions; ``show`` says how an offending row is presented.
+    ``where``, ``show`` and ``subject`` are SQL expressions. ``show`` says how an offending row is
+    presented, and ``subject`` what the presented row is about, to follow it from run to run.
     Counting checks that name the same table are evaluated in one scan of it.
     """
 
@@ -69,6 +86,7 @@ class Check:
     show: tuple[str, ...] = ("*",)
     against: Source | None = None
     tolerance: Decimal = Decimal(0)
+    subject: str = "NULL"
 
     def selected(self, tables: Tables) -> DataFrame:
         """The rows that this check is about, as ``show`` presents them."""
@@ -129,9 +147,25 @@ def resolve(source: Source, tables: Tables) -> DataFrame:
     return tables[source] if isinstance(source, str) else source(tables)
 
 
+def states_count(source: Source, rows: DataFrame) -> bool:
+    """Whether the ``rows`` of a source are meant as a count rather than as rows to be counted."""
+    has_numbers = any(isinstance(field.dataType, NumericType) for field in rows.schema)
+    return isinstance(source, _Statement) and has_numbers
+
+
+def count_of(source: Source, tables: Tables, where: str = "true") -> DataFrame:
+    """The source's ``count``. It is one row, unless a statement is at fault."""
+    rows = resolve(source, tables).where(where)
+    if not states_count(source, rows):
+        return rows.groupBy().count()
+    if len(rows.columns) > 1:
+        raise ValueError(f"A count has one column; to expect no rows, use {EXPECT_EMPTY}")
+    return rows.toDF("count")
+
+
 def sql(query: str) -> Source:
-    """Rows given by a Spark SQL query that names its tables in braces, as in ``{stg_orders}``."""
-    return partial(query_tables, query)
+    """What a Spark SQL query on the tables returns."""
+    return _Statement(query)
 
 
 def checks_from_json(text: str) -> list[Check]:

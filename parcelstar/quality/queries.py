@@ -5,21 +5,22 @@ taken over from a store that enforced no constraints, kept under ``legacy_`` nam
 """
 
 from collections.abc import Iterable
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelstar.functions.dates import utc_now
 from parcelstar.operators.ordered import number_rows
-from parcelstar.operators.shaping import union_all
-from parcelstar.plans import dimensions, fact
+from parcelstar.plans import dimensions
+from parcelstar.plans.queries import EARLIER_STAR_CUTOFF
+from parcelstar.plans.staging import StagingAsOf
 from parcelstar.plans.star import publish_star
-from parcelstar.quality import audits, checks, constraints, reconcile, suite
+from parcelstar.quality import audits, checks, constraints, history, reconcile, suite
 from parcelstar.quality.checks import Check, Suite
-from parcelstar.quality.runner import SAMPLE_SIZE, Report, run_checks
+from parcelstar.quality.runner import SAMPLE_SIZE, run_checks
 from parcelstar.quality.suite import STAR_SUITE
-from parcelstar.schemas import FACT, FEEDS, PARTIES, STAGING, STAR
+from parcelstar.schemas import FEEDS, STAGING, STAR
 from parcelstar.sources.tables import ParquetFolder, Tables, materialize
 from parcelstar.sources.warehouse import Warehouse
 
@@ -94,16 +95,72 @@ EXAMPLE_SUITE = Suite.of(
     ]
 )
 
+_LEGACY_TOTALS = """
+SELECT sum(total_price) AS total_price, sum(total_freight_value) AS total_freight_value
+FROM legacy_fact"""
+
+# A model for checks written as count and total statements. The last is broken on purpose.
+EXAMPLE_STATEMENTS = Suite.of(
+    [
+        Check(
+            "one_row_per_order",
+            checks.COMPARE_COUNT,
+            "The fact has as many rows as orders.",
+            rows=checks.sql("SELECT count(*) FROM legacy_fact"),
+            against=checks.sql("SELECT count(DISTINCT order_id) FROM legacy_fact"),
+        ),
+        Check(
+            "revenue_has_a_seller",
+            checks.COMPARE_AGGREGATES,
+            "All price and freight belongs to sellers of the dimension.",
+            rows=checks.sql(_LEGACY_TOTALS),
+            against=checks.sql(
+                f"{_LEGACY_TOTALS} WHERE seller_key IN (SELECT seller_key FROM legacy_sellers)"
+            ),
+            tolerance=reconcile.MONEY_TOLERANCE,
+        ),
+        Check(
+            "rows_have_a_key",
+            checks.EXPECT_ZERO,
+            "Every fact row has a key.",
+            rows=checks.sql("SELECT count(*) FROM legacy_fact WHERE order_delivery_key IS NULL;"),
+        ),
+        Check(
+            "zip_prefixes_have_five_digits",
+            checks.EXPECT_ZERO_OR_WARNING,
+            "Every customer's zip prefix has five digits in a row.",
+            rows=checks.sql(
+                "SELECT count(*) FROM legacy_customers"
+                " WHERE coalesce(customer_zip_code_prefix, '') NOT RLIKE '[0-9]{5}'"
+            ),
+        ),
+        Check(
+            "unknown_customers",
+            checks.REPORT_COUNT,
+            "The fact rows whose customer is unknown.",
+            rows=checks.sql("SELECT count(*) FROM legacy_fact WHERE customer_key = -1"),
+        ),
+        Check(
+            "invalid_statement",
+            checks.EXPECT_ZERO,
+            "Is not valid SQL.",
+            rows=checks.sql("SELECT count(* FROM legacy_fact"),
+        ),
+    ]
+)
+
 
 def validation_report(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the star and run the 28 checks on it.
 
-    The full report, with descriptions, durations and sample rows, is published beside the star.
+    The full report, with descriptions, durations and sample rows, is published beside the star,
+    and added to the warehouse's history with all the rows found.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    report = _check_fresh_star(warehouse, data_dir, SAMPLE_SIZE).to_frame(spark)
+    tables = _fresh_star(warehouse, ParquetFolder(spark, data_dir))
+    report = history.validate(warehouse, tables).to_frame(spark).coalesce(1)
     load = warehouse.begin()
     load.replace(REPORT_TABLE, report)
     load.publish()
@@ -112,28 +169,60 @@ def validation_report(
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and fold its 28 checks into one verdict and an exit code."""
-    return _check_fresh_star(Warehouse.scratch(spark), data_dir, sample_size=0).summary(spark)
+    tables = _fresh_star(Warehouse.scratch(spark), ParquetFolder(spark, data_dir))
+    return run_checks(spark, STAR_SUITE, tables, sample_size=0).summary(spark)
+
+
+def validation_history(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: datetime = EARLIER_STAR_CUTOFF,
+) -> DataFrame:
+    """Validate the star as of ``cutoff`` and as of now; show the findings, and which are new."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    staging = ParquetFolder(spark, data_dir)
+    for loaded in (StagingAsOf(staging, cutoff), staging):
+        history.validate(warehouse, _fresh_star(warehouse, loaded))
+    return history.findings_by_subject(history.history_of(warehouse).current())
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of orders, customers and sellers in the star, against those in staging."""
-    tables = _star_without_lookups(ParquetFolder(spark, data_dir))
-    return union_all(
-        reconcile.compare_counts(check.selected(tables), check.against(tables)).select(
-            F.lit(position).alias("position"), F.lit(check.name).alias("check_name"), "*"
-        )
-        for position, check in STAR_SUITE.only(suite.ROW_COUNTS)
+    """Build the star and count its orders, customers and sellers against those in staging."""
+    tables = _fresh_star(Warehouse.scratch(spark), ParquetFolder(spark, data_dir))
+    report = run_checks(spark, STAR_SUITE.only(suite.ROW_COUNTS), tables, sample_size=0)
+    return report.to_frame(spark).selectExpr(
+        "position",
+        "check_name",
+        "bigint(get(figures, 0).value) AS dwh_count",
+        "bigint(get(figures, 0).compared_value) AS staging_count",
+        "status",
     )
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price, freight and items in the fact, against the staged lines of its orders."""
-    staging = ParquetFolder(spark, data_dir)
-    rows = fact.orders_with_totals(staging)
-    return reconcile.compare_figures(
-        reconcile.fact_totals(rows),
-        reconcile.staged_totals(staging["stg_order_items"], rows),
-        reconcile.MONEY_TOLERANCE,
+    """Build the star and hold its price, freight and items against the lines of its orders."""
+    tables = _fresh_star(Warehouse.scratch(spark), ParquetFolder(spark, data_dir))
+    check = suite.TOTALS
+    return reconcile.compare_figures(check.selected(tables), check.against(tables), check.tolerance)
+
+
+def declared_sql_checks(
+    spark: SparkSession, data_dir: str, declared: Suite = EXAMPLE_STATEMENTS
+) -> DataFrame:
+    """Run checks written as SQL statements, and show every figure that they were judged by."""
+    report = run_checks(spark, declared, ParquetFolder(spark, data_dir), sample_size=0)
+    return (
+        report.to_frame(spark)
+        .select("position", "kind", "status", F.inline_outer("figures"))
+        .selectExpr(
+            "position",
+            "kind",
+            "coalesce(metric, 'count') AS metric",
+            "CAST(value AS decimal(28,2)) AS value",
+            "CAST(compared_value AS decimal(28,2)) AS compared_value",
+            "status",
+        )
     )
 
 
@@ -261,22 +350,9 @@ def dimension_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.validity_faults(ParquetFolder(spark, data_dir, LEGACY_NAMES))
 
 
-def _check_fresh_star(warehouse: Warehouse, data_dir: str, sample_size: int) -> Report:
-    folder = ParquetFolder(warehouse.spark, data_dir)
-    star = publish_star(warehouse, folder)
-    tables = {**{table.name: folder[table.name] for table in STAGING}, **star}
-    return run_checks(warehouse.spark, STAR_SUITE, tables, sample_size)
-
-
-def _star_without_lookups(staging: Tables) -> Tables:
-    """The star's rows before places and keys are looked up, which adds and removes none."""
-    tables = {name: staging[name] for name in ("stg_orders", "stg_order_items")}
-    tables[FACT.name] = fact.orders_with_totals(staging)
-    for party in PARTIES:
-        tables[party.staging] = staging[party.staging]
-        members = dimensions.latest_party_rows(party, staging[party.staging])
-        tables[party.dimension] = dimensions.as_current_members(members, party, utc_now())
-    return tables
+def _fresh_star(warehouse: Warehouse, staging: Tables) -> Tables:
+    """Publish the star, and return it as stored together with the staging tables."""
+    return {**publish_star(warehouse, staging), **{t.name: staging[t.name] for t in STAGING}}
 
 
 def _legacy_counts(spark: SparkSession, data_dir: str, chosen: Iterable[Check]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Comparing counts and totals between the warehouse and its source."""
+"""Comparing figures between the warehouse and its source."""
 
 from decimal import Decimal
 
@@ -18,19 +18,11 @@ _FIGURE = "decimal(28,6)"
 _AMOUNTS = {"total_price": "price", "total_freight_value": "freight_value"}
 
 
-def compare_counts(dwh: DataFrame, staging: DataFrame) -> DataFrame:
-    """One row with the number of rows on each side and a ``status``."""
-    sides = dwh.selectExpr("true AS is_dwh").unionByName(staging.selectExpr("false AS is_dwh"))
-    return sides.selectExpr(
-        "count_if(is_dwh) AS dwh_count", "count_if(NOT is_dwh) AS staging_count"
-    ).withColumn("status", F.when(F.expr("dwh_count = staging_count"), PASS).otherwise(FAIL))
-
-
 def compare_figures(dwh: DataFrame, staging: DataFrame, tolerance: Decimal) -> DataFrame:
     """Compare each column of the one-row ``dwh`` with its namesake in ``staging``.
 
-    Null counts as 0. If ``staging`` has a column ``<metric>_malformed`` above 0, its figure rests
-    on unreadable values and the metric's status is ERROR.
+    Null counts as 0. The status is ERROR unless each side has exactly one row, and also if
+    ``staging`` has a column ``<metric>_malformed`` above 0: its figure rests on unreadable values.
     """
 
     def figure(metric: str) -> Column:
@@ -50,14 +42,18 @@ def compare_figures(dwh: DataFrame, staging: DataFrame, tolerance: Decimal) -> D
     figures = ("dwh_value", "staging_value", "malformed")
     dwh_value, staging_value = F.col("dwh_value"), F.col("staging_value")
     status = (
-        F.when(F.col("malformed") > 0, ERROR)
+        F.when(F.expr("malformed > 0 OR rows <> 2 OR staging_rows <> 1"), ERROR)
         .when(within_tolerance(dwh_value, staging_value, tolerance), PASS)
         .otherwise(FAIL)
     )
     return (
         left.unionByName(right, allowMissingColumns=True)
         .groupBy("metric")
-        .agg(*(F.zeroifnull(F.max(c)).alias(c) for c in figures))
+        .agg(
+            *(F.zeroifnull(F.max(c)).alias(c) for c in figures),
+            F.count("*").alias("rows"),
+            F.count("malformed").alias("staging_rows"),
+        )
         .select(
             "metric",
             dwh_value,

@@ -4,13 +4,15 @@ import logging
 import time
 from collections import Counter
 from dataclasses import astuple, dataclass, replace
+from decimal import ROUND_UP, Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar.quality import checks
 from parcelstar.quality.checks import ERROR, FAIL, INFO, PASS, WARNING, Check, NumberedCheck, Suite
-from parcelstar.quality.reconcile import compare_counts, compare_figures
+from parcelstar.quality.reconcile import compare_figures
 from parcelstar.session import describe_failure, run_each
 from parcelstar.sources.tables import Tables, literal_table
 
@@ -18,17 +20,34 @@ SAMPLE_SIZE = 5
 
 log = logging.getLogger(__name__)
 
-_Outcome = tuple[str, int | None, str]
+
+class Figure(NamedTuple):
+    """A number that a check judged, and the one that it was compared with, if any."""
+
+    metric: str
+    value: Decimal
+    compared_value: Decimal | None = None
+
+    def comparison(self) -> str:
+        value, other = self.value.normalize(), self.compared_value.normalize()
+        return f"{self.metric} {value:f} against {other:f}"
+
+
+class _Outcome(NamedTuple):
+    status: str
+    observed: int | None
+    message: str
+    figures: tuple[Figure, ...] = ()
 
 
 @dataclass(frozen=True)
 class Result:
     """The outcome of one check.
 
-    ``observed`` is the number of rows found, or the difference between two compared counts or
-    figures; if several figures were compared, it is the number that disagree. ``samples`` holds the
-    first rows, as JSON, of a check that failed, warned or reports rows; ``Check.selected`` gives
-    them all. Checks that shared a scan each show the time of that scan.
+    ``observed`` is the count, or the difference between two compared figures, rounded away from 0;
+    if several pairs were compared, it is the number that disagree. ``samples`` holds the first
+    rows, as JSON, of a check that failed, warned or reports rows. Checks that shared a scan each
+    show the time of that scan.
     """
 
     position: int
@@ -40,6 +59,7 @@ class Result:
     message: str
     duration_seconds: float
     samples: tuple[str, ...] = ()
+    figures: tuple[Figure, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -67,7 +87,9 @@ class Report:
             spark,
             map(astuple, self.results),
             "position int, check_name string, kind string, description string, status string,"
-            " observed bigint, message string, duration_seconds double, samples array<string>",
+            " observed bigint, message string, duration_seconds double, samples array<string>,"
+            " figures array<struct<metric string, value decimal(28,6),"
+            " compared_value decimal(28,6)>>",
         )
 
     def summary(self, spark: SparkSession) -> DataFrame:
@@ -96,6 +118,11 @@ def run_checks(
     return Report(tuple(results))
 
 
+def as_json() -> Column:
+    """A found row as text, with its nulls."""
+    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+
+
 def _run_scan(group: list[NumberedCheck], tables: Tables) -> list[Result]:
     started = time.monotonic()
     try:
@@ -105,50 +132,61 @@ def _run_scan(group: list[NumberedCheck], tables: Tables) -> list[Result]:
         if len(group) > 1:
             return [result for entry in group for result in _run_scan([entry], tables)]
         log.warning("Check %s could not run: %s", group[0][1].name, describe_failure(error))
-        outcomes = [(ERROR, None, f"Could not run: {describe_failure(error)}")]
+        outcomes = [_Outcome(ERROR, None, f"Could not run: {describe_failure(error)}")]
     seconds = time.monotonic() - started
     return [
-        Result(position, check.name, check.kind, check.description, *outcome, seconds)
-        for (position, check), outcome in zip(group, outcomes)
+        Result(position, check.name, check.kind, check.description, *verdict, seconds, (), figures)
+        for (position, check), (*verdict, figures) in zip(group, outcomes)
     ]
 
 
 def _evaluate(group: list[Check], tables: Tables) -> list[_Outcome]:
     first = group[0]
     if first.kind in checks.COUNTING_KINDS:
-        rows = checks.resolve(first.rows, tables)
-        counts = rows.agg(*(F.count_if(F.expr(check.where)) for check in group)).first()
-        return [
-            (checks.COUNTING_KINDS[check.kind][count > 0], count, f"Rows found: {count}")
-            for check, count in zip(group, counts)
-        ]
+        return list(map(_judge_count, group, _counts(group, tables)))
     if first.kind == checks.COMPARE_COUNT:
-        return [_compare_counts(first, tables)]
+        counted = checks.count_of(first.rows, tables, first.where)
+        return [_compare(counted, checks.count_of(first.against, tables), Decimal(0))]
     if first.kind == checks.COMPARE_AGGREGATES:
-        return [_compare_figures(first, tables)]
-    return [(ERROR, None, f"There is no kind of check called {first.kind!r}")]
+        sides = first.selected(tables), checks.resolve(first.against, tables)
+        return [_compare(*sides, first.tolerance)]
+    return [_Outcome(ERROR, None, f"There is no kind of check called {first.kind!r}")]
+
+
+def _counts(group: list[Check], tables: Tables) -> list[Decimal]:
+    first = group[0]
+    if len(group) > 1 or first.kind in checks.FINDING_KINDS:
+        counts = [F.count_if(F.expr(check.where)) for check in group]
+        return list(map(Decimal, checks.resolve(first.rows, tables).agg(*counts).first()))
+    counted = checks.count_of(first.rows, tables, first.where)
+    found = counted.selectExpr("CAST(coalesce(count, 0) AS decimal(28,6))").head(2)
+    if len(found) != 1:
+        raise ValueError(f"A count is one row; to expect no rows, use {checks.EXPECT_EMPTY}")
+    return list(found[0])
+
+
+def _judge_count(check: Check, count: Decimal) -> _Outcome:
+    status = checks.COUNTING_KINDS[check.kind][count != 0]
+    observed = _whole(count)
+    return _Outcome(status, observed, f"Rows found: {observed}", (Figure("count", count),))
 
 
-def _compare_counts(check: Check, tables: Tables) -> _Outcome:
-    sides = check.selected(tables), checks.resolve(check.against, tables)
-    found, expected, status = compare_counts(*sides).first()
-    return status, found - expected, f"{found} against {expected}"
+def _compare(rows: DataFrame, against: DataFrame, tolerance: Decimal) -> _Outcome:
+    metrics = sorted(compare_figures(rows, against, tolerance).collect())
+    if not metrics or any(m.status == ERROR and not m.malformed for m in metrics):
+        raise ValueError("Each side of a comparison must be exactly one row")
+    figures = tuple(Figure(m.metric, m.dwh_value, m.staging_value) for m in metrics)
+    if unreadable := [f"{m.malformed} behind {m.metric}" for m in metrics if m.malformed]:
+        return _Outcome(ERROR, None, f"Malformed source values: {', '.join(unreadable)}", figures)
+    failing = [figure for figure, m in zip(figures, metrics) if m.status == FAIL]
+    first, *others = figures
+    observed = len(failing) if others else _whole(first.value - first.compared_value)
+    message = "; ".join(figure.comparison() for figure in failing or figures)
+    return _Outcome(FAIL if failing else PASS, observed, message, figures)
 
 
-def _compare_figures(check: Check, tables: Tables) -> _Outcome:
-    sides = check.selected(tables), checks.resolve(check.against, tables)
-    metrics = sorted(compare_figures(*sides, check.tolerance).collect())
-    unreadable = [f"{m.malformed} behind {m.metric}" for m in metrics if m.status == ERROR]
-    if unreadable:
-        return ERROR, None, f"Malformed source values: {', '.join(unreadable)}"
-    failing = sum(m.status == FAIL for m in metrics)
-    first, *others = metrics
-    observed = failing if others else round(first.dwh_value - first.staging_value)
-    message = "; ".join(
-        f"{m.metric} {m.dwh_value.normalize():f} against {m.staging_value.normalize():f}"
-        for m in metrics
-    )
-    return FAIL if failing else PASS, observed, message
+def _whole(number: Decimal) -> int:
+    return int(number.to_integral_value(ROUND_UP))
 
 
 def _with_samples(result: Result, check: Check, tables: Tables, size: int) -> Result:
@@ -157,8 +195,10 @@ def _with_samples(result: Result, check: Check, tables: Tables, size: int) -> Re
         return result
     try:
         rows = check.selected(tables)
+        if check.kind not in checks.FINDING_KINDS and checks.states_count(check.rows, rows):
+            return result
         first = rows.orderBy(*(F.asc_nulls_last(f"`{name}`") for name in rows.columns)).limit(size)
-        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        return replace(result, samples=tuple(text for (text,) in first.select(as_json).collect()))
+        presented = first.select(as_json(), F.expr(check.subject)).collect()
+        return replace(result, samples=tuple(text for text, _ in presented))
     except Exception as error:
         return replace(result, message=f"{result.message} (no samples: {describe_failure(error)})")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from parcelstar.plans.sql import STAR
+from parcelstar.plans.sql import STAR, star
 from parcelstar.schemas import FEEDS, MILESTONES
 
 
@@ -105,6 +105,51 @@ SELECT (FROM verdict) AS overall_status, count(*)::INT AS total_checks,
        bool_or(status IN ('FAIL', 'ERROR'))::INT AS exit_code
 FROM report"""
 
+_SUBJECTS = dict(enumerate(["customer_id", "seller_id", *["order_id"] * 8, "order_status"], 14))
+_FOUND_SUBJECTS = _all(
+    f"SELECT {position}, {_SUBJECTS[position]}, count(*) FROM ({rows}) GROUP BY 2"
+    for position, rows in enumerate(_FINDINGS.values(), start=5)
+    if position in _SUBJECTS
+)
+
+
+def _validation_run(number: int, loaded: str) -> str:
+    staging = ", ".join(f"stg_{feed} AS (FROM main.stg_{feed} WHERE {loaded})" for feed in FEEDS)
+    return f"""(
+    WITH {staging}, {star()}, {CHECK_REPORT}, found(position, subject, n) AS ({_FOUND_SUBJECTS})
+    SELECT {number} AS run_no, report.*, subject, coalesce(n, 0) AS found_rows
+    FROM report LEFT JOIN found USING (position))"""
+
+
+VALIDATION_HISTORY = f"""
+SELECT *, found_rows > 0 AND run_no = min(run_no) FILTER (found_rows > 0) OVER runs AS is_new
+FROM ({_validation_run(1, "year(load_timestamp) < 2019")} UNION ALL {_validation_run(2, "true")})
+WINDOW runs AS (PARTITION BY check_name, subject)"""
+
+DECLARED_SQL_CHECKS = """
+WITH sold AS (FROM legacy_fact SEMI JOIN legacy_sellers USING (seller_key)),
+figures(position, kind, metric, value, compared) AS (
+    SELECT 1, 'compare_count', 'count', count(*), count(DISTINCT order_id) FROM legacy_fact
+    UNION ALL SELECT 2, 'compare_aggregates', 'total_price', coalesce(sum(total_price), 0),
+        (SELECT coalesce(sum(total_price), 0) FROM sold) FROM legacy_fact
+    UNION ALL SELECT 2, 'compare_aggregates', 'total_freight_value',
+        coalesce(sum(total_freight_value), 0),
+        (SELECT coalesce(sum(total_freight_value), 0) FROM sold) FROM legacy_fact
+    UNION ALL SELECT 3, 'expect_zero', 'count', count(*) - count(order_delivery_key), NULL
+        FROM legacy_fact
+    UNION ALL SELECT 4, 'expect_zero_or_warning', 'count', count(*), NULL FROM legacy_customers
+        WHERE regexp_matches(customer_zip_code_prefix, '[0-9]{5}') IS NOT TRUE
+    UNION ALL SELECT 5, 'report_count', 'count', count(*), NULL
+        FROM legacy_fact WHERE customer_key = -1
+    UNION ALL SELECT 6, 'expect_zero', 'count', NULL, NULL)
+SELECT position, kind, metric, value::DECIMAL(28, 2) AS value,
+       compared::DECIMAL(28, 2) AS compared_value,
+       CASE WHEN position = 5 THEN 'INFO' WHEN position = 6 THEN 'ERROR'
+            WHEN max(abs(value - coalesce(compared, 0))) OVER (PARTITION BY position) <= 0.01
+                THEN 'PASS'
+            WHEN position = 4 THEN 'WARNING' ELSE 'FAIL' END AS status
+FROM figures"""
+
 CUSTOM_CHECK_SUITE = """
 WITH observations(position, kind, observed) AS (
     SELECT 1, 'compare_count', count(*) - count(DISTINCT order_id) FROM stg_orders

@@ -18,10 +18,8 @@ from parcelstar.quality.checks import (
     Check,
     Suite,
 )
-from parcelstar.quality.runner import Report, run_checks
 from parcelstar.schemas import CUSTOMER, DIM_DATE, FACT, PARTIES, SELLER, UNKNOWN_KEY, Party, Table
 from parcelstar.sources.tables import Tables
-from parcelstar.sources.warehouse import Release
 
 _FACT_ROW = ("order_delivery_key", "order_id")
 
@@ -82,13 +80,14 @@ def _repeated_members(party: Party) -> Check:
         f"No {party.name} has more than one current row.",
         lambda tables: duplicate_keys(current_rows(tables[party.dimension]), [party.id]),
         show=(f"{party.id} AS natural_key", "row_count"),
+        subject="natural_key",
     )
 
 
 def _not_negative(name: str, column: str) -> Check:
     show = (*_FACT_ROW, f"CAST({column} AS decimal(12,2)) AS value")
-    description = f"{column} is never negative."
-    return Check(name, EXPECT_EMPTY, description, FACT.name, f"{column} < 0", show)
+    purpose = f"{column} is never negative."
+    return Check(name, EXPECT_EMPTY, purpose, FACT.name, f"{column} < 0", show, subject="order_id")
 
 
 def _in_sequence(name: str, first_key: str, second_key: str, description: str) -> Check:
@@ -105,7 +104,7 @@ def _in_sequence(name: str, first_key: str, second_key: str, description: str) -
         )
 
     show = ("order_id", "first_date", "second_date")
-    return Check(name, EXPECT_EMPTY, description, reversed_dates, show=show)
+    return Check(name, EXPECT_EMPTY, description, reversed_dates, show=show, subject="order_id")
 
 
 ROW_COUNTS = (
@@ -156,6 +155,7 @@ DUPLICATES = (
         "No order has more than one fact row.",
         lambda tables: duplicate_keys(tables[FACT.name], ["order_id"]),
         show=("order_id AS natural_key", "row_count"),
+        subject="natural_key",
     ),
 )
 
@@ -188,6 +188,7 @@ STATUSES = Check(
     REPORT_ROWS,
     "The order statuses that occur in the fact.",
     lambda tables: tables[FACT.name].select("order_status").distinct(),
+    subject="order_status",
 )
 
 REQUIRED_VALUES = (
@@ -222,8 +223,3 @@ STAR_SUITE = Suite.of(
         *REQUIRED_VALUES,
     )
 )
-
-
-def validate(release: Release, suite: Suite = STAR_SUITE) -> Report:
-    """Check a stored warehouse. The report's ``exit_code`` is meant for the scheduler."""
-    return run_checks(release.warehouse.spark, suite, release)

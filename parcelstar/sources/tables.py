@@ -1,8 +1,9 @@
 """Named tables. Jobs take a ``Tables``, which a folder, a warehouse release or a dict can be."""
 
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Protocol
 
 import pyarrow as pa
@@ -12,7 +13,14 @@ from pyspark.sql.types import StructType
 
 from parcelstar.sources import files
 
-_TABLE_NAME = r"\{([a-z_]\w*)\}"
+# What may name a table in SQL text. Literals and comments come first, so as to be passed over.
+_SQL_NAMES = re.compile(
+    r"""
+    \br'[^']*' | \br"[^"]*" | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | --[^\n]* | /\*.*?\*/
+    | (?P<end>;) | \{(?P<braced>\w+)\} | (?:(?:dwh|staging)\.)?(?P<bare>\w+|`\w+`) | `[^`]*`
+    """,
+    re.VERBOSE | re.DOTALL | re.IGNORECASE,
+)
 
 
 class NoSuchTableError(KeyError):
@@ -47,11 +55,36 @@ class ParquetFolder:
 
 
 def query_tables(query: str, tables: Tables) -> DataFrame:
-    """Run Spark SQL that names tables in braces, as in ``{stg_orders}``. No view is left behind."""
-    named = {name: tables[name] for name in re.findall(_TABLE_NAME, query)}
+    """Run a Spark SQL query on ``tables``. No view is left behind, and none of the caller's is hit.
+
+    A table is named as ``stg_orders``, as ``{stg_orders}``, or with ``staging.`` or ``dwh.``.
+    """
+    named: dict[str, DataFrame] = {}
+
+    def plain_name(match: re.Match) -> str:
+        name = (match["braced"] or match["bare"] or "").strip("`").lower()
+        if not name:
+            return "" if match["end"] else match[0]
+        try:
+            named[name] = tables[name]
+        except KeyError:
+            if match["braced"]:
+                raise
+            return match[0]
+        return name
+
+    query = _SQL_NAMES.sub(plain_name, query)
     if not named:
-        raise ValueError("The query names no table in braces")
-    return next(iter(named.values())).sparkSession.sql(query, **named)
+        return SparkSession.active().sql(f"({query}\n)")
+    spark = next(iter(named.values())).sparkSession
+    with ExitStack() as views:
+        bindings = []
+        for name, rows in named.items():
+            view = f"{name}_{uuid.uuid4().hex}"
+            rows.createTempView(view)
+            views.callback(spark.catalog.dropTempView, view)
+            bindings.append(f"`{name}` AS (SELECT * FROM {view})")
+        return spark.sql(f"WITH {', '.join(bindings)} ({query}\n)")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -4,15 +4,18 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from parcelstar.plans import dimensions
+from parcelstar.plans import fact as building
 from parcelstar.plans.star import publish_star
-from parcelstar.quality import checks
+from parcelstar.quality import checks, history, queries
 from parcelstar.quality.checks import Check, Suite
 from parcelstar.quality.queries import REPORT_TABLE, validation_report
 from parcelstar.quality.runner import Report, Result, run_checks
 from parcelstar.quality.suite import STAR_SUITE
 from parcelstar.schemas import FACT
+from parcelstar.sources.tables import query_tables
 from parcelstar.sources.warehouse import Warehouse
-from tests.building import staged, staging
+from tests.building import rows_of, staged, staging, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +132,82 @@ def test_the_full_report_is_published_beside_the_star(spark, warehouse, rough_di
     stored = {row.check_name: row for row in warehouse.current()[REPORT_TABLE].collect()}
     assert len(stored) == 28
     assert len(stored["key_null_purchase_date"].samples) == 5
+
+
+def test_statements_are_judged_by_their_values(spark):
+    count, total = "SELECT count(*) FROM numbers", "SELECT sum(id) AS a FROM numbers"
+    cases = [
+        (checks.COMPARE_COUNT, count, f"{count} WHERE id < 3;", "FAIL", 7),
+        (checks.COMPARE_COUNT, count, "SELECT string(id) FROM numbers", "PASS", 0),
+        (checks.COMPARE_COUNT, "SELECT count(*), 'x' FROM numbers", "SELECT 3, 'x'", "ERROR", None),
+        (checks.EXPECT_ZERO, f"{count} WHERE id > 99", "", "PASS", 0),
+        (checks.EXPECT_ZERO, f"{count} WHERE string(id * 5) RLIKE '^[0-9]{{2}}$'", "", "FAIL", 8),
+        (checks.EXPECT_ZERO, f"{count} GROUP BY id % 2", "", "ERROR", None),
+        (checks.EXPECT_EMPTY, "SELECT id FROM numbers WHERE id = 0", "", "FAIL", 1),
+        (checks.REPORT_COUNT, count, "", "INFO", 10),
+        (checks.COMPARE_AGGREGATES, total, "SELECT 44.6 AS a", "FAIL", 1),
+        (checks.COMPARE_AGGREGATES, total, "SELECT 45.4 AS a", "FAIL", -1),
+        (checks.COMPARE_AGGREGATES, "SELECT id AS a FROM numbers", "SELECT 9 AS a", "ERROR", None),
+        (checks.COMPARE_AGGREGATES, "SELECT 0 AS a", f"{total} LIMIT 0", "ERROR", None),
+        (checks.COMPARE_AGGREGATES, f"{total} LIMIT 0", f"{total} LIMIT 0", "ERROR", None),
+    ]
+    suite = Suite.of(
+        Check("", kind, "", checks.sql(rows), against=checks.sql(against))
+        for kind, rows, against, *_ in cases
+    )
+    report = run_checks(spark, suite, {"numbers": spark.range(10)})
+    assert [(r.status, r.observed) for r in report.results] == [case[3:] for case in cases]
+    assert report.results[8].message == "a 45 against 44.6"
+
+
+def test_a_query_runs_as_written_and_leaves_no_view(spark):
+    query = r"""
+        WITH few AS (SELECT * FROM dwh.Numbers WHERE id < 3) -- it's {not} a table;
+        SELECT few.id, '{numbers};\'{' AS text FROM few JOIN {numbers} USING (id) ORDER BY 1 DESC;
+        /* {nor} this */"""
+    views = spark.catalog.listTables()
+    found = query_tables(query, {"numbers": spark.range(10)}).collect()
+    assert found == [(n, "{numbers};'{") for n in (2, 1, 0)]
+    assert spark.catalog.listTables() == views
+
+
+def test_reconciling_notices_a_lookup_that_doubles_or_drops_rows(spark, tmp_path, monkeypatch):
+    orders = [{"order_id": "o1"}, {"order_id": "o2"}]
+    folder = write_parquet(tmp_path, staging(spark, orders=orders, order_items=orders))
+    with_place, with_date_keys = dimensions.with_place, building.with_date_keys
+
+    def twice(rows):
+        return rows.union(rows)
+
+    monkeypatch.setattr(dimensions, "with_place", lambda *call: twice(with_place(*call)))
+    assert rows_of(queries.reconcile_totals(spark, folder), "status") == [("FAIL",)] * 3
+    monkeypatch.setattr(building, "with_date_keys", lambda *call: with_date_keys(*call).limit(1))
+    assert rows_of(queries.reconcile_counts(spark, folder).drop("check_name")) == [
+        (1, 1, 2, "FAIL"),
+        (2, 2, 1, "FAIL"),
+        (3, 2, 1, "FAIL"),
+    ]
+
+
+def test_the_history_keeps_all_found_rows_and_tells_which_are_new(spark, warehouse):
+    suite = Suite.of(
+        [
+            Check("all", checks.REPORT_ROWS, "", "numbers", subject="nullif(id DIV 10, 0)"),
+            Check("cannot be shown", checks.EXPECT_EMPTY, "", "numbers", subject="missing"),
+        ]
+    )
+    for numbers in (spark.range(20), spark.range(7), spark.range(5, 12)):
+        history.validate(warehouse, {"numbers": numbers}, suite)
+    stored = history.history_of(warehouse).current()
+    rows = rows_of(stored[history.FINDINGS].where("run_no = 1"), "found_row")
+    assert sorted(json.loads(row)["id"] for (row,) in rows) == list(range(20))
+
+    subjects = history.findings_by_subject(stored)
+    assert rows_of(subjects, "position", "run_no", "subject", "found_rows", "is_new") == [
+        (1, 1, None, 10, True),
+        (1, 1, "1", 10, True),
+        (1, 2, None, 7, False),
+        (1, 3, None, 5, False),
+        (1, 3, "1", 2, True),
+        *((2, run_no, None, 0, False) for run_no in (1, 2, 3)),
+    ]
