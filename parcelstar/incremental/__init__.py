@@ -1,4 +1,5 @@
 """Keeping the star current load by load, instead of rebuilding it.
 
-These jobs expect ``src_seq`` to be unique across all loads of a feed.
+These jobs expect ``src_seq`` to be unique across all loads of a feed, as ``plans.staging`` makes
+it. They refuse a load that would give one key to two ids.
 """

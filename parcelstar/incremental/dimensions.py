@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.dates import timestamp_literal, utc_now
-from parcelstar.incremental.runs import Run, with_stored
+from parcelstar.incremental.runs import Run, upsert_keyed, with_stored
 from parcelstar.operators.dedup import keep_last
 from parcelstar.operators.joins import lookup
 from parcelstar.operators.ordered import Ordered, as_of_join
@@ -53,7 +53,7 @@ def upsert_members(
         )
         placed = with_place(merged, party, geo_map)
         rows = conform(placed, party.table, "src_seq", "first_run", "last_run")
-        load.upsert(party.dimension, rows, [party.id])
+        upsert_keyed(load, party.table, rows, party.id)
 
     return warehouse.apply_once(f"upsert_{party.dimension}", run.number, write)
 
@@ -73,7 +73,7 @@ def extend_history(
         timeline = current_rows(with_stored(arrived, load, party.dimension, party.id))
         versions = _changes(timeline, party).with_next(_END, F.col(_START), [party.id]).rows
         rows = with_place(versions.withColumn("is_current", F.isnull(_END)), party, geo_map)
-        load.upsert(party.dimension, conform(rows, party.table, "src_seq"), [party.key])
+        upsert_keyed(load, party.table, conform(rows, party.table, "src_seq"), party.id, party.key)
 
     return warehouse.apply_once(f"history_{party.dimension}", run.number, write)
 

@@ -1,17 +1,18 @@
 """Merging each run's orders and items into the stored fact."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.dates import utc_now
 from parcelstar.functions.keys import key_from_position
-from parcelstar.incremental.runs import Run, with_stored
-from parcelstar.operators.joins import matching
+from parcelstar.incremental.runs import Run, upsert_keyed, with_stored
 from parcelstar.operators.shaping import conform
 from parcelstar.plans import fact
 from parcelstar.schemas import DIM_DATE, FACT, MILESTONES, PARTIES
 from parcelstar.sources.tables import Tables, materialized
-from parcelstar.sources.warehouse import Load, Warehouse
+from parcelstar.sources.warehouse import Load, Release, Warehouse
 
 # Per order: its latest row and its exact item sums so far. Orders that wait for items, and items
 # that wait for their order, are only here.
@@ -32,26 +33,28 @@ def merge_orders(warehouse: Warehouse, staging: Tables, run: Run) -> bool:
     Fact rows also get ``first_run`` and ``last_run``. The warehouse must hold the dimensions.
     Reloading those empties the fact, and the next run then restores it from the ledger.
     """
+    write = partial(write_run, staging=staging, run=run)
+    return warehouse.apply_once("merge_orders", run.number, write)
 
-    def write(load: Load) -> None:
-        with materialized(_arrivals(staging, run), "arrived-orders") as arrived:
-            combined = _combine(with_stored(arrived, load, LEDGER, "order_id"), run)
-            touched = load.upsert(LEDGER, combined, ["order_id"])
-        entries = touched if load.locations(FACT.name) else load[LEDGER]
-        orders = fact.as_stored_totals(entries.where("first_run IS NOT NULL"))
-        rows = conform(changed_fact_rows(orders, load), FACT, "first_run", "last_run")
-        load.upsert(FACT.name, rows, ["order_id"])
 
-    return warehouse.apply_once("merge_orders", run.number, write)
+def write_run(load: Load, staging: Tables, run: Run) -> None:
+    """The writes of ``merge_orders``, for a load that the caller publishes."""
+    with materialized(_arrivals(staging, run), "arrived-orders") as arrived:
+        combined = _combine(with_stored(arrived, load, LEDGER, "order_id"), run)
+        touched = load.upsert(LEDGER, combined, ["order_id"])
+    entries = touched if load.was_written(FACT.name) else load[LEDGER]
+    orders = fact.as_stored_totals(entries.where("first_run IS NOT NULL"))
+    rows = conform(changed_fact_rows(orders, load), FACT, "first_run", "last_run")
+    upsert_keyed(load, FACT, rows, "order_id")
 
 
-def changed_fact_rows(orders: DataFrame, star: Tables) -> DataFrame:
+def changed_fact_rows(orders: DataFrame, star: Release) -> DataFrame:
     """Fact rows for a batch of typed orders with totals, under their ``known_key`` if not null.
 
     The dimensions are first cut down to the batch's parties, as a left join could not broadcast
     the batch and would shuffle them whole.
     """
-    dimensions = {p.dimension: matching(star[p.dimension], orders, p.id) for p in PARTIES}
+    dimensions = {p.dimension: star.rows_matching(p.dimension, orders, p.id) for p in PARTIES}
     dimensions[DIM_DATE.name] = star[DIM_DATE.name]
     rows = fact.as_fact_rows(orders, dimensions, utc_now())
     return rows.withColumn("order_delivery_key", F.coalesce("known_key", "order_delivery_key"))

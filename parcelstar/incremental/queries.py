@@ -1,11 +1,13 @@
 """Incremental loads as backfills over a folder of staging tables in Parquet.
 
 The stored history is cut into runs at ``cutoffs`` and merged run by run. Jobs publish into
-``warehouse`` if one is given, else into a scratch warehouse.
+``warehouse`` if one is given, else into a scratch warehouse. Run again on the same warehouse, they
+merge what has been loaded since.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 from parcelstar.incremental.changes import changed_orders
 from parcelstar.incremental.dimensions import extend_history, upsert_members, with_address_as_of
 from parcelstar.incremental.fact import merge_orders
-from parcelstar.incremental.repair import repair_unknown_keys
-from parcelstar.incremental.runs import DEFAULT_CUTOFFS, runs_between
+from parcelstar.incremental.repair import provide_dimensions, repair_unknown_keys
+from parcelstar.incremental.runs import DEFAULT_CUTOFFS, catch_up
 from parcelstar.operators.shaping import union_all
 from parcelstar.plans import star
 from parcelstar.plans.mart import StagedMart, open_mart
@@ -34,10 +36,9 @@ def fact_incremental_upsert(
     """Build the fact by merging runs, and show when each order entered and was last touched."""
     warehouse = warehouse or Warehouse.scratch(spark)
     staging = ParquetFolder(spark, data_dir)
-    if FACT.name not in warehouse.current():
-        star.publish_dimensions(warehouse, staging)
-    for run in runs_between(cutoffs):
-        merge_orders(warehouse, staging, run)
+    provide_dimensions(warehouse, staging)
+    feeds = [staging["stg_orders"], staging["stg_order_items"]]
+    catch_up(warehouse, FACT.name, feeds, partial(merge_orders, warehouse, staging), cutoffs)
     return star.with_matched_ids(warehouse.current()[FACT.name]).select(
         "order_delivery_key",
         "order_id",
@@ -64,10 +65,7 @@ def dim_seller_upsert(
 ) -> DataFrame:
     """Build the seller dimension by merging runs: addresses are overwritten, keys stay."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    mart = open_mart(spark, data_dir)
-    for run in runs_between(cutoffs):
-        upsert_members(warehouse, SELLER, mart.tables[SELLER.staging], mart.geo_map, run)
-    return warehouse.current()[SELLER.dimension].select(
+    return _merged(upsert_members, SELLER, data_dir, warehouse, cutoffs).select(
         SELLER.key, SELLER.id, SELLER.zip, SELLER.city, SELLER.state, "first_run", "last_run"
     )
 
@@ -138,8 +136,16 @@ def fact_change_feed(
 
 def _history(
     party: Party, data_dir: str, warehouse: Warehouse, cutoffs: Sequence[datetime]
+) -> DataFrame:
+    versions = _merged(extend_history, party, data_dir, warehouse, cutoffs)
+    return versions.drop(party.state_name, party.region, "src_seq")
+
+
+def _merged(
+    merge: Callable, party: Party, data_dir: str, warehouse: Warehouse, cutoffs: Sequence[datetime]
 ) -> DataFrame:
     mart = open_mart(warehouse.spark, data_dir)
-    for run in runs_between(cutoffs):
-        extend_history(warehouse, party, mart.tables[party.staging], mart.geo_map, run)
-    return warehouse.current()[party.dimension].drop(party.state_name, party.region, "src_seq")
+    staged = mart.tables[party.staging]
+    apply = partial(merge, warehouse, party, staged, mart.geo_map)
+    catch_up(warehouse, party.dimension, [staged], apply, cutoffs)
+    return warehouse.current()[party.dimension]

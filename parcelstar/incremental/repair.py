@@ -10,13 +10,20 @@ from parcelstar.functions.dates import utc_now
 from parcelstar.operators.joins import lookup, matching, unmatched
 from parcelstar.operators.ordered import number_rows
 from parcelstar.operators.shaping import conform
-from parcelstar.plans import dimensions
-from parcelstar.schemas import FACT, PARTIES, UNKNOWN_KEY, Party
+from parcelstar.plans import dimensions, star
+from parcelstar.schemas import DIM_DATE, FACT, PARTIES, UNKNOWN_KEY, Party
 from parcelstar.session import run_each
 from parcelstar.sources.tables import Tables
 from parcelstar.sources.warehouse import Load, Release, Warehouse
 
 
+def provide_dimensions(warehouse: Warehouse, staging: Tables) -> Release:
+    """Publish dimensions for a fact that is merged: whole at first, and later the newcomers."""
+    if warehouse.current().was_written(DIM_DATE.name):
+        return repair_unknown_keys(warehouse, staging)
+    return star.publish_dimensions(warehouse, staging)
+
+
 def repair_unknown_keys(warehouse: Warehouse, staging: Tables) -> Release:
     """Add the staged parties that the dimensions lack, and point waiting fact rows at them.
 
@@ -26,7 +33,14 @@ def repair_unknown_keys(warehouse: Warehouse, staging: Tables) -> Release:
     load = warehouse.begin()
     geo_map = dimensions.stored_geo_map(staging)
     run_each(warehouse.spark, lambda party: _add_newcomers(load, party, staging, geo_map), PARTIES)
+    write_repaired_keys(load)
+    return load.publish()
 
+
+def write_repaired_keys(load: Load) -> None:
+    """Rewrite the fact rows with an unknown key whose party is in the load's dimensions by now."""
+    if not load.was_written(FACT.name):
+        return
     stored = load[FACT.name]
     rows = stored.where(reduce(operator.or_, (F.col(p.key) == UNKNOWN_KEY for p in PARTIES)))
     for party in PARTIES:
@@ -39,8 +53,8 @@ def repair_unknown_keys(warehouse: Warehouse, staging: Tables) -> Release:
     repaired = rows.dropna(how="all", subset=[f"new_{p.key}" for p in PARTIES]).withColumns(
         {p.key: F.coalesce(f"new_{p.key}", p.key) for p in PARTIES}
     )
-    load.upsert(FACT.name, repaired.select(*stored.columns), [FACT.primary_key])
-    return load.publish()
+    key = load.upsert_key(FACT.name) or [FACT.primary_key]
+    load.upsert(FACT.name, repaired.select(*stored.columns), key)
 
 
 def _add_newcomers(load: Load, party: Party, staging: Tables, geo_map: DataFrame) -> None:

@@ -1,21 +1,27 @@
 """Runs: consecutive windows of arrival time, each merged into the warehouse once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from parcelstar.operators.joins import matching
-from parcelstar.operators.shaping import require_columns
+from parcelstar.functions.dates import timestamp_literal
+from parcelstar.operators.shaping import require_columns, union_all
 from parcelstar.plans.staging import loaded_between
-from parcelstar.sources.warehouse import Release
+from parcelstar.schemas import Table
+from parcelstar.sources.warehouse import Load, Release, Warehouse
 
 # Where a backfill cuts the stored history into runs, unless told otherwise.
 DEFAULT_CUTOFFS = (datetime(2018, 1, 1), datetime(2019, 1, 1))
 
 
+class MergeError(RuntimeError):
+    """Rows were refused, because merging them would have corrupted or left out data."""
+
+
 @dataclass(frozen=True)
 class Run:
     """The rows loaded from ``start`` until before ``end``; ``None`` leaves that side open."""
@@ -34,14 +40,71 @@ def runs_between(cutoffs: Sequence[datetime]) -> list[Run]:
     return [Run(number, start, end) for number, (start, end) in enumerate(edges, start=1)]
 
 
+def catch_up(
+    warehouse: Warehouse,
+    job: str,
+    histories: Sequence[DataFrame],
+    apply: Callable[[Run], object],
+    cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
+) -> None:
+    """Apply, in runs that meet at the cutoffs, all staged rows that the job has not had yet.
+
+    The last run ends just after the latest row, and the next call begins there. Runs are noted
+    before they are applied, so after a stop ``apply`` gets the same ones again. Rows that turn up
+    with a load time inside a noted run raise ``MergeError`` rather than being passed over.
+    """
+    mark = f"runs_of_{job}"
+    noted = warehouse.current().marks.get(mark, {"first": 1, "edges": [None], "rows": 0})
+    edges = [edge and datetime.fromisoformat(edge) for edge in noted["edges"]]
+    covered = F.count_if(F.col("load_timestamp") < timestamp_literal(edges[-1] or datetime.min))
+    times = union_all(rows.select("load_timestamp") for rows in histories)
+    latest, rows, old_rows = times.agg(F.max("load_timestamp"), F.count("*"), covered).first()
+    if old_rows > noted["rows"]:
+        raise MergeError(f"{job} is complete up to {edges[-1]}, but earlier rows have been added")
+
+    end = latest + timedelta(microseconds=1) if latest else datetime.min
+    ends = sorted({end, *(cutoff for cutoff in cutoffs if cutoff < end)})
+    edges += [edge for edge in ends if edges[-1] is None or edge > edges[-1]]
+    runs = [Run(number, *span) for number, span in enumerate(pairwise(edges), noted["first"])]
+
+    def note(first: int, open_edges: Sequence[datetime | None]) -> None:
+        load = warehouse.begin()
+        texts = [edge and edge.isoformat() for edge in open_edges]
+        load.marks[mark] = {"first": first, "edges": texts, "rows": noted["rows"] + rows - old_rows}
+        load.publish()
+
+    if runs:
+        note(runs[0].number, edges)
+        for run in runs:
+            apply(run)
+        note(runs[-1].number + 1, edges[-1:])
+
+
 def with_stored(arrived: DataFrame, tables: Release, name: str, key: str) -> DataFrame:
     """The arrived rows followed by the stored rows of the same keys, if there are any yet.
 
     The stored table is only filtered. While the arrivals are few, it is not even shuffled. One that
     came from a full load lacks the columns that merging needs, and is refused.
     """
-    if name not in tables or not tables.locations(name):
+    if not tables.was_written(name):
         return arrived
-    stored = tables[name]
+    stored = tables.rows_matching(name, arrived, key)
     require_columns(stored, arrived.columns, name)
-    return arrived.unionByName(matching(stored, arrived, key).select(*arrived.columns))
+    return arrived.unionByName(stored.select(*arrived.columns))
+
+
+def upsert_keyed(
+    load: Load, table: Table, rows: DataFrame, owner: str, by: str | None = None
+) -> None:
+    """Upsert by the natural id ``owner`` or ``by`` another column, unless a key changes hands."""
+    key = table.primary_key
+    before = load.all_versions(table.name) if load.was_written(table.name) else None
+    written = load.upsert(table.name, rows, [by or owner])
+    if before is None:
+        return
+    claims = before.select(key, owner).join(written.selectExpr(key, f"{owner} AS claimant"), key)
+    if taken := claims.where(f"NOT {owner} <=> claimant").first():
+        raise MergeError(
+            f"{key} {taken[key]} belongs to {taken[owner]} and cannot go to {taken.claimant}:"
+            " src_seq must not repeat between loads"
+        )

@@ -26,6 +26,8 @@ from parcelstar.sources.warehouse import Load, Release, Warehouse
 
 PARTY_DIMENSIONS = tuple(party.table for party in PARTIES)
 QUARANTINE = "fact_order_delivery_quarantine"
+# The mark of a star that deliveries are being merged into. A full load ends that.
+KEPT_BY_DELIVERIES = "kept_by_deliveries"
 
 
 class ConstraintError(RuntimeError):
@@ -68,11 +70,13 @@ def write_dimensions(
     load.replace_all(tables)
     load.clear(FACT)
     load.drop(QUARANTINE)
+    load.marks.pop(KEPT_BY_DELIVERIES, None)
 
 
 def write_fact(load: Load, staging: Tables) -> None:
     """Replace the fact, taking its keys from the dimensions of the same load."""
     load.replace(FACT.name, _by_purchase_day(build_fact(staging, load, utc_now())))
+    load.marks.pop(KEPT_BY_DELIVERIES, None)
 
 
 def write_fact_with_quarantine(load: Load, staging: Tables) -> None:
@@ -94,6 +98,7 @@ def write_fact_with_quarantine(load: Load, staging: Tables) -> None:
     )
     sound = _by_purchase_day(rows.where("reason IS NULL").drop("reason"))
     load.replace_all({FACT.name: sound, QUARANTINE: rows.where("reason IS NOT NULL")})
+    load.marks.pop(KEPT_BY_DELIVERIES, None)
 
 
 def enforce(load: Load, tables: Sequence[Table], allow_unknown: bool = False) -> None:
@@ -157,6 +162,16 @@ def follow_key(rows: DataFrame, star: Tables, party: Party, *columns: str) -> Da
     return lookup(rows, star[party.dimension].select(party.key, *columns), party.key)
 
 
+def orders_in_words(star: Tables) -> DataFrame:
+    """The fact with the purchase date, ids and places that its keys point to; nulls for -1."""
+    calendar = star[DIM_DATE.name]
+    days = calendar.selectExpr("date_key AS purchase_date_key", "full_date AS purchase_date")
+    rows = star[FACT.name].join(F.broadcast(days), "purchase_date_key", "left")
+    for party in PARTIES:
+        rows = follow_key(rows.drop(party.id), star, party, party.id, party.city, party.state)
+    return rows
+
+
 def with_matched_ids(fact: DataFrame) -> DataFrame:
     """Show a party's natural id only where the fact's key points to it."""
     return fact.withColumns(

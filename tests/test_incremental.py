@@ -5,14 +5,17 @@ import pytest
 
 from parcelstar.incremental import fact as merging
 from parcelstar.incremental import queries, sql
+from parcelstar.incremental.deliveries import load_delivery
 from parcelstar.incremental.dimensions import extend_history, upsert_members
 from parcelstar.incremental.repair import repair_unknown_keys
-from parcelstar.incremental.runs import DEFAULT_CUTOFFS, runs_between
+from parcelstar.incremental.runs import DEFAULT_CUTOFFS, MergeError, Run, catch_up, runs_between
 from parcelstar.operators.shaping import MissingColumnsError
 from parcelstar.plans import star
-from parcelstar.plans.dimensions import build_geo_map
-from parcelstar.schemas import CUSTOMER, FACT, SELLER
-from tests.building import mapping, rows_of, staged, staging
+from parcelstar.plans.dimensions import build_calendar, build_geo_map
+from parcelstar.plans.refresh import Refresh, RefreshOptions
+from parcelstar.plans.staging import default_manifest, write_staging
+from parcelstar.schemas import CUSTOMER, FACT, FEEDS, SELLER
+from tests.building import mapping, rows_of, staged, staging, write_extracts, write_parquet
 from tests.comparing import assert_matches_sql
 
 RUNS = runs_between(DEFAULT_CUTOFFS)
@@ -163,3 +166,108 @@ def test_a_repair_changes_only_unknown_keys_and_only_once(spark, warehouse):
 
     again = repair_unknown_keys(warehouse, tables)
     assert all(rows_of(again[name]) == rows_of(after[name]) for name in after)
+
+
+def test_two_staged_deliveries_merge_without_clashing_keys(warehouse, tmp_path, geo_map):
+    def sent(*names, zip_prefix):
+        ids = [dict.fromkeys(["seller_id", "customer_id", "order_id"], name) for name in names]
+        values = dict.fromkeys([SELLER.zip, CUSTOMER.zip, "order_status"], zip_prefix)
+        return dict.fromkeys(FEEDS, [named | values for named in ids])
+
+    for number, rows in enumerate([sent(*"abc", zip_prefix="1"), sent(*"dc", zip_prefix="2")], 1):
+        load = warehouse.begin()
+        write_staging(load, default_manifest(write_extracts(tmp_path / str(number), **rows)))
+        load.replace("dim_date", build_calendar(warehouse.spark))
+        tables, run = load.publish(), Run(number)
+        upsert_members(warehouse, SELLER, tables[SELLER.staging], geo_map, run)
+        extend_history(warehouse, CUSTOMER, tables[CUSTOMER.staging], geo_map, run)
+        merging.merge_orders(warehouse, tables, run)
+
+    stored = warehouse.current()
+    latest = {"a": "1", "b": "1", "c": "2", "d": "2"}
+    assert mapping(stored["dim_seller"], SELLER.id, SELLER.zip) == latest
+    assert mapping(stored["dim_customer"].where("is_current"), CUSTOMER.id, CUSTOMER.zip) == latest
+    assert mapping(stored[FACT.name], "order_id", "order_status") == latest
+    for table, rows in ((SELLER.table, 4), (CUSTOMER.table, 5), (FACT, 4)):
+        assert len(set(rows_of(stored[table.name], table.primary_key))) == rows
+
+
+@pytest.mark.parametrize("merge", [upsert_members, extend_history])
+def test_a_key_cannot_pass_to_another_id(spark, warehouse, geo_map, merge):
+    merge(warehouse, SELLER, staged(spark, "sellers", {}), geo_map, Run(1))
+    with pytest.raises(MergeError, match="belongs to s1 and cannot go to s2"):
+        merge(warehouse, SELLER, staged(spark, "sellers", {"seller_id": "s2"}), geo_map, Run(2))
+    assert rows_of(warehouse.current()["dim_seller"], "seller_id") == [("s1",)]
+
+
+def test_a_job_takes_up_later_rows_like_a_build_from_scratch(spark, warehouse, tmp_path):
+    def result(target):
+        merged = queries.fact_incremental_upsert(spark, str(tmp_path), target, cutoffs=())
+        return rows_of(merged.drop(FACT.primary_key, "first_run", "last_run"))
+
+    write_parquet(tmp_path, staging(spark))
+    assert len(result(warehouse)) == 1
+    later = [in_run(3, src_seq=2, order_id="o2", customer_id="c2"), in_run(3, src_seq=3)]
+    write_parquet(tmp_path, staging(spark, **dict.fromkeys(FEEDS, later)))
+    second = result(warehouse)
+    stored = rows_of(warehouse.current()[FACT.name])
+    assert second == result(None) == result(warehouse) and len(second) == 2
+    assert rows_of(warehouse.current()[FACT.name]) == stored
+
+
+def test_runs_are_repeated_after_a_stop_and_backdated_rows_are_refused(spark, warehouse):
+    def runs(*rows, stop_in=None):
+        applied = []
+
+        def apply(run):
+            applied.append((run.number, run.rows_of(history).count()))
+            if run.number == stop_in:
+                raise ConnectionError("lost the cluster")
+
+        history = staged(spark, "sellers", *rows)
+        catch_up(warehouse, "job", [history], apply)
+        return applied
+
+    assert runs() == [(1, 0)]
+    with pytest.raises(ConnectionError):
+        runs(in_run(1), in_run(2), stop_in=3)
+    rows = [in_run(1), in_run(2), in_run(2, day=2), in_run(2, day=2)]
+    assert runs(*rows) == [(2, 1), (3, 1), (4, 2)]
+    assert runs(*rows) == []
+    with pytest.raises(MergeError, match="earlier rows"):
+        runs(*rows, in_run(1))
+
+
+def test_deliveries_correct_earlier_rows_and_keep_keys(spark, warehouse, tmp_path):
+    def deliver(name, **rows):
+        news = dict.fromkeys(FEEDS, ()) | rows
+        return load_delivery(spark, write_extracts(tmp_path / name, **news), warehouse.root)
+
+    # The star that the deliveries take over comes from a full refresh.
+    orders = [{}, {"order_id": "late party", "customer_id": "c2"}, {"order_id": "late items"}]
+    first = write_extracts(tmp_path / "full", orders=orders, order_items=orders[:2], geolocation=[])
+    refresh = Refresh(warehouse, default_manifest(first), RefreshOptions(enforce=False))
+    *_, before = map(refresh.run_stage, refresh.outstanding_stages())
+
+    nameless = {"customer_id": None}
+    monday = {"order_items": orders[2:], "customers": [{"customer_id": "c2"}, nameless]}
+    between = deliver("monday", **monday)
+    after = deliver("tuesday", geolocation=[{}], customers=[nameless], order_items=orders[2:])
+    columns = ("order_id", "customer_id", "customer_city", "seller_city", "item_count")
+    assert rows_of(star.orders_in_words(after), *columns) == [
+        ("late items", "c1", "alder", "alder", 2),
+        ("late party", "c2", "alder", "alder", 1),
+        ("o1", "c1", "alder", "alder", 1),
+    ]
+    for table, owner in ((FACT, "order_id"), (CUSTOMER.table, CUSTOMER.id)):
+        states = (release[table.name] for release in (before, between, after))
+        keys = [mapping(rows, owner, table.primary_key).items() for rows in states]
+        assert keys[0] < keys[1] == keys[2]
+    untouched = [rows_of(r[FACT.name].where("order_id <> 'late items'")) for r in (between, after)]
+    assert untouched[0] == untouched[1] and after["stg_order_items"].count() == 4
+
+    assert deliver("monday", **monday).number == after.number
+    (tmp_path / "tuesday" / "orders.csv").write_text("no_such_column")
+    with pytest.raises(MergeError, match="orders: failed"):
+        load_delivery(spark, str(tmp_path / "tuesday"), warehouse.root)
+    assert warehouse.current().number == after.number
