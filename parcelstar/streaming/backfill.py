@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from parcelstar.incremental.runs import DEFAULT_CUTOFFS, runs_between
+from parcelstar.incremental.runs import DEFAULT_CUTOFFS, Run, catch_up
 from parcelstar.sources import files
 from parcelstar.sources.warehouse import Release, Warehouse
 
@@ -26,7 +26,7 @@ def backfill(
 
     Each window between cutoffs is copied to a landing folder in the warehouse and drained as one
     batch. The job is stopped after every window and resumes from its saved progress. A backfill
-    that was interrupted can be run again.
+    can be run again, after an interruption or to take up the rows loaded since.
     """
     landings = [f"{warehouse.root}/landing/{job.__name__}-{n}" for n in range(len(histories))]
     streams = [
@@ -34,10 +34,13 @@ def backfill(
         for landing, rows in zip(landings, histories)
     ]
     writer = job(*streams, warehouse)
-    for run in runs_between(cutoffs):
+
+    def feed(run: Run) -> None:
         for landing, rows in zip(landings, histories):
             _land(run.rows_of(rows), f"{landing}/run-{run.number}")
         drain(writer)
+
+    catch_up(warehouse, job.__name__, histories, feed, cutoffs)
     return warehouse.current()
 
 

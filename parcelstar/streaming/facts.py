@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from parcelstar.incremental.fact import changed_fact_rows
-from parcelstar.operators.joins import matching
+from parcelstar.incremental.repair import provide_dimensions
+from parcelstar.incremental.runs import upsert_keyed
 from parcelstar.operators.shaping import conform
-from parcelstar.plans import fact, star
+from parcelstar.plans import fact
 from parcelstar.schemas import FACT
 from parcelstar.sources.tables import Tables, materialized
 from parcelstar.sources.warehouse import Load, Warehouse
@@ -30,13 +31,14 @@ def maintain_order_totals(items: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 
 def prepare_fact_stream(staging: Tables, warehouse: Warehouse) -> None:
-    """Publish, once, what ``maintain_fact`` needs at rest: the dimensions and the order totals."""
+    """Publish what ``maintain_fact`` needs at rest: the dimensions and the order totals.
 
-    def write(load: Load) -> None:
-        star.write_dimensions(load, staging)
-        load.replace(ORDER_TOTALS, fact.order_totals(staging["stg_order_items"]))
-
-    warehouse.apply_once("prepare_fact_stream", 1, write)
+    Call it again when parties or items have been staged since. Keys stay as they are.
+    """
+    provide_dimensions(warehouse, staging)
+    load = warehouse.begin()
+    load.replace(ORDER_TOTALS, fact.order_totals(staging["stg_order_items"]))
+    load.publish()
 
 
 def maintain_fact(orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -46,7 +48,7 @@ def maintain_fact(orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def upsert_messages(load: Load, messages: DataFrame) -> None:
     """Apply order messages to the fact, unless it holds the same or a later one. Keys stay."""
-    stored = matching(load[FACT.name], messages, "order_id").selectExpr(
+    stored = load.rows_matching(FACT.name, messages, "order_id").selectExpr(
         "order_id", "src_seq AS stored_seq", "order_delivery_key AS known_key"
     )
     news = (
@@ -56,4 +58,4 @@ def upsert_messages(load: Load, messages: DataFrame) -> None:
         .where("stored_seq IS NULL OR src_seq > stored_seq")
     )
     with materialized(news, "order-messages") as orders:
-        load.upsert(FACT.name, conform(changed_fact_rows(orders, load), FACT), ["order_id"])
+        upsert_keyed(load, FACT, conform(changed_fact_rows(orders, load), FACT), "order_id")

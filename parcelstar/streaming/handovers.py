@@ -2,25 +2,31 @@
 
 A stream-stream join would hold all lines of an order in one state partition, where adaptive
 execution cannot split them, and would touch its state row by row. Here recent rows of both streams
-lie in a Parquet table, to which each batch is joined like any other. Batches leave that table once
+lie in a Parquet table, to which each batch is joined like any other. Rows leave that table after
 both streams have moved beyond their reach. Each stream must arrive in ``load_timestamp`` order.
 """
 
 from datetime import datetime, timedelta
-from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from parcelstar.functions.dates import timestamp_literal
 from parcelstar.functions.parsing import lenient_timestamp
-from parcelstar.operators.joins import lookup
+from parcelstar.operators.joins import lookup, matching
+from parcelstar.sources.tables import materialized
 from parcelstar.sources.warehouse import Load, Warehouse
 from parcelstar.streaming.sink import into_warehouse
 
 BREACHES = "handover_breaches"
 RECENT = "handover_recent"
 
+# An order with at most this many lines, or handovers, has all its pairs compared.
+FEW_ROWS = 16
+# The most lines that a handover meets in one task.
+LINES_PER_SALT = 1000
+
 _NOTHING_YET = datetime.min.isoformat()
 
 
@@ -48,10 +54,11 @@ def report_breaches(
     def write(load: Load, batch: DataFrame) -> None:
         earlier = load.get(RECENT)
         arrived = load.append(RECENT, batch)
-        found = _breaches(arrived, load[RECENT], within)
+        rows = arrived.withColumn("is_new", F.lit(True))
         if earlier is not None:
-            found = found.unionByName(_breaches(earlier, arrived, within))
-        load.append(BREACHES, found)
+            rows = rows.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        with materialized(_at_meeting_points(rows, arrived), "handovers") as candidates:
+            load.append(BREACHES, _breaches(candidates, within))
         _expire(load, arrived, within)
 
     both = events(items, "shipping_limit_date", is_item=True).unionByName(
@@ -60,33 +67,88 @@ def report_breaches(
     return into_warehouse(both, warehouse, BREACHES, write)
 
 
-def _breaches(items_from: DataFrame, orders_from: DataFrame, within: timedelta) -> DataFrame:
-    lines = items_from.where("is_item").selectExpr(
-        "src_seq AS item_seq", "order_id", "seller_id", "at AS shipping_limit", "load_timestamp"
+def _at_meeting_points(rows: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows that may be part of a new breach, once for each ``point`` at which they can meet.
+
+    Between a limit and a later handover lies exactly one roundest instant: the one that ends in the
+    most zero bits. A line goes to the next round instant of each size after its limit, a handover
+    to the last one up to its time. So the pairs that meet are exactly those in breach, once each.
+    """
+    spans = (
+        matching(rows, arrived, "order_id")
+        .groupBy("order_id")
+        .agg(
+            F.expr("min(at) FILTER (WHERE is_item) AS first_limit"),
+            F.expr("max(at) FILTER (WHERE NOT is_item) AS last_handover"),
+            F.expr("least(count_if(is_item), count_if(NOT is_item)) AS fewer"),
+        )
+        .where("first_limit < last_handover")
+    )
+
+    def ticks(moment: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", "first_limit", moment)
+
+    round_instants = F.expr(
+        """transform(
+            filter(sequence(0, bits - 1), bit -> bit_get(tick, bit) = IF(is_item, 0, 1)),
+            bit -> shiftleft(shiftright(tick, bit) | 1, bit))"""
+    )
+    points = F.when(F.col("fewer") > FEW_ROWS, round_instants).otherwise(F.array(F.lit(0)))
+    return (
+        lookup(rows, spans, "order_id", "inner")
+        .where("IF(is_item, at < last_handover, at > first_limit)")
+        .withColumns({"tick": ticks("at"), "bits": F.length(F.bin(ticks("last_handover")))})
+        .select(*rows.columns, F.explode(points).alias("point"))
     )
-    handovers = orders_from.where("NOT is_item").selectExpr(
-        "src_seq AS order_seq", "order_id", "at AS carrier_at", "load_timestamp AS order_loaded"
+
+
+def _breaches(candidates: DataFrame, within: timedelta) -> DataFrame:
+    """A handover first meets groups of lines, one for each load day, and only then their lines."""
+    group = ["order_id", "point", "load_day", "is_new_line"]
+    lines = candidates.where("is_item").selectExpr(
+        "*", "to_date(load_timestamp) AS load_day", "is_new AS is_new_line"
+    )
+    groups = lines.groupBy(*group).agg(
+        F.min("load_timestamp").alias("first_load"),
+        F.max("load_timestamp").alias("last_load"),
+        F.ceil(F.count("*") / LINES_PER_SALT).alias("salts"),
+    )
+    handovers = candidates.where("NOT is_item").withColumnsRenamed(
+        {"src_seq": "order_seq", "at": "carrier_at", "load_timestamp": "order_loaded"}
+    )
+
+    def in_reach(first: str, last: str) -> Column:
+        loaded = F.col("order_loaded")
+        return (F.col(first) - loaded <= F.lit(within)) & (loaded - F.col(last) <= F.lit(within))
+
+    offers = (
+        lookup(handovers, groups, ["order_id", "point"], "inner")
+        .where(F.expr("is_new OR is_new_line") & in_reach("first_load", "last_load"))
+        .select(*group, "order_seq", "carrier_at", "order_loaded", "salts")
+        .withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
     )
+    salt = F.pmod(F.xxhash64("src_seq"), F.col("salts"))
+    salted = lookup(lines, groups, group, "inner").withColumn("salt", salt)
     return (
-        lookup(lines, handovers, "order_id", "inner")
-        .where("carrier_at > shipping_limit")
-        .where(F.abs(F.col("load_timestamp") - F.col("order_loaded")) <= F.lit(within))
+        lookup(offers, salted, [*group, "salt"], "inner")
+        .where(F.expr("carrier_at > at") & in_reach("load_timestamp", "load_timestamp"))
+        .withColumnsRenamed({"src_seq": "item_seq", "at": "shipping_limit"})
         .select("item_seq", "order_seq", "order_id", "seller_id", "shipping_limit", "carrier_at")
     )
 
 
 def _expire(load: Load, arrived: DataFrame, within: timedelta) -> None:
-    """Note how far each stream and this batch reach, and forget the batches left behind."""
+    """Note how far each stream is. Whenever both have gone on by ``within``, drop old rows."""
     latest = arrived.selectExpr(
         "max(load_timestamp) FILTER (WHERE is_item)",
         "max(load_timestamp) FILTER (WHERE NOT is_item)",
     ).first()
     reached = [moment.isoformat() if moment else _NOTHING_YET for moment in latest]
-    noted = load.marks.get(RECENT, {"streams": reached, "batches": []})
-    streams = list(map(max, noted["streams"], reached))
-    batches = [*noted["batches"], max(reached)]
-
-    slower = datetime.fromisoformat(min(streams))
-    expired = list(takewhile(lambda end: slower - datetime.fromisoformat(end) > within, batches))
-    load.forget_oldest(RECENT, len(expired))
-    load.marks[RECENT] = {"streams": streams, "batches": batches[len(expired) :]}
+    noted = {"streams": reached, "trimmed": _NOTHING_YET} | load.marks.get(RECENT, {})
+    noted["streams"] = list(map(max, noted["streams"], reached))
+    slower = datetime.fromisoformat(min(noted["streams"]))
+    if slower - datetime.fromisoformat(noted["trimmed"]) > within:
+        in_reach = F.col("load_timestamp") >= timestamp_literal(slower - within)
+        load.replace(RECENT, load[RECENT].where(in_reach))
+        noted["trimmed"] = slower.isoformat()
+    load.marks[RECENT] = noted

@@ -22,14 +22,20 @@ DAILY_LATE_RATE = "daily_late_rate"
 STALE_ORDERS = "stale_orders"
 FEED_QUALITY = "order_feed_quality"
 
+_OWN_CUSTOMERS = "late_rate_customers"
+
 
 def prepare_late_rate(staging: Tables, warehouse: Warehouse) -> None:
-    """Publish the customer dimension that ``track_late_rate`` needs, unless there is one."""
+    """Publish the customer dimension that ``track_late_rate`` needs, unless another job does."""
     load = warehouse.begin()
-    if CUSTOMER.dimension not in load:
+    kept_by_others = load.was_written(CUSTOMER.dimension) and (
+        load.locations(CUSTOMER.dimension) != load.marks.get(_OWN_CUSTOMERS)
+    )
+    if not kept_by_others:
         staged, geo_map = staging[CUSTOMER.staging], stored_geo_map(staging)
         members = build_party_dimension(CUSTOMER, staged, geo_map, utc_now())
         load.replace(CUSTOMER.dimension, members)
+        load.marks[_OWN_CUSTOMERS] = load.locations(CUSTOMER.dimension)
         load.publish()
 
 

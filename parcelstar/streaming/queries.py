@@ -1,11 +1,16 @@
 """The stream jobs, backfilled from a folder of staging tables in Parquet.
 
 Each returns the table that its stream maintains, as it stands after the last batch. Jobs publish
-into ``warehouse`` if one is given, else into a scratch warehouse.
+into ``warehouse`` if one is given, else into a scratch warehouse. Run again on the same warehouse,
+they take up what has been loaded since.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelstar.incremental.runs import DEFAULT_CUTOFFS
 from parcelstar.plans import star
 from parcelstar.schemas import FACT, PARTIES
 from parcelstar.sources.tables import ParquetFolder
@@ -15,33 +20,42 @@ from parcelstar.streaming.backfill import backfill
 
 
 def stream_order_dedup(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Every distinct order message, once."""
     orders = ParquetFolder(spark, data_dir)["stg_orders"]
     warehouse = warehouse or Warehouse.scratch(spark)
-    release = backfill(ingest.deduplicate_orders, [orders], warehouse)
+    release = backfill(ingest.deduplicate_orders, [orders], warehouse, cutoffs)
     return release[ingest.ORDER_MESSAGES]
 
 
 def stream_order_totals(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """The running totals and first seller of every order."""
     items = ParquetFolder(spark, data_dir)["stg_order_items"]
     warehouse = warehouse or Warehouse.scratch(spark)
-    release = backfill(facts.maintain_order_totals, [items], warehouse)
+    release = backfill(facts.maintain_order_totals, [items], warehouse, cutoffs)
     return release[facts.ORDER_TOTALS]
 
 
 def stream_fact_upsert(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """The fact as the order stream leaves it, with the states that its keys point to."""
     staging = ParquetFolder(spark, data_dir)
     warehouse = warehouse or Warehouse.scratch(spark)
     facts.prepare_fact_stream(staging, warehouse)
-    release = backfill(facts.maintain_fact, [staging["stg_orders"]], warehouse)
+    release = backfill(facts.maintain_fact, [staging["stg_orders"]], warehouse, cutoffs)
     rows = release[FACT.name]
     for party in PARTIES:
         rows = star.follow_key(rows, release, party, party.state)
@@ -61,42 +75,54 @@ def stream_fact_upsert(
 
 
 def stream_handover_breaches(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """The item lines that were handed to the carrier after their shipping limit."""
     staging = ParquetFolder(spark, data_dir)
     histories = [staging["stg_order_items"], staging["stg_orders"]]
     warehouse = warehouse or Warehouse.scratch(spark)
-    release = backfill(handovers.report_breaches, histories, warehouse)
+    release = backfill(handovers.report_breaches, histories, warehouse, cutoffs)
     return release[handovers.BREACHES]
 
 
 def stream_overdue_orders(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """The orders that passed their promised day without news of delivery or cancellation."""
     orders = ParquetFolder(spark, data_dir)["stg_orders"]
     warehouse = warehouse or Warehouse.scratch(spark)
-    release = backfill(overdue.report_overdue_orders, [orders], warehouse)
+    release = backfill(overdue.report_overdue_orders, [orders], warehouse, cutoffs)
     return release[overdue.OVERDUE_ORDERS]
 
 
 def stream_daily_late_rate(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Deliveries, late deliveries and stale messages by delivery day and customer state."""
     staging = ParquetFolder(spark, data_dir)
     warehouse = warehouse or Warehouse.scratch(spark)
     monitors.prepare_late_rate(staging, warehouse)
-    release = backfill(monitors.track_late_rate, [staging["stg_orders"]], warehouse)
+    release = backfill(monitors.track_late_rate, [staging["stg_orders"]], warehouse, cutoffs)
     return release[monitors.DAILY_LATE_RATE]
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Fault counts and a verdict for each day's load of orders."""
     orders = ParquetFolder(spark, data_dir)["stg_orders"]
     warehouse = warehouse or Warehouse.scratch(spark)
-    release = backfill(monitors.monitor_quality, [orders], warehouse)
+    release = backfill(monitors.monitor_quality, [orders], warehouse, cutoffs)
     return release[monitors.FEED_QUALITY]

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from parcelstar.schemas import FACT, FEEDS, ORDER_ITEMS
 from parcelstar.sources.warehouse import Load
@@ -66,12 +67,13 @@ def test_a_crash_within_a_batch_loses_and_doubles_nothing(items, warehouse, monk
     ]
 
 
-def test_a_repeated_backfill_adds_nothing(spark, warehouse):
-    history = staged(spark, "order_items", loaded(1, 1), loaded(6, 1))
+def test_a_repeated_backfill_adds_only_what_was_loaded_since(spark, warehouse):
+    rows = [loaded(1, 1), loaded(6, 1), loaded(6, 2)]
     cutoffs = [datetime(2018, 3, 1)]
-    for _ in range(2):
+    for known in (2, 2, 3, 3):
+        history = staged(spark, "order_items", *rows[:known])
         release = backfill(facts.maintain_order_totals, [history], warehouse, cutoffs)
-        assert rows_of(release[facts.ORDER_TOTALS], "item_count") == [(2,)]
+        assert rows_of(release[facts.ORDER_TOTALS], "item_count") == [(known,)]
 
 
 def test_files_are_ingested_once_and_a_foreign_header_stops_the_stream(warehouse, tmp_path):
@@ -137,7 +139,22 @@ def test_breaches_match_up_to_sixty_days_apart_and_old_rows_expire(items, orders
     release = warehouse.current()
     pairs = rows_of(release[handovers.BREACHES], "item_seq", "order_seq")
     assert pairs == [(2, 11), (4, 11), (6, 12)]
-    assert rows_of(release[handovers.RECENT], "src_seq") == [(6,), (11,), (12,)]
+    assert rows_of(release[handovers.RECENT], "src_seq") == [(6,), (12,)]
+
+
+def test_a_hot_order_costs_its_breaches_and_not_its_pairs(spark, warehouse):
+    # Within one day, 200,000 limits follow 200,000 handovers, but the two runs overlap by 50.
+    def hot(feed, column, first_tick):
+        ticks = f"make_interval(0, 0, 0, 0, 0, 0, (src_seq + {first_tick}) / 10)"
+        moment = F.expr(f"string(TIMESTAMP_NTZ '2018-05-09' + {ticks})")
+        positions = F.expr("explode(sequence(0L, 199999))")
+        return staged(spark, feed, {}).withColumn("src_seq", positions).withColumn(column, moment)
+
+    lines = hot("order_items", "shipping_limit_date", 199_950)
+    sendings = hot("orders", "order_delivered_carrier_date", 0)
+    release = backfill(handovers.report_breaches, [lines, sendings], warehouse, cutoffs=())
+    expected = [(line, order) for line in range(50) for order in range(199_951 + line, 200_000)]
+    assert rows_of(release[handovers.BREACHES], "item_seq", "order_seq") == expected
 
 
 def test_overdue_alerts_follow_the_clock_and_are_never_withdrawn(orders, warehouse):
