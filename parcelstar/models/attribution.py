@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from parcelstar.operators.joins import lookup
 from parcelstar.plans.mart import Mart
 from parcelstar.schemas import CUSTOMER, SELLER
-from parcelstar.sources.tables import materialize
+from parcelstar.sources.tables import Succession, materialize
 
 # The solver stops when no effect would move by more than this many days if refitted alone.
 TOLERANCE_DAYS = 1e-10
@@ -83,13 +83,14 @@ def _solve(cells: DataFrame, start: DataFrame, penalty: float) -> DataFrame:
         "effect AS direction",
     )
     level = cells.withColumn("excess", F.lit(0.0))
-    state = materialize(state, "effects")
+    iterations = Succession("effects")
+    state = iterations.store(state)
     for _ in range(MAX_ITERATIONS):
         pushed = _net_of(level, state.withColumn("effect", F.col("direction")), "destination")
         answered = _net_of(level, _refit(pushed, "seller", penalty), "seller")
         echo = _refit(answered, "destination", penalty).selectExpr("destination", "effect AS echo")
         state = state.join(echo, "destination").withColumn("image", F.expr("direction - echo"))
-        state = materialize(state.drop("echo"), "effects")
+        state = iterations.store(state.drop("echo"))
         largest, size, curvature, overlap, spread = state.selectExpr(
             "max(abs(residual))",
             "sum(weight * residual * residual)",

@@ -18,11 +18,10 @@ from parcelstar.sources.warehouse import Load
 
 DISTANCE_TERMS = ("distance_km IS NULL", "sqrt(distance_km)", "log1p(distance_km / 300)")
 
-# Promises beyond a quarter of a year, or before the purchase, are typing errors.
-_PROMISE_TERMS = (
-    "allowed_days IS NULL",
-    "log1p(CASE WHEN allowed_days < 0 THEN 0 WHEN allowed_days > 90 THEN 90 ELSE allowed_days END)",
-)
+# Promises beyond a quarter of a year, or before the purchase, are taken for typing errors.
+MAX_ALLOWED_DAYS = 90
+
+_PROMISE_TERMS = ("allowed_days IS NULL", "log1p(allowed_days)")
 
 DAYS = EffectsRegression(
     "delivery_days",
@@ -41,8 +40,13 @@ PROMISE = "delivery_promise_weights"
 RISK = "late_risk_weights"
 
 
-def order_features(mart: Mart) -> DataFrame:
-    """Each order with items: what is known at its purchase, and how its delivery turned out."""
+def order_features(mart: Mart, max_allowed_days: int = MAX_ALLOWED_DAYS) -> DataFrame:
+    """Each order with items: what is known at its purchase, and how its delivery turned out.
+
+    The days allowed by the promise are brought between 0 and ``max_allowed_days``.
+    """
+    allowed = days_between("purchased_at", "estimated_at")
+    bounded = F.when(allowed < 0, 0).when(allowed > max_allowed_days, max_allowed_days)
     orders = mart.orders.join(order_totals(mart.items), "order_id")
     return with_distance(orders, mart, CUSTOMER.state).select(
         "order_id",
@@ -50,7 +54,7 @@ def order_features(mart: Mart) -> DataFrame:
         CUSTOMER.state,
         "distance_km",
         "purchased_at",
-        days_between("purchased_at", "estimated_at").alias("allowed_days"),
+        bounded.otherwise(allowed).alias("allowed_days"),
         "delivered_at",
         null_if_negative(days_between("purchased_at", "delivered_at")).alias("actual_days"),
         (days_between("estimated_at", "delivered_at") > 0).alias("was_late"),

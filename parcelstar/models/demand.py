@@ -1,12 +1,11 @@
 """Forecasting daily orders by customer state, to plan carrier capacity."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.functions.measures import sum_or_zero
 from parcelstar.plans.mart import Mart
 from parcelstar.schemas import CUSTOMER
 from parcelstar.sources.tables import materialize
@@ -22,27 +21,25 @@ def daily_orders(mart: Mart) -> DataFrame:
 
 
 def forecast_orders(
-    daily: DataFrame, last_known: date, weeks_ahead: int = 4, weeks_of_history: int = 26
+    daily: DataFrame, last_known: date, weeks_ahead: int = 4, half_life_days: float = 91
 ) -> DataFrame:
     """Forecast the days after ``last_known``, beside the actual count and a naive baseline.
 
     A single state's days are too noisy to model alone. So the trend and the weekday pattern are
-    learnt from the total of all states, and each state gets its recent share of that. The baseline
-    repeats the last known week.
+    learnt from the total of all states, and each state gets its share of that. Every day since the
+    first order counts, with a weight that halves every ``half_life_days``. The baseline repeats the
+    last known week.
     """
     daily = materialize(daily, "daily-orders")
-    first_known = last_known - timedelta(weeks=weeks_of_history, days=-1)
-    is_recent = F.col("full_date").between(F.lit(first_known), F.lit(last_known))
-
-    history = np.zeros(7 * weeks_of_history)
-    for day, orders in daily.where(is_recent).groupBy("full_date").sum("orders").collect():
-        history[(day - first_known).days] = orders
-    per_recent_order = _project(history.reshape(-1, 7), weeks_ahead) / max(history.sum(), 1)
+    known = daily.withColumn("age", F.datediff(F.lit(last_known), "full_date")).where("age >= 0")
+    totals = dict(known.groupBy("age").sum("orders").collect())
+    by_age = np.array([totals.get(age, 0) for age in range(max(totals, default=0) + 1)])
+    weights = 0.5 ** (np.arange(len(by_age)) / half_life_days)
+    per_recent_order = _project(by_age, weights, 7 * weeks_ahead) / (weights @ by_age or 1)
 
     days = (
-        daily.where(F.col("full_date") <= F.lit(last_known))
-        .groupBy(CUSTOMER.state)
-        .agg(sum_or_zero(F.when(is_recent, F.col("orders"))).alias("recent"))
+        known.groupBy(CUSTOMER.state)
+        .agg(F.sum(F.col("orders") * F.pow(0.5, F.col("age") / half_life_days)).alias("recent"))
         .select("*", F.posexplode(F.lit(per_recent_order.tolist())).alias("ahead", "rate"))
         .select(
             CUSTOMER.state,
@@ -58,9 +55,16 @@ def forecast_orders(
     )
 
 
-def _project(weeks: np.ndarray, weeks_ahead: int) -> np.ndarray:
-    """Extend a straight line through the weekly totals, spread over the days as in the past."""
-    totals = weeks.sum(axis=1)
-    line = np.polyfit(np.arange(len(weeks)), totals, deg=1)
-    future = np.polyval(line, len(weeks) + np.arange(weeks_ahead)).clip(min=0)
-    return np.outer(future, weeks.sum(axis=0) / max(totals.sum(), 1)).ravel()
+def _project(by_age: np.ndarray, weights: np.ndarray, days_ahead: int) -> np.ndarray:
+    """Extend a straight line times a factor for each weekday. Under two weeks show no trend."""
+    past, future = -np.arange(len(by_age)), np.arange(1, days_ahead + 1)
+    orders, seen = (np.bincount(past % 7, sums, 7) for sums in (weights * by_age, weights))
+    factors = np.divide(orders, seen, out=np.full(7, orders.sum() / seen.sum()), where=seen > 0)
+    powers = 2 if len(by_age) >= 14 else 1
+
+    def terms(days: np.ndarray) -> np.ndarray:
+        return np.vander(days, powers) * factors[days % 7, None]
+
+    root = np.sqrt(weights)
+    line, *_ = np.linalg.lstsq(terms(past) * root[:, None], by_age * root, rcond=None)
+    return (terms(future) @ line).clip(min=0)

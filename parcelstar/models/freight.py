@@ -12,26 +12,23 @@ from parcelstar.operators.joins import lookup
 from parcelstar.plans.mart import Mart
 
 # The feeds give no weights. A product's own effect stands in for its weight, and the price does so
-# for new products. Prices outside this range are typing errors.
-PLAUSIBLE_PRICES = (0, 100_000)
-
+# for new products.
 FREIGHT = EffectsRegression(
     "freight",
     target="actual_freight",
-    terms=(*DISTANCE_TERMS, "price IS NULL", "log1p(price)"),
+    terms=(*DISTANCE_TERMS, "price IS NULL", "log1p(abs(price))"),
     groups={"product_id": 1},
 )
 
 
 def line_features(mart: Mart) -> DataFrame:
     """Each item line of a dated order, with its distance, price and ``actual_freight`` if sound."""
-    price = parse_number(F.col("price"))
     lines = mart.items.select(
         "src_seq",
         "order_id",
         "product_id",
         "seller_id",
-        F.when(price.between(*PLAUSIBLE_PRICES), price).alias("price"),
+        parse_number(F.col("price")).alias("price"),
         null_if_negative(parse_number(F.col("freight_value"))).alias("actual_freight"),
     )
     orders = mart.orders.where("purchased_at IS NOT NULL")

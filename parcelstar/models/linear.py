@@ -17,9 +17,6 @@ from parcelstar.sources.warehouse import Load
 # A slight ridge penalty keeps the weights defined when terms are constant or collinear.
 RIDGE = 1e-4
 
-# One row moves an effect by at most this much on the log scale, so a mistyped year cannot skew it.
-MAX_RESIDUAL = 2.0
-
 _CONSTANT = "1"
 
 
@@ -66,13 +63,15 @@ class EffectsRegression:
 
     Its logarithm is a linear score of ``terms`` plus one effect per ``groups`` column. An effect is
     the mean of what is still unexplained in its group, shrunk as if the group had the given number
-    of further, ordinary rows. A member that was never seen has no effect.
+    of further, ordinary rows. A member that was never seen has no effect. Every row counts, but
+    with at most ``max_residual`` on the log scale, so that a mistyped year cannot skew an effect.
     """
 
     name: str
     target: str
     terms: Sequence[str]
     groups: Mapping[str, float]
+    max_residual: float = 2.0
 
     def train(self, load: Load, rows: DataFrame) -> None:
         """Fit to rows that all have the target, and add the model's tables to the load."""
@@ -80,7 +79,8 @@ class EffectsRegression:
         score = LinearScore.least_squares(rows, self.terms, logarithm)
         score.save(load, f"{self.name}_weights")
         rows = rows.select(*self.groups, (logarithm - score.value()).alias("residual"))
-        bounded = F.greatest(F.least("residual", F.lit(MAX_RESIDUAL)), F.lit(-MAX_RESIDUAL))
+        limit = F.lit(self.max_residual)
+        bounded = F.greatest(F.least("residual", limit), -limit)
         for group, shrinkage in self.groups.items():
             effect = (F.sum(bounded) / (F.count("*") + shrinkage)).alias("effect")
             load.replace(f"{self.name}_by_{group}", rows.groupBy(group).agg(effect))

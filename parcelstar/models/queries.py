@@ -30,10 +30,12 @@ def late_delivery_risk(
     data_dir: str,
     warehouse: Warehouse | None = None,
     cutoff: datetime = TRAINING_CUTOFF,
+    max_allowed_days: int = delivery.MAX_ALLOWED_DAYS,
 ) -> DataFrame:
     """The probability of a late delivery for each order bought since ``cutoff``."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    orders = materialize(delivery.order_features(open_mart(spark, data_dir)), "order-features")
+    features = delivery.order_features(open_mart(spark, data_dir), max_allowed_days)
+    orders = materialize(features, "order-features")
     bought_before = F.col("purchased_at") < timestamp_literal(cutoff)
     delivered_before = F.col("delivered_at") < timestamp_literal(cutoff)
 
@@ -50,10 +52,12 @@ def delivery_days_forecast(
     data_dir: str,
     warehouse: Warehouse | None = None,
     cutoff: datetime = TRAINING_CUTOFF,
+    max_allowed_days: int = delivery.MAX_ALLOWED_DAYS,
 ) -> DataFrame:
     """The likely days to delivery of each order since ``cutoff``, and a nine-in-ten promise."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    orders = materialize(delivery.order_features(open_mart(spark, data_dir)), "order-features")
+    features = delivery.order_features(open_mart(spark, data_dir), max_allowed_days)
+    orders = materialize(features, "order-features")
     limit = timestamp_literal(cutoff)
     training = orders.where(F.isnotnull("actual_days") & (F.col("delivered_at") < limit))
 
@@ -79,8 +83,7 @@ def freight_estimate(
     training = lines.where(bought_before & F.isnotnull("actual_freight"))
 
     load = warehouse.begin()
-    # Free shipping is a promotion and says nothing about what carriage costs.
-    FREIGHT.train(load, training.where("actual_freight > 0"))
+    FREIGHT.train(load, training)
     scored = FREIGHT.predict(load.publish(), lines.where(~bought_before), "predicted_freight")
     errors = errors_against_median(scored, training, "actual_freight", "predicted_freight")
     _report(warehouse, "freight", errors)

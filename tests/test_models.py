@@ -1,16 +1,16 @@
 """Models are held to their accuracy on rows that they did not learn from."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from parcelstar.models import queries, segments, sql
+from parcelstar.models import demand, queries, segments, sql
 from parcelstar.schemas import MILESTONES
 from parcelstar.sources.tables import literal_table
-from tests.building import mapping, rows_of
+from tests.building import mapping, rows_of, staging, write_parquet
 from tests.comparing import assert_matches_sql, run_sql, tuples
 
 PROFILE = "order_count bigint, median_processing_hours double, late_rate double"
@@ -114,6 +114,33 @@ def test_the_order_forecast_beats_repeating_last_week(spark, sample_dir):
     assert forecast <= 0.9 * baseline
 
 
+def test_the_order_forecast_learns_from_all_known_days_and_from_no_later_one(spark):
+    last_known = date(2019, 9, 1)
+
+    def next_day(*runs: tuple[str, range, int]) -> dict[str, float]:
+        rows = [(state, last_known + timedelta(day), n) for state, days, n in runs for day in days]
+        daily = literal_table(spark, rows, "customer_state string, full_date date, orders bigint")
+        forecast = demand.forecast_orders(daily, last_known).where("full_date = DATE '2019-09-02'")
+        return mapping(forecast, "customer_state", "forecast_orders")
+
+    steady = ("AA", range(-20, 1), 10)
+    assert next_day(steady) == pytest.approx({"AA": 10})
+    later = [("AA", range(1, 9), 500), ("BB", range(1, 9), 5)]
+    assert next_day(steady, *later) == pytest.approx({"AA": 10}, rel=1e-12)
+    small, large = (next_day(steady, ("BB", range(-900, -200), n)) for n in (5, 50))
+    assert small["BB"] > 0 and small["AA"] != pytest.approx(large["AA"])
+
+
+def test_the_freight_model_learns_from_free_and_from_very_dear_lines(spark, tmp_path):
+    orders = [{}, {"order_id": "scored", "order_purchase_timestamp": "2019-02-01"}]
+    known = [{"freight_value": "0"}, {"price": "200000", "freight_value": "90"}]
+    asked = [line | {"order_id": "scored", "product_id": "new"} for line in known]
+    folder = write_parquet(tmp_path, staging(spark, orders=orders, order_items=known + asked))
+    estimates = queries.freight_estimate(spark, folder)
+    predicted = mapping(estimates, "actual_freight", "predicted_freight")
+    assert predicted == pytest.approx({0: 0, 90: 90}, abs=0.1)
+
+
 def test_delay_effects_solve_the_ridge_equations(spark, data_dir):
     deliveries = tuples(run_sql(sql.TIMED_DELIVERIES, data_dir))
     members = sorted({m for s, d, _ in deliveries for m in (("seller", s), ("destination", d))})
