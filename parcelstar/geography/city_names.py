@@ -1,18 +1,21 @@
 """Learning which spellings of a city mean the same place.
 
-Spellings that differ only in case, accents, punctuation, a wrong character encoding or an added
-remark share a name key. Typing errors need evidence, because distinct cities can be one letter
-apart. A rare key joins a common, similar one if it is mostly seen in that one's zip prefixes, or if
-it is a single slip away and has no prefix of its own. No key is compared with all other names.
+Spellings that differ only in case, accents, punctuation or a wrong character encoding share a name
+key. Anything else needs evidence, because distinct cities can be one letter or one bracket apart.
+A rare key joins a common, similar one if it is mostly seen in that one's zip prefixes, or if it is
+a single slip away and has no prefix of its own. A tail is a mere remark if the name is mostly seen
+in prefixes where it also occurs without it. No key is compared with all other names.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.text import normalize_city, strip, strip_accents
 from parcelstar.operators.joins import lookup, unmatched
 from parcelstar.operators.shaping import union_all
-from parcelstar.sources.tables import Tables, materialize
+from parcelstar.sources.tables import Succession, Tables, materialize
 
 # A misspelling is at most this many edits from its name, and keeps this many letters per edit.
 MAX_EDITS = 2
@@ -31,7 +34,8 @@ _GARBLED_LEAD = r"(?:\xe3|a\N{COMBINING TILDE}|a(?!\xa0))(?=[\x80-\xbf\N{GREEK S
 _GARBLED_TAILS = "".join(map(chr, range(0x80, 0xC0))) + "\N{GREEK SMALL LETTER MU}"
 _MEANT_LETTERS = "".join(map(chr, range(0xC0, 0x100))) + "\N{LATIN SMALL LETTER O WITH TILDE}"
 
-_REMARK = r"(?s)(?<=\S)\s*[,;/(].*"
+# What may be a remark. The first form leaves a name its own brackets and slashes.
+_TAILS = (r"(?s)(?<=.)[,;].*", r"(?s)(?<=.)[,;/(].*")
 
 # A name as a struct that sorts by how common it is.
 _NAME = ("support", "key", "name")
@@ -64,15 +68,14 @@ def standard_spellings(mentions: DataFrame) -> DataFrame:
         "city-spellings",
     )
     names = materialize(_names(spellings), "city-names")
-    keyed = lookup(sightings, spellings.select("city_name", "key"), "city_name", "inner")
+    keyed = lookup(sightings, spellings.select("city_name", "key", "heads"), "city_name", "inner")
     resolved = names.join(_corrections(keyed, names), "key", "left").select(
-        "key", "corrected", F.coalesce("corrected", "name").alias("standard_name")
+        "key", "reason", F.coalesce("meant.name", "name").alias("standard_name")
     )
     kind = (
-        F.when(F.isnotnull("corrected"), "misspelt")
+        F.when(F.isnotnull("reason"), F.col("reason"))
         .when(F.expr("cleaned = standard_name"), "standard")
-        .when(F.expr("cleaned <> repaired"), "garbled")
-        .when(F.expr("repaired <> name"), "remark")
+        .when(F.expr("cleaned <> name"), "garbled")
         .otherwise("variant")
     )
     return lookup(spellings, resolved, "key", "inner").select(
@@ -86,15 +89,20 @@ def _repair_encoding(city: Column) -> Column:
 
 
 def _with_name_key(spellings: DataFrame) -> DataFrame:
-    letters = F.regexp_replace(strip_accents("name"), r"[^\p{L}\p{N}]++", "")
+    """Add the whole ``name``, its ``key``, and the keys of its ``heads`` without a tail."""
+
+    def letters(text: Column | str) -> Column:
+        return F.regexp_replace(text, r"[^\p{L}\p{N}]++", "")
+
+    heads = F.array(*(letters(F.regexp_replace("plain", tail, "")) for tail in _TAILS))
     return (
         spellings.withColumn("cleaned", normalize_city("city_name"))
         .where("cleaned <> ''")
-        .withColumn("repaired", _repair_encoding(F.col("cleaned")))
-        .withColumn("name", strip(F.regexp_replace("repaired", _REMARK, "")))
-        .withColumn("letters", letters)
-        .withColumn("key", F.expr("IF(letters = '', name, letters)"))
-        .drop("letters")
+        .withColumn("name", strip(_repair_encoding(F.col("cleaned"))))
+        .withColumn("plain", strip_accents("name"))
+        .withColumn("key", F.coalesce(F.nullif(letters("plain"), F.lit("")), "name"))
+        .withColumn("heads", F.array_except(heads, F.array("key")))
+        .drop("plain")
     )
 
 
@@ -112,29 +120,52 @@ def _names(spellings: DataFrame) -> DataFrame:
 
 
 def _corrections(sightings: DataFrame, names: DataFrame) -> DataFrame:
-    """The keys that are typing errors, each with the ``corrected`` name."""
-    local = (
-        sightings.where("zip_code_prefix IS NOT NULL")
-        .groupBy("zip_code_prefix", "key")
-        .agg(F.sum("mentions").alias("mentions"))
-    )
+    """The keys that stand for another name: the one ``meant``, and the ``reason``."""
+    placed = sightings.where("zip_code_prefix IS NOT NULL")
+    local = placed.groupBy("zip_code_prefix", "key").agg(F.sum("mentions").alias("mentions"))
     local = materialize(lookup(local, names, "key", "inner"), "local-names")
     usual = local.groupBy("zip_code_prefix").agg(
         F.max_by(F.struct(*_NAME), F.struct("mentions", *_NAME)).alias("meant"),
         F.max("mentions").alias("most_mentions"),
     )
     at_home = usual.where(F.col("most_mentions") >= MENTIONS_AT_HOME).select("meant.key")
-    proposals = _by_shared_prefixes(local, usual).unionByName(
+    slips = _by_shared_prefixes(local, usual).unionByName(
         unmatched(_by_single_slip(names), at_home, "key")
     )
-    chosen = materialize(proposals.groupBy("key").agg(F.max("meant").alias("meant")), "corrections")
-    # A name that is itself corrected cannot serve as a standard.
-    settled = unmatched(
-        chosen.selectExpr("key", "meant.key AS target", "meant.name AS corrected"),
-        chosen.selectExpr("key AS target"),
-        "target",
+    proposals = slips.withColumn("reason", F.lit("misspelt")).unionByName(
+        _by_known_head(placed, local, names).withColumn("reason", F.lit("remark"))
+    )
+    chosen = proposals.groupBy("key").agg(F.max(F.struct("meant", "reason")).alias("best"))
+    return _to_chain_ends(chosen.select("key", "best.*"))
+
+
+def _to_chain_ends(corrections: DataFrame) -> DataFrame:
+    """Follow names that are corrected themselves. Each step leads to a commoner or shorter one."""
+    steps = Succession("corrections")
+    while True:
+        corrections = steps.store(corrections)
+        onward = corrections.selectExpr("key AS target", "meant AS further")
+        followed = lookup(corrections.withColumn("target", F.col("meant.key")), onward, "target")
+        if followed.where("further IS NOT NULL").isEmpty():
+            return corrections
+        corrections = followed.selectExpr("key", "coalesce(further, meant) AS meant", "reason")
+
+
+def _by_known_head(sightings: DataFrame, local: DataFrame, names: DataFrame) -> DataFrame:
+    """Keys with at least half their mentions in prefixes that know a head of theirs as a name."""
+    tailed = sightings.withColumn("head", F.explode("heads"))
+    known = local.select("zip_code_prefix", "key", F.struct(*_NAME))
+    known = known.toDF("zip_code_prefix", "head", "meant")
+    votes = (
+        lookup(tailed, known, ["zip_code_prefix", "head"], "inner")
+        .groupBy("key", "meant")
+        .agg(F.sum("mentions").alias("votes"))
+    )
+    return (
+        votes.join(names, "key")
+        .where("votes * 2 >= support AND meant.support >= support")
+        .select("key", "meant")
     )
-    return settled.drop("target")
 
 
 def _could_be_meant() -> Column:
@@ -162,11 +193,37 @@ def _by_single_slip(names: DataFrame) -> DataFrame:
     """Keys with a more common name that differs by one lost, added, wrong or swapped letter.
 
     Such keys become equal when each loses at most one letter, so they meet under that shortened
-    form. Only the most common name of each form can be meant, so no form yields pairs.
+    form. Only the most common name of each form can be meant, so no form yields pairs. Forms and
+    keys travel as hashes, so the cost of a name is linear in its length.
     """
-    shortened = names.selectExpr("*", "explode(sequence(1, length(key) + 1)) AS lost").withColumn(
-        "form", F.xxhash64(F.overlay("key", F.lit(""), "lost", 1))
+    hashed = names.withColumn("id", F.xxhash64("key"))
+    shortened = hashed.select("id", "support", F.explode(_shortened_forms("key")).alias("form"))
+    commonest = shortened.groupBy("form").agg(F.max(F.struct("support", "id")).alias("top"))
+    rivals = (
+        lookup(shortened, commonest.hint("merge"), "form", "inner")
+        .where(F.col("top.support") >= F.col("support") * DOMINANCE)
+        .selectExpr("id", "top.id AS rival")
+        .distinct()
     )
-    commonest = shortened.groupBy("form").agg(F.max(F.struct(*_NAME)).alias("meant"))
-    rivals = lookup(shortened, commonest.hint("merge"), "form", "inner")
-    return rivals.where(_could_be_meant()).select("key", "meant")
+    meant = hashed.select(F.col("id").alias("rival"), F.struct(*_NAME).alias("meant"))
+    pairs = lookup(rivals.join(hashed, "id"), meant, "rival", "inner")
+    # A shared form proves that the keys are within two edits; only short ones need them counted.
+    long_enough = F.length("meant.key") >= MAX_EDITS * LETTERS_PER_EDIT
+    return pairs.where(long_enough | _could_be_meant()).select("key", "meant")
+
+
+def _shortened_forms(key: str) -> Column:
+    """Polynomial hashes of the key without each of its letters in turn, and of the whole key."""
+
+    def hashes(text: str) -> np.ndarray:
+        letters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+        powers = np.cumprod(np.full(len(letters) + 1, 0x9E3779B97F4A7C15, np.uint64))
+        # Letters before the lost one keep their power; those after it move down by one.
+        before = np.cumsum(np.insert(letters * powers[1:], 0, 0))
+        after = np.cumsum(np.append(letters, np.uint64(0)) * powers)
+        return np.unique(before + (after[-1] - after)).view(np.int64)
+
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return pa.array(map(hashes, texts.to_pylist()), pa.list_(pa.int64()))
+
+    return F.arrow_udf(of_batch, "array<bigint>")(key)

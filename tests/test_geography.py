@@ -1,4 +1,5 @@
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from parcelstar.geography import city_names, network, queries, sql
 from parcelstar.plans.sql import DIM_CUSTOMER
 from parcelstar.sources.tables import literal_table
 from tests.brute_force import least_reachable
-from tests.building import rows_of
+from tests.building import mapping, rows_of
 from tests.comparing import assert_same_rows, run_sql, tuples
 
 
@@ -82,6 +83,36 @@ def test_spellings_of_one_city_meet_but_similar_cities_stay_apart(spark):
     assert sum(row.mentions for row in found) == len(mentions) - 2
 
 
+def standard_names(spark, *mentions: tuple[str, str | None, int]) -> dict[str, str]:
+    rows = [(city, prefix) for city, prefix, times in mentions for _ in range(times)]
+    table = literal_table(spark, rows, "city_name string, zip_code_prefix string")
+    return mapping(city_names.standard_spellings(table), "city_name", "standard_name")
+
+
+def test_a_tail_needs_evidence_to_be_dropped_and_corrections_are_followed(spark):
+    distinct = ["santa cruz (norte)", "santa cruz (sul)", "s/ paulo", "s/ pedro", "santa cruz"]
+    found = standard_names(
+        spark,
+        *((city, str(prefix), 30) for prefix, city in enumerate(distinct)),
+        ("santa cruz (sul), by the mill", "1", 1),
+        ("florianopolis", "9", 30),
+        ("florianopolys", "9", 4),
+        ("florianopolyz", None, 1),
+    )
+    assert found == {city: city for city in distinct} | {
+        "santa cruz (sul), by the mill": "santa cruz (sul)",
+        **dict.fromkeys(["florianopolis", "florianopolys", "florianopolyz"], "florianopolis"),
+    }
+
+
+def test_slips_are_found_anywhere_in_very_long_names(spark):
+    pick = Random(0)
+    names = ["".join(pick.choices("abcdefgh", k=8000)) for _ in range(30)]
+    slips = {name[: n * 275] + "z" + name[n * 275 + n % 2 :]: name for n, name in enumerate(names)}
+    mentions = [(name, None, 2) for name in names] + [(slip, None, 1) for slip in slips]
+    assert standard_names(spark, *mentions) == slips | {name: name for name in names}
+
+
 def test_matched_names_agree_with_their_prefixes_far_more_often(spark, sample_dir):
     matches = queries.city_name_matching(spark, sample_dir)
     standard = dict(matches.select("city_name", "standard_name").collect())
