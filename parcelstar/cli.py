@@ -8,24 +8,27 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from parcelstar.geography import city_names, network, zips
+from parcelstar.incremental.deliveries import load_delivery
 from parcelstar.incremental.repair import repair_unknown_keys
+from parcelstar.incremental.runs import MergeError
 from parcelstar.jobs import all_jobs
 from parcelstar.operators.shaping import MissingColumnsError, preview
 from parcelstar.plans import star
 from parcelstar.plans.dimensions import DEFAULT_CALENDAR, DateRange
-from parcelstar.plans.export import export_star, register_in_catalog, verify_export
+from parcelstar.plans.export import DatabaseStar, export_star, register_in_catalog, verify_export
 from parcelstar.plans.mart import Mart, StoredMart
 from parcelstar.plans.refresh import STAGES, Refresh, RefreshOptions
 from parcelstar.plans.staging import default_manifest
 from parcelstar.quality.checks import checks_from_json
+from parcelstar.quality.history import history_of, validate
 from parcelstar.quality.runner import Report
-from parcelstar.quality.suite import STAR_SUITE, validate
+from parcelstar.quality.suite import STAR_SUITE
 from parcelstar.reports import buyers, delivery, lanes, products, sellers
 from parcelstar.schemas import FEEDS
 from parcelstar.session import build_session
@@ -67,6 +70,10 @@ REPORTS: dict[str, Callable[[Mart], DataFrame]] = {
 Command = Callable[[Warehouse, argparse.Namespace], int]
 
 
+class _UsageError(Exception):
+    """The command cannot be carried out as given."""
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     arguments = _parser().parse_args(argv)
@@ -77,9 +84,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(spark, root) if root else Warehouse.scratch(spark)
     try:
         return arguments.run(warehouse, arguments)
-    except star.ConstraintError as refusal:
+    except (star.ConstraintError, MergeError) as refusal:
         print(f"Load refused. {refusal}", file=sys.stderr)
-    except (NoSuchTableError, MissingColumnsError, ConcurrentLoadError) as error:
+    except (NoSuchTableError, MissingColumnsError, ConcurrentLoadError, _UsageError) as error:
         print(*error.args, file=sys.stderr)
     return 1
 
@@ -98,7 +105,8 @@ def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
         enforce=not arguments.no_enforce,
         allow_unknown=arguments.allow_unknown,
         quarantine=arguments.quarantine,
-        calendar=DateRange(*arguments.calendar) if arguments.calendar else DEFAULT_CALENDAR,
+        calendar=_calendar(arguments),
+        multiline=arguments.multiline,
     )
     refresh = Refresh(warehouse, manifest, options)
     if arguments.stage:
@@ -107,10 +115,19 @@ def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
     return _print_report(refresh.run().report)
 
 
+def _merge(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
+    """Merge a delivery of new CSV rows into staging and the star, keeping all keys."""
+    options = arguments.strict, arguments.multiline, _calendar(arguments)
+    load_delivery(warehouse.spark, arguments.delivery, warehouse.root, *options)
+    return 0
+
+
 def _validate(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
-    """Run the 28 checks, and any of your own, on the stored tables."""
+    """Run the 28 checks, and any of your own, on the stored tables, and keep the report."""
     own = checks_from_json(arguments.checks.read_text()) if arguments.checks else []
-    return _print_report(validate(warehouse.current(), STAR_SUITE.extended(own)))
+    release = warehouse.current()
+    tables = DatabaseStar(_database(warehouse), release) if arguments.database else release
+    return _print_report(validate(warehouse, tables, STAR_SUITE.extended(own)))
 
 
 def _repair(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
@@ -121,7 +138,8 @@ def _repair(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
 
 def _preview(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
     """Show the first rows of a stored table."""
-    table = warehouse.current()[arguments.table]
+    history = history_of(warehouse).current()
+    table = (history if arguments.table in history else warehouse.current())[arguments.table]
     columns = arguments.columns or table.columns
     head = preview(table, columns, arguments.order_by or columns[:1], arguments.rows)
     head.show(arguments.rows, truncate=False)
@@ -129,8 +147,9 @@ def _preview(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
 
 
 def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
-    """Run a Spark SQL query on the stored tables."""
+    """Run a Spark SQL query on the stored tables and the validation history."""
     warehouse.current().create_views()
+    history_of(warehouse).current().create_views()
     return _deliver(warehouse.spark.sql(arguments.query), arguments)
 
 
@@ -143,8 +162,13 @@ def _report(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
 def _job(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
     """Run any job on a folder of Parquet tables. Jobs that publish do so into the warehouse."""
     job = all_jobs()[arguments.name]
-    target = {"warehouse": warehouse} if "warehouse" in inspect.signature(job).parameters else {}
-    return _deliver(job(warehouse.spark, arguments.tables, **target), arguments)
+    accepted = inspect.signature(job).parameters
+    options = {"warehouse": warehouse} if "warehouse" in accepted else {}
+    if arguments.cutoffs is not None:
+        if "cutoffs" not in accepted:
+            raise _UsageError(f"{arguments.name} takes no cutoffs.")
+        options["cutoffs"] = arguments.cutoffs
+    return _deliver(job(warehouse.spark, arguments.tables, **options), arguments)
 
 
 def _register(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
@@ -155,10 +179,7 @@ def _register(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
 
 def _export(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
     """Replace the star in the database named by the session's settings, and verify it."""
-    database = Database.from_settings(warehouse.spark)
-    if database is None:
-        print(f"No database is configured: set {SETTINGS_PREFIX}url.", file=sys.stderr)
-        return 1
+    database = _database(warehouse)
     release = warehouse.current()
     export_star(release, database)
     tables = verify_export(release, database).collect()
@@ -174,9 +195,21 @@ def _unused(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _database(warehouse: Warehouse) -> Database:
+    database = Database.from_settings(warehouse.spark)
+    if database is None:
+        raise _UsageError(f"No database is configured: set {SETTINGS_PREFIX}url.")
+    return database
+
+
+def _calendar(arguments: argparse.Namespace) -> DateRange:
+    return DateRange(*arguments.calendar) if arguments.calendar else DEFAULT_CALENDAR
+
+
 def _print_report(report: Report) -> int:
     for result in report.results:
         print(f"{result.position:3} {result.status:8}{result.check_name:32}{result.message}")
+        print(f"{'':12}{result.description} ({result.duration_seconds:.1f} s)")
         for sample in result.samples:
             print(f"{'':14}{sample}")
     print(f"Overall: {report.overall_status}")
@@ -206,6 +239,10 @@ def _parser() -> argparse.ArgumentParser:
         option("--output", help="a new folder for the whole result as Parquet")
         option("--rows", type=int, default=20, help="rows to print when there is no --output")
 
+    def load_options(option: Callable[..., argparse.Action]) -> None:
+        option("--multiline", action="store_true", help="let quoted fields span lines")
+        option("--calendar", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+
     command("init", _init)
 
     option = command("refresh", _refresh)
@@ -216,9 +253,17 @@ def _parser() -> argparse.ArgumentParser:
     option("--no-enforce", action="store_true", help="store faulty rows instead of refusing them")
     option("--allow-unknown", action="store_true", help="accept orders of unknown parties")
     option("--quarantine", action="store_true", help="set faulty fact rows aside")
-    option("--calendar", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    load_options(option)
+
+    option = command("merge", _merge)
+    option("delivery", help="a folder with one <feed>.csv for each feed that has news")
+    option("--strict", action="store_true", help="refuse the delivery if any line is bad")
+    load_options(option)
+
+    option = command("validate", _validate)
+    option("--checks", type=Path, help="a JSON file of further checks")
+    option("--database", action="store_true", help="check the star in the configured database")
 
-    command("validate", _validate)("--checks", type=Path, help="a JSON file of further checks")
     command("repair", _repair)
 
     option = command("preview", _preview)
@@ -238,6 +283,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("job", _job)
     option("name", choices=all_jobs(), metavar="name", help=", ".join(all_jobs()))
     option("--tables", required=True, help="a folder with one <table>.parquet per table")
+    option("--cutoffs", nargs="*", type=datetime.fromisoformat, help="where a backfill's runs meet")
     output_options(option)
 
     command("register", _register)

@@ -1,9 +1,11 @@
+import re
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from parcelstar import cli
 from parcelstar.plans.export import export_star, import_star, register_in_catalog, verify_export
 from parcelstar.plans.star import publish_star
 from parcelstar.quality.runner import run_checks
@@ -57,6 +59,19 @@ def test_a_star_in_a_database_can_be_checked(spark, warehouse, database):
     assert run_checks(spark, STAR_SUITE, tables | import_star(database)).overall_status == "PASS"
 
 
+@pytest.mark.usefixtures("database")
+def test_the_command_line_validates_the_configured_database(spark, warehouse, tmp_path, capsys):
+    tables = staging(spark, orders=[{"order_status": None}])
+    spark.conf.set("spark.parcelstar.jdbc.url", "jdbc:derby:memory:validated;create=true")
+    try:
+        export_star(publish_star(warehouse, tables), Database.from_settings(spark))
+        Database.from_settings(spark).replace(tables)
+        assert cli.main(["validate", "--database", "--warehouse", str(tmp_path / "reports")]) == 1
+    finally:
+        spark.conf.unset("spark.parcelstar.jdbc.url")
+    assert re.findall(r"(?:FAIL|ERROR) +(\w+)", capsys.readouterr().out) == ["null_order_status"]
+
+
 def test_the_connection_comes_from_the_session(spark, database):
     assert Database.from_settings(spark) is None
     configured = spark.newSession()

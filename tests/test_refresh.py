@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from parcelstar.plans import star
 from parcelstar.plans.dimensions import DateRange
 from parcelstar.plans.refresh import STAGES, Refresh, RefreshOptions, refresh_warehouse
 from parcelstar.plans.staging import default_manifest
+from parcelstar.quality.history import RESULTS, history_of
 from parcelstar.schemas import FACT
 from parcelstar.sources import csv
 from tests.building import mapping, rows_of, write_extracts
@@ -23,6 +25,7 @@ def test_sound_extracts_pass_every_check_and_a_rerun_adds_nothing(spark, warehou
         assert {outcome.status for outcome in result.extracts} == {"loaded"}
         assert rows_of(result.release[FACT.name], "order_id", "total_price") == [("o1", 20)]
     assert result.release.number == 2 * len(STAGES)
+    assert history_of(warehouse).current()[RESULTS].count() == 2 * 28
 
 
 def test_faulty_rows_are_refused_or_left_to_the_checks(spark, warehouse, tmp_path):
@@ -110,8 +113,28 @@ def test_the_command_line_from_extracts_to_reports(spark, warehouse, tmp_path, c
     assert run("preview", "nothing") == (1, f"No table nothing in {warehouse.root}\n")
 
 
+def test_the_command_line_merges_a_delivery_and_keeps_whole_reports(warehouse, tmp_path, capsys):
+    orders = [{"order_id": f"o{n}", "order_status": f"on\n{n}"} for n in range(11)]
+    folder = write_extracts(tmp_path / "in", orders=orders, order_items=orders)
+    assert cli.main(["merge", folder, "--multiline", "--warehouse", warehouse.root]) == 0
+    assert cli.main(["validate", "--warehouse", warehouse.root]) == 0
+    assert re.search(r"statuses that occur in the fact\. \(\d+\.\d s\)", capsys.readouterr().out)
+
+    query = """
+        SELECT description, duration_seconds > 0 AS timed, subject
+        FROM validation_results JOIN validation_findings USING (run_no, check_name)"""
+    cli.main(["sql", query, "--output", str(tmp_path / "out"), "--warehouse", warehouse.root])
+    assert rows_of(warehouse.spark.read.parquet(str(tmp_path / "out"))) == sorted(
+        ("The order statuses that occur in the fact.", True, o["order_status"]) for o in orders
+    )
+
+
 def test_the_command_line_runs_any_job_on_parquet_tables(warehouse, rough_dir, capsys):
     assert cli.main(["job", "constraint_range", "--tables", rough_dir]) == 0
     assert "quarter_number" in capsys.readouterr().out
     cli.main(["job", "dimensions_load", "--tables", rough_dir, "--warehouse", warehouse.root])
     assert not warehouse.current()["dim_seller"].isEmpty()
+
+    assert cli.main(["job", "geo_map", "--tables", rough_dir, "--cutoffs"]) == 1
+    assert cli.main(["job", "dim_seller_upsert", "--tables", rough_dir, "--cutoffs"]) == 0
+    assert set(re.findall(r"\|(\d) *\|$", capsys.readouterr().out, re.MULTILINE)[-5:]) == {"1"}
