@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 from parcelstar.llm.pii.patterns import KINDS, Span, digits_of, iban_remainder, is_ip, passes_luhn
 
@@ -32,7 +33,8 @@ _CUE_GROUP = {word: group for group, words in enumerate(CUES.values()) for word
 _DIGIT_RUN = re.compile(r"[+(0-9](?:[ ().\-/+]{0,3}[0-9]++)++")
 _DIGIT_GROUP = re.compile(r"\(?\+?[0-9]+")
 _DIGITS_OF_KIND = {"phone": range(7, 16), "card": range(13, 20), "national_id": range(9, 10)}
-_MOST_DIGITS = 19
+# Inside a longer run, a number has at most this many groups. A whole run may have any number.
+_MOST_GROUPS = 7
 _AT = re.compile(r"@|[\[({]at[\])}]| at ", re.IGNORECASE)
 _DOT = r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
 _MAILBOX = re.compile(rf"(?<![\w%+-])((?:[\w%+-]++{_DOT})*[\w%+-]++) ?\Z", re.IGNORECASE)
@@ -73,17 +75,18 @@ def features(text: str, span: Span) -> list[float]:
 
 
 def _numbers(text: str, start: int, end: int) -> Iterator[Span]:
-    """Every stretch of whole digit groups that has as many digits as some kind."""
-    groups = [(*g.span(), len(g[0].lstrip("(+"))) for g in _DIGIT_GROUP.finditer(text, start, end)]
-    for first, (begin, _, _) in enumerate(groups):
-        digits = 0
-        for count, (_, stop, size) in enumerate(groups[first : first + _MOST_DIGITS], 1):
-            digits += size
+    """Stretches of a run's digit groups that have as many digits as some kind."""
+    groups = list(_DIGIT_GROUP.finditer(text, start, end))
+    digits_before = [0, *accumulate(len(group[0].lstrip("(+")) for group in groups)]
+    for first, group in enumerate(groups):
+        stops = set(range(first + 1, min(first + _MOST_GROUPS, len(groups)) + 1))
+        for stop in sorted(stops if first else stops | {len(groups)}):
+            place = group.start(), groups[stop - 1].end()
             for kind, fitting in _DIGITS_OF_KIND.items():
-                if digits in fitting:
-                    yield Span(kind, begin, stop)
-            if count == 4 and text.count(".", begin, stop) == 3:
-                yield Span("ip", begin, stop)
+                if digits_before[stop] - digits_before[first] in fitting:
+                    yield Span(kind, *place)
+            if stop - first == 4 and text.count(".", *place) == 3:
+                yield Span("ip", *place)
 
 
 def _addresses(text: str) -> Iterator[Span]:

@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from parcelstar.llm.__main__ import main
 from parcelstar.llm.decontamination import CUT_MARK
 from parcelstar.sources.tables import literal_table, materialize
 from tests.building import mapping, rows_of
@@ -52,3 +53,9 @@ def test_a_whole_run(spark, folder, texts):
     documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
     packed = corpus_pipeline.run(spark, folder)
     assert rows_of(packed, "doc_id", "pack_id") == ([(0, 0), (2, 0)] if texts else [])
+
+
+def test_the_command_line_runs_one_job(spark, folder):
+    documents(spark, [prose(1), ITEM]).write.parquet(f"{folder}/documents.parquet")
+    main(["benchmark_contamination", "--tables", folder, "--output", f"{folder}/out"])
+    assert rows_of(spark.read.parquet(f"{folder}/out"), "doc_id", "n_hit") == [(0, 0), (1, 20)]
