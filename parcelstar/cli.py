@@ -107,6 +107,7 @@ def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
         quarantine=arguments.quarantine,
         calendar=_calendar(arguments),
         multiline=arguments.multiline,
+        by_month=arguments.by_month,
     )
     refresh = Refresh(warehouse, manifest, options)
     if arguments.stage:
@@ -253,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--no-enforce", action="store_true", help="store faulty rows instead of refusing them")
     option("--allow-unknown", action="store_true", help="accept orders of unknown parties")
     option("--quarantine", action="store_true", help="set faulty fact rows aside")
+    option("--by-month", action="store_true", help="partition the fact by month of purchase")
     load_options(option)
 
     option = command("merge", _merge)

@@ -29,7 +29,7 @@ class RefreshOptions:
     With ``enforce``, a bad line fails its extract and a broken constraint stops the run. Without
     it, faulty rows are stored and left to the checks. ``allow_unknown`` lets -1 keys pass
     enforcement, and ``quarantine`` sets faulty fact rows aside instead. ``multiline`` lets quoted
-    fields span lines.
+    fields span lines, and ``by_month`` partitions the fact by the month of purchase.
     """
 
     enforce: bool = True
@@ -37,6 +37,7 @@ class RefreshOptions:
     quarantine: bool = False
     calendar: DateRange = DEFAULT_CALENDAR
     multiline: bool = False
+    by_month: bool = False
 
 
 @dataclass(frozen=True)
@@ -112,9 +113,9 @@ class Refresh:
 
     def _fact(self, load: Load) -> None:
         if self._options.quarantine:
-            star.write_fact_with_quarantine(load, load)
+            star.write_fact_with_quarantine(load, load, self._options.by_month)
             return
-        star.write_fact(load, load)
+        star.write_fact(load, load, self._options.by_month)
         if self._options.enforce:
             star.enforce(load, [FACT], self._options.allow_unknown)
 

@@ -26,6 +26,7 @@ from parcelstar.sources.warehouse import Load, Release, Warehouse
 
 PARTY_DIMENSIONS = tuple(party.table for party in PARTIES)
 QUARANTINE = "fact_order_delivery_quarantine"
+PURCHASE_MONTH = "purchase_month"
 # The mark of a star that deliveries are being merged into. A full load ends that.
 KEPT_BY_DELIVERIES = "kept_by_deliveries"
 
@@ -73,13 +74,16 @@ def write_dimensions(
     load.marks.pop(KEPT_BY_DELIVERIES, None)
 
 
-def write_fact(load: Load, staging: Tables) -> None:
-    """Replace the fact, taking its keys from the dimensions of the same load."""
-    load.replace(FACT.name, _by_purchase_day(build_fact(staging, load, utc_now())))
-    load.marks.pop(KEPT_BY_DELIVERIES, None)
+def write_fact(load: Load, staging: Tables, by_month: bool = False) -> None:
+    """Replace the fact, taking its keys from the dimensions of the same load.
+
+    ``by_month`` adds ``purchase_month`` (YYYYMM) and stores each month in a folder of its own. That
+    takes one more shuffle, and spares queries for a month the files of all others.
+    """
+    _store_fact(load, build_fact(staging, load, utc_now()), by_month)
 
 
-def write_fact_with_quarantine(load: Load, staging: Tables) -> None:
+def write_fact_with_quarantine(load: Load, staging: Tables, by_month: bool = False) -> None:
     """Replace the fact with the rows that meet its constraints, and the quarantine with the rest.
 
     Quarantined rows are whole and carry the first ``reason`` that applies. Of a repeated order only
@@ -96,9 +100,8 @@ def write_fact_with_quarantine(load: Load, staging: Tables) -> None:
     rows = lookup(candidates, materialize(repeated, "repeated-orders"), "order_id").select(
         *FACT.columns, reason.alias("reason")
     )
-    sound = _by_purchase_day(rows.where("reason IS NULL").drop("reason"))
-    load.replace_all({FACT.name: sound, QUARANTINE: rows.where("reason IS NOT NULL")})
-    load.marks.pop(KEPT_BY_DELIVERIES, None)
+    _store_fact(load, rows.where("reason IS NULL").drop("reason"), by_month)
+    load.replace(QUARANTINE, rows.where("reason IS NOT NULL"))
 
 
 def enforce(load: Load, tables: Sequence[Table], allow_unknown: bool = False) -> None:
@@ -196,6 +199,11 @@ def control_totals(tables: Tables, names: Sequence[str]) -> DataFrame:
     return union_all(totals(name) for name in names)
 
 
-def _by_purchase_day(fact: DataFrame) -> DataFrame:
-    """Order each file by day, so that Parquet's statistics let date filters skip most of it."""
-    return fact.sortWithinPartitions("purchase_date_key")
+def _store_fact(load: Load, fact: DataFrame, by_month: bool) -> None:
+    """Files are ordered by day, so that Parquet's statistics let date filters skip most rows."""
+    folders = [PURCHASE_MONTH] if by_month else []
+    if by_month:
+        month = F.expr("int(purchase_date_key DIV 100)")
+        fact = fact.withColumn(PURCHASE_MONTH, month).hint("rebalance", PURCHASE_MONTH)
+    load.replace(FACT.name, fact.sortWithinPartitions(*folders, "purchase_date_key"), folders)
+    load.marks.pop(KEPT_BY_DELIVERIES, None)

@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,7 @@ class _Stored:
     ddl: str
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
 
 
 class Release(Mapping[str, DataFrame]):
@@ -126,15 +127,23 @@ class Release(Mapping[str, DataFrame]):
 
     def _scan(self, stored: _Stored, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.warehouse.root}/{folder}" for folder in folders]
-        return self.warehouse.spark.read.schema(stored.ddl).parquet(*paths)
+        reader = self.warehouse.spark.read.schema(stored.ddl)
+        if stored.partition_by and paths:
+            # Spark discovers partitions under only one root at a time.
+            return union_all(map(reader.parquet, paths))
+        return reader.parquet(*paths)
 
 
 class Load(Release):
     """The next release in the making. It reads its own writes; others see them on ``publish``."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        self._tables[name] = _Stored(_ddl(rows), [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        ``partition_by`` names last columns by which this and later writes make subfolders.
+        """
+        folder = self._write(name, rows, partition_by)
+        self._tables[name] = _Stored(_ddl(rows), [folder], (), partition_by)
         return self[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -155,7 +164,8 @@ class Load(Release):
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown in many steps as one folder of evenly sized files."""
-        self.replace(name, self[name].hint("rebalance"))
+        partition_by = self._tables[name].partition_by
+        self.replace(name, self[name].hint("rebalance", *partition_by), partition_by)
 
     def declare(self, *tables: Table) -> None:
         """Create, without rows, those of ``tables`` that do not exist yet."""
@@ -199,9 +209,9 @@ class Load(Release):
         elif len(stored.folders) >= (3 if key else MAX_FOLDERS):
             self._tidy(name)
         stored = self._tables.get(name, stored)
-        folder = self._write(name, rows)
-        self._tables[name] = _Stored(_ddl(rows), [*stored.folders, folder], list(key))
-        return self._scan(self._tables[name], [folder])
+        folders = [*stored.folders, self._write(name, rows, stored.partition_by)]
+        self._tables[name] = replace(stored, ddl=_ddl(rows), folders=folders, key=list(key))
+        return self._scan(self._tables[name], folders[-1:])
 
     def _tidy(self, name: str) -> None:
         """Merge folders that are small beside the later ones, so that no row is rewritten often."""
@@ -212,12 +222,13 @@ class Load(Release):
         elif len(sizes) >= MAX_FOLDERS:
             outweighed = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
             first = next(outweighed, len(sizes) - 2)
-            merged = self._write(name, self._merged(stored, first).hint("rebalance"))
-            self._tables[name] = _Stored(stored.ddl, [*stored.folders[:first], merged], stored.key)
+            rows = self._merged(stored, first).hint("rebalance", *stored.partition_by)
+            merged = self._write(name, rows, stored.partition_by)
+            self._tables[name] = replace(stored, folders=[*stored.folders[:first], merged])
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"tables/{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.warehouse.root}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.warehouse.root}/{folder}")
         return folder
 
 

@@ -12,8 +12,9 @@ from parcelstar.operators.ordered import Ordered
 from parcelstar.plans import fact, star
 from parcelstar.plans.mart import open_mart
 from parcelstar.reports import buyers, delivery, lanes, products, sellers
+from parcelstar.schemas import FACT
 from parcelstar.sources.tables import literal_table
-from tests.building import final_plan, settings
+from tests.building import final_plan, rows_of, settings, staging
 
 
 @pytest.fixture
@@ -87,6 +88,23 @@ def test_after_forty_equal_batches_the_bulk_of_a_table_is_not_shuffled(spark, wa
     assert shuffles(plan) == 1 and plan.index("- Exchange") < plan.index("BroadcastHashJoin")
 
 
+def test_a_query_for_one_month_opens_only_that_month_even_after_upserts(spark, warehouse):
+    days = ["2018-05-31", "2018-06-01", None]
+    orders = [{"order_id": str(day), "order_purchase_timestamp": day} for day in days]
+    tables = staging(spark, orders=orders, order_items=orders)
+    load = warehouse.begin()
+    star.write_dimensions(load, tables)
+    star.write_fact(load, tables, by_month=True)
+    for status in ("a", "b", "c"):
+        changed = load[FACT.name].withColumn("order_status", F.lit(status))
+        load.upsert(FACT.name, changed, ["order_id"])
+    stored = warehouse.release(load.publish().number)[FACT.name]
+    months = rows_of(stored, "purchase_month", "order_status")
+    assert months == [(None, "c"), (201805, "c"), (201806, "c")]
+    plan = final_plan(stored.where("purchase_month = 201806"))
+    assert re.search(r"PartitionFilters: \[.*201806", plan)
+
+
 def test_chained_neighbours_share_one_shuffle_with_a_task_per_slice(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ordered = Ordered.by(spark.range(8000), "id").with_previous("before", F.col("id"))

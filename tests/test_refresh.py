@@ -2,18 +2,23 @@ import json
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyarrow.csv import write_csv
 from pyspark.errors import PySparkException
 
 from parcelstar import cli
 from parcelstar.plans import star
 from parcelstar.plans.dimensions import DateRange
 from parcelstar.plans.refresh import STAGES, Refresh, RefreshOptions, refresh_warehouse
+from parcelstar.plans.sql import STAR
 from parcelstar.plans.staging import default_manifest
 from parcelstar.quality.history import RESULTS, history_of
-from parcelstar.schemas import FACT
+from parcelstar.schemas import FACT, FEEDS
 from parcelstar.sources import csv
+from parcelstar.sources.sql import unless_null_token
 from tests.building import mapping, rows_of, write_extracts
+from tests.comparing import assert_matches_sql, run_sql
 
 
 def test_sound_extracts_pass_every_check_and_a_rerun_adds_nothing(spark, warehouse, tmp_path):
@@ -28,6 +33,23 @@ def test_sound_extracts_pass_every_check_and_a_rerun_adds_nothing(spark, warehou
     assert history_of(warehouse).current()[RESULTS].count() == 2 * 28
 
 
+def test_rough_extracts_give_the_star_of_their_tables_across_a_stop(warehouse, rough_dir, tmp_path):
+    for name, feed in FEEDS.items():
+        values = ", ".join(f"{unless_null_token(column)} AS {column}" for column in feed.columns)
+        rows = run_sql(f"SELECT src_seq, {values} FROM stg_{name} ORDER BY src_seq", rough_dir)
+        pq.write_table(rows, tmp_path / f"stg_{name}.parquet")
+        write_csv(rows.drop_columns("src_seq"), tmp_path / f"{name}.csv")
+    options = RefreshOptions(enforce=False, multiline=True)
+    stopped = Refresh(warehouse, default_manifest(str(tmp_path)), options)
+    stopped.run_stage("staging")
+    release = refresh_warehouse(warehouse.spark, str(tmp_path), warehouse.root, options).release
+
+    assert release.number == len(STAGES)
+    details = "order_id, purchase_date, customer_city, seller_id, delivery_time_days, total_price"
+    orders = star.orders_in_words(release).select(details.split(", "))
+    assert_matches_sql(orders, f"{STAR} SELECT {details} FROM fact", tmp_path)
+
+
 def test_faulty_rows_are_refused_or_left_to_the_checks(spark, warehouse, tmp_path):
     folder = write_extracts(tmp_path / "in", orders=[{"order_purchase_timestamp": "2021-01-01"}])
     with pytest.raises(star.ConstraintError, match="1 rows break not_null"):
