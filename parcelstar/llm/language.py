@@ -78,8 +78,8 @@ class LanguageModel:
         lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         best = np.where(lettered, np.array(self.languages)[logits.argmax(axis=1)], UNDETERMINED)
         score = np.where(best == UNDETERMINED, 0.0, probabilities.max(axis=1))
-        rejected = (score < self.calibration.min_score) | (known < self.calibration.min_known)
-        return {"lang_pred": best, "score": score, "rejected": rejected}
+        doubtful = (score < self.calibration.min_score) | (known < self.calibration.min_known)
+        return {"lang_pred": best, "score": score, "rejected": doubtful | ~lettered}
 
     def evidence(self, buckets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each text's logits, the share of its subwords that are known, and their number."""
@@ -105,13 +105,14 @@ def fit_languages(
     """Learn ``lang`` from ``text``, on a sample that stays within ``limit``.
 
     Rows without a language or without a letter are ignored, and copies count once. With nothing to
-    learn from, the model calls every text undetermined.
+    learn from, the model calls every text undetermined and rejects only those without a letter.
     """
     labelled = docs.select("text", F.col("lang").cast("string")).dropna()
     sample = training_sample(labelled.where(F.col("text").rlike(_LETTER)), limit)
     if not sample.num_rows:
         nothing = np.zeros((1 << BUCKET_BITS, 1), np.float32)
-        return LanguageModel((UNDETERMINED,), nothing, np.zeros((1, 1)), nothing[:, 0] > 0)
+        lenient = Calibration(min_score=0.0)
+        return LanguageModel((UNDETERMINED,), nothing, np.zeros((1, 1)), nothing[:, 0] > 0, lenient)
 
     texts = sample["text"].combine_chunks()
     languages, firsts, labels = np.unique(

@@ -73,7 +73,7 @@ def test_doubtful_texts_are_rejected_until_the_rest_is_precise(spark):
 
 
 @pytest.mark.parametrize(
-    ("texts", "expected"), [([], ("und", 0.0, True)), (["a"], ("aa", 1.0, False))]
+    ("texts", "expected"), [([], ("und", 0.0, False)), (["a"], ("aa", 1.0, False))]
 )
 def test_little_or_nothing_to_learn_from(spark, texts, expected):
     model = fit_languages(documents(spark, texts), training=BRIEF)
