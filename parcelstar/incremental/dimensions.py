@@ -18,7 +18,7 @@ from parcelstar.plans.dimensions import (
     party_rows,
     with_place,
 )
-from parcelstar.schemas import Party
+from parcelstar.schemas import UNKNOWN_CITY, UNKNOWN_STATE, Party
 from parcelstar.sources.tables import materialize
 from parcelstar.sources.warehouse import Load, Warehouse
 
@@ -78,6 +78,20 @@ def extend_history(
     return warehouse.apply_once(f"history_{party.dimension}", run.number, write)
 
 
+def place_unplaced(warehouse: Warehouse, party: Party, geo_map: DataFrame) -> None:
+    """Give merged rows without a place the one that their zip prefix has got since."""
+    load = warehouse.begin()
+    if not load.was_written(party.dimension):
+        return
+    stored = load[party.dimension]
+    unplaced = (F.col(party.city) == UNKNOWN_CITY) & (F.col(party.state) == UNKNOWN_STATE)
+    waiting = stored.where(unplaced).drop(party.city, party.state)
+    placed = with_place(waiting, party, geo_map).where(~unplaced).select(*stored.columns)
+    if not placed.isEmpty():
+        load.upsert(party.dimension, placed, load.upsert_key(party.dimension) or [party.key])
+        load.publish()
+
+
 def with_address_as_of(
     events: DataFrame, at: str, party: Party, staged: DataFrame, geo_map: DataFrame
 ) -> DataFrame:

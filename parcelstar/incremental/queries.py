@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar.incremental.changes import changed_orders
-from parcelstar.incremental.dimensions import extend_history, upsert_members, with_address_as_of
+from parcelstar.incremental.dimensions import (
+    extend_history,
+    place_unplaced,
+    upsert_members,
+    with_address_as_of,
+)
 from parcelstar.incremental.fact import merge_orders
 from parcelstar.incremental.repair import provide_dimensions, repair_unknown_keys
 from parcelstar.incremental.runs import DEFAULT_CUTOFFS, catch_up
@@ -147,5 +152,6 @@ def _merged(
     mart = open_mart(warehouse.spark, data_dir)
     staged = mart.tables[party.staging]
     apply = partial(merge, warehouse, party, staged, mart.geo_map)
-    catch_up(warehouse, party.dimension, [staged], apply, cutoffs)
+    place_unplaced(warehouse, party, mart.geo_map)
+    catch_up(warehouse, f"{merge.__name__}_{party.name}", [staged], apply, cutoffs)
     return warehouse.current()[party.dimension]

@@ -200,19 +200,25 @@ def test_a_key_cannot_pass_to_another_id(spark, warehouse, geo_map, merge):
     assert rows_of(warehouse.current()["dim_seller"], "seller_id") == [("s1",)]
 
 
-def test_a_job_takes_up_later_rows_like_a_build_from_scratch(spark, warehouse, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(queries.fact_incremental_upsert, FACT), (queries.dim_seller_upsert, SELLER.table)],
+    ids=["fact", "sellers"],
+)
+def test_a_job_takes_up_later_rows_like_a_new_build(spark, warehouse, tmp_path, job, table):
     def result(target):
-        merged = queries.fact_incremental_upsert(spark, str(tmp_path), target, cutoffs=())
-        return rows_of(merged.drop(FACT.primary_key, "first_run", "last_run"))
+        merged = job(spark, str(tmp_path), target, cutoffs=())
+        return rows_of(merged.drop(table.primary_key, "first_run", "last_run"))
 
-    write_parquet(tmp_path, staging(spark))
+    write_parquet(tmp_path, staging(spark, geolocation=[{"geolocation_zip_code_prefix": "0"}]))
     assert len(result(warehouse)) == 1
-    later = [in_run(3, src_seq=2, order_id="o2", customer_id="c2"), in_run(3, src_seq=3)]
-    write_parquet(tmp_path, staging(spark, **dict.fromkeys(FEEDS, later)))
+    newcomers = in_run(3, src_seq=2, order_id="o2", customer_id="c2", seller_id="s2")
+    later = dict.fromkeys(FEEDS, [newcomers, in_run(3, src_seq=3)]) | {"sellers": [newcomers]}
+    write_parquet(tmp_path, staging(spark, **later))
     second = result(warehouse)
-    stored = rows_of(warehouse.current()[FACT.name])
+    stored = rows_of(warehouse.current()[table.name])
     assert second == result(None) == result(warehouse) and len(second) == 2
-    assert rows_of(warehouse.current()[FACT.name]) == stored
+    assert rows_of(warehouse.current()[table.name]) == stored
 
 
 def test_runs_are_repeated_after_a_stop_and_backdated_rows_are_refused(spark, warehouse):
