@@ -37,8 +37,9 @@ from parcelstar.sources.tables import literal_table, materialized
 
 Batches = Iterator[pa.RecordBatch]
 
-# Stored rows hold about this many tokens, so that a reader's batch of them stays small.
-_BLOCK_TOKENS = 8192
+# The stored tokens stay on disk beside the shuffle and the shards, so they are compressed well.
+_BLOCK_TOKENS = 65_536
+_BLOCK_COMPRESSION = 7
 
 _IDS = pa.list_(pa.int64())
 _BLOCKS = schema_of(
@@ -167,7 +168,7 @@ def write_training_order(
 def _blocks(tokenizer: Broadcast, batches: Batches) -> Batches:
     """Tokenise into blocks of whole documents, each with its ``start`` in its input split."""
     written: Counter[str] = Counter()
-    compress = zstandard.ZstdCompressor().compress
+    compress = zstandard.ZstdCompressor(_BLOCK_COMPRESSION).compress
     for split, rows in _split_chunks(batches):
         ids, bounds = tokenizer.value.encode(rows["text"])
         doc_ids = rows["doc_id"].to_pylist()
