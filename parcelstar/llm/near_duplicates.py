@@ -5,18 +5,22 @@
    costs n - 1 comparisons, each on the full sets.
 3. Stars settle a bucket if its other nodes end up in one component. The nodes of the remaining
    buckets, typically texts that share a passage, go through an exact prefix filter, so that a
-   dissimilar centre hides no link.
+   dissimilar centre hides no link. The few that pass it take turns as centres of further stars.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.llm.batches import with_text_columns
 from parcelstar.llm.minhash import MinHash
+from parcelstar.llm.prefix_filter import TURNS, prefix_entries, rival_pairs, workload
 from parcelstar.llm.selection import with_ids
 from parcelstar.operators.components import connected_components
 from parcelstar.operators.joins import lookup
-from parcelstar.sources.tables import materialize, materialized
+from parcelstar.sources.tables import Succession, materialize, materialized
+
+# The first round of further stars lets each prefix entry meet about this many centres.
+FIRST_MEETINGS = 4
 
 
 def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -79,11 +83,31 @@ def _link(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
         stars = spokes.selectExpr("centre AS a", "node AS b")
         components = connected_components(_confirmed(stars, sets, percent))
         unsettled = sets.join(_unsettled(spokes, components), "node")
-        with materialized(_prefixes(unsettled, percent), "prefixes") as prefixes:
-            missed = materialize(_confirmed(_rivals(prefixes, percent), sets, percent), "links")
-    if missed.isEmpty():
-        return components
-    return connected_components(missed.union(components))
+        return _settle(components, prefix_entries(unsettled, percent), sets, percent)
+
+
+def _settle(components: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Give every node in ``prefixes`` one turn as a centre, and merge the components that link.
+
+    Mostly one round does for all. Where many texts are almost alike, a round takes only a share of
+    the centres; what they merge need not be compared in later rounds, each allowed twice the work.
+    """
+    rounds, labels = Succession("prefixes"), Succession("components")
+    done, allowance = 0, FIRST_MEETINGS
+    while done < TURNS:
+        prefixes = rounds.store(prefixes)
+        entries, meetings = workload(prefixes, F.col("turn") >= done)
+        if not meetings:
+            break
+        until = min(done + 1 + int((TURNS - done) * allowance * entries / meetings), TURNS)
+        rivals = rival_pairs(prefixes, F.col("turn").between(done, until - 1), percent)
+        links = _confirmed(rivals, sets, percent).selectExpr("component AS a", "rival AS b")
+        merged = connected_components(links)
+        if not merged.isEmpty():
+            components = labels.store(_relabelled(components, merged).unionByName(merged))
+            prefixes = _relabelled(prefixes, merged)
+        done, allowance = until, 2 * allowance
+    return components
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -106,53 +130,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = lookup(pairs, sets.toDF("b", "of_b"), "b", "inner")
     shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     sizes = F.size("of_a").cast("long") + F.size("of_b")
-    return pairs.where((100 + percent) * shared >= percent * sizes).select("a", "b")
+    return pairs.where((100 + percent) * shared >= percent * sizes).drop("of_a", "of_b")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(rows, components, "node").withColumn("component", F.coalesce("component", "node"))
 
 
+def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    moved = lookup(rows, merged.selectExpr("node AS component", "component AS into"), "component")
+    return moved.withColumn("component", F.coalesce("into", "component")).drop("into")
+
+
 def _unsettled(spokes: DataFrame, components: DataFrame) -> DataFrame:
     """The nodes that share a bucket with another component and were not compared with it."""
     placed = _with_component(spokes, components)
     mixed = placed.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"))
     in_mixed = lookup(placed, mixed.where("mixed"), "bucket", "inner")
     return in_mixed.select("node", "component").distinct()
-
-
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles that can be the rarest one which a node shares with a near duplicate.
-
-    Shingles are ordered by how many components hold them. ``reach`` counts a node's shingles from
-    this one to the most common, which bounds an overlap that begins here. A text that is mostly its
-    own has no such shingle, however many others share a passage with it.
-    """
-    postings = sets.selectExpr(
-        "node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
-    )
-    spread = postings.groupBy("shingle").agg(F.count_distinct("component").alias("spread"))
-    common_first = Window.partitionBy("node").orderBy(F.desc("spread"), "shingle")
-    return (
-        lookup(postings, spread.where("spread > 1"), "shingle", "inner")
-        .withColumn("reach", F.row_number().over(common_first).cast("long"))
-        .where(100 * F.col("reach") >= percent * F.col("size"))
-        .select("shingle", "component", "node", "size", "reach")
-    )
-
-
-def _rivals(prefixes: DataFrame, percent: int) -> DataFrame:
-    """The pairs across components that the filters of Xiao et al. (2008) cannot rule out.
-
-    A node first meets components and only then their nodes, so pairs within one never arise.
-    """
-    as_smaller = prefixes.where((100 + percent) * F.col("reach") >= 2 * percent * F.col("size"))
-    smaller = as_smaller.toDF("shingle", "rival", "other", "other_size", "other_reach")
-    rivals = lookup(prefixes, smaller.select("shingle", "rival").distinct(), "shingle", "inner")
-    overlap, sizes = F.least("reach", "other_reach"), F.col("size") + F.col("other_size")
-    return (
-        lookup(rivals.where("component <> rival"), smaller, ["shingle", "rival"], "inner")
-        .where("other_size < size OR other_size = size AND other < node")
-        .where((100 + percent) * overlap >= percent * sizes)
-        .selectExpr("node AS a", "other AS b")
-    )

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from parcelstar.llm import queries, sql
+from parcelstar.llm import near_duplicates, queries, sql
 from parcelstar.llm.minhash import MinHash
 from parcelstar.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.brute_force import least_reachable
@@ -60,6 +60,27 @@ def test_no_link_is_lost_around_the_threshold(spark, minhash):
     assert 50 < len(set(expected.values())) < 150
 
 
+def test_a_crowd_of_almost_similar_texts_is_settled_without_comparing_all_pairs(spark, monkeypatch):
+    # Two texts are linked only if their edits happen to overlap.
+    random = Random(2)
+    texts = []
+    for number in range(300):
+        words = prose(0, 150).split()
+        for at in random.sample(range(150), 3):
+            words[at] = f"edit{number}"
+        texts.append(" ".join(words))
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    found = group_near_duplicates(documents(spark, texts), OneBucket())
+    assert mapping(found, "doc_id", "component_id") == components_of_all_pairs(texts)
+    assert len(compared) > 2 and sum(compared) < 300 * 299 / 2 / 4
+
+
 def test_odd_rows(spark):
     long = prose(1, 150_000)
     rows = [
