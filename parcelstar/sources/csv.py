@@ -260,7 +260,7 @@ def _headers(filled: DataFrame, file_key: Sequence[str]) -> DataFrame:
     )
     return (
         filled.where("line_no = header_line")
-        .withColumn("header", _split(F.col("_text")))
+        .withColumn("header", _split(F.regexp_replace("_text", rf"\A{_BYTE_ORDER_MARK}", "")))
         .withColumn("_widths", widths)
         .select(
             *file_key,

@@ -71,7 +71,7 @@ def query_tables(query: str, tables: Tables) -> DataFrame:
             if match["braced"]:
                 raise
             return match[0]
-        return name
+        return match["bare"] or name
 
     query = _SQL_NAMES.sub(plain_name, query)
     if not named:
