@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[..., Mapping[str, Sequence]]
 
 
@@ -24,27 +26,22 @@ def text_or_empty() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def with_text_columns(
-    docs: DataFrame, kernel: Kernel, ddl: str, *others: Column, chunk_bytes: int = CHUNK_BYTES
-) -> DataFrame:
+def with_text_columns(docs: DataFrame, kernel: Kernel, ddl: str, *others: Column) -> DataFrame:
     """Add the columns ``ddl``, which ``kernel(texts, *others)`` computes for a chunk of rows.
 
     They replace columns of the same names. Only the kernel's arguments cross to Python, and it sees
-    about ``chunk_bytes`` of whole texts at a time, so its memory follows the longest text.
+    about ``CHUNK_BYTES`` of whole texts at a time, so its memory follows the longest text.
     """
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        results = (
-            kernel(*(column[rows] for column in columns))
-            for rows in chunks(columns[0], chunk_bytes)
-        )
+        results = (kernel(*(column[rows] for column in columns)) for rows in chunks(columns[0]))
         return pa.concat_arrays(
             [pa.record_batch(result, schema=arrow_schema).to_struct_array() for result in results]
         )
 
-    share_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # Spark would evaluate a deterministic function once more for every filter on its result.
     function = F.arrow_udf(apply, schema).asNondeterministic()
     result = unused_name()
@@ -77,8 +74,10 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library when it is run from a checkout."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let workers import the library from a checkout; keep batches small unless a limit is set."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 4 * CHUNK_BYTES)
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])

@@ -4,6 +4,7 @@ A text is the mean of the embeddings of its hashed byte n-grams, and a linear so
 to a language. Texts kept back from training calibrate the probabilities and the rejection rule.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import product
@@ -118,14 +119,13 @@ def fit_languages(
     languages, firsts, labels = np.unique(
         sample["lang"].to_numpy(), return_index=True, return_inverse=True
     )
-    examples = [row for rows in chunks(texts) for row in _split_rows(*subwords(texts[rows]))]
-    kept_back = np.setdiff1d(np.arange(0, len(texts), training.calibrate_every), firsts)
-    learned = np.setdiff1d(np.arange(len(texts)), kept_back)
-    seen, unseen = ([examples[row] for row in rows] for rows in (learned, kept_back))
-    model = _descend(tuple(languages), seen, labels[learned], training)
-    if not unseen:
+    kept_back = np.arange(len(texts)) % training.calibrate_every == 0
+    kept_back[firsts] = False
+    model = _descend(tuple(languages), texts.filter(~kept_back), labels[~kept_back], training)
+    if not kept_back.any():
         return model
-    return replace(model, calibration=_calibrate(model, unseen, labels[kept_back], training))
+    calibration = _calibrate(model, texts.filter(kept_back), labels[kept_back], training)
+    return replace(model, calibration=calibration)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -171,26 +171,35 @@ def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets.take(kept), np.searchsorted(kept, text_starts)
 
 
-def _split_rows(buckets: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    return np.split(buckets, bounds[1:-1])
+def _examples(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's subwords. They take ten times its bytes, so they are never all held at once."""
+    for rows in chunks(texts):
+        buckets, bounds = subwords(texts[rows])
+        yield from np.split(buckets, bounds[1:-1])
 
 
 def _passage(example: np.ndarray, training: Training, random: np.random.Generator) -> np.ndarray:
     shortest, longest = training.passage_subwords
     size = int(shortest * (longest / shortest) ** random.random())
     start = int(random.random() * max(len(example) - size + 1, 1))
-    return example[start : start + size]
+    return example[start : start + size].copy()
 
 
 def _descend(
-    languages: tuple[str, ...], examples: list[np.ndarray], labels: np.ndarray, training: Training
+    languages: tuple[str, ...], texts: pa.Array, labels: np.ndarray, training: Training
 ) -> LanguageModel:
     """Stochastic gradient descent on the cross-entropy, with a rate that falls to zero."""
     random = np.random.default_rng(training.seed)
+    rows = random.integers(len(texts), size=training.steps)
+    passages, texts_with = [], np.zeros(1 << BUCKET_BITS, np.int32)
+    for example, uses in zip(_examples(texts), np.bincount(rows, minlength=len(texts))):
+        passages.append([_passage(example, training, random) for _ in range(uses)])
+        texts_with[example] += 1
+
     embeddings = np.zeros((1 << BUCKET_BITS, training.dimensions), np.float32)
     output = random.normal(size=(training.dimensions, len(languages))).astype(np.float32)
-    for step, row in enumerate(random.integers(len(examples), size=training.steps)):
-        buckets, counts = np.unique(_passage(examples[row], training, random), return_counts=True)
+    for step, row in enumerate(rows):
+        buckets, counts = np.unique(passages[row].pop(), return_counts=True)
         shares = (counts / counts.sum()).astype(np.float32)
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
@@ -201,35 +210,36 @@ def _descend(
         output -= hidden[:, None] * errors
 
     # It takes two texts, so that a mislabelled one in a foreign script does not vouch for itself.
-    texts_with = np.zeros(len(embeddings), np.int32)
-    for example in examples:
-        texts_with[example] += 1
-    return LanguageModel(languages, embeddings, output, texts_with >= min(len(examples), 2))
+    return LanguageModel(languages, embeddings, output, texts_with >= min(len(texts), 2))
 
 
 def _calibrate(
-    model: LanguageModel, examples: list[np.ndarray], labels: np.ndarray, training: Training
+    model: LanguageModel, texts: pa.Array, labels: np.ndarray, training: Training
 ) -> Calibration:
     """Fit the temperature on texts and passages of them, and the thresholds on the texts."""
     random = np.random.default_rng(training.seed)
-    cases = examples + [_passage(example, training, random) for example in examples]
-    found = [model.evidence(case, bounds_of([len(case)])) for case in cases]
+    found = [
+        model.evidence(case, bounds_of([len(case)]))
+        for example in _examples(texts)
+        for case in (example, _passage(example, training, random))
+    ]
+    whole = slice(0, None, 2)
     logits, known, sizes = map(np.concatenate, zip(*found, strict=True))
     # Platt's smoothed targets: a sample without mistakes does not prove that none can happen.
-    doubt = 1 / (len(cases) + len(model.languages))
-    targets = np.eye(len(model.languages))[np.tile(labels, 2)] * len(cases) * doubt + doubt
+    doubt = 1 / (len(found) + len(model.languages))
+    targets = np.eye(len(model.languages))[np.repeat(labels, 2)] * len(found) * doubt + doubt
 
     def loss(calibration: Calibration) -> float:
         return -(targets * np.log(calibration.probabilities(logits, sizes) + 1e-300)).sum()
 
     grid = product(np.geomspace(1 / 64, 4, 25), (0.0, 0.1, 0.2, 0.3, 0.4, 0.5))
     best = min((Calibration(scale, growth) for scale, growth in grid), key=loss)
-    probabilities = best.probabilities(logits, sizes)[: len(examples)]
+    probabilities = best.probabilities(logits, sizes)[whole]
     scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == labels
     return replace(
         best,
         min_score=max(best.min_score, _least_score(scores, right, training.precision)),
-        min_known=np.quantile(known[: len(examples)], 0.01) / 2,
+        min_known=np.quantile(known[whole], 0.01) / 2,
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstar.llm.arrays import bounds_of, owners, ranges
-from parcelstar.llm.batches import as_batch, schema_of, share_library
+from parcelstar.llm.batches import as_batch, prepare_workers, schema_of
 from parcelstar.llm.hnsw import NO_NODE, Graph
 from parcelstar.sources.tables import materialize
 
@@ -48,7 +48,7 @@ def build_index(vectors: DataFrame, settings: Hnsw = Hnsw()) -> DataFrame:
     or non-finite component, take no part. Repeated rows count once. A vector shorter than another
     is read as padded with zeros. An empty table gives an empty index.
     """
-    share_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     dealt, shards = _dealt(vectors, "shard", settings.shard_vectors)
     graphs = (
         dealt.repartitionById(shards, "shard")
@@ -66,7 +66,7 @@ def search_index(
     Queries have the columns and rules of ``build_index``; none finds the row of its own id. Scores
     are inner products of the original vectors in double precision, and ties go to the smaller id.
     """
-    share_library(index.sparkSession)
+    prepare_workers(index.sparkSession)
     dealt, blocks = _dealt(queries, "block", settings.block_queries)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     meeting = F.expr(f"bigint(shard) * {blocks} + block")

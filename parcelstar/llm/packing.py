@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.llm.batches import share_library
+from parcelstar.llm.batches import prepare_workers
 from parcelstar.llm.tokens import Tokenizer, count_tokens
 from parcelstar.sources.tables import materialize
 
@@ -94,7 +94,7 @@ def pack(lengths: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_P
         "0L AS pack_offset",
         *("doc_id", "doc_offset", "n_tokens", "source", "cluster"),
     ).schema.toNullable()
-    share_library(lengths.sparkSession)
+    prepare_workers(lengths.sparkSession)
     return pooled.groupBy("pool").applyInArrow(
         lambda pool: _pack_pool(pool, capacity).select(result.names), result
     )

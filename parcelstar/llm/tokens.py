@@ -17,8 +17,6 @@ from parcelstar.llm.batches import with_text_columns
 from parcelstar.llm.words import distinct_pieces, text_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# Larger chunks repeat more of their words, each of which is encoded once.
-TOKEN_CHUNK_BYTES = 4 << 20
 
 # The pattern by which these vocabularies split a text before merging its bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -112,4 +110,4 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def count(texts: pa.Array) -> dict[str, np.ndarray]:
         return {"n_tokens": np.diff(shared.value.encode(texts)[1])}
 
-    return with_text_columns(docs, count, "n_tokens long", chunk_bytes=TOKEN_CHUNK_BYTES)
+    return with_text_columns(docs, count, "n_tokens long")

@@ -29,9 +29,9 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.llm.batches import as_batch, chunks, schema_of, share_library, text_or_empty
+from parcelstar.llm.batches import as_batch, chunks, prepare_workers, schema_of, text_or_empty
 from parcelstar.llm.feistel import FeistelPermutation
-from parcelstar.llm.tokens import TOKEN_CHUNK_BYTES, Tokenizer
+from parcelstar.llm.tokens import Tokenizer
 from parcelstar.sources import files
 from parcelstar.sources.tables import literal_table, materialized
 
@@ -130,7 +130,7 @@ def write_training_order(
     folder = files.qualified(spark, folder)
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    share_library(spark)
+    prepare_workers(spark)
     split = F.format_string(
         "%s\t%019d\t%010d", F.input_file_name(), F.input_file_block_start(), F.spark_partition_id()
     )
@@ -188,7 +188,7 @@ def _split_chunks(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
         runs = pc.run_end_encode(batch["split"])
         for start, end in pairwise([0, *runs.run_ends.to_pylist()]):
             rows = batch[start:end]
-            for chunk in chunks(rows["text"], TOKEN_CHUNK_BYTES):
+            for chunk in chunks(rows["text"]):
                 yield rows["split"][0].as_py(), rows[chunk]
 
 
