@@ -17,11 +17,14 @@ UNKNOWN = "UNKNOWN"
 PROSE = "PROSE"
 
 # A full stop, but not that of an initial or abbreviation; or a line without words.
-_SENTENCE_END = r"(?<!\b[a-z])(?<!\binc)(?<!\bltd)\.(?=[\s\"')*])|\n[^\n\p{L}\p{N}]*+\n"
+_SENTENCE_END = r"\.(?<!\b[a-z]\.|\binc\.|\bltd\.)(?=[\s\"')*])|\n[^\n\p{L}\p{N}]*+\n"
 
 
 def scan_licences(
-    docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES
+    docs: DataFrame,
+    sentences: Mapping[str, str] = SENTENCES,
+    rules: Sequence[Rule] = RULES,
+    legal_words: str = LEGAL_WORDS,
 ) -> DataFrame:
     """Add or replace ``licence_sentences``, ``licences`` and ``licence_family``.
 
@@ -29,14 +32,17 @@ def scan_licences(
     is not known and ``PROSE`` for each run of other sentences. ``licences`` lists what the rules
     name, once each and in reading order; a licence right after a denial does not count. The family
     is the most restrictive among them, else ``unknown`` if a known sentence or the word "licence"
-    was seen, else ``none``. "All rights reserved" decides only where nothing is granted.
+    was seen, else ``none``. "All rights reserved" decides only where nothing is granted. Every
+    one of ``sentences`` must contain one of ``legal_words``.
 
     Texts are read whole. A null or empty text has no sentences. Of two rules that fit, the earlier
     wins. All rows, repeated or not, and all other columns stay; an empty table stays empty.
     """
     text = F.lower(F.col("text").cast("string"))
-    identified = F.transform(F.split(text, _SENTENCE_END), lambda one: _identify(one, sentences))
-    sequence = F.when(text.rlike(LEGAL_WORDS), F.array_join(F.flatten(identified), " "))
+    identified = F.transform(
+        F.split(text, _SENTENCE_END), lambda sentence: _identify(sentence, sentences, legal_words)
+    )
+    sequence = F.when(text.rlike(legal_words), F.array_join(F.flatten(identified), " "))
     sequence = F.regexp_replace(F.coalesce(sequence, F.lit("")), f"{PROSE}(?: {PROSE})++", PROSE)
 
     name = unused_name()
@@ -57,11 +63,11 @@ def scan_licences(
     )
 
 
-def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
+def _identify(sentence: Column, sentences: Mapping[str, str], legal_words: str) -> Column:
     """The identifiers of a sentence. It has several if notices run on without a full stop."""
     known = _let(_normalised(sentence), lambda normalised: _known(normalised, sentences))
     return (
-        F.when(sentence.rlike(LEGAL_WORDS), known)
+        F.when(sentence.rlike(legal_words), known)
         .when(sentence.rlike(r"\p{L}{2}"), _strings([PROSE]))
         .otherwise(_strings([]))
     )

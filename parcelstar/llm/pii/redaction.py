@@ -46,7 +46,10 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     def rewrite(texts: pa.Array) -> dict[str, list]:
         rewritten: list[str | None] = [None] * len(texts)
         for row, text, spans, _ in _detections(shared.value, texts):
-            rewritten[row] = _replaced(text, spans)
+            # A replacement can uncover a strict format that had run together with its neighbour.
+            while spans:
+                rewritten[row] = text = _replaced(text, spans)
+                spans = base_spans(text)
         return {changed: rewritten}
 
     marked = with_text_columns(docs, rewrite, f"{changed} string")

@@ -19,13 +19,15 @@ from functools import partial
 from hashlib import sha256
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
+from pathlib import Path
+from urllib.parse import quote, urlparse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ class TokenShards:
 
     @classmethod
     def open(cls, folder: str) -> "TokenShards":
-        file_system, path = FileSystem.from_uri(f"{folder}/manifest.json")
+        file_system, path = _locate(f"{folder}/manifest.json")
         with file_system.open_input_stream(path) as stream:
             return cls(**json.loads(stream.read()) | {"folder": folder})
 
@@ -100,7 +102,7 @@ class TokenShards:
         """The sequences in training order. To resume, pass the number of those already read."""
         first_shard, skipped = divmod(first_slot, self.sequences_per_shard)
         for shard in range(first_shard, self.n_shards):
-            file_system, path = FileSystem.from_uri(self.shard_path(shard))
+            file_system, path = _locate(self.shard_path(shard))
             with file_system.open_input_file(path) as file:
                 file.seek(skipped * self.stride if shard == first_shard else 0)
                 while record := file.read(self.stride):
@@ -151,16 +153,9 @@ def write_training_order(
             tokenizer.padding,
             key,
         )
-        shard = F.expr(f"int(slot DIV {sequences_per_shard})")
-        (
-            blocks.join(F.broadcast(starts), "split")
-            .selectExpr("split_start + start AS start", "ids", "doc_ids", "ends")
-            .mapInArrow(partial(_fragments, shards), _FRAGMENTS)
-            .repartitionById(max(shards.n_shards, 1), shard)
-            .sortWithinPartitions("slot", "at")
-            .mapInArrow(partial(_write_shard, shards), _INDEX)
-            .write.parquet(f"{folder}/index")
-        )
+        placed = blocks.join(F.broadcast(starts), "split")
+        stream = placed.selectExpr("split_start + start AS start", "ids", "doc_ids", "ends")
+        _in_shards(stream, shards).write.parquet(f"{folder}/index")
     files.create_text(spark, f"{folder}/manifest.json", json.dumps(asdict(shards), indent=2))
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
@@ -201,6 +196,19 @@ def _split_starts(blocks: DataFrame) -> tuple[DataFrame, int]:
     return literal_table(blocks.sparkSession, starts, "split string, split_start long"), n_tokens
 
 
+def _in_shards(blocks: DataFrame, shards: TokenShards) -> DataFrame:
+    """The index, whose computation writes the shards. Each task gets a range of whole shards."""
+    n_shards = max(shards.n_shards, 1)
+    tasks = min(n_shards, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    task = F.expr(f"int(slot DIV {shards.sequences_per_shard} * {tasks} DIV {n_shards})")
+    return (
+        blocks.mapInArrow(partial(_fragments, shards), _FRAGMENTS)
+        .repartitionById(tasks, task)
+        .sortWithinPartitions("slot", "at")
+        .mapInArrow(partial(_write_range, shards), _INDEX)
+    )
+
+
 def _fragments(shards: TokenShards, batches: Batches) -> Batches:
     """Cut blocks where sequences end. ``at`` is a fragment's place in its sequence."""
     compress = zstandard.ZstdCompressor().compress
@@ -220,18 +228,20 @@ def _fragments(shards: TokenShards, batches: Batches) -> Batches:
         yield numbered.set_column(0, "slot", pa.array(slots))
 
 
-def _write_shard(shards: TokenShards, batches: Batches) -> Batches:
-    """Stream one partition's sorted fragments into the shard of the same number."""
-    shard = TaskContext.get().partitionId()
+def _write_range(shards: TokenShards, batches: Batches) -> Batches:
+    fragments = chain.from_iterable(
+        batch[rows].to_pylist() for batch in batches for rows in chunks(batch["ids"])
+    )
+    for shard, own in groupby(fragments, lambda part: part["slot"] // shards.sequences_per_shard):
+        yield _write_shard(shards, shard, own)
+
+
+def _write_shard(shards: TokenShards, shard: int, fragments: Iterator[dict]) -> pa.RecordBatch:
+    """Stream sorted fragments into a shard, and return its part of the index."""
     first_slot = shard * shards.sequences_per_shard
     slots = np.arange(first_slot, min(first_slot + shards.sequences_per_shard, shards.n_sequences))
-    if not len(slots):
-        return
     decompress = zstandard.ZstdDecompressor().decompress
     padding = np.array(shards.padding, shards.dtype).tobytes()
-    fragments = chain.from_iterable(
-        batch[rows].to_pylist() for batch in batches for rows in chunks(batch["ids"])
-    )
     by_slot = groupby(fragments, itemgetter("slot"))
     index = []
     with _whole_file(shards.shard_path(shard)) as file:
@@ -244,16 +254,23 @@ def _write_shard(shards: TokenShards, batches: Batches) -> Batches:
             digest = sha256(record).hexdigest()
             index.append((slot, sequence, shard, file.tell(), n_tokens, doc_ids, digest))
             file.write(record)
-    yield as_batch(index, _INDEX)
+    return as_batch(index, _INDEX)
 
 
 @contextmanager
 def _whole_file(url: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name first. A repeated task has the same bytes, so either may win."""
-    file_system, path = FileSystem.from_uri(url)
+    file_system, path = _locate(url)
     folder = posixpath.dirname(path)
     pending = f"{folder}/.pending-{uuid.uuid4().hex}"
     file_system.create_dir(folder)
     with file_system.open_output_stream(pending, compression=None, buffer_size=1 << 20) as file:
         yield file
     file_system.move(pending, path)
+
+
+def _locate(location: str) -> tuple[FileSystem, str]:
+    """Spark's URLs are not escaped, as Arrow's must be."""
+    if urlparse(location).scheme:
+        return FileSystem.from_uri(quote(location, safe=":/@"))
+    return FileSystem.from_uri(Path(location))

@@ -62,11 +62,11 @@ def test_notices_and_odd_rows(spark):
 
 
 def test_own_rules_apply_in_their_order(spark):
-    sentences = {"SHARE": "permission to share", "ASK": "give notice", "PAY": "license fee"}
+    sentences = {"SHARE": "permission to share", "ASK": "share only on request", "PAY": "small fee"}
     rules = [Rule("Strict", "restricted", "SHARE *? ASK|PAY"), Rule("Open", "permissive", "SHARE")]
-    docs = documents(spark, ["Permission to share. Enjoy. A licence fee.", "Permission to share"])
+    docs = documents(spark, ["Permission to share. Enjoy. A small fee.", "Permission to share"])
     for order, first in ((rules, "Strict"), (rules[::-1], "Open")):
-        found = rows_of(scan_licences(docs, sentences, order), "doc_id", "licences")
+        found = rows_of(scan_licences(docs, sentences, order, "share|fee"), "doc_id", "licences")
         assert found == [(0, [first]), (1, ["Open"])]
 
 

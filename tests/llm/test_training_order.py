@@ -76,7 +76,7 @@ def test_odd_rows_the_index_and_resuming(spark, tokenizer, tmp_path):
     texts = [prose(1), None, "", "<|endoftext|> ра", prose(1)]
     texts += [prose(2, 9000), "ab" * 110_000, " " * 9]
     ids = [4, None, 3, 2, 4, 9, 8, 7]
-    folder = str(tmp_path / "out")
+    folder = str(tmp_path / "first epoch")
     docs = with_clashes(documents(spark, texts, doc_id=ids))
     index = sorted(write_training_order(docs, folder, tokenizer, "key", 100, 400).collect())
     shards = TokenShards.open(folder)
