@@ -35,8 +35,6 @@ LEGACY_STAR = tuple(
     for table in STAR
 )
 
-REPORT_TABLE = "validation_report"
-
 # A model for user-declared checks: one of each kind on the raw feeds. Two are broken on purpose,
 # to show how the report presents a check that cannot run.
 EXAMPLE_SUITE = Suite.of(
@@ -155,15 +153,12 @@ def validation_report(
 ) -> DataFrame:
     """Build the star and run the 28 checks on it.
 
-    The full report, with descriptions, durations and sample rows, is published beside the star,
-    and added to the warehouse's history with all the rows found.
+    The full report, with descriptions, durations, samples and all rows found, is added to the
+    warehouse's validation history.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     tables = _fresh_star(warehouse, ParquetFolder(spark, data_dir))
-    report = history.validate(warehouse, tables).to_frame(spark).coalesce(1)
-    load = warehouse.begin()
-    load.replace(REPORT_TABLE, report)
-    load.publish()
+    report = history.validate(warehouse, tables).to_frame(spark)
     return report.select("position", "check_name", "status", "observed", "message")
 
 

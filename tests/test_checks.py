@@ -9,7 +9,6 @@ from parcelstar.plans import fact as building
 from parcelstar.plans.star import publish_star
 from parcelstar.quality import checks, history, queries
 from parcelstar.quality.checks import Check, Suite
-from parcelstar.quality.queries import REPORT_TABLE, validation_report
 from parcelstar.quality.runner import Report, Result, run_checks
 from parcelstar.quality.suite import STAR_SUITE
 from parcelstar.schemas import FACT
@@ -128,8 +127,9 @@ def test_the_row_checks_of_the_fact_share_one_scan():
 
 
 def test_the_full_report_is_published_beside_the_star(spark, warehouse, rough_dir):
-    validation_report(spark, rough_dir, warehouse)
-    stored = {row.check_name: row for row in warehouse.current()[REPORT_TABLE].collect()}
+    queries.validation_report(spark, rough_dir, warehouse)
+    results = history.history_of(warehouse).current()[history.RESULTS]
+    stored = {row.check_name: row for row in results.collect()}
     assert len(stored) == 28
     assert len(stored["key_null_purchase_date"].samples) == 5
 
