@@ -20,7 +20,7 @@ from parcelstar.operators.joins import lookup
 from parcelstar.sources.tables import Succession, materialize, materialized
 
 # The first round of further stars lets each prefix entry meet about this many centres.
-FIRST_MEETINGS = 4
+FIRST_MEETINGS = 64
 
 
 def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

@@ -76,6 +76,7 @@ def test_a_crowd_of_almost_similar_texts_is_settled_without_comparing_all_pairs(
         return confirmed(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    monkeypatch.setattr(near_duplicates, "FIRST_MEETINGS", 4)
     found = group_near_duplicates(documents(spark, texts), OneBucket())
     assert mapping(found, "doc_id", "component_id") == components_of_all_pairs(texts)
     assert len(compared) > 2 and sum(compared) < 300 * 299 / 2 / 4
