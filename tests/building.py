@@ -10,8 +10,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelstar.schemas import FEEDS
+from parcelstar.session import build_session
 from parcelstar.sources.tables import literal_table
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # A zone with clock changes at midnight, so that any dependence on the zone shows.
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+    # The tables are tiny, so the time goes into compiling plans rather than running them.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "6g",
+}
+
 # A sound value for every source column. Tests name only the values that matter to them.
 SOUND = {
     "order_id": "o1",
@@ -44,6 +54,12 @@ SOUND = {
 }
 
 
+def start_session() -> SparkSession:
+    session = build_session("local[*]", SETTINGS)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def staged(spark: SparkSession, feed: str, *rows: dict) -> DataFrame:
     """A staging table with one row per dict, numbered in order unless it has a ``src_seq``."""
     table = FEEDS[feed].table

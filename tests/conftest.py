@@ -1,28 +1,38 @@
+import multiprocessing
 import os
+from collections.abc import Iterator
+from multiprocessing.pool import AsyncResult
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from parcelstar.session import build_session
 from parcelstar.sources.warehouse import Warehouse
+from tests.building import start_session
 from tests.rough_tables import RoughTables, write_tables
 
-SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    # A zone with clock changes at midnight, so that any dependence on the zone shows.
-    "spark.sql.session.timeZone": "America/Sao_Paulo",
-    # The tables are tiny, so the time goes into compiling plans rather than running them.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.driver.memory": "6g",
-}
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """The comparisons with SQL run meanwhile, so their results are asked for last."""
+    items.sort(key=lambda item: "comparisons" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_comparisons(request: pytest.FixtureRequest) -> Iterator[AsyncResult | None]:
+    """Start the selected comparisons in a second process, as tiny jobs leave most cores idle."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    if not selected:
+        yield None
+        return
+    folders = {name: request.getfixturevalue(f"{name}_dir") for name in ("sample", "rough")}
+    cases = [item.callspec.params for item in selected]
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield pool.apply_async(selected[0].module.compare_all, (cases, folders))
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", SETTINGS)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return start_session()
 
 
 @pytest.fixture(scope="session")
