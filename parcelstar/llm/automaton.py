@@ -1,11 +1,13 @@
 """A generalised suffix automaton over the words of test items (Blumer et al., 1985)."""
 
-from collections import defaultdict
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from parcelstar.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
@@ -16,9 +18,39 @@ class SuffixAutomaton:
     """Recognises every run of consecutive tokens of any of its sequences, in linear space.
 
     A state stands for runs that end at the same places. ``length`` is that of the longest, and
-    ``link`` leads to the state of the longest suffix that also ends elsewhere.
+    ``link`` leads to the state of the longest suffix that also ends elsewhere. The moves of all
+    states lie in flat arrays, sorted by token, as every worker holds a copy of its own.
     """
 
+    def __init__(self, sequences: Sequence[Sequence[int]]):
+        grown = _Construction(sequences)
+        self.link = array("i", grown.link)
+        self.length = array("i", grown.length)
+        self._bounds = array("i", accumulate(map(len, grown.moves), initial=0))
+        self._tokens = array("i", chain.from_iterable(map(sorted, grown.moves)))
+        self._targets = array("i", (to[token] for to in grown.moves for token in sorted(to)))
+
+    def stream(self, tokens: Sequence[int]) -> Iterator[tuple[int, int]]:
+        """After each token, the state and the length of the longest match that ends with it."""
+        bounds, offered, targets = self._bounds, self._tokens, self._targets
+        state = matched = 0
+        for token in tokens:
+            while True:
+                end = bounds[state + 1]
+                move = bisect_left(offered, token, bounds[state], end)
+                if move < end and offered[move] == token:
+                    state, matched = targets[move], matched + 1
+                    break
+                if state == _ROOT:
+                    break
+                state = self.link[state]
+                matched = self.length[state]
+            yield state, matched
+
+
+class _Construction:
+    """The states of a ``SuffixAutomaton`` while it grows, a token at a time."""
+
     def __init__(self, sequences: Sequence[Sequence[int]]):
         self.moves: list[dict[int, int]] = [{}]
         self.link = [-1]
@@ -28,18 +60,6 @@ class SuffixAutomaton:
             for token in sequence:
                 state = self._extend(state, token)
 
-    def stream(self, tokens: Sequence[int]) -> Iterator[tuple[int, int]]:
-        """After each token, the state and the length of the longest match that ends with it."""
-        moves, link, length = self.moves, self.link, self.length
-        state = matched = 0
-        for token in tokens:
-            while state != _ROOT and token not in moves[state]:
-                state = link[state]
-                matched = length[state]
-            if token in moves[state]:
-                state, matched = moves[state][token], matched + 1
-            yield state, matched
-
     def _extend(self, last: int, token: int) -> int:
         if token in self.moves[last]:
             return self._exact_target(last, token)
@@ -77,23 +97,26 @@ class ItemMatcher:
         words = split_words(texts, NOT_ALPHANUMERIC)
         items = [words.codes[start:end].tolist() for start, end in pairwise(words.bounds)]
         self._automaton = SuffixAutomaton(items)
-        self._token_of = {word: token for token, word in enumerate(words.vocabulary.to_pylist())}
-        self._unknown = len(self._token_of)
+        self._vocabulary = words.vocabulary
+        self._unknown = len(words.vocabulary)
         self._pairs = np.unique(self._pair_keys(words.codes))
         # For each token, the fewest words of a window that ends with it.
         self._shortest = np.full(self._unknown + 1, np.iinfo(np.int64).max)
-        self._width: dict[int, int] = {}
-        self._items: dict[int, list[str]] = defaultdict(list)
+        # For each state, the words of the window that it holds, or 0.
+        self._width = array("i", [0]) * len(self._automaton.link)
 
         by_length = np.argsort(self._automaton.length)[1:].tolist()
         holder = self._window_states(by_length, window)
-        for item_id, tokens in zip(item_ids, items, strict=True):
+        listed = []
+        for number, (item_id, tokens) in enumerate(zip(item_ids, items, strict=True)):
             width = min(window, len(tokens))
             np.minimum.at(self._shortest, np.array(tokens[width - 1 :], int), width)
             for state in {holder[at] for at, run in self._automaton.stream(tokens) if run >= width}:
                 self._width[state] = width
                 if item_id is not None:
-                    self._items[state].append(item_id)
+                    listed.append(state << 32 | number)
+        self._item_ids = list(item_ids)
+        self._listed = array("q", sorted(listed))
         self._nearest = self._nearest_windows(by_length)
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
@@ -102,9 +125,8 @@ class ItemMatcher:
         Each is its first word, the word after its last, the longest match ending there, and a key
         for ``items_with``. Words are numbered through the whole batch.
         """
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        known = [self._token_of.get(word, self._unknown) for word in distinct]
-        tokens = np.array(known, np.int64)[words.codes]
+        known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(self._unknown)
+        tokens = known.to_numpy()[words.codes]
         for first, last in self._stretches(tokens, words.bounds):
             matches = self._automaton.stream(tokens[first:last].tolist())
             for end, (state, matched) in enumerate(matches, first + 1):
@@ -116,7 +138,8 @@ class ItemMatcher:
 
     def items_with(self, window_key: int) -> Sequence[str]:
         """The ids of the items that have this window."""
-        return self._items.get(window_key, ())
+        first, end = (bisect_left(self._listed, key << 32) for key in (window_key, window_key + 1))
+        return [self._item_ids[entry & 0xFFFFFFFF] for entry in self._listed[first:end]]
 
     def _window_states(self, by_length: Sequence[int], window: int) -> list[int]:
         """For each state, that of its last ``window`` tokens; itself if it has fewer."""
@@ -127,11 +150,11 @@ class ItemMatcher:
                 holder[state] = holder[link[state]]
         return holder
 
-    def _nearest_windows(self, by_length: Sequence[int]) -> list[int]:
+    def _nearest_windows(self, by_length: Sequence[int]) -> Sequence[int]:
         """For each state, the first on its chain of suffix links that holds a window."""
-        nearest = [_ROOT] * len(self._automaton.link)
+        nearest = array("i", [_ROOT]) * len(self._automaton.link)
         for state in by_length:
-            nearest[state] = state if state in self._width else nearest[self._automaton.link[state]]
+            nearest[state] = state if self._width[state] else nearest[self._automaton.link[state]]
         return nearest
 
     def _stretches(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -2,12 +2,13 @@
 
 The items become a suffix automaton, which is broadcast; each document's words stream through it
 once. The corpus is never shuffled. A benchmark too large for one automaton is split into several,
-and the corpus passes through one after another.
+which share a pass over the corpus as far as a worker's memory allows.
 """
 
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 
 from parcelstar.llm.automaton import ItemMatcher
 from parcelstar.llm.batches import text_or_empty, unused_name, with_text_columns
-from parcelstar.llm.words import NOT_ALPHANUMERIC, split_words
-from parcelstar.sources.tables import materialize
+from parcelstar.llm.words import NOT_ALPHANUMERIC, Words, split_words
+from parcelstar.sources.tables import Succession
 
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
-# An automaton takes about 80 times the bytes of its items in each Python worker.
+# An automaton takes about 100 times the bytes of its items while it is built, and 9 times after.
 AUTOMATON_BYTES = 2 << 20
+AUTOMATA_PER_PASS = 8
 # It counts as a word, so the two sides of a cut cannot join into a new window.
 CUT_MARK = "[…]"
 
@@ -36,6 +38,7 @@ def find_contamination(
     items: DataFrame,
     window: int = WINDOW_WORDS,
     automaton_bytes: int = AUTOMATON_BYTES,
+    automata_per_pass: int = AUTOMATA_PER_PASS,
 ) -> DataFrame:
     """Add to each document what it shares with ``items``, a table of ``item_id`` and ``text``.
 
@@ -50,7 +53,10 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. An item without an id hits but is not
     listed. Every row is judged alone and whole, repeated or not. Without items nothing is hit, and
-    an empty table stays empty. ``automaton_bytes`` bounds the item text in one broadcast.
+    an empty table stays empty.
+
+    A broadcast holds ``automata_per_pass`` automata of ``automaton_bytes`` of item text each. With
+    more items the documents are stored between the passes, and only the latest copy is kept.
     """
     found = docs.withColumns(
         {
@@ -59,11 +65,16 @@ def find_contamination(
             "item_ids": F.array().cast("array<string>"),
         }
     )
-    for number, (item_ids, texts) in enumerate(_item_groups(items, automaton_bytes)):
+    matchers = (
+        ItemMatcher(item_ids, pa.array(texts, pa.string()), window)
+        for item_ids, texts in _item_groups(items, automaton_bytes)
+    )
+    passes = Succession("contamination")
+    for number, together in enumerate(batched(matchers, automata_per_pass)):
         if number:
-            # Ends the stage, so that no worker holds two automata at once.
-            found = materialize(found, "contamination")
-        found = _add_findings(found, ItemMatcher(item_ids, pa.array(texts, pa.string()), window))
+            # Ends the stage, so that no worker holds two broadcasts at once.
+            found = passes.store(found)
+        found = _add_findings(found, together)
     hit = F.expr("aggregate(hit_spans, 0L, (hit, span) -> hit + span.end_word - span.first_word)")
     return found.withColumn("n_hit", hit)
 
@@ -114,17 +125,32 @@ def _item_groups(items: DataFrame, group_bytes: int) -> Iterator[tuple[list, lis
     yield item_ids, texts
 
 
-def _add_findings(found: DataFrame, matcher: ItemMatcher) -> DataFrame:
-    shared = found.sparkSession.sparkContext.broadcast(matcher)
+def _add_findings(found: DataFrame, matchers: Sequence[ItemMatcher]) -> DataFrame:
+    shared = found.sparkSession.sparkContext.broadcast(matchers)
     earlier = map(F.col, ("longest_match", "hit_spans", "item_ids"))
     return with_text_columns(found, lambda *batch: _scan(shared.value, *batch), _FINDINGS, *earlier)
 
 
-def _scan(matcher: ItemMatcher, texts: pa.Array, *earlier: pa.Array) -> dict[str, list]:
-    """Stream a batch through one automaton and merge the result into the earlier findings."""
+def _scan(matchers: Sequence[ItemMatcher], texts: pa.Array, *earlier: pa.Array) -> dict[str, list]:
+    """Stream a batch through each automaton and merge the results into the earlier findings."""
     longest, spans, item_ids = (column.to_pylist() for column in earlier)
     spans = [[tuple(span.values()) for span in row] for row in spans]
     words = split_words(texts, NOT_ALPHANUMERIC)
+    for matcher in matchers:
+        for row, hit, length, items in _hits(matcher, words):
+            spans[row] = _merged(hit + spans[row])
+            longest[row] = max(longest[row], length)
+            item_ids[row] = sorted(items.union(item_ids[row]))
+    return {
+        "n_words": words.counts,
+        "longest_match": longest,
+        "hit_spans": spans,
+        "item_ids": item_ids,
+    }
+
+
+def _hits(matcher: ItemMatcher, words: Words) -> Iterator[tuple[int, list[Span], int, set[str]]]:
+    """For each text that is hit: its row, its windows, its longest match and the items."""
     bounds = words.bounds.tolist()
     occurrences = defaultdict(list)
     for occurrence in matcher.occurrences(words):
@@ -137,15 +163,7 @@ def _scan(matcher: ItemMatcher, texts: pa.Array, *earlier: pa.Array) -> dict[str
             (first - word, end - word, words.starts[first] - byte, words.ends[end - 1] - byte)
             for first, end in zip(firsts, ends, strict=True)
         ]
-        spans[row] = _merged(hit + spans[row])
-        longest[row] = max(longest[row], *lengths)
-        item_ids[row] = sorted(set(item_ids[row]).union(*map(matcher.items_with, set(windows))))
-    return {
-        "n_words": words.counts,
-        "longest_match": longest,
-        "hit_spans": spans,
-        "item_ids": item_ids,
-    }
+        yield row, hit, max(lengths), set().union(*map(matcher.items_with, set(windows)))
 
 
 def _merged(spans: Iterable[Span]) -> list[Span]:

@@ -10,6 +10,7 @@ from parcelstar.llm import queries, sql
 from parcelstar.llm.automaton import ItemMatcher, SuffixAutomaton
 from parcelstar.llm.decontamination import CUT_MARK, decontaminate, find_contamination
 from parcelstar.llm.words import NOT_ALPHANUMERIC, split_words
+from parcelstar.sources import files
 from parcelstar.sources.tables import literal_table
 from tests.building import final_plan, rows_of
 from tests.comparing import assert_matches_sql
@@ -66,8 +67,12 @@ def test_the_sample_equals_a_join_of_all_windows_and_needs_no_shuffle(spark, sam
     assert "Exchange" not in final_plan(found)
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 130], ids=["one automaton", "several"])
-def test_odd_rows_on_both_sides(spark, automaton_bytes):
+@pytest.mark.parametrize(
+    "limits",
+    [(1 << 20, 8), (130, 8), (130, 1)],
+    ids=["one automaton", "several in one pass", "several passes"],
+)
+def test_odd_rows_on_both_sides(spark, limits):
     random = Random(2)
 
     def text(words):
@@ -77,7 +82,7 @@ def test_odd_rows_on_both_sides(spark, automaton_bytes):
     items += [(9, text(8)), (None, "no id"), (20, None), (21, "?")]
     texts = [text(30) for _ in range(40)] + [None, "", "NO-ID", "no", "id"]
     docs = with_clashes(documents(spark, texts * 2, doc_id=[*range(len(texts))] * 2))
-    found = find_contamination(docs, benchmark(spark, *items), 5, automaton_bytes)
+    found = find_contamination(docs, benchmark(spark, *items), 5, *limits)
     rows = rows_of(found, "doc_id", "n_hit", "item_ids")
     assert len(rows) == 2 * len(texts)
     for doc_id, n_hit, item_ids in rows:
@@ -86,6 +91,17 @@ def test_odd_rows_on_both_sides(spark, automaton_bytes):
         assert item_ids == sorted({str(item) for *_, item in expected if item is not None})
 
 
+def test_further_passes_join_their_spans_and_keep_one_copy_of_the_corpus(spark):
+    copies = f"{files.shared_folder(spark)}/contamination-*"
+    before = len(files.matches(spark, copies))
+    items = [(n, prose(n, 12)) for n in range(7)]
+    docs = documents(spark, [" ".join(text for _, text in items)])
+    found = find_contamination(docs, benchmark(spark, *items), 10, 1, automata_per_pass=2).first()
+    assert (found.n_hit, found.longest_match, len(found.hit_spans)) == (84, 12, 1)
+    assert found.item_ids == list("0123456")
+    assert len(files.matches(spark, copies)) == before + 1
+
+
 def test_spans_are_cut_and_mostly_copied_documents_dropped(spark):
     item, own, long = prose(1, 20, "cc"), prose(2, 30, "bb"), prose(3, 200_000)
     nine_words = " ".join(item.split()[:9])
