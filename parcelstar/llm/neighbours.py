@@ -1,15 +1,17 @@
 """Approximate nearest neighbours by inner product: a graph for each shard, and merged results.
 
-Vectors are dealt by hash into shards of bounded size. Queries travel in blocks, each block meets
-each shard once, and only the best few of every meeting are shuffled.
+Vectors are dealt by hash into shards of bounded size. Queries travel in blocks and shards in
+bundles, both as large as a task can hold. Each block meets each bundle once, and only the best few
+of a whole meeting are shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstar.llm.arrays import bounds_of, owners, ranges
@@ -27,17 +29,46 @@ _INDEX = schema_of(
     id_bounds=pa.list_(pa.int64()),
 )
 _HITS = schema_of(query_id=pa.int64(), vec_id=pa.int64(), score=pa.float64())
+_QUERIES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class Hnsw:
-    """More ``links`` and wider beams raise recall. The sizes bound what one task holds."""
+    """More ``links`` and wider beams raise recall.
+
+    A task builds a graph of about ``shard_vectors``. One that searches is sent about
+    ``meeting_bytes`` of queries, and as much of shards or a single larger one.
+    """
 
     links: int = 24
     build_beam: int = 64
     search_beam: int = 96
     shard_vectors: int = 8192
-    block_queries: int = 4096
+    meeting_bytes: int = 64 << 20
+
+
+@dataclass(frozen=True)
+class _Shard:
+    """A row of the index. Node n has the ``vec_ids`` between two ``id_bounds``, in rising order."""
+
+    graph: Graph
+    vectors: np.ndarray
+    vec_ids: np.ndarray
+    id_bounds: np.ndarray
+
+    @classmethod
+    def read(cls, stored: pa.Table, row: int) -> "_Shard":
+        sizes, neighbours, vec_ids, id_bounds = (
+            stored[name][row].values.to_numpy()
+            for name in ("layer_sizes", "neighbours", "vec_ids", "id_bounds")
+        )
+        vectors = np.frombuffer(stored["vectors"][row].as_buffer(), "<f8").reshape(sizes[0], -1)
+        graph = Graph(_single(vectors), stored["links"][row].as_py(), sizes, neighbours)
+        return cls(graph, vectors, vec_ids, id_bounds)
+
+
+# Given a shard and a matrix of queries, the nodes to be scored for each, padded with ``NO_NODE``.
+_Shortlist = Callable[[_Shard, np.ndarray], np.ndarray]
 
 
 def build_index(vectors: DataFrame, settings: Hnsw = Hnsw()) -> DataFrame:
@@ -49,7 +80,7 @@ def build_index(vectors: DataFrame, settings: Hnsw = Hnsw()) -> DataFrame:
     is read as padded with zeros. An empty table gives an empty index.
     """
     prepare_workers(vectors.sparkSession)
-    dealt, shards = _dealt(vectors, "shard", settings.shard_vectors)
+    dealt, shards = _dealt(vectors, "shard", F.lit(1), settings.shard_vectors)
     graphs = (
         dealt.repartitionById(shards, "shard")
         .groupBy("shard")
@@ -66,34 +97,88 @@ def search_index(
     Queries have the columns and rules of ``build_index``; none finds the row of its own id. Scores
     are inner products of the original vectors in double precision, and ties go to the smaller id.
     """
+
+    def by_graph(shard: _Shard, asked: np.ndarray) -> np.ndarray:
+        # The graph ranks in single precision, so twice the wanted number is scored again exactly.
+        beam = max(settings.search_beam, 2 * count)
+        return shard.graph.search(_single(asked, axis=1), beam)[:, : 2 * count]
+
+    return _nearest(index, queries, count, by_graph, settings.meeting_bytes)
+
+
+def measure_recall(
+    index: DataFrame, queries: DataFrame, count: int, settings: Hnsw = Hnsw()
+) -> float:
+    """The share of the true nearest that ``search_index`` finds, for choosing the ``settings``.
+
+    The truth comes from scoring every indexed vector, so a few thousand queries are the usual
+    choice. A tie with the last true neighbour counts as found. With nothing to find, recall is 1.
+    """
+
+    def by_brute_force(shard: _Shard, asked: np.ndarray) -> np.ndarray:
+        wanted = min(2 * count, len(shard.vectors))
+        return np.argpartition(-asked @ shard.vectors.T, wanted - 1)[:, :wanted]
+
+    truth = (
+        _nearest(index, queries, count, by_brute_force, settings.meeting_bytes)
+        .groupBy("query_id")
+        .agg(F.min("score").alias("least"), F.count("*").alias("wanted"))
+    )
+    recall = (
+        truth.join(search_index(index, queries, count, settings), "query_id", "left")
+        .groupBy("query_id", "wanted")
+        .agg(F.expr("count_if(score >= least) AS found"))
+        .selectExpr("coalesce(sum(found) / sum(wanted), 1D)")
+    )
+    return recall.first()[0]
+
+
+def _nearest(
+    index: DataFrame, queries: DataFrame, count: int, shortlist: _Shortlist, meeting_bytes: int
+) -> DataFrame:
+    """Let every query meet every shard, and rank what is on their shortlists."""
     prepare_workers(index.sparkSession)
-    dealt, blocks = _dealt(queries, "block", settings.block_queries)
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    meeting = F.expr(f"bigint(shard) * {blocks} + block")
-    graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = dealt.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    query_bytes = 8 * F.size("embedding") + 8 * len(_HITS) * count
+    dealt, blocks = _dealt(queries, "block", query_bytes, meeting_bytes)
     # A fixed number of partitions, as these rows take far more time than their size suggests.
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundles = _count_bundles(index, meeting_bytes, at_least=-(-tasks // blocks))
+    graphs = index.withColumn("bundle", F.col("shard") % bundles).withColumn("block", _each(blocks))
+    meeting = F.expr(f"bigint(bundle) * {blocks} + block")
     graphs, asked = (
         rows.withColumn("meeting", meeting).repartition(tasks, "meeting").groupBy("meeting")
-        for rows in (graphs, asked)
+        for rows in (graphs, dealt.withColumn("bundle", _each(bundles)))
     )
     hits = graphs.cogroup(asked).applyInArrow(
-        lambda graph, block: _search_shard(graph, block, count, settings.search_beam), _HITS
+        lambda bundle, block: _meet(bundle, block, count, shortlist), _HITS
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(nearest_first))
     return ranked.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
-def _dealt(vectors: DataFrame, name: str, group_size: int) -> tuple[DataFrame, int]:
+def _count_bundles(index: DataFrame, bundle_bytes: int, at_least: int) -> int:
+    """As few as fit, since each needs all queries; but ``at_least``, given so many shards."""
+    row_bytes = F.expr("bigint(length(vectors)) + 4L * size(neighbours) + 16L * size(vec_ids)")
+    shards, largest = index.agg(F.count("*"), F.max(row_bytes)).first()
+    if not shards:
+        return 1
+    fitting = max(bundle_bytes // largest, 1)
+    return max(-(-shards // fitting), min(shards, at_least))
+
+
+def _each(number: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+
+
+def _dealt(vectors: DataFrame, name: str, size: Column, group_size: int) -> tuple[DataFrame, int]:
     """The usable vectors, numbered by hash into groups of about ``group_size``, and the groups."""
     usable = (
         vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
         .where("vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)")
         .where("forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))")
     )
-    groups = usable.count() // group_size + 1
+    groups = (usable.agg(F.sum(size)).first()[0] or 0) // group_size + 1
     group = F.pmod(F.xxhash64("vec_id", "embedding"), groups).cast("int")
     return usable.distinct().withColumn(name, group), groups
 
@@ -109,32 +194,45 @@ def _build_shard(rows: pa.Table, settings: Hnsw) -> pa.Table:
     return pa.table(as_batch([(rows["shard"][0].as_py(), graph.links, *arrays)], _INDEX))
 
 
-def _search_shard(stored: pa.Table, block: pa.Table, count: int, beam: int) -> pa.Table:
-    if not stored.num_rows or not block.num_rows:
+def _meet(bundle: pa.Table, block: pa.Table, count: int, shortlist: _Shortlist) -> pa.Table:
+    """Each query's best hits among all shards of a bundle."""
+    if not bundle.num_rows or not block.num_rows:
         return pa.table(as_batch([], _HITS))
-    sizes, neighbours, vec_ids, id_bounds = (
-        stored[name][0].values.to_numpy()
-        for name in ("layer_sizes", "neighbours", "vec_ids", "id_bounds")
-    )
-    vectors = np.frombuffer(stored["vectors"][0].as_py(), "<f8").reshape(sizes[0], -1)
-    graph = Graph(_single(vectors), stored["links"][0].as_py(), sizes, neighbours)
-    queries = _matrix(block["embedding"], vectors.shape[1])[:, : vectors.shape[1]]
-
-    # The graph ranks in single precision, so twice the wanted number is scored again exactly.
-    found = graph.search(_single(queries, axis=1), max(beam, 2 * count))[:, : 2 * count]
-    exact = np.column_stack([(queries * vectors[nodes]).sum(axis=1) for nodes in found.T])
+    shards = [_Shard.read(bundle, row) for row in range(bundle.num_rows)]
+    merged = []
+    for start in range(0, block.num_rows, _QUERIES_AT_ONCE):
+        asked = block.slice(start, _QUERIES_AT_ONCE)
+        hits = [_best(_scored(shard, asked, count, shortlist), count) for shard in shards]
+        merged.append(_best(pa.concat_tables(hits), count))
+    return pa.concat_tables(merged)
+
+
+def _scored(shard: _Shard, asked: pa.Table, count: int, shortlist: _Shortlist) -> pa.Table:
+    """The ids on each query's shortlist, with their exact scores."""
+    width = shard.vectors.shape[1]
+    queries = _matrix(asked["embedding"], width)[:, :width]
+    found = shortlist(shard, queries)
+    exact = np.column_stack([(queries * shard.vectors[nodes]).sum(axis=1) for nodes in found.T])
     query, place = np.nonzero(found != NO_NODE)
     nodes = found[query, place]
     # Ties go to the smaller id, so no later id of a node can win; one may be the query's own.
-    copies = np.minimum(np.diff(id_bounds)[nodes], count + 1)
-    ids = vec_ids[ranges(id_bounds[nodes], copies)]
-    query, scores = np.repeat(query, copies), np.repeat(exact[query, place], copies)
-
-    query_ids = block["vec_id"].to_numpy()[query]
-    order = np.lexsort((ids, -scores, query))
-    order = order[ids[order] != query_ids[order]]
-    best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
-    return pa.table({"query_id": query_ids[best], "vec_id": ids[best], "score": scores[best]})
+    copies = np.minimum(np.diff(shard.id_bounds)[nodes], count + 1)
+    return pa.table(
+        {
+            "query_id": np.repeat(asked["vec_id"].to_numpy()[query], copies),
+            "vec_id": shard.vec_ids[ranges(shard.id_bounds[nodes], copies)],
+            "score": np.repeat(exact[query, place], copies),
+        }
+    )
+
+
+def _best(hits: pa.Table, count: int) -> pa.Table:
+    """Each query's ``count`` best hits, other than itself."""
+    query_ids, vec_ids, scores = (hits[name].to_numpy() for name in _HITS.names)
+    order = np.lexsort((vec_ids, -scores, query_ids))
+    order = order[vec_ids[order] != query_ids[order]]
+    ranks = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])
+    return hits.take(order[ranks < count])
 
 
 def _matrix(embeddings: pa.ChunkedArray, least_width: int = 0) -> np.ndarray:

@@ -3,7 +3,7 @@ import pytest
 
 from parcelstar.llm import queries, sql
 from parcelstar.llm.hnsw import NO_NODE, Graph
-from parcelstar.llm.neighbours import Hnsw, build_index, search_index
+from parcelstar.llm.neighbours import Hnsw, build_index, measure_recall, search_index
 from parcelstar.sources.tables import literal_table
 from tests.building import rows_of
 from tests.comparing import run_sql, tuples
@@ -45,11 +45,15 @@ def test_recall_of_one_graph(shape):
             assert len(near) == len(set(near)) and node not in near and max(near, default=0) < size
 
 
-def test_shards_and_blocks_merge_with_a_third_of_the_rows_equal(spark, tmp_path):
+@pytest.mark.parametrize(
+    "settings",
+    [Hnsw(shard_vectors=250, meeting_bytes=6000), Hnsw(shard_vectors=80)],
+    ids=["many blocks", "bundled shards"],
+)
+def test_shards_and_blocks_merge_with_a_third_of_the_rows_equal(spark, tmp_path, settings):
     points = np.random.default_rng(1).normal(size=(900, 8))
     points[::3] = 3 * points[0]
     table = vectors(spark, enumerate(points.tolist()))
-    settings = Hnsw(shard_vectors=250, block_queries=20)
     build_index(table, settings).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
     indexed = [n for (ids,) in index.select("vec_ids").collect() for n in ids]
@@ -64,6 +68,23 @@ def test_shards_and_blocks_merge_with_a_third_of_the_rows_equal(spark, tmp_path)
     assert rows_of(found, "query_id", "rank", "vec_id") == expected
 
 
+def test_measured_recall_tells_a_poor_graph_from_a_good_one(spark):
+    points = np.random.default_rng(2).normal(size=(1200, 24))
+    table = vectors(spark, enumerate(points.tolist()))
+    asked = table.where("vec_id < 600")
+    scores = points[:600] @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    truth = np.argsort(-scores)[:, :5]
+
+    poor = Hnsw(links=2, build_beam=4, search_beam=1, shard_vectors=700)
+    index = build_index(table, poor)
+    found = rows_of(search_index(index, asked, 5, poor), "query_id", "vec_id")
+    expected = sum(vec_id in truth[query] for query, vec_id in found) / truth.size
+    assert measure_recall(index, asked, 5, poor) == pytest.approx(expected) and expected < 0.9
+    assert measure_recall(build_index(table), asked, 5) > 0.99
+    assert measure_recall(index, vectors(spark, []), 5) == 1
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, [1.0, 1.0, 5.0]), (4, [-1e300, 0.0])]
