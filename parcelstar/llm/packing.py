@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelstar.llm.batches import prepare_workers
+from parcelstar.llm.arrays import bounds_of, ranges
+from parcelstar.llm.batches import prepare_workers, with_text_columns
 from parcelstar.llm.tokens import Tokenizer, count_tokens
+from parcelstar.operators.joins import lookup
 from parcelstar.sources.tables import materialize
 
 CAPACITY = 2048
@@ -106,8 +108,55 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACI
     Every document has an end mark, so a null or empty text is a piece of one token. For clusters of
     near duplicates, give their ``component_id`` to ``pack``.
     """
-    described = docs.select("doc_id", "text", "source", F.xxhash64("text").alias("cluster"))
-    return pack(count_tokens(described, tokenizer), capacity)
+    return pack(count_tokens(_clustered(docs), tokenizer), capacity)
+
+
+def assemble_packs(
+    docs: DataFrame, pieces: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY
+) -> DataFrame:
+    """The sequences for the ``pieces`` that ``pack_documents`` made with the same arguments.
+
+    Each pack is a row: ``pack_id``, its unpadded ``token_ids``, and for its pieces in order their
+    ``doc_ids`` and exclusive ``ends``, from which a trainer makes the attention mask.
+
+    Repeated rows are tokenised alike and appear wherever they were placed, a null id is listed as
+    null, and no pieces give no packs. A piece that ``docs`` does not have fails the job.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    cut = with_text_columns(
+        _clustered(docs),
+        lambda texts: {"parts": _cut(*shared.value.encode(texts), capacity)},
+        "parts array<array<int>>",
+    )
+    # As one struct, so that null ids match.
+    key = F.struct("doc_id", "cluster", "doc_offset")
+    tokens = (
+        cut.select("doc_id", "cluster", F.posexplode("parts").alias("number", "ids"))
+        .withColumn("doc_offset", F.col("number").cast("long") * capacity)
+        .select(key.alias("piece"), "ids")
+        .dropDuplicates(["piece"])
+    )
+    missing = F.raise_error("The pieces were not made from these documents with these settings")
+    ids = F.when(F.size("ids") == F.col("n_tokens"), F.col("ids")).otherwise(missing)
+    part = F.struct(F.expr("int(pack_offset + n_tokens) AS end"), "doc_id", ids.alias("ids"))
+    return (
+        lookup(pieces.withColumn("piece", key), tokens, "piece")
+        .groupBy("pack_id")
+        .agg(F.sort_array(F.collect_list(part)).alias("p"))
+        .selectExpr("pack_id", "flatten(p.ids) token_ids", "p.doc_id doc_ids", "p.end ends")
+    )
+
+
+def _clustered(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text", "source", F.xxhash64("text").alias("cluster"))
+
+
+def _cut(ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.Array:
+    """Each text's ids as a list of full pieces and a rest."""
+    counts = -(-np.diff(bounds) // capacity)
+    starts = np.repeat(bounds[:-1], counts) + ranges(np.zeros_like(counts), counts) * capacity
+    pieces = pa.ListArray.from_arrays(np.append(starts, len(ids)), ids.astype(np.int32))
+    return pa.ListArray.from_arrays(bounds_of(counts), pieces)
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:

@@ -54,6 +54,8 @@ class Tokenizer:
     @classmethod
     def load(cls, path: str | None = None) -> "Tokenizer":
         """Read a rank file on this machine; by default from the folder ``TOKENIZER_DIR``."""
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {DEFAULT_VOCABULARY}.")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         entries = map(bytes.split, file.read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})

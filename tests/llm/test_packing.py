@@ -1,11 +1,13 @@
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from parcelstar.llm import queries
-from parcelstar.llm.packing import CAPACITY, best_fit, pack, pack_documents
+from parcelstar.llm.packing import CAPACITY, assemble_packs, best_fit, pack, pack_documents
 from parcelstar.sources.tables import literal_table
 from tests.building import rows_of
 from tests.comparing import run_sql
@@ -85,3 +87,26 @@ def test_odd_documents(spark, tokenizer):
     assert short[2].pack_id != short[3].pack_id
     assert sum(piece.n_tokens for piece in pieces) == 6 + len(tokenizer.encode(pa.array([long]))[0])
     assert pack_documents(documents(spark, []), tokenizer).isEmpty()
+
+
+def test_assembled_packs_hold_the_tokens_of_their_pieces(spark, tokenizer):
+    texts = {n: prose(n, 3 * n) for n in range(20)} | {None: "no id", 20: None, 21: prose(1, 2000)}
+    ids = [*texts, 4, 4]
+    docs = with_clashes(documents(spark, map(texts.get, ids), doc_id=ids))
+    pieces = pack_documents(docs, tokenizer, 64)
+    tokens = {n: tokenizer.encode(pa.array([text or ""]))[0].tolist() for n, text in texts.items()}
+    expected = [
+        (
+            pack_id,
+            [token for p in held for token in tokens[p.doc_id][p.doc_offset :][: p.n_tokens]],
+            [p.doc_id for p in held],
+            [p.pack_offset + p.n_tokens for p in held],
+        )
+        for pack_id, held in sound_packs(pieces.collect(), 64).items()
+    ]
+    assert rows_of(assemble_packs(docs, pieces, tokenizer, 64)) == expected
+    assert sum(len(row[1]) for row in expected) == sum(len(tokens[n]) for n in ids)
+
+    assert assemble_packs(documents(spark, []), pieces.limit(0), tokenizer).isEmpty()
+    with pytest.raises(SparkRuntimeException, match="not made from these documents"):
+        assemble_packs(docs.where("doc_id <> 7"), pieces, tokenizer, 64).collect()
