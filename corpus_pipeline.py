@@ -2,18 +2,26 @@
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of the other
 tables. All but the last return documents again.
+
+From the command line: ``python corpus_pipeline.py --tables <folder> --output <folder>``.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar.llm.decontamination import decontaminate
 from parcelstar.llm.language import drop_rejected, fit_languages
 from parcelstar.llm.near_duplicates import drop_near_duplicates
-from parcelstar.llm.packing import pack_documents
+from parcelstar.llm.packing import assemble_packs, pack_documents
 from parcelstar.llm.pii.detector import default_detector
 from parcelstar.llm.pii.redaction import redact
 from parcelstar.llm.tokens import Tokenizer
+from parcelstar.session import build_session
+from parcelstar.sources import files
 from parcelstar.sources.tables import ParquetFolder, Succession
 
 
@@ -66,6 +74,50 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but keep every result in ``folder`` and return the packs' token ids.
+
+    Each stage is stored as ``<name>.parquet`` and the token ids as ``sequences.parquet``. A table
+    appears whole or not at all, so a run that stopped goes on after its last finished stage. The
+    input must not change meanwhile; a ``folder`` begun for another input folder is refused.
+    """
+    record, source = f"{folder}/input.txt", files.qualified(spark, sf_dir)
+    if not files.exists(spark, record):
+        files.create_text(spark, record, source)
+    if (begun_for := files.read_text(spark, record)) != source:
+        raise FileExistsError(f"{folder} holds results for {begun_for}")
+    results = [ParquetFolder(spark, sf_dir)["documents"]]
+    for name, stage in STAGES:
+        results.append(_stored(spark, folder, name, partial(stage, spark, results[-1], sf_dir)))
+    cleaned, pieces = results[-2:]
+    sequences = partial(assemble_packs, cleaned, pieces, Tokenizer.load())
+    return _stored(spark, folder, "sequences", sequences)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish the pipeline's results for a folder of tables."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--tables", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    arguments = parser.parse_args(argv)
+    publish(build_session(arguments.master), arguments.tables, arguments.output)
+
+
+def _stored(
+    spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    path = f"{folder}/{name}.parquet"
+    if not files.exists(spark, path):
+        with files.appearing_at_once(spark, path) as pending:
+            compute().write.parquet(pending)
+    return spark.read.parquet(path)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date. A null text keeps the count that it came with."""
     return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -55,6 +56,29 @@ def test_a_whole_run(spark, folder, texts):
     assert rows_of(packed, "doc_id", "pack_id") == ([(0, 0), (2, 0)] if texts else [])
 
 
+def test_a_stopped_run_goes_on_and_gives_the_cleaned_tokens(spark, folder, tokenizer, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    # The address is made up for the test.
+    text = f"{prose(1)} {ITEM} {prose(2)} pat@example.com"
+    documents(spark, [text, text, None]).write.parquet(f"{folder}/documents.parquet")
+    stages, output = corpus_pipeline.STAGES, f"{folder}/out"
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    corpus_pipeline.main(["--tables", folder, "--output", output])
+
+    (sequence,) = spark.read.parquet(f"{output}/sequences.parquet").collect()
+    *ids, mark = sequence.token_ids
+    assert tokenizer.decode(np.array(ids)) == f"{prose(1)} {CUT_MARK} {prose(2)} [EMAIL]"
+    assert (mark, sequence.doc_ids) == (tokenizer.end_of_text, [0])
+    with pytest.raises(FileExistsError, match="holds results for"):
+        corpus_pipeline.publish(spark, f"{folder}/other", output)
+
+
 def test_the_command_line_runs_one_job(spark, folder):
     documents(spark, [prose(1), ITEM]).write.parquet(f"{folder}/documents.parquet")
     main(["benchmark_contamination", "--tables", folder, "--output", f"{folder}/out"])
