@@ -144,9 +144,11 @@ def _nearest(
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bundles = _count_bundles(index, meeting_bytes, at_least=-(-tasks // blocks))
     graphs = index.withColumn("bundle", F.col("shard") % bundles).withColumn("block", _each(blocks))
-    meeting = F.expr(f"bigint(bundle) * {blocks} + block")
+    task = F.expr(f"int((bigint(bundle) * {blocks} + block) % {tasks})")
     graphs, asked = (
-        rows.withColumn("meeting", meeting).repartition(tasks, "meeting").groupBy("meeting")
+        rows.withColumn("task", task)
+        .repartitionById(tasks, "task")
+        .groupBy("task", "bundle", "block")
         for rows in (graphs, dealt.withColumn("bundle", _each(bundles)))
     )
     hits = graphs.cogroup(asked).applyInArrow(
