@@ -21,28 +21,31 @@ _AMOUNTS = {"total_price": "price", "total_freight_value": "freight_value"}
 def compare_figures(dwh: DataFrame, staging: DataFrame, tolerance: Decimal) -> DataFrame:
     """Compare each column of the one-row ``dwh`` with its namesake in ``staging``.
 
-    Null counts as 0. The status is ERROR unless each side has exactly one row, and also if
-    ``staging`` has a column ``<metric>_malformed`` above 0: its figure rests on unreadable values.
+    Null counts as 0. The status is ERROR unless each side is exactly one row of finite numbers, and
+    also if ``staging`` has a column ``<metric>_malformed`` above 0: its figure rests on unreadable
+    values.
     """
 
-    def figure(metric: str) -> Column:
-        return F.col(f"`{metric}`").cast(_FIGURE)
+    def figure(metric: str, side: str) -> dict[str, Column]:
+        stated = F.col(f"`{metric}`")
+        value = stated.cast(_FIGURE)
+        return {side: value, "not_finite": stated.isNotNull() & value.isNull()}
 
     def malformed(metric: str) -> Column:
         name = f"{metric}_malformed"
         return (F.col(name) if name in staging.columns else F.lit(0)).cast("bigint")
 
     metrics = dwh.columns
-    left = dwh.select(as_rows("metric", {m: {"dwh_value": figure(m)} for m in metrics}))
+    left = dwh.select(as_rows("metric", {m: figure(m, "dwh_value") for m in metrics}))
     right = staging.select(
         as_rows(
-            "metric", {m: {"staging_value": figure(m), "malformed": malformed(m)} for m in metrics}
+            "metric", {m: figure(m, "staging_value") | {"malformed": malformed(m)} for m in metrics}
         )
     )
     figures = ("dwh_value", "staging_value", "malformed")
     dwh_value, staging_value = F.col("dwh_value"), F.col("staging_value")
     status = (
-        F.when(F.expr("malformed > 0 OR rows <> 2 OR staging_rows <> 1"), ERROR)
+        F.when(F.expr("malformed > 0 OR not_finite OR rows <> 2 OR staging_rows <> 1"), ERROR)
         .when(within_tolerance(dwh_value, staging_value, tolerance), PASS)
         .otherwise(FAIL)
     )
@@ -51,6 +54,7 @@ def compare_figures(dwh: DataFrame, staging: DataFrame, tolerance: Decimal) -> D
         .groupBy("metric")
         .agg(
             *(F.zeroifnull(F.max(c)).alias(c) for c in figures),
+            F.bool_or("not_finite").alias("not_finite"),
             F.count("*").alias("rows"),
             F.count("malformed").alias("staging_rows"),
         )

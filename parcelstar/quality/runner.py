@@ -174,7 +174,7 @@ def _judge_count(check: Check, count: Decimal) -> _Outcome:
 def _compare(rows: DataFrame, against: DataFrame, tolerance: Decimal) -> _Outcome:
     metrics = sorted(compare_figures(rows, against, tolerance).collect())
     if not metrics or any(m.status == ERROR and not m.malformed for m in metrics):
-        raise ValueError("Each side of a comparison must be exactly one row")
+        raise ValueError("Each side of a comparison must be exactly one row of finite numbers")
     figures = tuple(Figure(m.metric, m.dwh_value, m.staging_value) for m in metrics)
     if unreadable := [f"{m.malformed} behind {m.metric}" for m in metrics if m.malformed]:
         return _Outcome(ERROR, None, f"Malformed source values: {', '.join(unreadable)}", figures)

@@ -150,6 +150,9 @@ def test_statements_are_judged_by_their_values(spark):
         (checks.COMPARE_AGGREGATES, "SELECT id AS a FROM numbers", "SELECT 9 AS a", "ERROR", None),
         (checks.COMPARE_AGGREGATES, "SELECT 0 AS a", f"{total} LIMIT 0", "ERROR", None),
         (checks.COMPARE_AGGREGATES, f"{total} LIMIT 0", f"{total} LIMIT 0", "ERROR", None),
+        (checks.COMPARE_AGGREGATES, "SELECT double('NaN') AS a", "SELECT 0 AS a", "ERROR", None),
+        (checks.COMPARE_AGGREGATES, "SELECT 0 AS a", "SELECT double('inf') AS a", "ERROR", None),
+        (checks.COMPARE_AGGREGATES, "SELECT 0 AS a", "SELECT double(NULL) AS a", "PASS", 0),
     ]
     suite = Suite.of(
         Check("", kind, "", checks.sql(rows), against=checks.sql(against))
