@@ -51,14 +51,18 @@ def catch_up(
 
     The last run ends just after the latest row, and the next call begins there. Runs are noted
     before they are applied, so after a stop ``apply`` gets the same ones again. Rows that turn up
-    with a load time inside a noted run raise ``MergeError`` rather than being passed over.
+    with a load time inside a noted run, or with none, raise ``MergeError`` rather than being
+    passed over.
     """
     mark = f"runs_of_{job}"
     noted = warehouse.current().marks.get(mark, {"first": 1, "edges": [None], "rows": 0})
     edges = [edge and datetime.fromisoformat(edge) for edge in noted["edges"]]
     covered = F.count_if(F.col("load_timestamp") < timestamp_literal(edges[-1] or datetime.min))
     times = union_all(rows.select("load_timestamp") for rows in histories)
-    latest, rows, old_rows = times.agg(F.max("load_timestamp"), F.count("*"), covered).first()
+    counts = F.count("*"), F.count("load_timestamp"), covered
+    latest, rows, dated_rows, old_rows = times.agg(F.max("load_timestamp"), *counts).first()
+    if dated_rows < rows:
+        raise MergeError(f"{job} has {rows - dated_rows} rows without a load time")
     if old_rows > noted["rows"]:
         raise MergeError(f"{job} is complete up to {edges[-1]}, but earlier rows have been added")
 

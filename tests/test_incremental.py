@@ -242,6 +242,8 @@ def test_runs_are_repeated_after_a_stop_and_backdated_rows_are_refused(spark, wa
     assert runs(*rows) == []
     with pytest.raises(MergeError, match="earlier rows"):
         runs(*rows, in_run(1))
+    with pytest.raises(MergeError, match="without a load time"):
+        runs(*rows, {"load_timestamp": None})
 
 
 def test_deliveries_correct_earlier_rows_and_keep_keys(spark, warehouse, tmp_path):
