@@ -96,7 +96,8 @@ def test_further_passes_join_their_spans_and_keep_one_copy_of_the_corpus(spark):
     before = len(files.matches(spark, copies))
     items = [(n, prose(n, 12)) for n in range(7)]
     docs = documents(spark, [" ".join(text for _, text in items)])
-    found = find_contamination(docs, benchmark(spark, *items), 10, 1, automata_per_pass=2).first()
+    limits = {"automaton_bytes": 100, "automata_per_pass": 2}
+    found = find_contamination(docs, benchmark(spark, *items), **limits).first()
     assert (found.n_hit, found.longest_match, len(found.hit_spans)) == (84, 12, 1)
     assert found.item_ids == list("0123456")
     assert len(files.matches(spark, copies)) == before + 1
