@@ -34,7 +34,7 @@ class Training:
     """Each step of gradient descent takes one random passage, so short texts are learned too.
 
     One text in ``calibrate_every`` is kept back. Of those, the accepted must be right with
-    ``precision``.
+    ``precision``, as far as rejecting doubtful ones can bring that about.
     """
 
     dimensions: int = 16
@@ -244,7 +244,15 @@ def _calibrate(
 
 
 def _least_score(scores: np.ndarray, right: np.ndarray, precision: float) -> float:
-    """The lowest threshold that gives ``precision``; 0 if none is needed or none can."""
+    """The lowest threshold that gives ``precision``; 0 if none is needed or none can.
+
+    Wrong labels look like mistakes at every score, and rejecting sound texts does not cure them. So
+    the texts below the threshold must also be nearer to a coin toss than to the overall accuracy.
+    """
     order = np.argsort(-scores)
-    enough = np.flatnonzero(np.cumsum(right[order]) >= precision * np.arange(1, len(order) + 1))
-    return scores[order[enough[-1]]] if len(enough) and enough[-1] < len(order) - 1 else 0.0
+    accepted, hits = np.arange(1, len(order) + 1), np.cumsum(right[order])
+    precise = np.flatnonzero(hits >= precision * accepted)
+    if not len(precise):
+        return 0.0
+    last = max(precise[-1], np.argmax(hits - accepted * (right.mean() + 0.5) / 2))
+    return scores[order[last]] if last < len(order) - 1 else 0.0

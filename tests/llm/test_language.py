@@ -72,6 +72,16 @@ def test_doubtful_texts_are_rejected_until_the_rest_is_precise(spark):
     assert not found[found.lang == "cc"].rejected.any()
 
 
+@pytest.mark.parametrize("redrawn", [0.1, 0.2, 0.3])
+def test_wrong_labels_do_not_get_sound_texts_rejected(spark, redrawn):
+    random = np.random.default_rng(1)
+    truth, noise = random.choice(list(SYLLABLES), (2, 2400))
+    labels = np.where(random.random(len(truth)) < redrawn, noise, truth).tolist()
+    docs = documents(spark, (prose(n, 20, lang) for n, lang in enumerate(truth)), lang=labels)
+    found = identify_languages(docs, fit_languages(docs, training=BRIEF)).toPandas()
+    assert (found.lang_pred == truth[found.doc_id]).all() and found.rejected.mean() <= 0.03
+
+
 @pytest.mark.parametrize(
     ("texts", "expected"), [([], ("und", 0.0, False)), (["a"], ("aa", 1.0, False))]
 )
