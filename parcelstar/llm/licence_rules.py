@@ -1,7 +1,8 @@
 """The sentences that licence notices are made of, and the rules that name a licence from them.
 
 Sentence patterns apply to normalised text: lower case, "license" spelt so, and single spaces in
-place of all punctuation except the dots and plus signs of version numbers.
+place of all punctuation except the dots and plus signs of version numbers. A denied grant has
+become the word ``DENIAL``.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ class Rule:
     sentences: str
 
 
+DENIAL = "DENIAL"
+
 # From the most to the least restrictive. A document falls into the first family that it has.
 FAMILIES = ("restricted", "copyleft", "permissive", "public_domain", "reserved")
 
@@ -28,7 +31,24 @@ LEGAL_WORDS = (
     "|gpl|cc0|cc.by|misrepresented|notice|©"
 )
 
-_GRANT = r"(?:under|license|licensed|spdx license identifier)(?: the terms of)?(?: the| an?)?"
+# The words of a list such as "the MIT or GNU GPL v2 licenses": those that begin a name, and all.
+_NAME_WORD = (
+    r"mit|isc|zlib|bsd|apache|boost|bsl|mozilla|mpl|eclipse|epl|gnu|[al]?gpl(?:v[0-9.+]+)?|affero"
+    "|lesser|general public|cc0?|creative commons|unlicense"
+)
+_LIST_WORD = (
+    f"{_NAME_WORD}|the|an?|either|both|or|and|licenses?|public|software|version|v|v?[0-9][0-9.+]*"
+    "|only|later|clause|attribution|by|nc|nd|sa"
+)
+_LIST = f"(?: (?:{_LIST_WORD})){{0,24}}"
+
+_GRANT = f"(?:under|licensed?|org licenses|spdx license identifier)(?: the terms of)?{_LIST}?"
+# A grant that is denied, with all the licences that it lists.
+DENIED_GRANT = (
+    "(?:not|never|no longer|(?:is|are|was|were)n t)"
+    "(?: (?:licensed|released|distributed|available))?"
+    f" under(?: the terms of)?{_LIST}? (?:{_NAME_WORD}){_LIST}"
+)
 _VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _LATER = r"(?:\+| or later|(?: of the license)? or (?:at your option )?any later version)"
 
@@ -59,11 +79,14 @@ _NAMED = {
     "Zlib": (f"{_GRANT} zlib", "permissive"),
     "BSD-2-Clause": (f"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)", "permissive"),
     "BSD-3-Clause": (f"{_GRANT} (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)", "permissive"),
-    "Apache-2.0": (rf"(?:{_GRANT} apache|apache license){_VERSION}2(?:\.0)?", "permissive"),
+    "Apache-2.0": (
+        rf"(?:{_GRANT} apache|apache (?:software |org licenses )?license){_VERSION}2(?:\.0)?",
+        "permissive",
+    ),
     "BSL-1.0": (rf"(?:boost software license|{_GRANT} bsl){_VERSION}1\.0", "permissive"),
     "MPL-2.0": (rf"(?:mozilla public license|{_GRANT} mpl){_VERSION}2(?:\.0)?", "copyleft"),
     "EPL-2.0": (rf"(?:eclipse public license|{_GRANT} epl){_VERSION}2(?:\.0)?", "copyleft"),
-    "CC0-1.0": ("cc0|creative commons zero", "public_domain"),
+    "CC0-1.0": ("cc0|creative commons zero|org publicdomain zero", "public_domain"),
     "Unlicense": (f"{_GRANT} unlicense|free and unencumbered software released", "public_domain"),
     "LicenseRef-public-domain": ("(?:dedicated to|placed in) the public domain", "public_domain"),
     "LicenseRef-all-rights-reserved": ("all rights reserved", "reserved"),
@@ -71,7 +94,7 @@ _NAMED = {
 
 # The sentences of full licence texts, by their characteristic words.
 _CLAUSES = {
-    "DENIAL": "(?:not|never|no longer) (?:licensed|released|distributed|available) under",
+    DENIAL: DENIAL,
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "copyright notice and this permission notice (?:.{0,40} )?shall be included",
     "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any",
@@ -111,11 +134,12 @@ def _versioned() -> dict[str, tuple[str, str]]:
     for name, (words, versions) in _GNU.items():
         for version in versions:
             stated = f"{words}{_VERSION}{_number(version)}"
+            stated = f"(?:{stated}|version {_number(version)} of the(?: gnu)? (?>{words}))"
             named[f"{name}-{version}-or-later"] = (stated + _LATER, "copyleft")
             named[f"{name}-{version}-only"] = (f"{stated}(?!{_LATER})", "copyleft")
         named[name] = (rf"{_GRANT}(?: gnu)? (?>{words})(?!{_VERSION}\d)", "copyleft")
     for name, (terms, family) in _COMMONS.items():
-        words = f"(?:cc by|creative commons attribution){terms}"
+        words = f"(?:cc by|creative commons attribution|creativecommons org licenses by){terms}"
         for version in _COMMONS_VERSIONS:
             stated = f"{words}(?: license)?{_VERSION}{_number(version)}"
             named[f"{name}-{version}"] = (stated, family)

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.llm.batches import unused_name
-from parcelstar.llm.licence_rules import FAMILIES, LEGAL_WORDS, RULES, SENTENCES, Rule
+from parcelstar.llm.licence_rules import (
+    DENIAL,
+    DENIED_GRANT,
+    FAMILIES,
+    LEGAL_WORDS,
+    RULES,
+    SENTENCES,
+    Rule,
+)
 
 UNKNOWN = "UNKNOWN"
 PROSE = "PROSE"
@@ -30,7 +38,7 @@ def scan_licences(
 
     ``licence_sentences`` is the sequence of identifiers, with ``UNKNOWN`` for a legal sentence that
     is not known and ``PROSE`` for each run of other sentences. ``licences`` lists what the rules
-    name, once each and in reading order; a licence right after a denial does not count. The family
+    name, once each and in reading order; a grant that is denied does not count. The family
     is the most restrictive among them, else ``unknown`` if a known sentence or the word "licence"
     was seen, else ``none``. "All rights reserved" decides only where nothing is granted. Every
     one of ``sentences`` must contain one of ``legal_words``.
@@ -74,7 +82,9 @@ def _identify(sentence: Column, sentences: Mapping[str, str], legal_words: str)
 
 
 def _known(normalised: Column, sentences: Mapping[str, str]) -> Column:
-    places = F.array(*(F.regexp_instr(normalised, F.lit(f" (?:{p}) ")) for p in sentences.values()))
+    """Ordered by where they end, since the licences of one list all begin at the same grant."""
+    heads = (F.regexp_extract(normalised, f"^.*? (?:{p}) ", 0) for p in sentences.values())
+    places = F.array(*map(F.length, heads))
     named = F.arrays_zip(places.alias("at"), _strings(sentences).alias("name"))
     found = F.sort_array(F.filter(named, lambda sentence: sentence["at"] > 0))["name"]
     other = F.array(F.when(normalised.contains(" licens"), UNKNOWN).otherwise(PROSE))
@@ -87,15 +97,16 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _normalised(sentence: Column) -> Column:
-    """With a space at either end, so that patterns match whole words."""
+    """With a space at either end, so that patterns match whole words. "#cc0" is a colour."""
     padded = F.concat(F.lit(" "), F.replace(sentence, F.lit("licenc"), F.lit("licens")), F.lit(" "))
-    versions_only = F.regexp_replace(padded, r"(?<![0-9])[.+]|\.(?![0-9])", " ")
-    return F.regexp_replace(versions_only, r"[^\p{L}0-9.+]+", " ")
+    versions_only = F.regexp_replace(padded, r"(?<![0-9])[.+]|\.(?![0-9])|#cc0", " ")
+    words = F.regexp_replace(versions_only, r"[^\p{L}0-9.+]+", " ")
+    return F.regexp_replace(words, f" {DENIED_GRANT}(?= )", f" {DENIAL}")
 
 
 def _apply_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
     """Each rule in turn replaces its sentences by ``<licence>``, which no later rule can match."""
-    steps = [(r" DENIAL [^ ]+", "")] + [(_as_regex(r.sentences), f" <{r.licence}>") for r in rules]
+    steps = [(_as_regex(rule.sentences), f" <{rule.licence}>") for rule in rules]
     patterns, marks = map(_strings, zip(*steps, strict=True))
     marked = F.aggregate(
         F.arrays_zip(patterns.alias("pattern"), marks.alias("mark")),

@@ -41,6 +41,21 @@ NOTICES = {
     "All rights reserved.": ("LicenseRef-all-rights-reserved", "reserved"),
     "All rights reserved. CC BY 4.0": ("LicenseRef-all-rights-reserved,CC-BY-4.0", "permissive"),
     "This is not licensed under the MIT License.": ("", "unknown"),
+    "It isn't licensed under the MIT or GPL v3 licenses.": ("", "unknown"),
+    "Not licensed under these terms. Licensed under the GPL v3.": ("GPL-3.0-only", "copyleft"),
+    "This is not under the GPL v3; it is licensed under the MIT License.": ("MIT", "permissive"),
+    "The docs are not under the MIT License, but the code is under MIT.": ("MIT", "permissive"),
+    "Their rights are not under the law.": ("", "none"),
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ("MIT,Apache-2.0", "permissive"),
+    "SPDX-License-Identifier: BSD-3-Clause AND MPL-2.0": ("BSD-3-Clause,MPL-2.0", "copyleft"),
+    "Dual licensed under the MIT and GPL licenses.": ("MIT,GPL", "copyleft"),
+    "Under the terms of version 2 of the GNU General Public License.": ("GPL-2.0-only", "copyleft"),
+    "Released under the Apache Software License 2.0.": ("Apache-2.0", "permissive"),
+    "See creativecommons.org/licenses/by-nc/4.0/": ("CC-BY-NC-4.0", "restricted"),
+    "See creativecommons.org/publicdomain/zero/1.0/": ("CC0-1.0", "public_domain"),
+    "See opensource.org/licenses/MIT": ("MIT", "permissive"),
+    "The theme's colour is #cc0.": ("", "none"),
+    "not under the " + "license or " * 2000: ("", "unknown"),
     "Licensed under the Example Licence.": ("", "unknown"),
     "They studied human rights at MIT and gave notice.": ("", "none"),
     prose(1, 200_000).replace(" ta", ". Ta") + "\nCC0": ("CC0-1.0", "public_domain"),
