@@ -6,9 +6,10 @@ spread over all of them, and each pool is packed by one task.
 """
 
 from bisect import bisect_left, insort
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -62,17 +63,25 @@ def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> list[tupl
     return places
 
 
-def pack(lengths: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PIECES) -> DataFrame:
+def pack(
+    lengths: DataFrame,
+    capacity: int = CAPACITY,
+    pool_pieces: int = POOL_PIECES,
+    per_source: int = 1,
+) -> DataFrame:
     """Pack rows of ``doc_id``, ``n_tokens``, ``source`` and ``cluster``; other columns are ignored.
 
     A document longer than ``capacity`` is cut into full pieces and a rest, so no token is lost.
     Each piece is a row: ``pack_id``, its ``position`` and ``pack_offset`` there, ``doc_id``, its
     ``doc_offset`` and ``n_tokens``, ``source`` and ``cluster``. Pack ids are not consecutive.
 
-    No pack has two pieces of one source or of one cluster; a null conflicts with nothing. Longer
-    pieces are placed first, with ties to the smaller id. Repeated rows are each packed. Rows with
-    no tokens, or a null count, have no piece, and an empty table gives an empty result.
+    No pack has two pieces of one cluster, or more than ``per_source`` of one source; a null
+    conflicts with nothing. A source with many short texts needs a higher limit for packs to fill.
+    Longer pieces are placed first, with ties to the smaller id. Repeated rows are each packed. Rows
+    with no tokens, or a null count, have no piece, and an empty table gives an empty result.
     """
+    if per_source < 1:
+        raise ValueError("per_source must be at least 1")
     sized = lengths.select("doc_id", F.col("n_tokens").cast("long"), "source", "cluster")
     pieces = (
         sized.where("n_tokens > 0")
@@ -98,17 +107,19 @@ def pack(lengths: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_P
     ).schema.toNullable()
     prepare_workers(lengths.sparkSession)
     return pooled.groupBy("pool").applyInArrow(
-        lambda pool: _pack_pool(pool, capacity).select(result.names), result
+        lambda pool: _pack_pool(pool, capacity, per_source).select(result.names), result
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY, per_source: int = 1
+) -> DataFrame:
     """``pack`` documents by their tokens and ``source``, with equal texts as clusters.
 
     Every document has an end mark, so a null or empty text is a piece of one token. For clusters of
     near duplicates, give their ``component_id`` to ``pack``.
     """
-    return pack(count_tokens(_clustered(docs), tokenizer), capacity)
+    return pack(count_tokens(_clustered(docs), tokenizer), capacity, per_source=per_source)
 
 
 def assemble_packs(
@@ -159,12 +170,12 @@ def _cut(ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.Array:
     return pa.ListArray.from_arrays(bounds_of(counts), pieces)
 
 
-def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
+def _pack_pool(pool: pa.Table, capacity: int, per_source: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "doc_offset", "source", "cluster")]
     pool = pool.sort_by([("n_tokens", "descending"), *ties])
     pool = pool.take(np.repeat(np.arange(pool.num_rows), pool["count"].to_numpy()))
     sizes = pool["n_tokens"].to_pylist()
-    pieces = zip(sizes, _bits(pool["source"]), _bits(pool["cluster"]), strict=True)
+    pieces = zip(sizes, _bits(pool["source"], per_source), _bits(pool["cluster"], 1), strict=True)
     numbers, positions, offsets = np.array(best_fit(pieces, capacity)).T
     return (
         pool.append_column("pack_id", pa.array(pool["pool"][0].as_py() << 32 | numbers))
@@ -173,9 +184,10 @@ def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
     )
 
 
-def _bits(values: pa.ChunkedArray) -> Sequence[int]:
-    """A bit for each value that the pool has twice. Others cannot conflict and get 0."""
-    codes = values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
-    repeated = np.flatnonzero(np.bincount(codes[codes >= 0]) > 1)
-    bit_of = {code: 1 << place for place, code in enumerate(repeated.tolist())}
-    return [bit_of.get(code, 0) for code in codes.tolist()]
+def _bits(values: pa.ChunkedArray, per_value: int) -> Sequence[int]:
+    """Equal values take turns among ``per_value`` bits. What cannot conflict gets 0."""
+    turns = defaultdict(lambda: cycle(range(per_value)))
+    seats = [(value, next(turns[value])) for value in values.to_pylist()]
+    shared = (seat for seat, taken in Counter(seats).items() if taken > 1 and seat[0] is not None)
+    bit_of = {seat: 1 << place for place, seat in enumerate(shared)}
+    return [bit_of.get(seat, 0) for seat in seats]

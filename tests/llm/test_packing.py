@@ -77,6 +77,17 @@ def test_hot_sources_clusters_and_repeated_rows_are_spread_over_the_pools(spark)
     assert rows_of(pack(lengths.repartition(5), capacity=100, pool_pieces=100)) == rows_of(packed)
 
 
+@pytest.mark.parametrize(("per_source", "packs"), [(1, 100), (2, 50), (4, 30)])
+def test_a_higher_limit_for_each_source_fills_packs_despite_a_hot_one(spark, per_source, packs):
+    rows = [(n, 10, f"s{n}" if n % 3 else "hot", n) for n in range(300)]
+    lengths = literal_table(spark, rows, LENGTHS)
+    pieces = pack(lengths, capacity=100, per_source=per_source).collect()
+    assert len(pieces) == len(rows) and len({piece.pack_id for piece in pieces}) == packs
+    assert max(Counter((piece.pack_id, piece.source) for piece in pieces).values()) == per_source
+    with pytest.raises(ValueError, match="at least 1"):
+        pack(lengths, per_source=0)
+
+
 def test_odd_documents(spark, tokenizer):
     long = prose(1, 100_000)
     docs = with_clashes(documents(spark, [None, "", "a", "a", long], source=[None] * 5))
