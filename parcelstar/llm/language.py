@@ -105,11 +105,12 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, on a sample that stays within ``limit``.
 
+    The sample favours rare languages, which a uniform one would miss and the model then reject.
     Rows without a language or without a letter are ignored, and copies count once. With nothing to
     learn from, the model calls every text undetermined and rejects only those without a letter.
     """
     labelled = docs.select("text", F.col("lang").cast("string")).dropna()
-    sample = training_sample(labelled.where(F.col("text").rlike(_LETTER)), limit)
+    sample = training_sample(labelled.where(F.col("text").rlike(_LETTER)), limit, classes="lang")
     if not sample.num_rows:
         nothing = np.zeros((1 << BUCKET_BITS, 1), np.float32)
         lenient = Calibration(min_score=0.0)

@@ -4,11 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from parcelstar.llm.batches import text_or_empty
 from parcelstar.operators.joins import lookup
+from parcelstar.sources.tables import materialized
 
 MAX_BROADCAST_IDS = 4_000_000
 
@@ -21,16 +22,16 @@ class SampleLimit:
     text_bytes: int = 24 << 20
 
 
-def training_sample(rows: DataFrame, limit: SampleLimit) -> pa.Table:
-    """A uniform sample of the distinct ``rows``, with whole texts and in random order.
+def training_sample(rows: DataFrame, limit: SampleLimit, classes: str | None = None) -> pa.Table:
+    """A sample of the distinct ``rows``, with whole texts and in the order of their hashes.
 
     Rows are drawn by their hash, so copies count once and the layout of the input does not matter.
-    A text that no longer fits into the limit is passed over.
+    A text that no longer fits into the limit is passed over. The sample is uniform, unless the
+    column ``classes`` is named: then each class has a share that follows the root of its size.
     """
     keyed = rows.withColumn("text", text_or_empty()).withColumn("_draw", F.xxhash64(*rows.columns))
-    sizes = keyed.groupBy("_draw").agg(F.max(F.octet_length("text")))
     drawn, room = [], limit.text_bytes
-    for draw, size in sizes.orderBy("_draw").limit(limit.rows).collect():
+    for draw, size in _first_draws(keyed, limit.rows, classes):
         if size <= room:
             drawn.append(draw)
             room -= size
@@ -50,3 +51,15 @@ def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
         return docs.join(listed, docs["doc_id"] == listed["listed"], how)
     wrapped = docs.select("doc_id", F.struct("*").alias("row"))
     return lookup(wrapped, ids.toDF("doc_id"), "doc_id", how).select("row.*")
+
+
+def _first_draws(keyed: DataFrame, count: int, classes: str | None) -> list[Row]:
+    """The hash and text size of the first ``count`` rows to be drawn."""
+    size = F.max(F.octet_length("text")).alias("size")
+    if classes is None:
+        return keyed.groupBy("_draw").agg(size).orderBy("_draw").limit(count).collect()
+    distinct = keyed.groupBy("_draw", F.xxhash64(classes).alias("class")).agg(size)
+    with materialized(distinct, "draws") as draws:
+        counted = lookup(draws, draws.groupBy("class").count(), "class")
+        turn = (F.col("_draw") / 2.0**64 + 0.5) * F.sqrt("count")
+        return counted.orderBy(turn, "_draw").limit(count).select("_draw", "size").collect()

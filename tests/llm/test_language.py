@@ -10,6 +10,7 @@ from parcelstar.llm.language import (
     identify_languages,
     subwords,
 )
+from parcelstar.llm.selection import SampleLimit
 from parcelstar.sources.tables import ParquetFolder
 from tests.building import final_plan, rows_of
 from tests.llm.corpus import CLASHING, SYLLABLES, documents, kept_clashes, prose, with_clashes
@@ -72,6 +73,14 @@ def test_doubtful_texts_are_rejected_until_the_rest_is_precise(spark):
     assert not found[found.lang == "cc"].rejected.any()
 
 
+def test_a_language_too_rare_for_a_uniform_sample_is_learned(spark):
+    truth = ["aa", "bb"] * 10_000 + ["cc"] * 25
+    docs = documents(spark, (prose(n, 12, lang) for n, lang in enumerate(truth)), lang=truth)
+    model = fit_languages(docs, SampleLimit(rows=300), BRIEF)
+    found = identify_languages(docs.where("lang = 'cc'"), model)
+    assert rows_of(found, "lang_pred", "rejected") == [("cc", False)] * 25
+
+
 @pytest.mark.parametrize("redrawn", [0.1, 0.2, 0.3])
 def test_wrong_labels_do_not_get_sound_texts_rejected(spark, redrawn):
     random = np.random.default_rng(1)
