@@ -34,11 +34,16 @@ from pyspark.sql import functions as F
 from parcelstar.llm.batches import as_batch, chunks, prepare_workers, schema_of, text_or_empty
 from parcelstar.llm.feistel import FeistelPermutation
 from parcelstar.llm.tokens import Tokenizer
+from parcelstar.operators.joins import broadcast_if_small, lookup
+from parcelstar.operators.ordered import Ordered
 from parcelstar.sources import files
-from parcelstar.sources.tables import literal_table, materialized
+from parcelstar.sources.tables import materialized
 
 Batches = Iterator[pa.RecordBatch]
 
+# At 40 bytes each. With more input splits, the tokens are shuffled once more to meet their starts.
+MAX_BROADCAST_SPLITS = 1_000_000
+
 # The stored tokens stay on disk beside the shuffle and the shards, so they are compressed well.
 _BLOCK_TOKENS = 65_536
 _BLOCK_COMPRESSION = 7
@@ -153,7 +158,7 @@ def write_training_order(
             tokenizer.padding,
             key,
         )
-        placed = blocks.join(F.broadcast(starts), "split")
+        placed = lookup(blocks.withColumn("split", F.md5("split")), starts, "split", "inner")
         stream = placed.selectExpr("split_start + start AS start", "ids", "doc_ids", "ends")
         _in_shards(stream, shards).write.parquet(f"{folder}/index")
     files.create_text(spark, f"{folder}/manifest.json", json.dumps(asdict(shards), indent=2))
@@ -188,12 +193,13 @@ def _split_chunks(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
 
 
 def _split_starts(blocks: DataFrame) -> tuple[DataFrame, int]:
-    """Where each input split begins in the stream, one row for each, and the stream's length."""
-    starts, n_tokens = [], 0
-    for split, size in sorted(blocks.groupBy("split").sum("size").collect()):
-        starts.append((split, n_tokens))
-        n_tokens += size
-    return literal_table(blocks.sparkSession, starts, "split string, split_start long"), n_tokens
+    """Where each input split, by the digest of its name, begins; and the stream's length."""
+    sizes = blocks.groupBy("split").agg(F.sum("size").alias("size"))
+    in_order = Ordered.by(sizes, "split")
+    ends = in_order.with_running_total("end", "size").rows
+    starts = ends.selectExpr("md5(split) AS split", "`end` - size AS split_start")
+    n_tokens = in_order.rows.agg(F.sum("size")).first()[0] or 0
+    return broadcast_if_small(starts, MAX_BROADCAST_SPLITS), n_tokens
 
 
 def _in_shards(blocks: DataFrame, shards: TokenShards) -> DataFrame:

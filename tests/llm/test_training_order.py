@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from parcelstar.llm import queries
+from parcelstar.llm import queries, training_order
 from parcelstar.llm.feistel import FeistelPermutation
 from parcelstar.llm.tokens import SPLIT_PATTERN
 from parcelstar.llm.training_order import TokenShards, write_training_order
@@ -118,6 +118,15 @@ def test_the_bytes_do_not_depend_on_how_files_are_split(spark, tokenizer, tmp_pa
     assert written[0] == written[1]
 
 
+def test_too_many_splits_to_broadcast_give_the_same_bytes(spark, tokenizer, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(session, map(prose, range(60)))
+    broadcast = rows_of(write_training_order(docs, str(tmp_path / "broadcast"), tokenizer))
+    monkeypatch.setattr(training_order, "MAX_BROADCAST_SPLITS", 1)
+    assert rows_of(write_training_order(docs, str(tmp_path / "shuffled"), tokenizer)) == broadcast
+
+
 def test_an_empty_table(spark, tokenizer, tmp_path):
     assert write_training_order(documents(spark, []), str(tmp_path / "out"), tokenizer).isEmpty()
     assert list(TokenShards.open(str(tmp_path / "out")).read()) == []
