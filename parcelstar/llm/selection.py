@@ -12,6 +12,7 @@ from parcelstar.operators.joins import lookup
 from parcelstar.sources.tables import materialized
 
 MAX_BROADCAST_IDS = 4_000_000
+RARE_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ def training_sample(rows: DataFrame, limit: SampleLimit, classes: str | None = N
 
     Rows are drawn by their hash, so copies count once and the layout of the input does not matter.
     A text that no longer fits into the limit is passed over. The sample is uniform, unless the
-    column ``classes`` is named: then each class has a share that follows the root of its size.
+    column ``classes`` is named: then a class below ``RARE_SHARE`` is drawn as if it had that share.
     """
     keyed = rows.withColumn("text", text_or_empty()).withColumn("_draw", F.xxhash64(*rows.columns))
     drawn, room = [], limit.text_bytes
@@ -61,5 +62,6 @@ def _first_draws(keyed: DataFrame, count: int, classes: str | None) -> list[Row]
     distinct = keyed.groupBy("_draw", F.xxhash64(classes).alias("class")).agg(size)
     with materialized(distinct, "draws") as draws:
         counted = lookup(draws, draws.groupBy("class").count(), "class")
-        turn = (F.col("_draw") / 2.0**64 + 0.5) * F.sqrt("count")
+        rare_below = F.lit(RARE_SHARE * draws.count())
+        turn = (F.col("_draw") / 2.0**64 + 0.5) * F.least("count", rare_below)
         return counted.orderBy(turn, "_draw").limit(count).select("_draw", "size").collect()
