@@ -77,8 +77,9 @@ def pack(
 
     No pack has two pieces of one cluster, or more than ``per_source`` of one source; a null
     conflicts with nothing. A source with many short texts needs a higher limit for packs to fill.
-    Longer pieces are placed first, with ties to the smaller id. Repeated rows are each packed. Rows
-    with no tokens, or a null count, have no piece, and an empty table gives an empty result.
+    Longer pieces are placed first, with ties to the smaller id; where it saves packs, the largest
+    source or cluster of a pool goes before all others. Repeated rows are each packed. Rows with no
+    tokens, or a null count, have no piece, and an empty table gives an empty result.
     """
     if per_source < 1:
         raise ValueError("per_source must be at least 1")
@@ -174,11 +175,17 @@ def _pack_pool(pool: pa.Table, capacity: int, per_source: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "doc_offset", "source", "cluster")]
     pool = pool.sort_by([("n_tokens", "descending"), *ties])
     pool = pool.take(np.repeat(np.arange(pool.num_rows), pool["count"].to_numpy()))
-    sizes = pool["n_tokens"].to_pylist()
-    pieces = zip(sizes, _bits(pool["source"], per_source), _bits(pool["cluster"], 1), strict=True)
-    numbers, positions, offsets = np.array(best_fit(pieces, capacity)).T
+    conflicts = _bits(pool["source"], per_source), _bits(pool["cluster"], 1)
+    pieces = list(zip(pool["n_tokens"].to_pylist(), *conflicts, strict=True))
+    # The pieces of the largest conflict need a bin each. Opened last, those would stay near empty.
+    crowd_first = np.argsort(~max(map(_most_common, conflicts), key=np.sum), kind="stable")
+    orders = np.arange(len(pieces)), crowd_first
+    trials = np.array([best_fit((pieces[at] for at in order), capacity) for order in orders])
+    fewest_bins = trials[:, :, 0].max(axis=1).argmin()
+    numbers, positions, offsets = trials[fewest_bins].T
     return (
-        pool.append_column("pack_id", pa.array(pool["pool"][0].as_py() << 32 | numbers))
+        pool.take(orders[fewest_bins])
+        .append_column("pack_id", pa.array(pool["pool"][0].as_py() << 32 | numbers))
         .append_column("position", pa.array(positions))
         .append_column("pack_offset", pa.array(offsets))
     )
@@ -191,3 +198,10 @@ def _bits(values: pa.ChunkedArray, per_value: int) -> Sequence[int]:
     shared = (seat for seat, taken in Counter(seats).items() if taken > 1 and seat[0] is not None)
     bit_of = {seat: 1 << place for place, seat in enumerate(shared)}
     return [bit_of.get(seat, 0) for seat in seats]
+
+
+def _most_common(bits: Sequence[int]) -> np.ndarray:
+    """Marks the pieces that have the most frequent bit."""
+    counts = Counter(filter(None, bits))
+    crowded = max(counts, key=counts.get, default=None)
+    return np.array([bit == crowded for bit in bits])

@@ -88,6 +88,12 @@ def test_a_higher_limit_for_each_source_fills_packs_despite_a_hot_one(spark, per
         pack(lengths, per_source=0)
 
 
+def test_short_pieces_of_a_hot_source_do_not_end_up_alone(spark):
+    rows = [(n, 10, "hot", n) for n in range(50)] + [(n, 50, None, n) for n in range(50, 100)]
+    pieces = pack(literal_table(spark, rows, LENGTHS), capacity=100).collect()
+    assert len(pieces) == len(rows) and len(sound_packs(pieces, 100)) == 50
+
+
 def test_odd_documents(spark, tokenizer):
     long = prose(1, 100_000)
     docs = with_clashes(documents(spark, [None, "", "a", "a", long], source=[None] * 5))
