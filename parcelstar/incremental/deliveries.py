@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from parcelstar.functions.dates import utc_now
 from parcelstar.incremental.fact import LEDGER, write_run
 from parcelstar.incremental.repair import write_repaired_keys
-from parcelstar.incremental.runs import MergeError, Run, upsert_keyed
+from parcelstar.incremental.runs import MergeError, Run, split_off_new, upsert_keyed
 from parcelstar.operators.joins import matching, unmatched
 from parcelstar.operators.shaping import conform, union_all
+from parcelstar.operators.sieve import KeySieve
 from parcelstar.plans import dimensions, star
 from parcelstar.plans.dimensions import DEFAULT_CALENDAR, DateRange
 from parcelstar.plans.staging import FAILED, LOADED, default_manifest, last_position, write_staging
@@ -117,11 +118,15 @@ def _merge_party(
     with materialized(members, "arrived") as sent:
         merged = sent
         if load.was_written(party.dimension):
+            known, new = split_off_new(sent, load, party.dimension, party.id)
             stored = load[party.dimension]
-            resent = stored.join(sent, stored[party.id].eqNullSafe(sent[party.id]), "left_semi")
+            candidates, _ = KeySieve.of(sent, party.id).split(stored)
+            sent_ids = known.selectExpr(f"{party.id} AS sent_id")
+            resent = candidates.join(sent_ids, F.expr(f"{party.id} <=> sent_id")).drop("sent_id")
             prefixes = new_places.selectExpr(f"zip_code_prefix AS {party.zip}")
             placed = matching(stored, prefixes, party.zip)
-            merged = _overwritten(resent.unionByName(placed).select(*sent.columns), sent, party)
+            touched = resent.unionByName(placed).select(*sent.columns)
+            merged = _overwritten(touched, known, party).unionByName(new)
         rows = dimensions.with_place(merged, party, load[GEO_MAP])
         if "state_regions" in load:
             rows = dimensions.with_regions(rows, party, load["state_regions"])

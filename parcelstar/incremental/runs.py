@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.dates import timestamp_literal
 from parcelstar.operators.shaping import require_columns, union_all
+from parcelstar.operators.sieve import KeySieve
 from parcelstar.plans.staging import loaded_between
 from parcelstar.schemas import Table
 from parcelstar.sources.warehouse import Load, Release, Warehouse
@@ -84,11 +85,21 @@ def catch_up(
         note(runs[-1].number + 1, edges[-1:])
 
 
+def split_off_new(
+    arrived: DataFrame, tables: Release, name: str, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The arrived rows whose key may be stored, and the rest, which have nothing to merge with."""
+    if not tables.was_written(name):
+        return arrived.limit(0), arrived
+    stored = KeySieve.of(arrived, key).candidates(tables.all_versions(name))
+    return KeySieve.of(stored, key).split(arrived)
+
+
 def with_stored(arrived: DataFrame, tables: Release, name: str, key: str) -> DataFrame:
     """The arrived rows followed by the stored rows of the same keys, if there are any yet.
 
-    The stored table is only filtered. While the arrivals are few, it is not even shuffled. One that
-    came from a full load lacks the columns that merging needs, and is refused.
+    The stored table is filtered before any shuffle. One that came from a full load lacks the
+    columns that merging needs, and is refused.
     """
     if not tables.was_written(name):
         return arrived
@@ -106,7 +117,9 @@ def upsert_keyed(
     written = load.upsert(table.name, rows, [by or owner])
     if before is None:
         return
-    claims = before.select(key, owner).join(written.selectExpr(key, f"{owner} AS claimant"), key)
+    held = KeySieve.of(written, key).candidates(before.select(key, owner))
+    wanted = KeySieve.of(held, key).candidates(written.selectExpr(key, f"{owner} AS claimant"))
+    claims = held.join(wanted, key)
     if taken := claims.where(f"NOT {owner} <=> claimant").first():
         raise MergeError(
             f"{key} {taken[key]} belongs to {taken[owner]} and cannot go to {taken.claimant}:"

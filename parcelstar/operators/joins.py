@@ -3,7 +3,7 @@
 import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.session import can_split_hot_keys
@@ -11,6 +11,11 @@ from parcelstar.session import can_split_hot_keys
 _KEY_HASH = "_key_hash"
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """The keys hashed as text, so that equal numbers of different widths still meet."""
+    return F.expr(f"xxhash64({', '.join(f'string({name})' for name in keys)})")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -28,9 +33,7 @@ def lookup(
     if not can_split_hot_keys(rows.sparkSession):
         warnings.warn("This session cannot split hot join keys; see parcelstar.session.")
     keys = [on] if isinstance(on, str) else list(on)
-    # Hashed as text, so that equal numbers of different widths still meet.
-    key_hash = F.expr(f"xxhash64({', '.join(f'string({name})' for name in keys)})")
-    left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
+    left, right = (side.withColumn(_KEY_HASH, key_hash(keys)) for side in (rows, table))
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 

@@ -79,7 +79,8 @@ def write_staging(
         log.log(logging.INFO if outcome.status == LOADED else logging.WARNING, "%s", outcome)
         return outcome
 
-    return run_each(load.warehouse.spark, stage, manifest)
+    with csv.fixed_splits(load.warehouse.spark):
+        return run_each(load.warehouse.spark, stage, manifest)
 
 
 def stage_drops(warehouse: Warehouse, folder: str) -> DataFrame:

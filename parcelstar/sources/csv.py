@@ -7,7 +7,8 @@ expressions. Any number of files is handled in one job, and large files are spli
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import compress
 
 from py4j.protocol import Py4JJavaError
@@ -34,12 +35,31 @@ MAX_BROADCAST_ROWS = 50_000
 # Open quotes are followed through blocks of this many lines, each in one task.
 _BLOCK_LINES = 100_000
 
+# Unless this is set, Spark cuts files by the number of cores that it has at the time of a scan.
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DROP_PATH = re.compile(r"/drop_id=(-?\d+)/feed=([^/]*)\Z")
 
 
+@contextmanager
+def fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Have all scans in the block cut their files alike, even if executors come and go.
+
+    Extracts that are read and used up inside the block then need no stored copy.
+    """
+    if _has_fixed_splits(spark):
+        yield
+        return
+    spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_MIN_SPLITS)
+
+
 def read_extract(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> DataFrame:
     """The parsed and bound lines of one extract: a headed file, or several in name order.
 
@@ -98,21 +118,21 @@ def number_lines(text: DataFrame) -> DataFrame:
     """Give the lines of a text scan their ``file``, ``line_no``, ``header_line`` and ``src_seq``.
 
     All columns beside ``value`` identify the extract, through whose files ``src_seq`` counts on.
-    How files are split and packed into tasks can change between two scans, so the files are read
-    only once, into a stored copy. Numbers then follow from line counts per split, without a sort.
+    Numbers follow from line counts per split, without a sort. Outside ``fixed_splits``, how files
+    are split and packed into tasks can change between two scans, so they are then read only once,
+    into a stored copy. A line that turns up where none was counted fails the job.
     """
     extract = [name for name in text.columns if name != "value"]
-    lines = materialize(
-        text.select(
-            *extract,
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            row_in_task().alias("row"),
-            F.col("value").alias("line_text"),
-            _could_be_header("value").alias("filled"),
-        ),
-        "lines",
+    lines = text.select(
+        *extract,
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        row_in_task().alias("row"),
+        F.col("value").alias("line_text"),
+        _could_be_header("value").alias("filled"),
     )
+    if not _has_fixed_splits(text.sparkSession):
+        lines = materialize(lines, "lines")
 
     def shift(*scope: str) -> Column:
         through = F.sum("lines").over(Window.partitionBy(*scope).orderBy("file", "split"))
@@ -129,14 +149,18 @@ def number_lines(text: DataFrame) -> DataFrame:
         .withColumn("in_extract", shift(*extract))
         .withColumn("in_file", shift(*extract, "file"))
         .withColumn("header_line", F.min(F.expr("first_filled + in_file")).over(whole_file))
-        .select("file", "split", "in_file", "in_extract", "header_line")
+        .select("file", "split", "first_row", "lines", "in_file", "in_extract", "header_line")
     )
-    return lines.join(broadcast_if_small(shifts, MAX_BROADCAST_ROWS), ["file", "split"]).selectExpr(
+    moved = F.raise_error(F.concat("file", F.lit(" changed or was cut anew while it was read")))
+    counted = F.expr("row >= first_row AND row < first_row + lines")
+    row = F.when(counted, F.col("row")).otherwise(moved)
+    shifted = lines.join(broadcast_if_small(shifts, MAX_BROADCAST_ROWS), ["file", "split"], "left")
+    return shifted.select(
         *extract,
         "file",
-        "row + in_file AS line_no",
-        "header_line",
-        "row + in_extract AS src_seq",
+        (row + F.zeroifnull("in_file")).alias("line_no"),
+        F.when(counted, F.col("header_line")).otherwise(moved).alias("header_line"),
+        (row + F.zeroifnull("in_extract")).alias("src_seq"),
         "line_text",
     )
 
@@ -206,6 +230,10 @@ def cells(parsed: DataFrame, extract_key: Sequence[str]) -> DataFrame:
     )
 
 
+def _has_fixed_splits(spark: SparkSession) -> bool:
+    return spark.conf.get(_MIN_SPLITS, None) is not None
+
+
 def _is_unreadable_file(error: Exception) -> bool:
     return "FAILED_READ_FILE" in str(error)
 

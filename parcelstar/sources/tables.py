@@ -87,6 +87,11 @@ def query_tables(query: str, tables: Tables) -> DataFrame:
         return spark.sql(f"WITH {', '.join(bindings)} ({query}\n)")
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder. Snappy, the default, leaves ids and digits nearly uncompressed."""
+    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
@@ -128,5 +133,5 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
 
 
 def _copy(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    write_parquet(rows, f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

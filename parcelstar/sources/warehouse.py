@@ -24,15 +24,18 @@ from pyspark.sql import functions as F
 from parcelstar.operators.dedup import keep_last
 from parcelstar.operators.joins import matching
 from parcelstar.operators.shaping import union_all
+from parcelstar.operators.sieve import KeySieve
 from parcelstar.schemas import Table
 from parcelstar.session import run_each
 from parcelstar.sources import files
-from parcelstar.sources.tables import NoSuchTableError
+from parcelstar.sources.tables import NoSuchTableError, write_parquet
 
 # Before a table gets more folders than this, its newest ones are merged.
 MAX_FOLDERS = 16
 # Changes are folded into the base of an upserted table once they are this share of its bytes.
 MAX_CHANGED_SHARE = 0.25
+# Folders of up to this many bytes are cheaper to deduplicate whole than to sift first.
+MAX_UNSIFTED_BYTES = 2 << 20
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -69,11 +72,18 @@ class Release(Mapping[str, DataFrame]):
         stored = self._tables[name]
         if not stored.key or len(stored.folders) < 2:
             return self._scan(stored, stored.folders)
-        # Only the changes are deduplicated; the far larger base is just filtered by their keys.
-        base = self._scan(stored, stored.folders[:1]).alias("base")
-        changed = self._scan(stored, stored.folders[1:]).alias("changed")
-        same_key = [F.col(f"base.{c}").eqNullSafe(F.col(f"changed.{c}")) for c in stored.key]
-        return base.join(changed, same_key, "left_anti").unionByName(self._merged(stored, 1))
+        key = stored.key
+        base = self._scan(stored, stored.folders[:1])
+        changed = self._scan(stored, stored.folders[1:])
+        if self._is_small(name, 1):
+            return _unchanged(base, changed, key).unionByName(self._merged(stored, 1))
+        # A row whose key is stored only once is final as it is, and needs no shuffle.
+        rivals = KeySieve.of(changed, *key).candidates(base).unionByName(changed)
+        repeated = KeySieve.of_repeated(rivals, *key)
+        old, final_old = repeated.split(base)
+        new, final_new = repeated.split(self._layers(stored, 1))
+        latest = _latest(new, key) if len(stored.folders) > 2 else new.drop("_layer")
+        return union_all([final_old, _unchanged(old, new, key), latest, final_new.drop("_layer")])
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -97,10 +107,25 @@ class Release(Mapping[str, DataFrame]):
 
         Every folder is filtered first, so only the few rows that match are deduplicated.
         """
-        stored = self._tables.get(name)
+        stored, sieve = self._tables.get(name), KeySieve.of(batch, on)
         if stored is None or not stored.key or len(stored.folders) < 2:
-            return matching(self[name], batch, on)
-        return _latest(matching(self._layers(stored, 0), batch, on), stored.key)
+            return matching(sieve.candidates(self[name]), batch, on)
+        return _latest(matching(sieve.candidates(self._layers(stored, 0)), batch, on), stored.key)
+
+    def rows_to_join(self, name: str, batch: DataFrame, on: str) -> DataFrame:
+        """All of ``rows_matching`` and a few other rows, for a join with the batch that follows.
+
+        However large the batch, only the rows that are stored in several versions are shuffled.
+        """
+        stored, sieve = self._tables.get(name), KeySieve.of(batch, on)
+        if stored is None or not stored.key or len(stored.folders) < 2:
+            return sieve.candidates(self[name])
+        layers = sieve.candidates(self._layers(stored, 0))
+        if self._is_small(name, 0):
+            return _latest(layers, stored.key)
+        versions = sieve.candidates(self.all_versions(name))
+        rivals, final = KeySieve.of_repeated(versions, *stored.key).split(layers)
+        return _latest(rivals, stored.key).unionByName(final.drop("_layer"))
 
     def all_versions(self, name: str) -> DataFrame:
         """The table together with those of its replaced rows that are still stored: a bare scan."""
@@ -115,6 +140,11 @@ class Release(Mapping[str, DataFrame]):
         for name, rows in self.items():
             rows.createOrReplaceTempView(name)
 
+    def _is_small(self, name: str, first: int) -> bool:
+        """Whether the table's folders from ``first`` on are too small to be worth sifting."""
+        sizes = (files.size(self.warehouse.spark, path) for path in self.locations(name)[first:])
+        return sum(sizes) <= MAX_UNSIFTED_BYTES
+
     def _merged(self, stored: _Stored, first: int) -> DataFrame:
         """What the folders from ``first`` on amount to."""
         if not stored.key or len(stored.folders[first:]) < 2:
@@ -228,7 +258,7 @@ class Load(Release):
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"tables/{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.warehouse.root}/{folder}")
+        write_parquet(rows, f"{self.warehouse.root}/{folder}", partition_by)
         return folder
 
 
@@ -305,6 +335,12 @@ class Warehouse:
         return Release(self, content["number"], tables, content["marks"])
 
 
+def _unchanged(base: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The base is not deduplicated like the changes, but just filtered by their keys."""
+    same_key = [F.col(f"base.{c}").eqNullSafe(F.col(f"changed.{c}")) for c in key]
+    return base.alias("base").join(changed.alias("changed"), same_key, "left_anti")
+
+
 def _latest(layers: DataFrame, key: Sequence[str]) -> DataFrame:
     return keep_last(layers, key, "_layer").drop("_layer")
 
