@@ -37,6 +37,17 @@ def lookup(
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether a non-null key may have more rows than a shuffle partition's even share.
+
+    Rows are counted now, by a few hash buckets per partition, so next to nothing is shuffled.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(key_hash([key]), F.lit(8 * partitions))
+    counts = rows.where(F.isnotnull(key)).groupBy(bucket).count()
+    return bool(counts.agg(F.max("count") * partitions > F.sum("count")).first()[0])
+
+
 def matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, where it may be just as frequent."""
     return lookup(rows, other.select(on).distinct(), on, "inner")

@@ -1,5 +1,6 @@
 """The order-delivery fact: what each order was worth, how long each stage took, and its keys."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,20 @@ from parcelstar.functions.dates import timestamp_literal
 from parcelstar.functions.keys import key_from_position
 from parcelstar.functions.parsing import lenient_amount, lenient_timestamp
 from parcelstar.operators.dedup import first_non_null, keep_last
-from parcelstar.operators.joins import lookup
+from parcelstar.operators.joins import has_hot_key, lookup
 from parcelstar.operators.shaping import conform, named, require_columns
 from parcelstar.plans.dimensions import DateRange, current_rows
-from parcelstar.schemas import DIM_DATE, FACT, MILESTONES, ORDERS, PARTIES, UNKNOWN_KEY, Party
+from parcelstar.schemas import (
+    CUSTOMER,
+    DIM_DATE,
+    FACT,
+    MILESTONES,
+    ORDERS,
+    PARTIES,
+    SELLER,
+    UNKNOWN_KEY,
+    Party,
+)
 from parcelstar.sources.tables import Tables
 
 _ITEM_COLUMNS = ("src_seq", "order_id", "order_item_id", "seller_id", "price", "freight_value")
@@ -95,11 +106,20 @@ def order_totals(items: DataFrame) -> DataFrame:
     return as_stored_totals(sum_items(items))
 
 
-def orders_with_totals(staging: Tables) -> DataFrame:
-    """Every staged order row that has items, typed and with its totals."""
+def orders_with_totals(staging: Tables, customers: DataFrame | None = None) -> DataFrame:
+    """Every staged order row that has items, typed and with its totals.
+
+    Given the ``customers`` dimension, rows get its key first, so the totals miss that shuffle.
+    They are joined where they were summed, unless an order was sent too often for one task.
+    """
     orders = typed_orders(staging["stg_orders"])
     totals = order_totals(staging["stg_order_items"])
-    return lookup(orders, totals, "order_id", "inner")
+    crowded = has_hot_key(orders, "order_id")
+    if customers is not None:
+        orders = with_party_key(orders, CUSTOMER, customers)
+    if crowded:
+        return lookup(orders, totals, "order_id", "inner")
+    return orders.join(totals, "order_id")
 
 
 def years_spanned(orders: DataFrame) -> DateRange | None:
@@ -126,12 +146,15 @@ def with_party_key(rows: DataFrame, party: Party, dimension: DataFrame) -> DataF
     return lookup(rows, keys, party.id).fillna({party.key: UNKNOWN_KEY})
 
 
-def as_fact_rows(orders: DataFrame, dimensions: Tables, load_time: datetime) -> DataFrame:
+def as_fact_rows(
+    orders: DataFrame, dimensions: Tables, load_time: datetime, parties: Sequence[Party] = PARTIES
+) -> DataFrame:
     """Give typed orders with totals their keys, measures and audit columns.
 
-    The party lookups may shuffle, so they come first, while the rows are still narrow.
+    ``parties`` are those whose key is still to be looked up. That may shuffle, so it comes first,
+    while the rows are still narrow.
     """
-    for party in PARTIES:
+    for party in parties:
         orders = with_party_key(orders, party, dimensions[party.dimension])
     return with_date_keys(with_measures(orders), dimensions[DIM_DATE.name]).withColumns(
         {
@@ -144,4 +167,5 @@ def as_fact_rows(orders: DataFrame, dimensions: Tables, load_time: datetime) ->
 
 def build_fact(staging: Tables, dimensions: Tables, load_time: datetime) -> DataFrame:
     """One row per staged order row with items, of any status. Repeated orders stay repeated."""
-    return conform(as_fact_rows(orders_with_totals(staging), dimensions, load_time), FACT)
+    orders = orders_with_totals(staging, dimensions[CUSTOMER.dimension])
+    return conform(as_fact_rows(orders, dimensions, load_time, [SELLER]), FACT)

@@ -11,11 +11,12 @@ from pathlib import Path
 import pytest
 
 from parcelstar.incremental.runs import upsert_keyed
+from parcelstar.plans import fact
 from parcelstar.plans.staging import write_staging
 from parcelstar.schemas import FACT
 from parcelstar.sources import csv, files
 from parcelstar.sources import warehouse as storage
-from tests.building import rows_of, settings, staged
+from tests.building import rows_of, settings, staged, staging
 
 ROWS = 300
 ID_BYTES = 2000
@@ -85,3 +86,11 @@ def test_large_upserts_shuffle_only_the_keys_that_they_share(spark, warehouse, m
         for read in (load[FACT.name], load.rows_to_join(FACT.name, everything, "order_id")):
             stored = read.select("order_id", "step").collect()
             assert dict(stored) == expected and len(stored) == len(expected)
+
+
+@pytest.mark.parametrize(("resent", "copies"), [(1, 2.5), (ROWS, 3.5)], ids=["even", "crowded"])
+def test_totals_are_shuffled_again_only_for_a_crowded_order(spark, resent, copies):
+    orders = long_ids("order_id")
+    tables = staging(spark, orders=[*orders, *[{}] * resent], order_items=[*orders, {}])
+    with shuffling_at_most(spark, copies):
+        assert rows_of(fact.orders_with_totals(tables), "item_count") == [(1,)] * (ROWS + resent)
