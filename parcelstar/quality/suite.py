@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.operators.dedup import duplicate_keys
 from parcelstar.operators.joins import lookup, unmatched
+from parcelstar.operators.sieve import KeySieve
 from parcelstar.plans.dimensions import current_rows
 from parcelstar.quality import reconcile
 from parcelstar.quality.checks import (
@@ -73,12 +74,17 @@ def _orphans(name: str, column: str, parent: Table) -> Check:
     return Check(name, EXPECT_ZERO, description, orphans, show=_FACT_ROW)
 
 
+def _repeated_ids(rows: DataFrame, column: str) -> DataFrame:
+    """Nearly all ids are unique, so only those whose hash repeats are shuffled and counted."""
+    return duplicate_keys(KeySieve.of_repeated(rows, column).candidates(rows), [column])
+
+
 def _repeated_members(party: Party) -> Check:
     return Check(
         f"duplicate_current_{party.name}s",
         EXPECT_EMPTY,
         f"No {party.name} has more than one current row.",
-        lambda tables: duplicate_keys(current_rows(tables[party.dimension]), [party.id]),
+        lambda tables: _repeated_ids(current_rows(tables[party.dimension]), party.id),
         show=(f"{party.id} AS natural_key", "row_count"),
         subject="natural_key",
     )
@@ -153,7 +159,7 @@ DUPLICATES = (
         "duplicate_fact_orders",
         EXPECT_EMPTY,
         "No order has more than one fact row.",
-        lambda tables: duplicate_keys(tables[FACT.name], ["order_id"]),
+        lambda tables: _repeated_ids(tables[FACT.name], "order_id"),
         show=("order_id AS natural_key", "row_count"),
         subject="natural_key",
     ),

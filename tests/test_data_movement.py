@@ -13,6 +13,7 @@ import pytest
 from parcelstar.incremental.runs import upsert_keyed
 from parcelstar.plans import fact
 from parcelstar.plans.staging import write_staging
+from parcelstar.quality.suite import DUPLICATES
 from parcelstar.schemas import FACT
 from parcelstar.sources import csv, files
 from parcelstar.sources import warehouse as storage
@@ -94,3 +95,10 @@ def test_totals_are_shuffled_again_only_for_a_crowded_order(spark, resent, copie
     tables = staging(spark, orders=[*orders, *[{}] * resent], order_items=[*orders, {}])
     with shuffling_at_most(spark, copies):
         assert rows_of(fact.orders_with_totals(tables), "item_count") == [(1,)] * (ROWS + resent)
+
+
+def test_the_search_for_repeated_orders_does_not_shuffle_unique_ids(spark):
+    orders = staged(spark, "orders", *long_ids("order_id"), {}, {}, *[{"order_id": None}] * 3)
+    (check,) = (check for check in DUPLICATES if check.name == "duplicate_fact_orders")
+    with shuffling_at_most(spark, 0.5):
+        assert rows_of(check.selected({FACT.name: orders})) == [(None, 3), ("o1", 2)]
