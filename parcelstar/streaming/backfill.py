@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from parcelstar.incremental.runs import DEFAULT_CUTOFFS, Run, catch_up
 from parcelstar.sources import files
+from parcelstar.sources.tables import write_parquet
 from parcelstar.sources.warehouse import Release, Warehouse
 
 
@@ -47,4 +48,4 @@ def backfill(
 def _land(rows: DataFrame, folder: str) -> None:
     if not files.exists(rows.sparkSession, folder):
         with files.appearing_at_once(rows.sparkSession, folder) as pending:
-            rows.write.parquet(pending)
+            write_parquet(rows, pending)

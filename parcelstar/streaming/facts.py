@@ -48,12 +48,12 @@ def maintain_fact(orders: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def upsert_messages(load: Load, messages: DataFrame) -> None:
     """Apply order messages to the fact, unless it holds the same or a later one. Keys stay."""
-    stored = load.rows_matching(FACT.name, messages, "order_id").selectExpr(
+    stored = load.rows_to_join(FACT.name, messages, "order_id").selectExpr(
         "order_id", "src_seq AS stored_seq", "order_delivery_key AS known_key"
     )
     news = (
         fact.latest_orders(messages)
-        .join(load[ORDER_TOTALS], "order_id")
+        .join(load.rows_to_join(ORDER_TOTALS, messages, "order_id"), "order_id")
         .join(stored, "order_id", "left")
         .where("stored_seq IS NULL OR src_seq > stored_seq")
     )

@@ -17,6 +17,7 @@ from parcelstar.quality.suite import DUPLICATES
 from parcelstar.schemas import FACT
 from parcelstar.sources import csv, files
 from parcelstar.sources import warehouse as storage
+from parcelstar.streaming import facts
 from tests.building import rows_of, settings, staged, staging
 
 ROWS = 300
@@ -102,3 +103,11 @@ def test_the_search_for_repeated_orders_does_not_shuffle_unique_ids(spark):
     (check,) = (check for check in DUPLICATES if check.name == "duplicate_fact_orders")
     with shuffling_at_most(spark, 0.5):
         assert rows_of(check.selected({FACT.name: orders})) == [(None, 3), ("o1", 2)]
+
+
+def test_a_batch_of_messages_does_not_shuffle_the_totals_of_other_orders(spark, warehouse):
+    facts.prepare_fact_stream(staging(spark, order_items=[{}, *long_ids("order_id")]), warehouse)
+    load = warehouse.begin()
+    with shuffling_at_most(spark, 0.5):
+        facts.upsert_messages(load, staged(spark, "orders", {}))
+    assert rows_of(load[FACT.name], "order_id", "total_price") == [("o1", 10)]
