@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions.dates import utc_now
 from parcelstar.functions.keys import key_from_position
-from parcelstar.incremental.runs import Run, upsert_keyed, with_stored
+from parcelstar.incremental.runs import Run, split_off_new, upsert_keyed, with_stored
 from parcelstar.operators.shaping import conform
 from parcelstar.plans import fact
 from parcelstar.schemas import DIM_DATE, FACT, MILESTONES, PARTIES
@@ -40,8 +40,9 @@ def merge_orders(warehouse: Warehouse, staging: Tables, run: Run) -> bool:
 def write_run(load: Load, staging: Tables, run: Run) -> None:
     """The writes of ``merge_orders``, for a load that the caller publishes."""
     with materialized(_arrivals(staging, run), "arrived-orders") as arrived:
-        combined = _combine(with_stored(arrived, load, LEDGER, "order_id"), run)
-        touched = load.upsert(LEDGER, combined, ["order_id"])
+        known, new = split_off_new(arrived, load, LEDGER, "order_id")
+        combined = _combine(with_stored(known, load, LEDGER, "order_id")).unionByName(new)
+        touched = load.upsert(LEDGER, _entered(combined, run), ["order_id"])
     entries = touched if load.was_written(FACT.name) else load[LEDGER]
     orders = fact.as_stored_totals(entries.where("first_run IS NOT NULL"))
     rows = conform(changed_fact_rows(orders, load), FACT, "first_run", "last_run")
@@ -54,7 +55,7 @@ def changed_fact_rows(orders: DataFrame, star: Release) -> DataFrame:
     The dimensions are first cut down to the batch's parties, as a left join could not broadcast
     the batch and would shuffle them whole.
     """
-    dimensions = {p.dimension: star.rows_matching(p.dimension, orders, p.id) for p in PARTIES}
+    dimensions = {p.dimension: star.rows_to_join(p.dimension, orders, p.id) for p in PARTIES}
     dimensions[DIM_DATE.name] = star[DIM_DATE.name]
     rows = fact.as_fact_rows(orders, dimensions, utc_now())
     return rows.withColumn("order_delivery_key", F.coalesce("known_key", "order_delivery_key"))
@@ -71,23 +72,23 @@ def _arrivals(staging: Tables, run: Run) -> DataFrame:
     )
 
 
-def _combine(entries: DataFrame, run: Run) -> DataFrame:
+def _combine(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("order_id").agg(
+        *(F.max_by(name, "src_seq").alias(name) for name in _ORDER_COLUMNS),
+        *(F.sum(name).cast(kind).alias(name) for name, kind in _SUMS.items()),
+        F.min_by("seller_id", "seller_seq").alias("seller_id"),
+        *(F.min(name).alias(name) for name in ("seller_seq", "known_key", "first_run")),
+    )
+
+
+def _entered(entries: DataFrame, run: Run) -> DataFrame:
+    """Note the run, and give a key to the orders that it has completed."""
     complete = F.expr("src_seq IS NOT NULL AND item_count IS NOT NULL")
-    return (
-        entries.groupBy("order_id")
-        .agg(
-            *(F.max_by(name, "src_seq").alias(name) for name in _ORDER_COLUMNS),
-            *(F.sum(name).cast(kind).alias(name) for name, kind in _SUMS.items()),
-            F.min_by("seller_id", "seller_seq").alias("seller_id"),
-            *(F.min(name).alias(name) for name in ("seller_seq", "known_key", "first_run")),
-        )
-        .withColumns(
-            {
-                "known_key": F.coalesce(
-                    "known_key", F.when(complete, key_from_position(F.col("src_seq")))
-                ),
-                "first_run": F.coalesce("first_run", F.when(complete, run.number)),
-                "last_run": F.lit(run.number),
-            }
-        )
+    new_key = F.when(complete, key_from_position(F.col("src_seq")))
+    return entries.withColumns(
+        {
+            "known_key": F.coalesce("known_key", new_key),
+            "first_run": F.coalesce("first_run", F.when(complete, run.number)),
+            "last_run": F.lit(run.number),
+        }
     )

@@ -10,8 +10,9 @@ from pathlib import Path
 
 import pytest
 
-from parcelstar.incremental.runs import upsert_keyed
-from parcelstar.plans import fact
+from parcelstar.incremental.fact import merge_orders
+from parcelstar.incremental.runs import Run, upsert_keyed
+from parcelstar.plans import fact, star
 from parcelstar.plans.staging import write_staging
 from parcelstar.quality.suite import DUPLICATES
 from parcelstar.schemas import FACT
@@ -111,3 +112,18 @@ def test_a_batch_of_messages_does_not_shuffle_the_totals_of_other_orders(spark,
     with shuffling_at_most(spark, 0.5):
         facts.upsert_messages(load, staged(spark, "orders", {}))
     assert rows_of(load[FACT.name], "order_id", "total_price") == [("o1", 10)]
+
+
+def test_new_orders_and_their_items_are_shuffled_by_order_once(spark, warehouse):
+    def sent(number):
+        rows = enumerate(long_ids("order_id", number), number * 1000)
+        orders = [{"src_seq": number}, *(row | {"src_seq": position} for position, row in rows)]
+        return staging(spark, orders=orders, order_items=orders)
+
+    star.publish_dimensions(warehouse, staging(spark))
+    merge_orders(warehouse, sent(1), Run(1))
+    # Once as orders, once as items, and once to look up each party.
+    with shuffling_at_most(spark, 5):
+        merge_orders(warehouse, sent(2), Run(2))
+    merged = rows_of(warehouse.current()[FACT.name], "first_run", "last_run", "item_count")
+    assert merged == [*[(1, 1, 1)] * ROWS, (1, 2, 2), *[(2, 2, 1)] * ROWS]
