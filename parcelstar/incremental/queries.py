@@ -23,6 +23,7 @@ from parcelstar.incremental.fact import merge_orders
 from parcelstar.incremental.repair import provide_dimensions, repair_unknown_keys
 from parcelstar.incremental.runs import DEFAULT_CUTOFFS, catch_up
 from parcelstar.operators.shaping import union_all
+from parcelstar.operators.sieve import KeySieve
 from parcelstar.plans import star
 from parcelstar.plans.mart import StagedMart, open_mart
 from parcelstar.plans.queries import EARLIER_STAR_CUTOFF
@@ -118,7 +119,8 @@ def late_dimension_repair(
 
     def outcomes(party: Party) -> DataFrame:
         unknown = before[FACT.name].where(F.col(party.key) == UNKNOWN_KEY)
-        rows = after[FACT.name].join(unknown, FACT.primary_key, "left_semi")
+        candidates = KeySieve.of(unknown, FACT.primary_key).candidates(after[FACT.name])
+        rows = candidates.join(unknown, FACT.primary_key, "left_semi")
         return star.follow_key(rows, after, party, party.zip).selectExpr(
             "src_seq",
             f"'{party.name}' AS party",

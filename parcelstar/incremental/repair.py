@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstar.functions.dates import utc_now
-from parcelstar.operators.joins import lookup, matching, unmatched
+from parcelstar.operators.joins import lookup
 from parcelstar.operators.ordered import number_rows
 from parcelstar.operators.shaping import conform
 from parcelstar.plans import dimensions, star
 from parcelstar.schemas import DIM_DATE, FACT, PARTIES, UNKNOWN_KEY, Party
 from parcelstar.session import run_each
-from parcelstar.sources.tables import Tables
+from parcelstar.sources.tables import Tables, materialized
 from parcelstar.sources.warehouse import Load, Release, Warehouse
 
 
@@ -41,11 +41,17 @@ def write_repaired_keys(load: Load) -> None:
     """Rewrite the fact rows with an unknown key whose party is in the load's dimensions by now."""
     if not load.was_written(FACT.name):
         return
-    stored = load[FACT.name]
-    rows = stored.where(reduce(operator.or_, (F.col(p.key) == UNKNOWN_KEY for p in PARTIES)))
+    unknown = reduce(operator.or_, (F.col(p.key) == UNKNOWN_KEY for p in PARTIES))
+    key = load.upsert_key(FACT.name) or [FACT.primary_key]
+    with materialized(load[FACT.name].where(unknown), "waiting-orders") as waiting:
+        load.upsert(FACT.name, _repaired(waiting, load), key)
+
+
+def _repaired(waiting: DataFrame, tables: Release) -> DataFrame:
+    rows = waiting
     for party in PARTIES:
-        waiting = stored.where(F.col(party.key) == UNKNOWN_KEY)
-        found = matching(dimensions.current_rows(load[party.dimension]), waiting, party.id)
+        sought = waiting.where(F.col(party.key) == UNKNOWN_KEY)
+        found = dimensions.current_rows(tables.rows_to_join(party.dimension, sought, party.id))
         repairs = found.selectExpr(
             party.id, f"{UNKNOWN_KEY}L AS {party.key}", f"{party.key} AS new_{party.key}"
         )
@@ -53,8 +59,7 @@ def write_repaired_keys(load: Load) -> None:
     repaired = rows.dropna(how="all", subset=[f"new_{p.key}" for p in PARTIES]).withColumns(
         {p.key: F.coalesce(f"new_{p.key}", p.key) for p in PARTIES}
     )
-    key = load.upsert_key(FACT.name) or [FACT.primary_key]
-    load.upsert(FACT.name, repaired.select(*stored.columns), key)
+    return repaired.select(*waiting.columns)
 
 
 def _add_newcomers(load: Load, party: Party, staging: Tables, geo_map: DataFrame) -> None:
@@ -62,7 +67,9 @@ def _add_newcomers(load: Load, party: Party, staging: Tables, geo_map: DataFrame
     stored = load[party.dimension]
     staged = staging[party.staging].where(F.isnotnull(party.id))
     latest = dimensions.latest_party_rows(party, staged)
-    newcomers = number_rows(unmatched(latest, stored, party.id), "number", [party.id])
+    # Both sides are already reduced to, and partitioned by, the id.
+    absent = latest.join(stored.select(party.id).distinct(), party.id, "left_anti")
+    newcomers = number_rows(absent, "number", [party.id])
     highest_key = stored.agg(F.greatest(F.max(party.key), F.lit(0))).scalar()
     members = dimensions.as_current_members(
         dimensions.with_place(newcomers, party, geo_map), party, utc_now()

@@ -7,10 +7,12 @@ import random
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
 from parcelstar.incremental.fact import merge_orders
+from parcelstar.incremental.repair import repair_unknown_keys
 from parcelstar.incremental.runs import Run, upsert_keyed
 from parcelstar.plans import fact, star
 from parcelstar.plans.staging import write_staging
@@ -39,13 +41,28 @@ def shuffling_at_most(spark, copies: float) -> Iterator[None]:
     def shuffle_files() -> set[Path]:
         return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
 
-    earlier, shuffled = shuffle_files(), 0
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
-    for path in shuffle_files() - earlier:
-        with suppress(FileNotFoundError):
-            shuffled += path.stat().st_size
-    assert shuffled / (ROWS * ID_BYTES) <= copies
+    earlier, sizes, ended = shuffle_files(), {}, Event()
+
+    def weigh() -> None:
+        for path in shuffle_files() - earlier:
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+
+    def watch() -> None:
+        """Spark may clear the files of a finished job before the block ends."""
+        while not ended.wait(0.05):
+            weigh()
+
+    watcher = Thread(target=watch)
+    watcher.start()
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            yield
+    finally:
+        ended.set()
+        watcher.join()
+    weigh()
+    assert sum(sizes.values()) / (ROWS * ID_BYTES) <= copies
 
 
 def test_stored_ids_take_little_more_than_half_their_length(spark, warehouse):
@@ -127,3 +144,12 @@ def test_new_orders_and_their_items_are_shuffled_by_order_once(spark, warehouse)
         merge_orders(warehouse, sent(2), Run(2))
     merged = rows_of(warehouse.current()[FACT.name], "first_run", "last_run", "item_count")
     assert merged == [*[(1, 1, 1)] * ROWS, (1, 2, 2), *[(2, 2, 1)] * ROWS]
+
+
+def test_a_repair_shuffles_staged_and_stored_ids_once_each(spark, warehouse):
+    known = long_ids("customer_id")
+    star.publish_star(warehouse, staging(spark, customers=known))
+    with shuffling_at_most(spark, 2.5):
+        after = repair_unknown_keys(warehouse, staging(spark, customers=[*known, {}]))
+    assert rows_of(star.orders_in_words(after), "order_id", "customer_id") == [("o1", "c1")]
+    assert after["dim_customer"].count() == ROWS + 1
